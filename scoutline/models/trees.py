@@ -1,0 +1,110 @@
+"""Tree ensembles from MLlib, behind one way to fit them and one way to apply them."""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+from pyspark.ml.classification import (
+    GBTClassificationModel,
+    GBTClassifier,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from scoutline.functions.arrays import constant_array
+
+Trees = GBTClassificationModel | RandomForestClassificationModel | GBTRegressionModel
+
+_SPLIT_CANDIDATES = 64
+_MIN_ROWS_PER_TASK = 60_000
+_MAX_ROWS_PER_TASK = 2_000_000
+
+
+@dataclass(frozen=True)
+class TreeSettings:
+    """The size of an ensemble, and how cautiously it grows."""
+
+    learning_rate: float
+    n_estimators: int
+    num_leaves: int
+    min_child_samples: int
+
+    @property
+    def depth(self) -> int:
+        """MLlib grows whole levels: this is the most that stays within ``num_leaves``."""
+        return self.num_leaves.bit_length() - 1
+
+
+@dataclass(frozen=True)
+class Target:
+    """What is predicted: a number if ``classes`` is None, else the chance of each class.
+
+    ``baseline`` is the prediction without any feature: the mean alone, or the classes' shares. It
+    is empty if there was nothing to learn from.
+    """
+
+    classes: list[str] | None
+    baseline: list[float]
+
+    def constant_prediction(self) -> Column:
+        """The baseline in the shape of a prediction; null if there is none."""
+        if not self.baseline:
+            return F.lit(None).cast("double" if self.classes is None else "array<double>")
+        return F.lit(self.baseline[0]) if self.classes is None else constant_array(self.baseline)
+
+
+def fitting_tasks(spark: SparkSession, n_rows: int) -> int:
+    """How many partitions to fit on. Every tree level is a job, so tiny tasks only add delay."""
+    to_use_cores = min(spark.sparkContext.defaultParallelism, n_rows // _MIN_ROWS_PER_TASK)
+    return max(1, to_use_cores, math.ceil(n_rows / _MAX_ROWS_PER_TASK))
+
+
+def fit_trees(
+    examples: DataFrame, total_weight: float, target: Target, settings: TreeSettings, seed: int
+) -> Trees | None:
+    """Fit rows of ``inputs`` (an array), ``label`` and ``weight``; None if nothing can be learned.
+
+    Numbers and yes-or-no targets are boosted. MLlib cannot boost more than two classes, so these
+    get a random forest, for which the learning rate has no meaning.
+    """
+    if not total_weight or (target.classes is not None and len(target.classes) < 2):
+        return None
+    shared = {
+        "featuresCol": "_vector",
+        "predictionCol": "_number",
+        "weightCol": "weight",
+        "maxDepth": settings.depth,
+        "maxBins": _SPLIT_CANDIDATES,
+        # A row may stand for many copies, so the least size of a leaf is stated as a weight.
+        "minWeightFractionPerNode": min(settings.min_child_samples / total_weight, 0.499),
+        "seed": seed,
+    }
+    boosting = {"maxIter": settings.n_estimators, "stepSize": settings.learning_rate}
+    rows = examples.select(array_to_vector(F.col("inputs")).alias("_vector"), "label", "weight")
+    if target.classes is None:
+        return GBTRegressor(**shared, **boosting).fit(rows)
+
+    if len(target.classes) == 2:
+        classifier = GBTClassifier(**shared, **boosting)
+    else:
+        classifier = RandomForestClassifier(**shared, numTrees=settings.n_estimators)
+    # Declared, because a fold may lack the last classes and would then predict fewer chances.
+    all_classes = {"ml_attr": {"type": "nominal", "num_vals": len(target.classes)}}
+    classifier.setProbabilityCol("_chances").setRawPredictionCol("_margins")
+    return classifier.fit(rows.withMetadata("label", all_classes))
+
+
+def with_raw_prediction(
+    rows: DataFrame, inputs: Column, trees: Trees | None, target: Target, output: str
+) -> DataFrame:
+    """Add the uncalibrated prediction: a number, or an array with one chance per class."""
+    if trees is None:
+        return rows.withColumn(output, target.constant_prediction())
+    scored = trees.transform(rows.withColumn("_vector", array_to_vector(inputs)))
+    value = F.col("_number") if target.classes is None else vector_to_array(F.col("_chances"))
+    return scored.withColumn(output, value).drop("_vector", "_number", "_chances", "_margins")
