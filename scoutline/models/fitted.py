@@ -5,25 +5,30 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Any, get_args
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoutline.models.calibration import calibrate
-from scoutline.models.trees import Target, Trees, with_raw_prediction
+from scoutline.models.learners import (
+    Predictor,
+    Target,
+    centred_inputs,
+    feature_shares,
+    with_raw_prediction,
+)
 from scoutline.sources.versions import Version
 
-_TREE_TYPES = {kind.__name__: kind for kind in get_args(Trees)}
+_KINDS = {kind.__name__: kind for kind in get_args(Predictor)}
 
 
 @dataclass(frozen=True)
 class FittedModel:
-    """Trees with their feature list, their target and, for a classifier, its calibration."""
+    """A predictor with its feature list, its target and, for a classifier, its calibration."""
 
     features: list[str]
     feature_means: list[float]
     target: Target
-    trees: Trees | None
+    predictor: Predictor | None
     calibration: list[list[float]] | None = None
 
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
@@ -33,13 +38,9 @@ class FittedModel:
         one down the middle, so the prediction is also drawn towards the baseline, by the share of
         the model's feature importance that is missing.
         """
-        filled = (
-            f"coalesce(double({name}), double('{mean!r}'))"
-            for name, mean in zip(self.features, self.feature_means)
-        )
-        inputs = F.expr(f"array({', '.join(filled)})")
-        scored = with_raw_prediction(rows, inputs, self.trees, self.target, output)
-        if self.trees is None:
+        inputs = centred_inputs(self.features, self.feature_means)
+        scored = with_raw_prediction(rows, inputs, self.predictor, self.target, output)
+        if self.predictor is None:
             return scored
 
         def blend(value: Column, baseline: Column) -> Column:
@@ -75,14 +76,14 @@ class FittedModel:
         return self.predict(rows, output).withColumn(output, chance)
 
     def write(self, folder: str) -> dict[str, Any]:
-        """Save the trees in a new version's folder, and return the rest for its marker."""
-        if self.trees is not None:
-            self.trees.save(f"{folder}/trees")
+        """Save the predictor in a new version's folder, and return the rest for its marker."""
+        if self.predictor is not None:
+            self.predictor.save(f"{folder}/predictor")
         return {
             "features": self.features,
             "feature_means": self.feature_means,
             "target": self.target,
-            "tree_type": None if self.trees is None else type(self.trees).__name__,
+            "kind": None if self.predictor is None else type(self.predictor).__name__,
             "calibration": self.calibration,
         }
 
@@ -90,16 +91,16 @@ class FittedModel:
     def read(cls, version: Version) -> FittedModel:
         """Load a model from a version that ``write`` filled."""
         about = version.about
-        tree_type = _TREE_TYPES[about["tree_type"]] if about["tree_type"] else None
+        kind = _KINDS[about["kind"]] if about["kind"] else None
         return cls(
             about["features"],
             about["feature_means"],
             Target(**about["target"]),
-            tree_type.load(f"{version.folder}/trees") if tree_type else None,
+            kind.load(f"{version.folder}/predictor") if kind else None,
             about["calibration"],
         )
 
     def _missing_importance(self) -> Column:
-        shares = np.nan_to_num(self.trees.featureImportances.toArray()).tolist()
+        shares = feature_shares(self.predictor, len(self.features))
         terms = (f"if({name} IS NULL, {share!r}D, 0)" for name, share in zip(self.features, shares))
         return F.expr(f"least({' + '.join(terms)}, 1)")

@@ -138,6 +138,9 @@ def load_pitch_models(
     spark: SparkSession, path: str, class_values: DataFrame | None = None
 ) -> PitchModels:
     """Load a Parquet table of cells, or a folder of trained models, which has its own values."""
-    if any(name.endswith(".parquet") for name in files.child_names(spark, path)):
+    names = files.child_names(spark, path)
+    if not names:
+        raise FileNotFoundError(f"No pitch models found at {path}")
+    if any(name.endswith(".parquet") for name in names):
         return CellModels(read_parquet(spark, path, TABLES["model_cells"]), class_values)
     return TrainedModels.load(spark, path)

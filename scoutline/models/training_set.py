@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from scoutline.functions.arrays import constant_array, dot
 from scoutline.functions.statistics import log_loss
 from scoutline.models.specs import ModelSpec
-from scoutline.models.trees import Target, fitting_tasks
+from scoutline.models.learners import Target, centred_inputs, fitting_tasks
 from scoutline.sources.scratch import materialize
 
 MAX_CLASSES = 1000
@@ -75,13 +75,15 @@ def build_training_set(prepared: DataFrame, spec: ModelSpec, folds: int, seed: i
         known = F.lit(target.classes).cast("array<string>")
         label = F.array_position(known, F.col(spec.target).cast("string")) - 1
         stratum = F.col("label").cast("int")
-    inputs = F.expr(f"array({', '.join(f'double({name})' for name in spec.features)}) AS inputs")
+    values = F.expr(f"array({', '.join(f'double({name})' for name in spec.features)}) AS raw")
     distinct = (
-        rows.groupBy(inputs, label.cast("double").alias("label"))
+        rows.groupBy(values, label.cast("double").alias("label"))
         .agg(F.count("*").alias("copies"))
         .withColumn("stratum", stratum)
     )
-    stored = materialize(_deal_into_folds(distinct, class_sizes, folds, seed), "training-set")
+    inputs = centred_inputs([f"raw[{i}]" for i in range(len(feature_means))], feature_means)
+    dealt = _deal_into_folds(distinct, class_sizes, folds, seed).withColumn("inputs", inputs)
+    stored = materialize(dealt.select("inputs", "label", "copies", "in_fold"), "training-set")
 
     constant_loss = row_loss(spec.loss, target.constant_prediction())
     loss, *sizes = stored.agg(
@@ -120,9 +122,9 @@ def _deal_into_folds(
 ) -> DataFrame:
     """Shuffle each deck and deal its rows out in turn, so its folds differ by at most one row."""
     decks = constant_array([math.ceil(size / _DECK_SIZE) for size in class_sizes])
-    shuffle = F.xxhash64(F.lit(seed), "inputs", "label")
+    shuffle = F.xxhash64(F.lit(seed), "raw", "label")
     deck = F.pmod(shuffle, F.get(decks, "stratum").cast("long"))
-    in_deck = Window.partitionBy("stratum", "deck").orderBy("shuffle", "inputs", "label")
+    in_deck = Window.partitionBy("stratum", "deck").orderBy("shuffle", "raw", "label")
 
     def dealt_to_fold(turns: str) -> str:
         return f"({turns} + {folds - 1} - fold) DIV {folds}"
@@ -133,10 +135,5 @@ def _deal_into_folds(
         .repartition(fitting_tasks(distinct.sparkSession, sum(class_sizes)), "stratum", "deck")
         # Each deck starts at another fold, so that the odd rows do not all go to the first.
         .withColumn("last_turn", F.sum("copies").over(in_deck) + F.expr("stratum + deck"))
-        .selectExpr(
-            "inputs",
-            "label",
-            "copies",
-            f"transform(sequence(0, {folds - 1}), fold -> {share}) AS in_fold",
-        )
+        .selectExpr("*", f"transform(sequence(0, {folds - 1}), fold -> {share}) AS in_fold")
     )

@@ -24,7 +24,6 @@ def exact_percentiles(
     keys: Sequence[str],
     columns: Sequence[str],
     percents: Sequence[int],
-    weight: str | None = None,
     spread_of: str | None = None,
 ) -> DataFrame:
     """Linearly interpolated percentiles of each column, one row per group that has any value.
@@ -34,22 +33,20 @@ def exact_percentiles(
     ``x_top_from`` is the least of them and ``x_top_n`` their number. Compare with ``x_top_from``
     to select them; unlike the interpolated percentile it is free of rounding. With ``spread_of``,
     ``x_top_sd`` is the sample standard deviation of that other column over the top end's rows.
-
-    ``weight`` names a column of whole numbers that says how many values each row stands for.
     """
     series = [*keys, "series"]
-    sums = {"n": f"sum({weight or 1})"}
+    sums = {"n": "count(*)"}
     if spread_of:
         sums |= {
-            "m": f"count({spread_of})",
-            "s1": f"coalesce(sum({spread_of}), 0)",
-            "s2": f"coalesce(sum({spread_of} * {spread_of}), 0)",
+            "m": "count(measured)",
+            "s1": "coalesce(sum(measured), 0)",
+            "s2": "coalesce(sum(measured * measured), 0)",
         }
 
     tally = (
         rows.selectExpr(
             *keys,
-            *filter(None, (weight, spread_of)),
+            f"double({spread_of or 'NULL'}) AS measured",
             f"posexplode(array({', '.join(columns)})) AS (series, value)",
         )
         .where("value IS NOT NULL")

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scoutline.functions.parsing import typed_value
 from scoutline.sources import versions
-from scoutline.sources.schemas import Schema, conform, ddl
+from scoutline.sources.schemas import Schema, ddl, quoted
 
 _DIALECT = {
     "header": True,
@@ -25,28 +26,30 @@ _UNUSED_NULL_SPELLING = "
 HEADER_ALIASES: Mapping[str, str] = {"PlayerId": "playerid", "PA": "pa", "wRC+": "wrc_plus"}
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write one file per task. If the rows are sorted, the files follow that order by name."""
-    rows.write.options(**_DIALECT).csv(folder)
-
-
-def read_csv(spark: SparkSession, paths: Sequence[str], schema: Schema) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """The schema's columns that the files have, found by name. The files must share one header."""
     reader = spark.read.options(**_DIALECT, multiLine=True, nullValue=_UNUSED_NULL_SPELLING)
-    header = reader.csv(list(paths)).columns
-    names = [name if name in schema else HEADER_ALIASES.get(name, name) for name in header]
-    layout = {found: schema.get(name, "string") for found, name in zip(header, names)}
-    if not set(names) & set(schema):
-        raise ValueError(f"None of the expected columns is in the header of {', '.join(paths)}")
-    rows = reader.schema(ddl(layout)).csv(list(paths), enforceSchema=False, mode="FAILFAST")
-    return conform(rows.toDF(*names), {name: schema[name] for name in schema if name in names})
+    # Taken as it stands, since Spark would rename a blank name and then find that it differs.
+    header = reader.csv(path, header=False).first() or ()
+    layout = {name or _UNUSED_NULL_SPELLING: "string" for name in header}
+    texts = reader.schema(ddl(layout)).csv(path, header=True, enforceSchema=False)
+    headers = {n if n in schema else HEADER_ALIASES.get(n, n): quoted(n) for n in texts.columns}
+
+    def column(name: str, kind: str) -> str:
+        value = headers[name] if kind == "string" else typed_value(headers[name], kind)
+        return f"{value} AS {quoted(name)}"
+
+    return texts.selectExpr(*(column(*field) for field in schema.items() if field[0] in headers))
 
 
 def publish_csv(rows: DataFrame, path: str, recipe: Any = None) -> versions.Version:
-    """Replace the CSV output at ``path``. The recipe lets a later run recognise finished work."""
+    """Replace the CSV output at ``path``. The recipe lets a later run recognise finished work.
+
+    Each task writes a file of its own. If the rows are sorted, the files follow that order by name.
+    """
 
     def write(folder: str) -> dict[str, Any]:
-        write_csv(rows, folder)
+        rows.write.options(**_DIALECT).csv(folder)
         return {"schema": dict(rows.dtypes), "recipe": recipe}
 
     return versions.publish(rows.sparkSession, path, write)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoutline.functions.parsing import MISSING, typed_value
 from scoutline.sources.schemas import FEED
 
 # Possessive quantifiers keep the match linear, and free of recursion, on fields of any length.
@@ -17,25 +18,18 @@ _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
-# The ways in which the downloads spell a missing value.
-_MISSING = "('', 'NA', 'NaN', 'null')"
-
-_WHOLE_NUMBER = r"^ *([+-]?\d+)(?:\.0*)? *\z"
-_REAL_NUMBER = r"^ *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d+)? *\z"
-_ISO_DATE = r"^\d{4}-\d\d-\d\d\z"
-
 _WHOLE_CSV_FILES = {"wholetext": True, "pathGlobFilter": "*.csv"}
 
 
 def read_downloads(spark: SparkSession, folder: str) -> DataFrame:
     """The CSV files of a folder, one row each. A file must fit in a task's memory."""
-    return _name_files(spark.read.options(**_WHOLE_CSV_FILES).text(folder))
+    return _name_files(spark.read.text(folder, **_WHOLE_CSV_FILES))
 
 
 def stream_downloads(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
     """The CSV files of a folder as they arrive, one row each."""
-    reader = spark.readStream.options(**_WHOLE_CSV_FILES, maxFilesPerTrigger=files_per_batch)
-    return _name_files(reader.text(folder))
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return _name_files(reader.text(folder, **_WHOLE_CSV_FILES))
 
 
 def _name_files(texts: DataFrame) -> DataFrame:
@@ -45,7 +39,7 @@ def _name_files(texts: DataFrame) -> DataFrame:
 
 
 def _split_fields(record: str) -> str:
-    return f"regexp_extract_all(concat({record}, ','), r'({_FIELD}),', 1)"
+    return f"regexp_extract_all(concat(',', {record}), r',({_FIELD})', 1)"
 
 
 def _unquoted(field: str) -> str:
@@ -53,16 +47,6 @@ def _unquoted(field: str) -> str:
     return f"""if(startswith({field}, '"'), replace({inside}, '""', '"'), {field})"""
 
 
-def _typed(text: str, kind: str) -> str:
-    """SQL for the value of a text, or null. A bare cast would accept ``1f``, or a lone year."""
-    if kind == "string":
-        return f"if({text} IN {_MISSING}, NULL, {text})"
-    if kind in ("int", "bigint"):
-        return f"try_cast(nullif(regexp_extract({text}, r'{_WHOLE_NUMBER}', 1), '') AS {kind})"
-    pattern = _ISO_DATE if kind == "date" else _REAL_NUMBER
-    return f"if({text} RLIKE r'{pattern}', try_cast({text} AS {kind}), NULL)"
-
-
 def parse_downloads(downloads: DataFrame) -> DataFrame:
     """One row per record of each ``.csv`` download, with the feed columns typed.
 
@@ -106,7 +90,7 @@ def parse_downloads(downloads: DataFrame) -> DataFrame:
         *kept, *(f"{_unquoted(name)} AS {name}_text" for name in FEED)
     )
     values = texts.selectExpr(
-        "*", *(f"{_typed(f'{name}_text', kind)} AS {name}" for name, kind in FEED.items())
+        "*", *(f"{typed_value(f'{name}_text', kind)} AS {name}" for name, kind in FEED.items())
     )
-    bad = " + ".join(f"if({name} IS NULL AND {name}_text NOT IN {_MISSING}, 1, 0)" for name in FEED)
+    bad = " + ".join(f"if({name} IS NULL AND {name}_text NOT IN {MISSING}, 1, 0)" for name in FEED)
     return values.selectExpr(*kept, *FEED, "year(game_date) AS season", f"{bad} AS n_bad_values")

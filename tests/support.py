@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import inspect
 import os
-from datetime import date
+from collections.abc import Callable
+from contextlib import redirect_stdout
+from datetime import date, datetime, timezone
+from io import StringIO
+from types import ModuleType
 
 import duckdb
 import numpy as np
@@ -22,6 +27,22 @@ def data_dir(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
+def public_functions(module: ModuleType) -> dict[str, Callable]:
+    """The functions that a module defines itself and does not mark as private."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def run_sql(sql: str, folder: str, **results: pa.Table) -> pa.Table:
     """Run DuckDB SQL over the tables in a folder, and over any results given by name."""
     with duckdb.connect() as connection:
@@ -61,6 +82,13 @@ def pitch(pitch_id: int, **changes) -> dict:
     }
 
 
+def revision(revision_id: int, pitch_id: int, day: int, is_void: bool = False, **changes) -> dict:
+    """A correction to a pitch, made on the given day of July."""
+    revised_at = datetime(2024, 7, day, tzinfo=timezone.utc)
+    stamp = {"revision_id": revision_id, "revised_at": revised_at, "is_void": is_void}
+    return pitch(pitch_id, **stamp, **changes)
+
+
 def values(rows: DataFrame, *columns: str) -> list:
     """The rows' values of one column, or tuples of several, in order with nulls first."""
     found = rows.select(*columns).orderBy(*columns).collect()
