@@ -167,8 +167,11 @@ def run_all(spark: SparkSession, args: Namespace) -> None:
 
 
 def leaderboard(spark: SparkSession, args: Namespace) -> None:
-    """Write the leaderboard of saved grades."""
-    exports.export_leaderboards(open_input(spark, args.grades, "saved_grades"), args.results)
+    """Write the leaderboard of saved grades, and print the top of the latest season's."""
+    grades = open_input(spark, args.grades, "saved_grades", required=["season"])
+    board = exports.export_leaderboards(grades, args.results)
+    ordered = board.orderBy(board.season.desc(), "place")
+    reports.with_headings(ordered).show(truncate=False)
 
 
 def compare(spark: SparkSession, args: Namespace) -> None:

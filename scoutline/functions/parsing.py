@@ -7,20 +7,25 @@ string is far quicker to hand to Spark than the many calls that would build the
 from __future__ import annotations
 
 # The ways in which a missing value is spelled.
-MISSING = "('', 'NA', 'NaN', 'null')"
+_MISSING = "('', 'NA', 'NaN', 'null')"
 
 _WHOLE_NUMBER = r"^ *([+-]?\d+)(?:\.0*)? *\z"
 _REAL_NUMBER = r"^ *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d+)? *\z"
 _ISO_DATE = r"^\d{4}-\d\d-\d\d\z"
 
 
+def unless_missing(text: str) -> str:
+    """The text, or null if it stands for a missing value."""
+    return f"if({text} IN {_MISSING}, NULL, {text})"
+
+
 def typed_value(text: str, kind: str) -> str:
-    """The value of a text column, or null if it is missing or does not fit the type.
+    """The value of a text column, or null if it does not fit the type.
 
     A bare cast would refuse ``6.0`` as a whole number, yet accept ``1f``, or a lone year as a date.
     """
     if kind == "string":
-        return f"if({text} IN {MISSING}, NULL, {text})"
+        return text
     if kind in ("int", "bigint"):
         return f"try_cast(nullif(regexp_extract({text}, r'{_WHOLE_NUMBER}', 1), '') AS {kind})"
     if pattern := {"date": _ISO_DATE, "double": _REAL_NUMBER}.get(kind):

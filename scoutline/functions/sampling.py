@@ -9,7 +9,7 @@ import math
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Coefficients of Acklam's rational approximation of the normal quantile function, highest power
@@ -52,7 +52,7 @@ _SERIES_TERMS = 50
 
 def seeded_uniform(seed: int, *keys: Column | str) -> Column:
     """A number strictly between 0 and 1, from the top 52 bits of a hash."""
-    return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 12) + 0.5) / float(2**52)
+    return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 12) + 0.5) * 2.0**-52
 
 
 def normal_cdf(z: Column) -> Column:
@@ -65,17 +65,27 @@ def normal_cdf(z: Column) -> Column:
     return 0.5 + z * series * F.exp(-z * z / 2) / math.sqrt(2 * math.pi)
 
 
-def _polynomial(coefficients: Sequence[float], x: Column) -> Column:
-    return reduce(lambda total, coefficient: total * x + coefficient, coefficients)
+def _ratio(numerator: Sequence[float], denominator: Sequence[float], x: str) -> str:
+    above, below = (
+        reduce(lambda total, term: f"({total} * {x} + {term})", (f"{c!r}D" for c in coefficients))
+        for coefficients in (numerator, denominator)
+    )
+    return f"{above} / {below}"
 
 
-def normal_quantile(share: Column) -> Column:
-    """The inverse of the standard normal distribution function."""
-    offset = share - 0.5
-    square = offset * offset
-    centre = _polynomial(_CENTRE_NUMERATOR, square) / _polynomial(_CENTRE_DENOMINATOR, square)
-    tail_share = F.least(share, 1 - share)
-    depth = F.sqrt(-2 * F.log(tail_share))
-    lower_tail = _polynomial(_TAIL_NUMERATOR, depth) / _polynomial(_TAIL_DENOMINATOR, depth)
-    in_tail = tail_share < _TAIL_SHARE
-    return F.when(in_tail, -F.signum(offset) * lower_tail).otherwise(offset * centre)
+def to_normal_quantiles(rows: DataFrame, shares: Sequence[str]) -> DataFrame:
+    """Replace each of these columns by the inverse of the normal distribution function at it.
+
+    The polynomials' variable gets a column of its own that cannot be null. That keeps the generated
+    code short enough for the JVM to compile, which makes it many times faster.
+    """
+    variables, quantiles = {}, {}
+    for share in shares:
+        x, offset, outer = f"_{share}_x", f"({share} - 0.5D)", f"least({share}, 1 - {share})"
+        in_tail = f"{outer} < {_TAIL_SHARE}D"
+        centre = _ratio(_CENTRE_NUMERATOR, _CENTRE_DENOMINATOR, x)
+        tail = _ratio(_TAIL_NUMERATOR, _TAIL_DENOMINATOR, x)
+        variable = f"if({in_tail}, sqrt(-2 * ln({outer})), {offset} * {offset})"
+        variables[x] = F.expr(f"coalesce({variable}, 0)")
+        quantiles[share] = F.expr(f"if({in_tail}, -signum{offset} * {tail}, {offset} * {centre})")
+    return rows.withColumns(variables).withColumns(quantiles).drop(*variables)

@@ -51,11 +51,26 @@ def with_zones(pitches: DataFrame) -> DataFrame:
     )
 
 
+def _cell_number() -> Column:
+    """The four keys, nulls included, as one number, which is several times faster to join on.
+
+    It is -1, which no cell has, if a key lies beyond 16,000 either way.
+    """
+    digits = (
+        f"CASE WHEN {key} IS NULL THEN 0 WHEN {key} BETWEEN -16000 AND 16000"
+        f" THEN ({key} + 16001) * {32768**place}L END"
+        for place, key in enumerate(CELL_KEYS)
+    )
+    return F.expr(f"coalesce({' + '.join(digits)}, -1)")
+
+
 def with_cell_values(pitches: DataFrame, cells: DataFrame) -> DataFrame:
     """Add the columns of each pitch's cell and its ``xev``; all null if it has no cell."""
     line = F.col("ev_base") + F.col("ev_slope") * F.abs(F.coalesce("launch_angle", F.lit(0.0)))
-    found = attach(with_zones(pitches), cells, CELL_KEYS)
-    return found.withColumn("xev", plausible_exit_velocity(line))
+    numbered = cells.withColumn("_cell", _cell_number()).where("_cell >= 0")
+    placed = with_zones(pitches).withColumn("_cell", _cell_number())
+    found = attach(placed, numbered.drop(*CELL_KEYS), ["_cell"])
+    return found.withColumn("xev", plausible_exit_velocity(line)).drop("_cell")
 
 
 @dataclass(frozen=True)

@@ -44,7 +44,9 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which null matches null. The keys appear once, as they are on the left."""
     renamed = {key: f"_right_{key}" for key in keys}
-    equal = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
+    # Where it means the same, plain equality lets Spark use a faster hash table.
+    tests = (f"{key} {'<=>' if left.schema[key].nullable else '='} {renamed[key]}" for key in keys)
+    equal = F.expr(" AND ".join(tests))
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 

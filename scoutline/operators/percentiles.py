@@ -13,10 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoutline.functions.statistics import sd_from_sums
-from scoutline.operators.lookup import join_null_safe
 
-# Bins are about 0.2% of their value wide, so their number is bounded whatever the values are.
-_BIN = "floor(signum(value) * log1p(least(abs(value), 1e300)) * 512)"
+# Bins are a quarter of a unit wide near 0 and widen with the value, which bounds their number.
+_BIN = "coalesce(floor(signum(value) * log1p(least(abs(value), 1e300) / 64) * 256), 0)"
 
 
 def exact_percentiles(
@@ -28,8 +27,10 @@ def exact_percentiles(
 ) -> DataFrame:
     """Linearly interpolated percentiles of each column, one row per group that has any value.
 
-    For a column ``x`` and the whole percents ``(90, 95)`` the result has ``x_p90``, ``x_p95`` and
-    ``x_max``. It also describes the group's top end, the values at or above the first percentile:
+    Null values are skipped, and so are rows with a null key. For a column ``x`` and the whole
+    percents ``(90, 95)`` the result has ``x_p90``, ``x_p95`` and ``x_max``.
+
+    It also describes the group's top end, which is the values at or above the first percentile:
     ``x_top_from`` is the least of them and ``x_top_n`` their number. Compare with ``x_top_from``
     to select them; unlike the interpolated percentile it is free of rounding. With ``spread_of``,
     ``x_top_sd`` is the sample standard deviation of that other column over the top end's rows.
@@ -44,7 +45,8 @@ def exact_percentiles(
         }
 
     tally = (
-        rows.selectExpr(
+        rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+        .selectExpr(
             *keys,
             f"double({spread_of or 'NULL'}) AS measured",
             f"posexplode(array({', '.join(columns)})) AS (series, value)",
@@ -55,9 +57,7 @@ def exact_percentiles(
         .selectExpr("*", f"{_BIN} AS bin")
         .repartition(*series, "bin")
     )
-    opened = join_null_safe(
-        tally, _bins_with_ranks(tally, series, list(sums), percents), [*series, "bin"], "inner"
-    )
+    opened = tally.join(_bins_with_ranks(tally, series, list(sums), percents), [*series, "bin"])
 
     in_bin = Window.partitionBy(*series, "bin").orderBy(F.desc("value"))
     down_to_here = in_bin.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from scoutline.sources.schemas import Schema, ddl
 
+_SMALL_BYTES_PER_CORE = 16 * 1024 * 1024
+
 
 def to_long(
     rows: DataFrame,
@@ -37,11 +39,13 @@ def spread_out(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     """Share the rows among all cores ahead of costly per-row work, if their input is small.
 
     Compressed input is split by its size on disk, which says little about the work that follows.
-    An input with plenty of splits is left alone. ``scan`` is that input, if not ``rows`` itself.
+    A large input has splits enough and is never shuffled for this. ``scan`` is the input to judge
+    by, for rows whose own size Spark cannot estimate.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    splits = (rows if scan is None else scan).rdd.getNumPartitions()
-    return rows.repartition(cores) if splits <= cores else rows
+    plan = (rows if scan is None else scan)._jdf.queryExecution().optimizedPlan()
+    is_small = int(str(plan.stats().sizeInBytes())) <= cores * _SMALL_BYTES_PER_CORE
+    return rows.repartition(cores) if is_small else rows
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: Schema) -> DataFrame:

@@ -73,8 +73,7 @@ def top_ends(
     For exit velocity that spread is ``prep_score``: a batter whose hardest contact beats
     expectation by a steady margin was ready for those pitches.
     """
-    keys = [*by, "batter"]
-    tails = exact_percentiles(known_batters(pitches), keys, columns, (90, 95), spread_of=spread_of)
+    tails = exact_percentiles(pitches, [*by, "batter"], columns, (90, 95), spread_of)
     return tails.withColumnsRenamed(_EXIT_VELOCITY_NAMES)
 
 
@@ -183,7 +182,7 @@ def power_means(scored: DataFrame) -> DataFrame:
 
 def power_statistics(scored: DataFrame) -> DataFrame:
     """``power_means`` with the 95th percentile, and the mean's standard score among the batters."""
-    tails = exact_percentiles(known_batters(scored), ["batter"], ["pow_score"], [95])
+    tails = exact_percentiles(scored, ["batter"], ["pow_score"], [95])
     lines = power_means(scored).join(
         tails.selectExpr("batter", "pow_score_p95 AS p95_pow"), "batter", "left"
     )

@@ -56,6 +56,13 @@ def rank_by_average(grades: DataFrame) -> DataFrame:
     return _displayed(placed).select("season", "place", *_WHO[1:], *_BOARD, "average")
 
 
+def with_headings(board: DataFrame) -> DataFrame:
+    """A board for people to read: the name first, then its grades under their spoken names."""
+    shown = [name for name in board.columns if name in (*_BOARD, "average")]
+    headings = (F.col(name).alias(name.replace("_", " ").title()) for name in shown)
+    return board.select(F.col("player_name").alias("Name"), *headings)
+
+
 def paginate(
     grades: DataFrame, condition: Column | str, order: Sequence[Column | str], page_size: int = 20
 ) -> DataFrame:

@@ -9,9 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoutline.functions.statistics import correlation, slope
+from scoutline.operators.cohorts import with_scale_grades
 from scoutline.operators.reshape import to_long
+from scoutline.plans.batters import known_batters
+from scoutline.plans.grades import is_qualified
 from scoutline.plans.reports import ALL_GRADES
-from scoutline.settings import OVERALL_TARGET
+from scoutline.plans.scoring import SWING_VALUES, with_decision_scores
+from scoutline.settings import OVERALL_TARGET, QUALIFIER
+from scoutline.sources.scratch import materialize
 
 
 def predictive_strength(grades: DataFrame, target: str = OVERALL_TARGET) -> DataFrame:
@@ -47,6 +52,21 @@ def carry_over(grades: DataFrame) -> DataFrame:
     )
 
 
+def decision_grades_by_swing_value(valued: DataFrame, qualifier: int = QUALIFIER) -> DataFrame:
+    """Each batter's decision grade under either way of valuing a swing, from one pass."""
+    values = valued.withColumns({f"{way}_rv": F.col(name) for way, name in SWING_VALUES.items()})
+    for way in SWING_VALUES:
+        scored = with_decision_scores(values.withColumn("swing_rv", F.col(f"{way}_rv")))
+        values = scored.withColumnRenamed("dec_score", f"{way}_score")
+    grades = {f"{way}_grade": f"{way}_score" for way in SWING_VALUES}
+    lines = (
+        known_batters(values)
+        .groupBy("batter")
+        .agg(F.count("*").alias("n_pitches"), *(F.avg(s).alias(s) for s in grades.values()))
+    )
+    return with_scale_grades(materialize(lines, "batters"), grades, among=is_qualified(qualifier))
+
+
 def measure_correlations(lines: DataFrame, measures: Sequence[str]) -> DataFrame:
     """The correlation across batters of every two measures, from a single aggregation."""
     pairs = (

@@ -7,13 +7,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from scoutline.jobs import regrading
-from scoutline.jobs.grading import GradingRun, backfill_seasons, grade_period
+from scoutline.jobs.grading import GradingRun, backfill_seasons
 from scoutline.operators.ranking import with_place
 from scoutline.plans import batters, grades, uncertainty, validation
 from scoutline.plans.scoring import BATTER_VALUES
 from scoutline.queries.common import (
     LATEST_RUN,
     LATEST_SEASON,
+    grade_tables,
     labelled_pitches,
     power_and_contact,
     saved_models,
@@ -133,16 +134,15 @@ def skill_independence(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.measure_correlations(qualifiers, measures)
 
 
+def swing_value_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each decision grade depends on valuing a swing by all outcomes or the likeliest."""
+    return validation.decision_grades_by_swing_value(scored_pitches(spark, data_dir))
+
+
 def grade_batters(spark: SparkSession, data_dir: str, run: GradingRun = LATEST_RUN) -> DataFrame:
     """A whole grading run: named batters with their grades, intervals and power ceiling."""
-    return grade_period(
-        read_table(spark, data_dir, "pitches"),
-        saved_models(spark, data_dir),
-        read_table(spark, data_dir, "sprint_times"),
-        read_table(spark, data_dir, "players"),
-        scratch_path(spark, "results"),
-        run,
-    )
+    results_dir = scratch_path(spark, "results")
+    return grade_tables(spark, data_dir, saved_models(spark, data_dir), results_dir, run=run)
 
 
 def grade_every_season(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -158,6 +158,17 @@ SKILL_INDEPENDENCE = f"WITH {scored()}\n" + union_all(
     for a, b in combinations(("con_score", "dec_score", "ev95", "pow_score", "prep_score"), 2)
 )
 
+SWING_VALUE_SENSITIVITY = f"""
+WITH {scored()}
+SELECT *, {grade("expected_score")} AS expected_grade, {grade("likeliest_score")} AS likeliest_grade
+FROM (
+    SELECT batter, count(*) AS n_pitches, avg(dec_score) AS expected_score,
+        avg(if(decision = 1, top_class_rv, take_score) - top_class_rv * p_swing - from_takes)
+            AS likeliest_score
+    FROM scored WHERE batter IS NOT NULL GROUP BY batter
+)
+"""
+
 REGRADE_AFTER_REVISIONS = f"""
 WITH {REVISED}
 SELECT batter, coalesce(b.n_pitches, 0) AS n_pitches_before,

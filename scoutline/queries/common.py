@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoutline.jobs.grading import GradingRun
+from scoutline.jobs.grading import GradingRun, grade_period
+from scoutline.models.fitted import FittedModel
 from scoutline.models.pitch_models import PitchModels, load_pitch_models
 from scoutline.plans.prepare import select_and_label
 from scoutline.plans.run_values import class_run_values
@@ -45,3 +46,18 @@ def scored_pitches(
     """All pitches with all scores, as one league."""
     labelled = labelled_pitches(spark, data_dir)
     return score_pitches(labelled, saved_models(spark, data_dir), league_values)
+
+
+def grade_tables(
+    spark: SparkSession,
+    data_dir: str,
+    models: PitchModels,
+    results_dir: str,
+    overall_model: FittedModel | None = None,
+    run: GradingRun = LATEST_RUN,
+) -> DataFrame:
+    """A grading run on the input tables."""
+    pitches, sprint_times, players = (
+        read_table(spark, data_dir, name) for name in ("pitches", "sprint_times", "players")
+    )
+    return grade_period(pitches, models, sprint_times, players, results_dir, run, overall_model)

@@ -23,11 +23,20 @@ def new_store(spark: SparkSession, pitches: DataFrame | None = None) -> PitchSto
     return store
 
 
-def ingest_pitch_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load CSV downloads of differing layouts into one typed table, and return it as stored."""
+def _store_of_downloads(spark: SparkSession, data_dir: str) -> PitchStore:
     store = new_store(spark)
     store.replace_with_downloads(spread_out(read_table(spark, data_dir, "pitch_files")))
-    return store.pitches().selectExpr(*FEED, "season")
+    return store
+
+
+def ingest_pitch_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load CSV downloads of differing layouts into one typed table, and return it as stored."""
+    return _store_of_downloads(spark, data_dir).pitches().selectExpr(*FEED, "season")
+
+
+def set_aside_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the downloads and return the overlong records that were kept back for repair."""
+    return _store_of_downloads(spark, data_dir).set_aside()
 
 
 def archive_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

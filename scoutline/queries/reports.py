@@ -47,6 +47,11 @@ def player_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.directory(_grades(spark, data_dir))
 
 
+def player_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fully graded batter's labelled grades, intervals and mean grade, found by id."""
+    return reports.player_cards(_grades(spark, data_dir))
+
+
 def compare_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every request to compare players with their grades, intervals and mean grade."""
     picks = read_table(spark, data_dir, "player_picks")
@@ -58,6 +63,11 @@ def grade_density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.density_curves(spread_out(_grades(spark, data_dir)))
 
 
+def full_density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same charts for a study of single players, with a curve for preparedness too."""
+    return reports.density_curves(spread_out(_grades(spark, data_dir)), as_points=())
+
+
 def scouting_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every grade in the scouts' words, from Poor to Elite."""
     return reports.grades_in_words(_grades(spark, data_dir))

@@ -76,29 +76,38 @@ SELECT season,
 FROM complete
 """
 
-COMPARE_PLAYERS = f"""
-WITH {_COMPLETE},
-asked AS (SELECT DISTINCT pick_id, season, unnest(player_names) AS player_name FROM player_picks)
-SELECT pick_id, batter,
+PLAYER_CARDS = f"""
+WITH {_COMPLETE}
+SELECT season, batter, player_name,
     CASE metric WHEN 'dec' THEN 'Swing Decision' WHEN 'pow' THEN 'Power'
         WHEN 'prep' THEN 'Preparedness' ELSE 'Contact' END AS skill,
-    player_name, {_displayed("grade")} AS grade, grade_lower, grade_upper,
+    {_displayed("grade")} AS grade, grade_lower, grade_upper,
     {_displayed("skill_total / 4")} AS mean_grade
-FROM asked JOIN by_skill USING (season, player_name)
+FROM by_skill
 """
 
-GRADE_DENSITY_CURVES = f"""
+COMPARE_PLAYERS = f"""
+SELECT pick_id, batter, skill, player_name, grade, grade_lower, grade_upper, mean_grade
+FROM (SELECT DISTINCT pick_id, season, unnest(player_names) AS player_name FROM player_picks)
+JOIN ({PLAYER_CARDS}) USING (season, player_name)
+"""
+
+FULL_DENSITY_CURVES = f"""
 WITH {_COMPLETE},
 points AS (
     SELECT *, 20 + 60 * point / 99 AS x,
         -0.5 * pow((x - grade) / nullif((grade_upper - grade_lower) / 3.92, 0), 2) AS exponent
-    FROM (SELECT *, unnest(range(100))::INT AS point FROM by_skill WHERE metric != 'prep')
+    FROM (SELECT *, unnest(range(100))::INT AS point FROM by_skill)
 )
 SELECT season, batter, metric, point, x,
     exp(exponent - max(exponent) OVER (PARTITION BY season, batter, metric)) AS y
 FROM points
+"""
+
+GRADE_DENSITY_CURVES = f"""
+FROM ({FULL_DENSITY_CURVES}) WHERE metric != 'prep'
 UNION ALL
-SELECT season, batter, metric, 0, grade, 1 FROM by_skill WHERE metric = 'prep'
+(WITH {_COMPLETE} SELECT season, batter, metric, 0, grade, 1 FROM by_skill WHERE metric = 'prep')
 """
 
 SCOUTING_LABELS = f"""

@@ -34,12 +34,8 @@ def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     layout = {name or _UNUSED_NULL_SPELLING: "string" for name in header}
     texts = reader.schema(ddl(layout)).csv(path, header=True, enforceSchema=False)
     headers = {n if n in schema else HEADER_ALIASES.get(n, n): quoted(n) for n in texts.columns}
-
-    def column(name: str, kind: str) -> str:
-        value = headers[name] if kind == "string" else typed_value(headers[name], kind)
-        return f"{value} AS {quoted(name)}"
-
-    return texts.selectExpr(*(column(*field) for field in schema.items() if field[0] in headers))
+    found = (name for name in schema if name in headers)
+    return texts.selectExpr(*(f"{typed_value(headers[n], schema[n])} AS {quoted(n)}" for n in found))
 
 
 def publish_csv(rows: DataFrame, path: str, recipe: Any = None) -> versions.Version:

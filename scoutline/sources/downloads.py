@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoutline.functions.parsing import MISSING, typed_value
+from scoutline.functions.parsing import typed_value, unless_missing
 from scoutline.sources.schemas import FEED
 
 # Possessive quantifiers keep the match linear, and free of recursion, on fields of any length.
@@ -39,7 +39,9 @@ def _name_files(texts: DataFrame) -> DataFrame:
 
 
 def _split_fields(record: str) -> str:
-    return f"regexp_extract_all(concat(',', {record}), r',({_FIELD})', 1)"
+    minding_quotes = f"regexp_extract_all(concat(',', {record}), r',({_FIELD})', 1)"
+    unquoted = f"transform({minding_quotes}, field -> {_unquoted('field')})"
+    return f"""if(contains({record}, '"'), {unquoted}, split({record}, ','))"""
 
 
 def _unquoted(field: str) -> str:
@@ -57,7 +59,7 @@ def parse_downloads(downloads: DataFrame) -> DataFrame:
     """
     without_mark = r"regexp_replace(csv_text, r'^\x{FEFF}', '')"
     feed_names = ", ".join(f"'{name}'" for name in FEED)
-    header = f"transform({_split_fields('get(records, 0)')}, field -> {_unquoted('field')})"
+    header = _split_fields("get(records, 0)")
     files = (
         downloads.where(F.col("file_name").endswith(".csv"))
         .selectExpr(
@@ -72,25 +74,28 @@ def parse_downloads(downloads: DataFrame) -> DataFrame:
     records = files.selectExpr(
         "file_name", "header", "slots", "posexplode_outer(records) AS (position, record)"
     ).selectExpr("*", f"{_split_fields('record')} AS fields")
-    sorted_out = records.withColumns(
-        {
-            "n_fields": F.size("fields"),
-            "kind": F.when(F.coalesce("position", F.lit(0)) == 0, "file")
-            .when(F.size("fields") > F.size("header"), "set_aside")
-            .otherwise("pitch"),
-        }
+    kind = (
+        F.when(F.coalesce("position", F.lit(0)) == 0, "file")
+        .when(F.size("fields") > F.size("header"), "set_aside")
+        .otherwise("pitch")
     )
-
-    kept = ("kind", "file_name", "header", "record", "n_fields")
-    picked = (
-        f"if(kind = 'pitch', get(fields, slots[{slot}]), NULL) AS {name}"
-        for slot, name in enumerate(FEED)
-    )
-    texts = sorted_out.selectExpr(*kept, *picked).selectExpr(
-        *kept, *(f"{_unquoted(name)} AS {name}_text" for name in FEED)
+    kept = ("kind", "file_name", "header", "record")
+    aligned = records.withColumn("kind", kind).selectExpr(
+        *kept,
+        "size(fields) AS n_fields",
+        "transform(slots, slot -> if(kind = 'pitch', get(fields, slot), NULL)) AS texts",
     )
+    texts = aligned.withColumn(
+        "texts", F.expr(f"transform(texts, text -> {unless_missing('text')})")
+    ).selectExpr("*", *(f"texts[{slot}] AS {name}_text" for slot, name in enumerate(FEED)))
     values = texts.selectExpr(
-        "*", *(f"{typed_value(f'{name}_text', kind)} AS {name}" for name, kind in FEED.items())
+        "*", *(f"{typed_value(f'{name}_text', FEED[name])} AS {name}" for name in FEED)
+    )
+    n_read = " + ".join(f"int({name} IS NOT NULL)" for name in FEED)
+    return values.selectExpr(
+        *kept,
+        "n_fields",
+        f"size(array_compact(texts)) - ({n_read}) AS n_bad_values",
+        *FEED,
+        "year(game_date) AS season",
     )
-    bad = " + ".join(f"if({name} IS NULL AND {name}_text NOT IN {MISSING}, 1, 0)" for name in FEED)
-    return values.selectExpr(*kept, *FEED, "year(game_date) AS season", f"{bad} AS n_bad_values")

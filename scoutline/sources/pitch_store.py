@@ -106,7 +106,8 @@ class PitchStore:
 
 
 def _as_kind(rows: DataFrame, kind: str) -> DataFrame:
-    return rows.withColumn("kind", F.lit(kind))
+    # Spark drops a literal from the sort order, and its writer then sorts again without the dates.
+    return rows.withColumn("kind", F.explode(F.array(F.lit(kind))))
 
 
 def _download_rows(downloads: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scoutline.operators.lookup import join_null_safe
 from scoutline.sources.partitioned_table import PartitionedTable, in_seasons
 from scoutline.sources.pitch_store import PitchStore
 from scoutline.sources.schemas import FEED
@@ -45,7 +44,9 @@ def keep_first_deliveries(pitches: DataFrame, path: str, run: StreamRun) -> Stre
         days = [row.game_date for row in batch.select("game_date").distinct().collect()]
         same_days = F.col("game_date").isin([day.isoformat() for day in days if day])
         stored = table.read().where(in_seasons({day and day.year for day in days}))
-        candidates = stored.where(same_days | F.isnull("game_date"))
-        table.append(with_season(join_null_safe(batch.distinct(), candidates, FEED, "left_anti")))
+        known = stored.where(same_days | F.isnull("game_date")).selectExpr(*FEED, "true AS is_old")
+        # One grouping finds the repeats both within the batch and of stored rows.
+        distinct = known.union(batch.selectExpr("*", "false")).groupBy(*FEED)
+        table.append(with_season(distinct.agg(F.max("is_old").alias("is_old")).where("NOT is_old")))
 
     return run.for_each_batch(pitches.selectExpr(*FEED), append_new)

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+Handler = Callable[[DataFrame], None]
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -25,17 +27,21 @@ class StreamRun:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
-    def for_each_batch(
-        self, stream: DataFrame, handle: Callable[[DataFrame], None], mode: str = "append"
-    ) -> StreamingQuery:
-        """Hand over each batch that has rows. After a failure the last may be handed over again."""
+    def for_each_batch(self, rows: DataFrame, handle: Handler) -> StreamingQuery:
+        """Hand over each batch of rows. After a failure the last may be handed over again."""
+        return self.start(rows.writeStream.foreachBatch(lambda batch, _: handle(batch)))
+
+    def for_each_change(self, totals: DataFrame, handle: Handler) -> StreamingQuery:
+        """Likewise for the rows of an aggregation that a batch has changed.
+
+        They are cached meanwhile, since every evaluation would otherwise update the state again.
+        """
 
-        def with_rows(batch: DataFrame, _batch_id: int) -> None:
-            batch.persist()
+        def with_cache(changed: DataFrame, _: int) -> None:
+            changed.persist()
             try:
-                if batch.count():
-                    handle(batch)
+                handle(changed)
             finally:
-                batch.unpersist()
+                changed.unpersist()
 
-        return self.start(stream.writeStream.outputMode(mode).foreachBatch(with_rows))
+        return self.start(totals.writeStream.outputMode("update").foreachBatch(with_cache))

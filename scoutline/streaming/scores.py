@@ -47,7 +47,7 @@ def _keep_current(
     totals: DataFrame, table: PartitionedTable, keys: Sequence[str], run: StreamRun
 ) -> StreamingQuery:
     changes = totals.selectExpr(*table.schema)
-    return run.for_each_batch(changes, lambda changed: table.upsert(changed, keys), "update")
+    return run.for_each_change(changes, lambda changed: table.upsert(changed, keys))
 
 
 def read_scored_pitches(spark: SparkSession, path: str) -> DataFrame:
@@ -112,8 +112,9 @@ def track_qualifiers(
 ) -> StreamingQuery:
     """Keep the ``qualifier_table`` current.
 
-    A late pitch can move the day earlier, so the count of every batter and day is kept beside it,
-    and a changed batter's at most 366 counts are added up again.
+    A late pitch can move the day earlier. So each new count of a batter and day is added to a log
+    beside the table, and a changed batter's at most 366 days are added up again. Counts only grow,
+    which makes the greatest entry of a day its current one.
     """
     spark, keys = pitches.sparkSession, list(_BATTER_KEY)
     status = qualifier_table(spark, path)
@@ -121,8 +122,9 @@ def track_qualifiers(
     daily = PartitionedTable(spark, f"{path}/daily", daily_schema)
 
     def update(changed: DataFrame) -> None:
-        daily.upsert(changed, [*keys, "game_date"])
-        days = daily.read().where(in_seasons(seasons_of(changed))).join(changed, keys, "left_semi")
+        daily.append(changed)
+        log = daily.read().where(in_seasons(seasons_of(changed))).join(changed, keys, "left_semi")
+        days = log.groupBy(*keys, "game_date").agg(F.max("n_pitches").alias("n_pitches"))
         so_far = F.sum("n_pitches").over(Window.partitionBy(*keys).orderBy("game_date"))
         lines = (
             days.withColumn("qualified_on", F.when(so_far >= qualifier, F.col("game_date")))
@@ -133,4 +135,4 @@ def track_qualifiers(
 
     counted = known_batters(select_pitches(pitches)).where("season IS NOT NULL")
     counts = counted.groupBy(*keys, "game_date").agg(F.count("*").alias("n_pitches"))
-    return run.for_each_batch(counts, update, "update")
+    return run.for_each_change(counts, update)

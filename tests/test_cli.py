@@ -83,6 +83,8 @@ def test_grading_with_an_overall_model_and_reporting(spark, tmp_path, grading_op
 
     leader = read_published_csv(spark, f"{results}/leaderboard_2024").where("place = 1").first()
     assert leader.overall_grade is not None
+    headings, _, first_line = capsys.readouterr().out.splitlines()[1:4]
+    assert "|Swing Decision|" in headings and first_line.startswith(f"|{leader.player_name}")
     run("compare", leader.player_name, grades=results / "grades_Latest")
     assert capsys.readouterr().out.count(leader.player_name) == 4
 

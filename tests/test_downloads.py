@@ -115,6 +115,12 @@ def test_the_sample_archive_is_audited(spark, sample):
     assert counted(feed.archive_file_audit(spark, folder)) == audit
 
 
+def test_the_sample_archives_overlong_records_are_kept(spark, sample):
+    folder, _, audit = sample
+    kept = Counter(values(feed.set_aside_records(spark, folder), "file_name"))
+    assert kept and kept == {name: n_long for name, _, _, n_long, *_ in audit if n_long}
+
+
 def test_the_sample_archive_is_added_to_the_pitches(spark, sample):
     folder, stored, _ = sample
     days = pq.read_table(f"{folder}/pitches.parquet")["game_date"].to_pylist()

@@ -10,7 +10,7 @@ from scoutline.functions import arrays, names, sampling, scale, statistics
 from scoutline.models.pitch_models import plausible_exit_velocity, with_zones
 from scoutline.plans.prepare import LABEL_COLUMNS, with_labels
 from scoutline.plans.scoring import with_decision_scores
-from tests.support import frame, pitch, table
+from tests.support import frame, pitch, table, values
 
 
 def apply(spark, function, inputs, kind="double"):
@@ -101,7 +101,8 @@ def test_normal_distribution_functions(spark):
     points = np.linspace(-4.5, 4.5, 181).tolist()
     shares = [NormalDist().cdf(z) for z in points]
     assert apply(spark, sampling.normal_cdf, points) == pytest.approx(shares, rel=0, abs=1e-14)
-    assert apply(spark, sampling.normal_quantile, shares) == pytest.approx(points, rel=0, abs=1e-8)
+    quantiles = sampling.to_normal_quantiles(frame(spark, zip(shares), "x double"), ["x"])
+    assert values(quantiles, "x") == pytest.approx(points, rel=0, abs=1e-8)
 
 
 def test_interpolation_reaches_both_ends(spark):

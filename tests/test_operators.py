@@ -29,7 +29,6 @@ def skewed(spark):
 def test_percentiles_match_exact_arithmetic(spark):
     generator = np.random.default_rng(3)
     groups = {
-        None: [5.0, 7.0],
         -1: [3.3] * 500,
         -2: generator.normal(0, 12, 5000).tolist(),
         -3: generator.normal(90, 12, 5000).round(0).tolist(),
@@ -37,7 +36,7 @@ def test_percentiles_match_exact_arithmetic(spark):
         -5: [-1e100, -0.0, 0.0, 1e-200, 1e100],
         **{n: generator.normal(90, 9, n).round(1).tolist() for n in range(1, 62)},
     }
-    rows = [(key, x) for key, xs in groups.items() for x in [*xs, None]] + [(99, None)]
+    rows = [(key, x) for key, xs in groups.items() for x in [*xs, None]] + [(99, None), (None, 5.0)]
     pitches = frame(spark, rows, "key int, x double").repartition(6)
     found = {r.key: r for r in exact_percentiles(pitches, ["key"], ["x"], (90, 95), "x").collect()}
 

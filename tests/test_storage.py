@@ -104,6 +104,12 @@ def test_replacing_the_store_drops_seasons_that_are_gone(spark, store):
     assert values(store.pitches(), "pitch_id", "season") == [(9, 2024)]
 
 
+def test_stored_files_are_in_date_order(spark, store):
+    rows = [pitch(day, game_date=date(2024, 6, day)) for day in (9, 2, 5)]
+    store.replace(table(spark, "pitches", rows).coalesce(1))
+    assert [row.pitch_id for row in store.pitches().collect()] == [2, 5, 9]
+
+
 def test_a_period_reads_only_its_seasons_and_keeps_both_ends(spark, store, tmp_path):
     period = Period(date(2024, 6, 1), LAST_YEAR)
     chosen = select_pitches(open_pitches(spark, str(tmp_path)), period)
