@@ -144,6 +144,13 @@ def fit_overall(spark: SparkSession, args: Namespace) -> None:
     overall.fit_from_files(spark, args.grades, args.splits, args.models, _overall_fit(args))
 
 
+def draw(spark: SparkSession, args: Namespace) -> None:
+    """Cache samples of the skills of a season's batters, together with their target."""
+    fit = overall.OverallFit(args.year, args.target, qualifier=args.qualifier, draws=args.samples)
+    grades = overall.open_grades(spark, args.grades, fit)
+    overall.cache_draws(grades, overall.open_splits(spark, args.splits, fit), args.draws, fit)
+
+
 def fit_from_draws(spark: SparkSession, args: Namespace) -> None:
     """Fit and save the overall model on cached skill samples."""
     target = {args.target: "double"}
@@ -206,15 +213,14 @@ def _grading_options(parser: ArgumentParser) -> None:
     parser.add_argument("--suffix", required=True, help="names the run's outputs")
     parser.add_argument("--sprint-year", type=int, required=True, help="season of the run")
     parser.add_argument(
-        "--swing-value", choices=SWING_VALUES, default="expected", help="outcomes that value a swing"
+        "--swing-value", choices=SWING_VALUES, default="expected", help="how to value a swing"
     )
     parser.add_argument("--invert-speed", action="store_true", help="grade faster runners higher")
 
 
 def _overall_options(parser: ArgumentParser) -> None:
     _qualifier_option(parser)
-    _quick_option(parser)
-    parser.add_argument("--year", type=int, default=settings.OVERALL_SEASON, help="season to fit on")
+    parser.add_argument("--year", type=int, default=settings.OVERALL_SEASON, help="season to fit")
     parser.add_argument("--target", default=settings.OVERALL_TARGET, help="column to forecast")
 
 
@@ -257,9 +263,12 @@ def build_parser() -> ArgumentParser:
     sub = command(backfill, "pitches models sprint-times results", _qualifier_option)
     sub.add_argument("--regrade", type=int, nargs="+", default=(), help="seasons to grade again")
 
-    command(fit_overall, "grades splits models", _overall_options)
-    command(fit_from_draws, "draws models", _overall_options)
-    command(run_all, f"{grading_paths} splits", _grading_options, _overall_options, _trials_option)
+    sub = command(draw, "grades splits draws", _overall_options)
+    sub.add_argument("--samples", type=int, default=settings.DRAWS, help="draws per batter")
+    fitting = (_overall_options, _quick_option)
+    command(fit_overall, "grades splits models", *fitting)
+    command(fit_from_draws, "draws models", *fitting)
+    command(run_all, f"{grading_paths} splits", _grading_options, *fitting, _trials_option)
     command(leaderboard, "grades results")
     command(compare, "grades").add_argument("names", nargs="+", help="display names")
     return parser

@@ -46,7 +46,7 @@ def update_exit_velocity_grades(
     renewed from the stored percentiles, because the scale itself moves.
     """
     table = exit_velocity_table(pitches.sparkSession, path)
-    if not table.partitions():
+    if not table.snapshot().partitions:
         raise FileNotFoundError(f"No exit-velocity grades found at {path}")
     winners = winning_revisions(revisions)
     marked = mark_revised(pitches, winners)

@@ -16,7 +16,7 @@ REGRESSOR_LOSSES = ("mse", "mae")
 class ModelSpec:
     """A model to train on prepared pitches.
 
-    ``rows`` is a SQL condition that picks its pitches. ``loss`` judges the settings that are
+    ``rows`` is a SQL condition that picks its pitches. ``loss`` ranks the settings that are
     tried, and also decides whether the target is a class or a number.
     """
 

@@ -39,7 +39,7 @@ def spread_out(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     """Share the rows among all cores ahead of costly per-row work, if their input is small.
 
     Compressed input is split by its size on disk, which says little about the work that follows.
-    A large input has splits enough and is never shuffled for this. ``scan`` is the input to judge
+    A large input has splits enough and is never shuffled for this. ``scan`` is the input to go
     by, for rows whose own size Spark cannot estimate.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism

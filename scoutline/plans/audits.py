@@ -58,7 +58,7 @@ def audit_feed(pitches: DataFrame) -> DataFrame:
 def audit_lookups(
     batters: DataFrame, players: DataFrame, sprint_times: DataFrame, splits: DataFrame
 ) -> DataFrame:
-    """For rows of ``season`` and ``batter``: which of the lookups of a grading run would succeed."""
+    """For rows of ``season`` and ``batter``: which lookups of a grading run would succeed."""
     registry = players.selectExpr(
         "key_mlbam AS batter",
         "true AS in_registry",

@@ -66,7 +66,7 @@ def with_headings(board: DataFrame) -> DataFrame:
 def paginate(
     grades: DataFrame, condition: Column | str, order: Sequence[Column | str], page_size: int = 20
 ) -> DataFrame:
-    """Filter and sort each season's board by its displayed values, and add ``page`` and ``line``."""
+    """Filter and sort each season's board by its shown values, and add ``page`` and ``line``."""
     if page_size < 1:
         raise ValueError("A page needs at least one line")
     kept = _displayed(_board(grades)).where(condition)

@@ -118,7 +118,8 @@ def league_posteriors(
     spark: SparkSession, data_dir: str, priors: Mapping[str, Prior] = LEAGUE_PRIORS
 ) -> DataFrame:
     """The league's mean and spread of talent in each skill, to hold the priors against."""
-    return uncertainty.league_estimates(batters.skill_lines(scored_pitches(spark, data_dir)), priors)
+    lines = batters.skill_lines(scored_pitches(spark, data_dir))
+    return uncertainty.league_estimates(lines, priors)
 
 
 def true_power(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoutline.operators.reshape import spread_out
 from scoutline.plans import audits
 from scoutline.plans.grades import season_batters
 from scoutline.plans.prepare import select_pitches
@@ -25,7 +24,7 @@ def new_store(spark: SparkSession, pitches: DataFrame | None = None) -> PitchSto
 
 def _store_of_downloads(spark: SparkSession, data_dir: str) -> PitchStore:
     store = new_store(spark)
-    store.replace_with_downloads(spread_out(read_table(spark, data_dir, "pitch_files")))
+    store.replace_with_downloads(read_table(spark, data_dir, "pitch_files"))
     return store
 
 
@@ -41,7 +40,7 @@ def set_aside_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell what loading each download would lose, before loading it."""
-    return audits.audit_downloads(spread_out(read_table(spark, data_dir, "pitch_files")))
+    return audits.audit_downloads(read_table(spark, data_dir, "pitch_files"))
 
 
 def rebuild_pitch_store(spark: SparkSession, data_dir: str) -> DataFrame:

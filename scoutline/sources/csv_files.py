@@ -20,7 +20,7 @@ _DIALECT = {
 
 # Spark reads both an empty field and "" as null, unless null is declared to be spelled otherwise.
 # Declaring a spelling that no file uses leaves the empty field null and makes "" the empty text.
-_UNUSED_NULL_SPELLING = "￿\x00null"
+_UNUSED_NULL_SPELLING = "\uffff\x00null"
 
 # Headers of second-half result exports, and the columns that they stand for.
 HEADER_ALIASES: Mapping[str, str] = {"PlayerId": "playerid", "PA": "pa", "wRC+": "wrc_plus"}
@@ -35,7 +35,9 @@ def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     texts = reader.schema(ddl(layout)).csv(path, header=True, enforceSchema=False)
     headers = {n if n in schema else HEADER_ALIASES.get(n, n): quoted(n) for n in texts.columns}
     found = (name for name in schema if name in headers)
-    return texts.selectExpr(*(f"{typed_value(headers[n], schema[n])} AS {quoted(n)}" for n in found))
+    return texts.selectExpr(
+        *(f"{typed_value(headers[n], schema[n])} AS {quoted(n)}" for n in found)
+    )
 
 
 def publish_csv(rows: DataFrame, path: str, recipe: Any = None) -> versions.Version:

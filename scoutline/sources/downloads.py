@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoutline.functions.parsing import typed_value, unless_missing
+from scoutline.session import shuffle_width
 from scoutline.sources.schemas import FEED
 
 # Possessive quantifiers keep the match linear, and free of recursion, on fields of any length.
@@ -18,6 +19,8 @@ _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
+_CHUNK_RECORDS = 500
+
 _WHOLE_CSV_FILES = {"wholetext": True, "pathGlobFilter": "*.csv"}
 
 
@@ -49,53 +52,61 @@ def _unquoted(field: str) -> str:
     return f"""if(startswith({field}, '"'), replace({inside}, '""', '"'), {field})"""
 
 
-def parse_downloads(downloads: DataFrame) -> DataFrame:
-    """One row per record of each ``.csv`` download, with the feed columns typed.
+def _records(downloads: DataFrame) -> DataFrame:
+    """Each ``record`` with its file's ``header``, and the ``slots`` of the feed columns in that.
 
-    ``kind`` tells three sorts of row apart. Every file gives exactly one ``file`` row, for its
-    header, even if it is empty. A record with more fields than the header is ``set_aside``, and
-    any other is a ``pitch``; only these have feed values. ``record`` is the raw text, ``header``
-    the file's column names, and ``n_bad_values`` counts values that did not fit their type.
+    Finding the records is cheap next to reading their fields. They are therefore dealt out to all
+    tasks in chunks at this point, so that one large file does not hold up the rest.
     """
     without_mark = r"regexp_replace(csv_text, r'^\x{FEFF}', '')"
+    records = f"array_remove(regexp_extract_all({without_mark}, r'{_RECORD}', 1), '')"
+    starts = f"sequence(1, greatest(size(records), 1), {_CHUNK_RECORDS})"
+    chunks = f"transform({starts}, start -> slice(records, start, {_CHUNK_RECORDS}))"
     feed_names = ", ".join(f"'{name}'" for name in FEED)
-    header = _split_fields("get(records, 0)")
-    files = (
+    return (
         downloads.where(F.col("file_name").endswith(".csv"))
+        .selectExpr("file_name", f"{records} AS records")
         .selectExpr(
             "file_name",
-            f"array_remove(regexp_extract_all({without_mark}, r'{_RECORD}', 1), '') AS records",
+            f"coalesce({_split_fields('get(records, 0)')}, array()) AS header",
+            f"{chunks} AS chunks",
         )
-        .selectExpr("*", f"coalesce({header}, array()) AS header")
+        .selectExpr("file_name", "header", "posexplode_outer(chunks) AS (chunk, records)")
+        .repartition(shuffle_width(downloads.sparkSession), "file_name", "chunk")
         .selectExpr(
             "*", f"transform(array({feed_names}), n -> int(array_position(header, n)) - 1) AS slots"
         )
+        .selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (position, record)")
+        .withColumn("is_header", F.expr("chunk = 0 AND coalesce(position, 0) = 0"))
     )
-    records = files.selectExpr(
-        "file_name", "header", "slots", "posexplode_outer(records) AS (position, record)"
-    ).selectExpr("*", f"{_split_fields('record')} AS fields")
+
+
+def parse_downloads(downloads: DataFrame) -> DataFrame:
+    """One row per record of each ``.csv`` download, with the feed columns typed.
+
+    ``kind`` tells three sorts of row apart. Every file gives exactly one ``file`` row, for its
+    header, even if it is empty. A record with more fields than the header is ``set_aside``, and
+    any other is a ``pitch``; only these have feed values. ``record`` is the raw text, ``header``
+    the file's column names, and ``n_bad_values`` counts values that did not fit their type.
+    """
     kind = (
-        F.when(F.coalesce("position", F.lit(0)) == 0, "file")
+        F.when(F.col("is_header"), "file")
         .when(F.size("fields") > F.size("header"), "set_aside")
         .otherwise("pitch")
     )
-    kept = ("kind", "file_name", "header", "record")
-    aligned = records.withColumn("kind", kind).selectExpr(
-        *kept,
-        "size(fields) AS n_fields",
-        "transform(slots, slot -> if(kind = 'pitch', get(fields, slot), NULL)) AS texts",
-    )
-    texts = aligned.withColumn(
-        "texts", F.expr(f"transform(texts, text -> {unless_missing('text')})")
-    ).selectExpr("*", *(f"texts[{slot}] AS {name}_text" for slot, name in enumerate(FEED)))
-    values = texts.selectExpr(
-        "*", *(f"{typed_value(f'{name}_text', FEED[name])} AS {name}" for name in FEED)
-    )
+    in_feed_order = "transform(slots, slot -> if(kind = 'pitch', get(fields, slot), NULL))"
     n_read = " + ".join(f"int({name} IS NOT NULL)" for name in FEED)
-    return values.selectExpr(
-        *kept,
-        "n_fields",
-        f"size(array_compact(texts)) - ({n_read}) AS n_bad_values",
-        *FEED,
-        "year(game_date) AS season",
+    return (
+        _records(downloads)
+        .withColumn("fields", F.expr(_split_fields("record")))
+        .withColumns({"kind": kind, "n_fields": F.size("fields")})
+        .selectExpr("*", f"transform({in_feed_order}, text -> {unless_missing('text')}) AS texts")
+        .selectExpr("*", *(f"texts[{slot}] AS {name}_text" for slot, name in enumerate(FEED)))
+        .selectExpr("*", *(f"{typed_value(f'{name}_text', FEED[name])} AS {name}" for name in FEED))
+        .selectExpr(
+            *("kind", "file_name", "header", "record", "n_fields"),
+            f"size(array_compact(texts)) - ({n_read}) AS n_bad_values",
+            *FEED,
+            "year(game_date) AS season",
+        )
     )

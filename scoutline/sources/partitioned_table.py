@@ -6,7 +6,7 @@ from collections import Counter
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import or_
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from scoutline.sources import files, versions
 from scoutline.sources.schemas import Schema, conform, ddl
 
+_SMALL_FOLDER_BYTES = 1024**3
+
 
 def seasons_of(rows: DataFrame) -> list[int | None]:
     """The distinct seasons of the rows; there cannot be more than there are years."""
@@ -30,11 +32,19 @@ def season_folder(season: int | None) -> str:
     return f"season={'__HIVE_DEFAULT_PARTITION__' if season is None else season}"
 
 
+class Snapshot(NamedTuple):
+    """A table at one moment: its rows, its partitions such as ``season=2024``, and its notes."""
+
+    rows: DataFrame
+    partitions: set[str]
+    notes: dict[str, Any]
+
+
 class PartitionedTable:
     """Each version lists the partition folders in force: its own and those it inherits.
 
     So a change writes only the rows or partitions that it touches. Keyword arguments of the
-    writing methods are recorded with the version and come back from ``note``.
+    writing methods are recorded with the version as its notes.
     """
 
     def __init__(
@@ -51,18 +61,15 @@ class PartitionedTable:
         self.partition_by = partition_by
         self.sort_by = sort_by
 
-    def note(self, name: str, default: Any = None) -> Any:
-        """A fact recorded by the latest write."""
-        version = versions.latest(self.spark, self.path)
-        return version.about.get(name, default) if version else default
-
-    def partitions(self) -> set[str]:
-        """The partitions that hold rows, such as ``season=2024``."""
-        return {_partition_of(folder) for folder in self._folders()}
+    def snapshot(self) -> Snapshot:
+        """The table as it is now; later writes do not change what is returned."""
+        notes = self._notes()
+        folders = notes.pop("folders")
+        return Snapshot(self._scan(folders), set(map(_partition_of, folders)), notes)
 
     def read(self) -> DataFrame:
-        """The table as it is now; later writes do not change the returned rows."""
-        return self._scan(self._folders())
+        """The rows of the current snapshot."""
+        return self.snapshot().rows
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make the rows the whole content of the table."""
@@ -85,17 +92,23 @@ class PartitionedTable:
             others = self.read().where(in_seasons(seasons)).join(rows, list(keys), "left_anti")
             self.replace_partitions(others.unionByName(rows), map(season_folder, seasons))
 
-    def compact(self, **notes: Any) -> None:
-        """Rewrite the partitions that appends have scattered over several folders."""
-        folders = self._folders()
-        scattered = {name for name, n in Counter(map(_partition_of, folders)).items() if n > 1}
-        if scattered:
-            rows = self._scan([name for name in folders if _partition_of(name) in scattered])
-            evened = rows.hint("rebalance", *self.partition_by, *self.sort_by)
-            self.replace_partitions(evened, scattered, **notes)
+    def compact(self) -> None:
+        """Merge the small folders that appends leave in a partition. Large ones are not read."""
+        notes = self._notes()
+        folders = notes.pop("folders")
+        sizes = {name: files.size_in_bytes(self.spark, f"{self.path}/{name}") for name in folders}
+        small = [name for name in folders if sizes[name] < _SMALL_FOLDER_BYTES]
+        per_partition = Counter(map(_partition_of, small))
+        if scattered := [name for name in small if per_partition[_partition_of(name)] > 1]:
+            rows = self._scan(scattered).hint("rebalance", *self.partition_by, *self.sort_by)
+            self._write(rows, sorted(set(folders) - set(scattered)), notes)
+
+    def _notes(self) -> dict[str, Any]:
+        version = versions.latest(self.spark, self.path)
+        return version.about if version else {"folders": []}
 
     def _folders(self) -> list[str]:
-        return self.note("folders", [])
+        return self._notes()["folders"]
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from scoutline.sources.downloads import parse_downloads
 from scoutline.sources.partitioned_table import (
     PartitionedTable,
+    Snapshot,
     in_seasons,
     season_folder,
     seasons_of,
 )
 from scoutline.sources.revisions import mark_revised, replace_revised, winning_revisions
 from scoutline.sources.schemas import TABLES
+from scoutline.sources.scratch import materialize
 from scoutline.sources.tables import with_season
 
 _PITCH = {**TABLES["pitches"], "season": "int", "file_name": "string", "revision_id": "bigint"}
@@ -36,23 +38,20 @@ class PitchStore:
 
     def pitches(self) -> DataFrame:
         """The pitches with all revisions applied. ``revision_id`` is set on the revised ones."""
-        rows = self._rows("pitch")
-        if self._has_unmerged_revisions():
-            winners = winning_revisions(self.revisions())
+        state = self._table.snapshot()
+        rows = _of_kind(state, "pitch")
+        if _has_unmerged_revisions(state):
+            winners = _winners(state)
             rows = replace_revised(mark_revised(rows, winners), winners)
         return rows.selectExpr(*_PITCH)
 
     def set_aside(self) -> DataFrame:
         """The raw text of each record that had too many fields, with the name of its file."""
-        return self._rows("set_aside").select("file_name", "record")
+        return _of_kind(self._table.snapshot(), "set_aside").select("file_name", "record")
 
     def loaded_files(self) -> DataFrame:
         """The name of every download that has been loaded, whether or not it held a pitch."""
-        return self._rows("file").select("file_name")
-
-    def revisions(self) -> DataFrame:
-        """The revisions on record, withdrawals included."""
-        return self._rows("revision").selectExpr(*TABLES["pitch_revisions"], "season")
+        return _of_kind(self._table.snapshot(), "file").select("file_name")
 
     def replace(self, pitches: DataFrame) -> None:
         """Make these pitches the whole content of the store."""
@@ -76,10 +75,10 @@ class PitchStore:
 
         The winners stay on record, so that an older revision that arrives later still loses.
         """
-        if not self._has_unmerged_revisions():
+        state = self._table.snapshot()
+        if not _has_unmerged_revisions(state):
             return
-        winners = winning_revisions(self.revisions())
-        stored = self._rows("pitch")
+        stored, winners = _of_kind(state, "pitch"), materialize(_winners(state), "winners")
         marked = mark_revised(stored, winners)
         outdated = marked.where("winner_id IS NOT NULL AND NOT winner_id <=> revision_id")
         merged_before = stored.where("revision_id IS NOT NULL")
@@ -89,20 +88,28 @@ class PitchStore:
         pitches = _as_kind(replace_revised(marked, winners).where(in_seasons(seasons)), "pitch")
         rows = pitches.unionByName(_as_kind(winners, "revision"), allowMissingColumns=True)
         retired = [f"kind=pitch/{season_folder(season)}" for season in seasons]
-        self._table.replace_partitions(rows, retired + self._log_partitions(), merged=True)
+        self._table.replace_partitions(rows, retired + _log_partitions(state), merged=True)
 
     def compact(self) -> None:
         """Gather the small files that many additions leave behind. No row changes."""
-        self._table.compact(merged=self._table.note("merged", False))
+        self._table.compact()
+
+
+def _of_kind(state: Snapshot, kind: str) -> DataFrame:
+    return state.rows.where(F.col("kind") == kind)
+
+
+def _log_partitions(state: Snapshot) -> list[str]:
+    return [name for name in state.partitions if name.startswith("kind=revision/")]
+
 
-    def _rows(self, kind: str) -> DataFrame:
-        return self._table.read().where(F.col("kind") == kind)
+def _has_unmerged_revisions(state: Snapshot) -> bool:
+    return bool(_log_partitions(state)) and not state.notes.get("merged")
 
-    def _log_partitions(self) -> list[str]:
-        return [name for name in self._table.partitions() if name.startswith("kind=revision/")]
 
-    def _has_unmerged_revisions(self) -> bool:
-        return bool(self._log_partitions()) and not self._table.note("merged")
+def _winners(state: Snapshot) -> DataFrame:
+    log = _of_kind(state, "revision").selectExpr(*TABLES["pitch_revisions"], "season")
+    return winning_revisions(log)
 
 
 def _as_kind(rows: DataFrame, kind: str) -> DataFrame:

@@ -40,8 +40,6 @@ ESTIMATES = {
     for part in ("bayes", "ci_lower", "ci_upper", "bayes_grade", "ci_lower_grade", "ci_upper_grade")
 }
 
-CLASS_VALUES = {"bb_barrels": "string", "n_pitches": "bigint", "run_value": "double"}
-
 TABLES: Mapping[str, Schema] = {
     "pitches": {**FEED, "game_pk": "bigint", "des": "string", "received_at": "timestamp"},
     "pitch_files": {"file_name": "string", "csv_text": "string"},

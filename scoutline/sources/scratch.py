@@ -24,12 +24,12 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not context.master.startswith("local"):
+    if not folder and not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="scoutline-"))
-    return context.getCheckpointDir()
+    if not context.getCheckpointDir():
+        # MLlib looks here, to cut the lineage of long boosting runs.
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="scoutline-"))
+    return folder or context.getCheckpointDir()
 
 
 def _own_folder(spark: SparkSession) -> str:

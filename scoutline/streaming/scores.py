@@ -85,7 +85,7 @@ def batter_line_table(spark: SparkSession, path: str) -> PartitionedTable:
 def track_batter_lines(
     pitches: DataFrame, models: PitchModels, path: str, run: StreamRun
 ) -> StreamingQuery:
-    """Keep the ``batter_line_table`` current, writing only the seasons in which a batter changed."""
+    """Keep the ``batter_line_table`` current, writing only the seasons with a change."""
     keys = list(_BATTER_KEY)
     lines = (
         _scored(known_batters(pitches).where("season IS NOT NULL"), models)

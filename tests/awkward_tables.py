@@ -34,7 +34,9 @@ def _skewed_pitches(rows: list[dict], generator: random.Random) -> list[dict]:
     """Three batters see most pitches, and a third of all rows are copies of one hard-hit ball."""
     stars = sorted({row["batter"] for row in rows if row["batter"]})[:3]
     later = [row for row in rows if row["game_date"] and row["game_date"].year in (2022, 2024)]
-    rows = rows + [{**row, "batter": star} for star in stars for row in generator.sample(later, 2200)]
+    rows = rows + [
+        {**row, "batter": star} for star in stars for row in generator.sample(later, 2200)
+    ]
     hit = next(
         row
         for row in reversed(rows)

@@ -67,7 +67,9 @@ def test_loading_correcting_and_compacting_a_store(spark, tmp_path, capsys):
 
 
 def test_training_a_spec_from_a_file(tmp_path, capsys):
-    spec = {"name": "height", "rows": "true", "features": ["pfx_z"], "target": "plate_z", "loss": "mae"}
+    spec = {
+        "name": "height", "rows": "true", "features": ["pfx_z"], "target": "plate_z", "loss": "mae"
+    }
     (tmp_path / "specs.json").write_text(json.dumps([spec]))
     options = {"models": tmp_path / "models", "specs": tmp_path / "specs.json"}
     run("train", "--quick", pitches=sample("pitches"), **options)
@@ -97,11 +99,20 @@ def test_fitting_from_csv_files_names_what_is_missing(tmp_path):
     with pytest.raises(SystemExit, match="No half_splits found"):
         run("fit-overall", "--quick", **options)
 
-    splits = pq.read_table(sample("half_splits")).rename_columns(["PlayerId", "season", "PA", "ops"])
+    splits = pq.read_table(sample("half_splits")).rename_columns(
+        ["PlayerId", "season", "PA", "ops"]
+    )
     splits.to_pandas().to_csv(files["splits"])
     run("fit-overall", "--quick", **options)
     assert published(tmp_path) == ["overall_ops"]
 
+    cache = {"draws": tmp_path / "draws", "year": 2023, "target": "ops"}
+    run("draw", **files, **cache)
+    run("fit-from-draws", "--quick", models=options["models"], **cache)
+    markers = (tmp_path / "models").glob("overall_ops/*/_PUBLISHED.json")
+    direct, cached = (json.loads(marker.read_text())["holdout_rmse"] for marker in markers)
+    assert cached == pytest.approx(direct)
+
 
 def test_the_whole_chain_resumes_after_a_failed_stage(tmp_path, grading_options, monkeypatch):
     options = {"models": tmp_path / "models", "splits": sample("half_splits"), **grading_options}

@@ -22,10 +22,15 @@ MISSING = ("", "NA", "NaN", "null")
 # Deliberately broken files, made up for these tests.
 ODD_FILES = {
     "plain.csv": "pitch_id,balls,game_date\n1,6.0,2024-05-01\n2,1.5,2024-02-30\n3,x,2024",
-    "moved a+b%.csv": '﻿\r\n"balls",spin,pitch_id\r\n\r\n2,9,9007199254740993.0\r\n3\r\n1,2,3,4\r\n',
-    "quotes.csv": 'description,home_team,pitch_id\n"a,""b""\r\nc", X ,5\nsay "hi","",6\n"x"y,NA,7\n,,\n""',
+    "moved a+b%.csv": (
+        '\ufeff\r\n"balls",spin,pitch_id\r\n\r\n2,9,9007199254740993.0\r\n3\r\n1,2,3,4\r\n'
+    ),
+    "quotes.csv": (
+        'description,home_team,pitch_id\n"a,""b""\r\nc", X ,5\nsay "hi","",6\n"x"y,NA,7\n,,\n""'
+    ),
     "numbers.csv": "plate_x,strikes\n1e2,+2\n-.5,3000000000\n1f,null\nInfinity,NaN\n2.,-0\n",
     "long.csv": 'pitch_id,description\n8,"' + 'ab"",\n' * 50_000 + '"\n9,"never closed\n10,x',
+    "many.csv": "pitch_id\n" + "\n".join(map(str, range(1500))),
     "header.csv": "pitch_id,Batter\n",
     "empty.csv": "",
     "old.csv.bak": "pitch_id\n99\n",
@@ -56,7 +61,7 @@ def read_by_hand(files):
     for name, text in files.items():
         if not name.endswith(".csv"):
             continue
-        lines = [r for r in csv.reader(io.StringIO(text.lstrip("﻿"), newline="")) if r]
+        lines = [r for r in csv.reader(io.StringIO(text.lstrip("\ufeff"), newline="")) if r]
         header, *records = lines or [[]]
         n_bad = 0
         for fields in (dict(zip(header, r)) for r in records if len(r) <= len(header)):
@@ -65,7 +70,9 @@ def read_by_hand(files):
             stored.append((name, *row.values(), row["game_date"] and row["game_date"].year))
         n_short = sum(len(r) < len(header) for r in records)
         n_long = sum(len(r) > len(header) for r in records)
-        lacking, extra = (",".join(sorted({*a} - {*b})) for a, b in ((FEED, header), (header, FEED)))
+        lacking, extra = (
+            ",".join(sorted({*a} - {*b})) for a, b in ((FEED, header), (header, FEED))
+        )
         audit.append((name, len(records), n_short, n_long, n_bad, lacking, extra))
     return Counter(stored), Counter(audit)
 

@@ -11,8 +11,8 @@ from tests.support import data_dir, pitch, run_sql, table, values
 
 
 @pytest.fixture(params=["sample", "awkward"])
-def folder(request):
-    return data_dir("sf0.1") if request.param == "sample" else request.getfixturevalue("awkward_dir")
+def folder(request, awkward_dir):
+    return data_dir("sf0.1") if request.param == "sample" else awkward_dir
 
 
 def exit_velocities(folder):

@@ -76,7 +76,9 @@ def test_title_case_agrees_with_python(spark):
 def test_scale_helpers(spark):
     assert apply(spark, scale.floor_to_five, [54.9, 55.0, -3.0, None]) == [50, 55, -5, None]
     assert apply(spark, scale.for_display, [50.125, 50.375, 50.126]) == [50.12, 50.38, 50.13]
-    assert apply(spark, scale.nearest_anchor, [-7.0, 44.99, 45.0, 75.0, 1e99]) == [20, 40, 50, 80, 80]
+    assert apply(
+        spark, scale.nearest_anchor, [-7.0, 44.99, 45.0, 75.0, 1e99]
+    ) == [20, 40, 50, 80, 80]
     assert apply(spark, scale.anchor_label, [20, 80], "int") == ["Poor", "Elite"]
 
 

@@ -24,7 +24,9 @@ def lines_as_written(spark, path):
 
 
 def versions_in(spark, folder):
-    return {path.name: int(versions.latest(spark, str(path)).folder[-3:]) for path in folder.iterdir()}
+    return {
+        path.name: int(versions.latest(spark, str(path)).folder[-3:]) for path in folder.iterdir()
+    }
 
 
 def test_a_run_writes_both_files_and_a_rerun_replaces_only_its_own(spark, awkward_dir, tmp_path):
@@ -37,14 +39,18 @@ def test_a_run_writes_both_files_and_a_rerun_replaces_only_its_own(spark, awkwar
     grades = grading.grade_period(*inputs, LATEST_RUN)
     exact = run_sql(batters_sql.EXACT_BATTER_GRADES, awkward_dir)
     assert_same_rows(grades.select(exact.column_names), exact)
-    assert_same_rows(read_published_csv(spark, f"{tmp_path}/grades_2024Grades").drop("season"), grades)
+    assert_same_rows(
+        read_published_csv(spark, f"{tmp_path}/grades_2024Grades").drop("season"), grades
+    )
     scored = read_published_csv(spark, f"{tmp_path}/pitches_2024Grades")
     assert_same_rows(scored, run_sql(scores_sql.SCORE_SEASON_PITCHES, awkward_dir))
     lines = lines_as_written(spark, tmp_path / "grades_2024Grades")
     scores = [float(line["dec_score"] or "-inf") for line in lines]
     assert scores == sorted(scores, reverse=True)
 
-    rerun = grading.grade_period(*inputs, replace(LATEST_RUN, invert_speed=True, swing_value="likeliest"))
+    rerun = grading.grade_period(
+        *inputs, replace(LATEST_RUN, invert_speed=True, swing_value="likeliest")
+    )
     speeds = [100 - grade for grade in values(grades, "speed_grade")]
     assert values(rerun, "speed_grade") == pytest.approx(speeds[::-1])
     swing_values = read_published_csv(spark, f"{tmp_path}/pitches_2024Grades").select("swing_rv")
@@ -94,11 +100,15 @@ def test_revisions_can_be_applied_to_stored_grades_in_steps_and_twice(spark, tmp
     regrading.update_exit_velocity_grades(pitches, revisions.where("season < 2023"), path)
     for _ in range(2):
         updated = regrading.update_exit_velocity_grades(pitches, revisions, path)
-        assert_same_rows(updated.select("batter", "n_pitches", "ev95_grade"), run_sql(fresh, folder))
+        assert_same_rows(
+            updated.select("batter", "n_pitches", "ev95_grade"), run_sql(fresh, folder)
+        )
 
 
 def test_leaderboards_are_written_in_place_order(spark, tmp_path, as_if_large):
-    exports.export_leaderboards(read_table(spark, data_dir("sf0.01"), "saved_grades"), str(tmp_path))
+    exports.export_leaderboards(
+        read_table(spark, data_dir("sf0.01"), "saved_grades"), str(tmp_path)
+    )
     for season in (2022, 2023, 2024):
         lines = lines_as_written(spark, tmp_path / f"leaderboard_{season}")
         assert len(lines) > 100
@@ -115,6 +125,8 @@ def test_exporting_one_season_leaves_the_others(spark, tmp_path):
 
 def test_every_curve_peaks_at_exactly_one_even_far_off_the_scale(spark):
     grades = read_table(spark, data_dir("sf0.001"), "saved_grades")
-    curves = reports.density_curves(grades.withColumn("pow_bayes_grade", F.lit(900.0)), as_points=())
+    curves = reports.density_curves(
+        grades.withColumn("pow_bayes_grade", F.lit(900.0)), as_points=()
+    )
     peaks = curves.groupBy("season", "batter", "metric").agg(F.max("y"), F.count("*")).dropna()
     assert {row[2:] for row in peaks.collect()} == {(m, 1.0, 100) for m in reports.SKILL_GRADES}

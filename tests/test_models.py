@@ -48,7 +48,9 @@ def outputs(rows):
 
 
 def test_folds_are_stratified_and_repeatable_even_with_masses_of_copies(spark):
-    rows = planted(spark, 24_000, "CASE WHEN id < 7 THEN 'rare' WHEN id < 60 THEN '' ELSE 'usual' END")
+    rows = planted(
+        spark, 24_000, "CASE WHEN id < 7 THEN 'rare' WHEN id < 60 THEN '' ELSE 'usual' END"
+    )
     rows = rows.union(spark.range(12_001).selectExpr("0L", "0.5D", "0.5D", "'copied'"))
     spec = ModelSpec("m", "true", ("x", "noise"), "y", "log_loss")
     data = build_training_set(rows, spec, folds=5, seed=6)
@@ -73,7 +75,9 @@ def test_the_full_search_spans_its_ranges():
 
 def test_calibration_undoes_a_known_distortion(spark):
     rows = spark.range(50_000).selectExpr("(id + 0.5) / 50000D AS p", "rand(1) AS u")
-    held_out = rows.selectExpr("array(1 - p, p) AS prediction", "double(u < p * p) AS label", "1D AS weight")
+    held_out = rows.selectExpr(
+        "array(1 - p, p) AS prediction", "double(u < p * p) AS label", "1D AS weight"
+    )
     curves = fit_calibration(held_out)
     assert (np.diff(curves) >= 0).all() and 0 < np.min(curves) and np.max(curves) < 1
     (found,) = spark.range(1).select(calibrate(F.lit([0.4, 0.6]), curves)).first()
@@ -84,7 +88,9 @@ def test_calibration_undoes_a_known_distortion(spark):
 def test_a_missing_feature_matters_as_much_as_the_feature_does(spark, loss):
     model, held_out_loss, constant_loss = fit(planted(spark, 2000, "int(x > 0.75)"), loss)
     assert held_out_loss < 0.3 * constant_loss
-    assert outputs(model.predict_yes(probes(spark), "out")) == pytest.approx([0, 1, 1, 0.25], abs=0.05)
+    assert outputs(
+        model.predict_yes(probes(spark), "out")
+    ) == pytest.approx([0, 1, 1, 0.25], abs=0.05)
 
 
 @pytest.mark.parametrize(
@@ -96,7 +102,9 @@ def test_a_reloaded_model_predicts_the_same(spark, tmp_path, target, loss):
     versions.publish(spark, str(tmp_path), model.write)
     reloaded = FittedModel.read(versions.latest(spark, str(tmp_path)))
     assert reloaded.features == ["x", "noise"]
-    assert outputs(reloaded.predict(probes(spark), "out")) == outputs(model.predict(probes(spark), "out"))
+    assert outputs(
+        reloaded.predict(probes(spark), "out")
+    ) == outputs(model.predict(probes(spark), "out"))
 
 
 @pytest.mark.parametrize(

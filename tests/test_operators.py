@@ -54,7 +54,9 @@ def test_percentiles_match_exact_arithmetic(spark):
 
 
 def test_percentiles_of_several_columns_skip_their_own_nulls(spark):
-    rows = frame(spark, [(1, 90.0 + i, None if i else 4.0) for i in range(11)], "k int, a double, b double")
+    rows = frame(
+        spark, [(1, 90.0 + i, None if i else 4.0) for i in range(11)], "k int, a double, b double"
+    )
     found = exact_percentiles(rows, ["k"], ["a", "b"], (90, 95, 0, 100)).first()
     assert (found.a_p0, found.a_p90, found.a_p95, found.a_p100) == (90, 99, 99.5, 100)
     assert (found.a_top_n, found.b_p95, found.b_top_n) == (2, 4, 1)
@@ -65,9 +67,11 @@ def test_lookups_keep_every_row_once(spark, skewed, set_conf, monkeypatch, limit
     set_conf(lookup.BROADCAST_SETTING, limit)
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(lookup, "HOT_KEYS", 3)
-    names = frame(spark, [(key, f"<{key}>") for key in [None, *range(1, 50)]], "key long, name string")
+    names = frame(
+        spark, [(key, f"<{key}>") for key in [None, *range(1, 50)]], "key long, name string"
+    )
     found = lookup.attach(skewed, names, ["key"])
-    name = "CASE WHEN key IS NULL THEN '<None>' WHEN key BETWEEN 1 AND 49 THEN '<' || key || '>' END"
+    name = "if(key IS NULL, '<None>', if(key BETWEEN 1 AND 49, '<' || key || '>', NULL))"
     assert_same_rows(found, skewed.withColumn("name", F.expr(name)))
     assert ("SortMergeJoin" in plan_of(found)) == (limit == "0")
 

@@ -11,7 +11,9 @@ from tests.support import data_dir, plan_of
 
 FOLDER = data_dir("sf0.001")
 
-UNBOUNDED_STEPS = re.compile(r"CartesianProduct|NestedLoopJoin|collect_list|percentile\(|EvalPython")
+UNBOUNDED_STEPS = re.compile(
+    r"CartesianProduct|NestedLoopJoin|collect_list|percentile\(|EvalPython"
+)
 
 
 @pytest.fixture

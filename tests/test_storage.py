@@ -45,7 +45,9 @@ def test_a_write_that_stops_leaves_the_previous_output_in_force(spark, tmp_path)
     path = str(tmp_path)
     first = publish_csv(spark.range(3), path)
     with pytest.raises(Exception, match="disk lost"):
-        publish_csv(spark.range(9).selectExpr("if(id = 8, raise_error('disk lost'), id) AS id"), path)
+        publish_csv(
+            spark.range(9).selectExpr("if(id = 8, raise_error('disk lost'), id) AS id"), path
+        )
     assert values(read_published_csv(spark, path), "id") == [0, 1, 2]
 
     publish_csv(spark.range(1), path)
@@ -66,7 +68,7 @@ def test_an_overtaken_writer_gives_up(spark, tmp_path):
 
 def test_foreign_csv_is_matched_by_its_header(spark, tmp_path):
     path = tmp_path / "splits.csv"
-    path.write_text('﻿Name,wRC+,PA,PlayerId\r\n"Doe, J.",101.5,251,7\r\nRoe,NaN,,8.0\r\n')
+    path.write_text('\ufeffName,wRC+,PA,PlayerId\r\n"Doe, J.",101.5,251,7\r\nRoe,NaN,,8.0\r\n')
     splits = open_input(spark, str(path), "half_splits", season=2022)
     assert splits.collect() == [(7, 2022, 251, 101.5), (8, 2022, None, None)]
     with pytest.raises(ValueError, match="lack the columns ops"):
@@ -94,7 +96,9 @@ def test_upserts_rewrite_only_their_seasons(spark, tmp_path):
     lines.upsert(frame(spark, [(2023, 1, 5), (2024, 1, 5), (2024, 2, 5)], schema), keys)
     old_season = {name for name in lines.read().inputFiles() if "season=2023" in name}
     lines.upsert(frame(spark, [(2024, 2, 6), (2024, 3, 1)], schema), keys)
-    assert values(lines.read(), *keys, "n") == [(2023, 1, 5), (2024, 1, 5), (2024, 2, 6), (2024, 3, 1)]
+    assert values(lines.read(), *keys, "n") == [
+        (2023, 1, 5), (2024, 1, 5), (2024, 2, 6), (2024, 3, 1)
+    ]
     assert old_season <= set(lines.read().inputFiles())
 
 

@@ -35,7 +35,10 @@ def assert_intervals_match_sampling(scores, found, prior):
     mu, sigma = sample_normal_league(scores[~np.isnan(scores)], prior)
     noise = np.random.default_rng(1).normal(size=mu.size)
     for score, estimate in zip(scores, found):
-        talent = mu + sigma * noise if np.isnan(score) else (score + mu + 2**0.5 * sigma * noise) / 2
+        if np.isnan(score):
+            talent = mu + sigma * noise
+        else:
+            talent = (score + mu) / 2 + sigma * noise / np.sqrt(2)
         lower, upper = np.percentile(talent, [2.5, 97.5])
         assert estimate == pytest.approx([talent.mean(), lower, upper], abs=0.01 * (upper - lower))
 
@@ -44,7 +47,9 @@ def sample_ceilings(z, size=4_000_000):
     """Simulate scales and t errors, and weigh the talent that each leaves on a grid of leagues."""
     generator = np.random.default_rng(2)
     scales = np.abs(generator.normal(size=size))
-    steps, step_of = np.unique((scales * generator.standard_t(3, size)).round(2), return_inverse=True)
+    steps, step_of = np.unique(
+        (scales * generator.standard_t(3, size)).round(2), return_inverse=True
+    )
     chance, scale_sum = np.bincount(step_of) / size, np.bincount(step_of, scales) / size
     talent = z[:, None] - steps
 
@@ -65,7 +70,9 @@ def assert_ceilings_match_sampling(means, found):
 def test_intervals_on_the_sample_tables(spark):
     found = batters.credible_intervals(spark, FOLDER).toArrow()
     keys = ["batter", "metric", "observed"]
-    assert_same_rows(found.select(keys), run_sql(batters_sql.METRIC_SCALE_GRADES, FOLDER).select(keys))
+    assert_same_rows(
+        found.select(keys), run_sql(batters_sql.METRIC_SCALE_GRADES, FOLDER).select(keys)
+    )
     for skill, rows in found.to_pandas().groupby("metric"):
         estimates = rows[["bayes", "ci_lower", "ci_upper"]].to_numpy()
         assert_intervals_match_sampling(rows.observed.to_numpy(), estimates, LEAGUE_PRIORS[skill])
@@ -89,7 +96,9 @@ def test_league_posteriors_on_the_sample_tables(spark):
 
 
 def test_a_skill_needs_two_different_scores_and_priors_matter(spark):
-    lines = frame(spark, [(i, 0.1, float(i), None, 0.2 if i == 0 else None) for i in range(10)], LINES)
+    lines = frame(
+        spark, [(i, 0.1, float(i), None, 0.2 if i == 0 else None) for i in range(10)], LINES
+    )
     solved = intervals_by_skill(lines).where("bayes IS NOT NULL").toPandas()
     assert set(solved.metric) == {"pow"}
     estimates = solved[["bayes", "ci_lower", "ci_upper"]].to_numpy()
