@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scoutline import settings
 from scoutline.jobs import exports, grading, overall, training
 from scoutline.jobs.end_to_end import train_and_forecast
+from scoutline.jobs.ingest import append_folder, ingest_folder, merge_into_store
 from scoutline.models.overall import FULL_TREES, QUICK_TREES
 from scoutline.models.pitch_models import PitchModels, load_pitch_models
 from scoutline.models.specs import PITCH_MODELS, ModelSpec
@@ -25,7 +26,7 @@ from scoutline.plans.scoring import SWING_VALUES
 from scoutline.session import build_session
 from scoutline.settings import TRAINING_PERIOD, Period
 from scoutline.sources import files, versions
-from scoutline.sources.downloads import read_downloads, stream_downloads
+from scoutline.sources.downloads import stream_downloads
 from scoutline.sources.inputs import open_input, open_pitches
 from scoutline.sources.pitch_store import PitchStore
 from scoutline.streaming.feed import load_downloads
@@ -77,12 +78,12 @@ def _pitches_and_models(spark: SparkSession, args: Namespace) -> tuple[DataFrame
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Replace the pitch store by the records of a folder of CSV downloads."""
-    PitchStore(spark, args.store).replace_with_downloads(read_downloads(spark, args.downloads))
+    ingest_folder(spark, args.downloads, args.store)
 
 
 def append(spark: SparkSession, args: Namespace) -> None:
     """Add the downloads that the pitch store has not seen yet."""
-    PitchStore(spark, args.store).add_downloads(read_downloads(spark, args.downloads))
+    append_folder(spark, args.downloads, args.store)
 
 
 def watch(spark: SparkSession, args: Namespace) -> None:
@@ -93,9 +94,9 @@ def watch(spark: SparkSession, args: Namespace) -> None:
 
 def revise(spark: SparkSession, args: Namespace) -> None:
     """Merge corrections into the pitch store."""
-    store = PitchStore(spark, args.store)
-    store.add_revisions(open_input(spark, args.revisions, "pitch_revisions"))
-    store.merge_revisions()
+    stamp = ("pitch_id", "revision_id", "revised_at", "is_void")
+    revisions = open_input(spark, args.revisions, "pitch_revisions", required=stamp)
+    merge_into_store(revisions, PitchStore(spark, args.store))
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:

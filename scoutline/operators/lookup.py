@@ -25,7 +25,8 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame
 
     The lookup is written out and measured first. Up to ``spark.scoutline.maxBroadcastBytes`` it
     is broadcast and the rows do not move. Beyond that, only the entries of the most frequent keys
-    are broadcast, and the remaining rows, now free of skew, go through a shuffle join.
+    are broadcast, and the remaining rows, now free of skew, go through a shuffle join. That reads
+    the rows three times, so they should be a scan rather than the result of a costly step.
     """
     if not keys:
         return _with_constants(rows, lookup)

@@ -10,6 +10,7 @@ from scoutline.plans.draws import usable_targets
 from scoutline.settings import GAME_TYPES, TRACKING
 from scoutline.sources.downloads import parse_downloads
 from scoutline.sources.schemas import FEED
+from scoutline.sources.scratch import materialize
 
 
 def audit_downloads(downloads: DataFrame) -> DataFrame:
@@ -74,5 +75,5 @@ def audit_lookups(
     targets = usable_targets(splits).selectExpr("season", "idfg", "true AS has_target")
     found = batters.join(timed, ["season", "batter"], "left").join(registry, "batter", "left")
     flags = ["in_registry", "has_name", "has_external_id", "has_sprint_time", "has_target"]
-    audited = attach(found, targets, ["season", "idfg"]).fillna(False, flags)
-    return audited.select(*batters.columns, *flags)
+    audited = attach(materialize(found, "batters"), targets, ["season", "idfg"])
+    return audited.fillna(False, flags).select(*batters.columns, *flags)

@@ -108,8 +108,8 @@ def in_top_tenth(value: str, group: str) -> str:
 def grade(value: str, among: str = "n_pitches >= 1000", over: str = "", sign: str = "+") -> str:
     """A value on the 20-80 scale of the rows that meet a condition."""
     counted = f"CASE WHEN {among} THEN {value} END"
-    return f"""50 {sign} 10 * ({value} - avg({counted}) OVER ({over}))
-        / nullif(round(stddev_samp({counted}) OVER ({over}), 13), 0)"""
+    mean, sd = (f"{aggregate}({counted}) OVER ({over})" for aggregate in ("avg", "stddev_samp"))
+    return f"CASE WHEN {sd} > 1e-13 THEN 50 {sign} 10 * ({value} - {mean}) / {sd} END"
 
 
 def scored(rows: str = "true", league: str = "0") -> str:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoutline.jobs.ingest import merge_into_store
 from scoutline.plans import audits
 from scoutline.plans.grades import season_batters
 from scoutline.plans.prepare import select_pitches
@@ -70,9 +71,8 @@ def append_archive_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_pitch_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write corrections, insertions and withdrawals into the stored table, and return it."""
     store = new_store(spark, read_table(spark, data_dir, "pitches"))
-    store.add_revisions(read_table(spark, data_dir, "pitch_revisions"))
-    store.merge_revisions()
-    return store.pitches().selectExpr(*FEED, "revision_id IS NOT NULL AS is_revised")
+    merged = merge_into_store(read_table(spark, data_dir, "pitch_revisions"), store)
+    return merged.selectExpr(*FEED, "revision_id IS NOT NULL AS is_revised")
 
 
 def pitch_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:

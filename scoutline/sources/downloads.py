@@ -7,6 +7,9 @@ built-in expressions that look each feed column up in that file's own header.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,11 +25,21 @@ _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 _CHUNK_RECORDS = 500
 
 _WHOLE_CSV_FILES = {"wholetext": True, "pathGlobFilter": "*.csv"}
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
+# Spark reports the name as part of a URI, where a plus sign stands for itself.
+_FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
+
+
+def list_downloads(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` of each CSV file in a folder, without opening any."""
+    return spark.read.load(folder, "binaryFile", pathGlobFilter="*.csv").selectExpr(_FILE_NAME)
 
 
-def read_downloads(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV files of a folder, one row each. A file must fit in a task's memory."""
-    return _name_files(spark.read.text(folder, **_WHOLE_CSV_FILES))
+def read_downloads(spark: SparkSession, folder: str, only: Sequence[str] = ()) -> DataFrame:
+    """A folder's CSV files, or ``only`` the named ones, as one row each."""
+    paths = [f"{folder}/" + _GLOB_CHARACTER.sub(r"\\\g<0>", name) for name in only] or folder
+    return _name_files(spark.read.text(paths, **_WHOLE_CSV_FILES))
 
 
 def stream_downloads(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
@@ -36,9 +49,7 @@ def stream_downloads(spark: SparkSession, folder: str, files_per_batch: int = 10
 
 
 def _name_files(texts: DataFrame) -> DataFrame:
-    # Spark reports the name as part of a URI, where a plus sign stands for itself.
-    name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-    return texts.selectExpr(f"{name} AS file_name", "value AS csv_text")
+    return texts.selectExpr(_FILE_NAME, "value AS csv_text")
 
 
 def _split_fields(record: str) -> str:

@@ -19,12 +19,15 @@ from scoutline.streaming.runs import StreamRun
 
 def load_downloads(downloads: DataFrame, store: PitchStore, run: StreamRun) -> StreamingQuery:
     """Add each arriving download to the store, once for each file name."""
-    return run.for_each_batch(downloads, store.add_downloads)
+    return run.for_each_batch(downloads, store.add_downloads, store.compact)
 
 
 def apply_revisions(revisions: DataFrame, store: PitchStore, run: StreamRun) -> StreamingQuery:
-    """Apply each batch of revisions to the store, whose readers see the outcome at once."""
-    return run.for_each_batch(revisions, store.add_revisions)
+    """Apply each batch of revisions to the store, whose readers see the outcome at once.
+
+    No season is rewritten for a batch. ``store.merge_revisions`` does that, whenever it suits.
+    """
+    return run.for_each_batch(revisions, store.add_revisions, store.compact)
 
 
 def first_delivery_table(spark: SparkSession, path: str) -> PartitionedTable:
@@ -49,4 +52,4 @@ def keep_first_deliveries(pitches: DataFrame, path: str, run: StreamRun) -> Stre
         distinct = known.union(batch.selectExpr("*", "false")).groupBy(*FEED)
         table.append(with_season(distinct.agg(F.max("is_old").alias("is_old")).where("NOT is_old")))
 
-    return run.for_each_batch(pitches.selectExpr(*FEED), append_new)
+    return run.for_each_batch(pitches.selectExpr(*FEED), append_new, table.compact)

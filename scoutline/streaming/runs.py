@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 Handler = Callable[[DataFrame], None]
+Upkeep = Callable[[], None] | None
 
 
 @dataclass(frozen=True)
@@ -17,31 +18,43 @@ class StreamRun:
 
     Without an interval the job handles all that has arrived and then ends, which suits a
     scheduler. Started again with the same checkpoint, either kind carries on where it stopped.
+    After every ``upkeep_every`` batches, a job that appends to a table gathers its small files.
     """
 
     checkpoint: str
     interval: str | None = None
+    upkeep_every: int = 100
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start a writer with this checkpoint and trigger."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
-    def for_each_batch(self, rows: DataFrame, handle: Handler) -> StreamingQuery:
+    def for_each_batch(
+        self, rows: DataFrame, handle: Handler, upkeep: Upkeep = None, mode: str = "append"
+    ) -> StreamingQuery:
         """Hand over each batch of rows. After a failure the last may be handed over again."""
-        return self.start(rows.writeStream.foreachBatch(lambda batch, _: handle(batch)))
 
-    def for_each_change(self, totals: DataFrame, handle: Handler) -> StreamingQuery:
+        def step(batch: DataFrame, number: int) -> None:
+            handle(batch)
+            if upkeep and (number + 1) % self.upkeep_every == 0:
+                upkeep()
+
+        return self.start(rows.writeStream.outputMode(mode).foreachBatch(step))
+
+    def for_each_change(
+        self, totals: DataFrame, handle: Handler, upkeep: Upkeep = None
+    ) -> StreamingQuery:
         """Likewise for the rows of an aggregation that a batch has changed.
 
         They are cached meanwhile, since every evaluation would otherwise update the state again.
         """
 
-        def with_cache(changed: DataFrame, _: int) -> None:
+        def with_cache(changed: DataFrame) -> None:
             changed.persist()
             try:
                 handle(changed)
             finally:
                 changed.unpersist()
 
-        return self.start(totals.writeStream.outputMode("update").foreachBatch(with_cache))
+        return self.for_each_batch(totals, with_cache, upkeep, "update")

@@ -135,4 +135,4 @@ def track_qualifiers(
 
     counted = known_batters(select_pitches(pitches)).where("season IS NOT NULL")
     counts = counted.groupBy(*keys, "game_date").agg(F.count("*").alias("n_pitches"))
-    return run.for_each_change(counts, update)
+    return run.for_each_change(counts, update, daily.compact)

@@ -7,9 +7,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from scoutline.operators.lookup import BROADCAST_SETTING
 from scoutline.session import build_session
 from tests.awkward_tables import write_awkward_tables, write_first_rows
+from tests.support import AS_IF_LARGE, run_side_by_side
 
 
 @pytest.fixture(scope="session")
@@ -20,8 +20,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        # Tests are too short for the JVM's optimising compiler to pay off.
         "spark.driver.extraJavaOptions": (
-            "-XX:+UseParallelGC -Xms1g -Xmn512m -XX:ReservedCodeCacheSize=512m"
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            " -XX:+UseParallelGC -Xms1g -Xmn512m -XX:MetaspaceSize=512m"
         ),
     }
     session = build_session("local[*]", settings)
@@ -49,10 +51,28 @@ def set_conf(spark: SparkSession):
 
 @pytest.fixture
 def as_if_large(set_conf) -> None:
-    """Take the paths of a large input: nothing is small enough to broadcast or to coalesce."""
-    set_conf(BROADCAST_SETTING, "0")
-    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
-    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    """Take the paths of a large input."""
+    for key, value in AS_IF_LARGE.items():
+        set_conf(key, value)
+
+
+@pytest.fixture(scope="module")
+def finished_runs() -> dict:
+    return {}
+
+
+@pytest.fixture
+def result_on(spark: SparkSession, request: pytest.FixtureRequest, query, finished_runs: dict):
+    """The result of the test's ``query`` on a folder. Its first case runs all selected cases."""
+
+    def result(folder: str):
+        if request.function not in finished_runs:
+            cases = (case for case in request.session.items if case.function is request.function)
+            queries = [case.callspec.params["query"] for case in cases]
+            finished_runs[request.function] = run_side_by_side(spark, queries, folder)
+        return finished_runs[request.function][query].result()
+
+    return result
 
 
 @pytest.fixture(scope="session")

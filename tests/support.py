@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import inspect
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import redirect_stdout
 from datetime import date, datetime, timezone
 from io import StringIO
@@ -18,9 +19,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from scoutline.operators.lookup import BROADCAST_SETTING
 from scoutline.sources.schemas import TABLES, ddl
 from scoutline.sources.tables import with_season
 
+# Settings under which nothing is small enough to broadcast or to coalesce.
+AS_IF_LARGE = {
+    BROADCAST_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def data_dir(name: str) -> str:
     """One of the folders of sample tables."""
@@ -36,6 +45,14 @@ def public_functions(module: ModuleType) -> dict[str, Callable]:
     }
 
 
+def run_side_by_side(
+    spark: SparkSession, queries: Iterable[Callable], folder: str
+) -> dict[Callable, Future[pa.Table]]:
+    """Run queries a few at a time, as one alone leaves most cores idle on small tables."""
+    with ThreadPoolExecutor(4) as pool:
+        return {q: pool.submit(lambda query: query(spark, folder).toArrow(), q) for q in queries}
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     with redirect_stdout(StringIO()) as text:

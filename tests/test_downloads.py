@@ -10,10 +10,9 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 
+from scoutline.jobs import ingest
 from scoutline.plans.audits import audit_downloads
 from scoutline.queries import feed, streams
-from scoutline.sources.downloads import read_downloads
-from scoutline.sources.pitch_store import PitchStore
 from scoutline.sources.schemas import FEED
 from tests.support import data_dir, table, values
 
@@ -28,7 +27,7 @@ ODD_FILES = {
     "quotes.csv": (
         'description,home_team,pitch_id\n"a,""b""\r\nc", X ,5\nsay "hi","",6\n"x"y,NA,7\n,,\n""'
     ),
-    "numbers.csv": "plate_x,strikes\n1e2,+2\n-.5,3000000000\n1f,null\nInfinity,NaN\n2.,-0\n",
+    "n[1]{é}.csv": "plate_x,strikes\n1e2,+2\n-.5,3000000000\n1f,null\nInfinity,NaN\n2.,-0\n",
     "long.csv": 'pitch_id,description\n8,"' + 'ab"",\n' * 50_000 + '"\n9,"never closed\n10,x',
     "many.csv": "pitch_id\n" + "\n".join(map(str, range(1500))),
     "header.csv": "pitch_id,Batter\n",
@@ -88,12 +87,14 @@ def sample():
     return folder, *read_by_hand(dict(zip(files["file_name"], files["csv_text"])))
 
 
-def test_a_folder_of_odd_files_is_loaded_by_header(spark, tmp_path):
+@pytest.mark.parametrize("load", [ingest.ingest_folder, ingest.append_folder])
+def test_a_folder_of_odd_files_is_loaded_by_header(spark, tmp_path, monkeypatch, load):
+    monkeypatch.setattr(ingest, "FILES_PER_COMMIT", 4)
     (tmp_path / "in").mkdir()
     for name, text in ODD_FILES.items():
         (tmp_path / "in" / name).write_bytes(text.encode())
-    store = PitchStore(spark, str(tmp_path / "store"))
-    store.replace_with_downloads(read_downloads(spark, str(tmp_path / "in")))
+    for _ in range(2):
+        store = load(spark, str(tmp_path / "in"), str(tmp_path / "store"))
 
     stored, _ = read_by_hand(ODD_FILES)
     assert counted(store.pitches().select("file_name", *FEED, "season")) == stored

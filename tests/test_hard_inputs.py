@@ -31,8 +31,8 @@ TINY_SEARCH = Search(trials=1, folds=2, n_estimators=[2], num_leaves=[4])
         streams.stream_archive_ingest,
     ],
 )
-def test_nothing_in_gives_nothing_out(spark, empty_dir, query):
-    assert query(spark, empty_dir).collect() == []
+def test_nothing_in_gives_nothing_out(result_on, empty_dir):
+    assert result_on(empty_dir).num_rows == 0
 
 
 def test_fixed_reports_keep_their_rows_without_data(spark, empty_dir):

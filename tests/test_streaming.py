@@ -33,7 +33,7 @@ def out(tmp_path):
 
 @pytest.fixture
 def run(tmp_path):
-    return StreamRun(str(tmp_path / "progress"))
+    return StreamRun(str(tmp_path / "progress"), upkeep_every=2)
 
 
 @pytest.fixture
