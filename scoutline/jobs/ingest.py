@@ -6,7 +6,7 @@ from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoutline.sources.downloads import list_downloads, read_downloads
+from scoutline.sources.downloads import list_downloads, read_records
 from scoutline.sources.pitch_store import PitchStore
 
 FILES_PER_COMMIT = 20_000
@@ -15,7 +15,7 @@ FILES_PER_COMMIT = 20_000
 def ingest_folder(spark: SparkSession, folder: str, store_path: str) -> PitchStore:
     """Replace the whole store by the records of the folder's ``.csv`` files."""
     store = PitchStore(spark, store_path)
-    store.replace_with_downloads(read_downloads(spark, folder))
+    store.replace_with_records(read_records(spark, folder))
     return store
 
 
@@ -29,7 +29,7 @@ def append_folder(spark: SparkSession, folder: str, store_path: str) -> PitchSto
     unseen = list_downloads(spark, folder).join(store.loaded_files(), "file_name", "left_anti")
     names = (row.file_name for row in unseen.toLocalIterator())
     while portion := list(islice(names, FILES_PER_COMMIT)):
-        store.add_downloads(read_downloads(spark, folder, portion))
+        store.add_records(read_records(spark, folder, portion))
     return store
 
 

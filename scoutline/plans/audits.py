@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scoutline.operators.lookup import attach, join_null_safe
 from scoutline.plans.draws import usable_targets
 from scoutline.settings import GAME_TYPES, TRACKING
-from scoutline.sources.downloads import parse_downloads
+from scoutline.sources.downloads import download_records, parse_records
 from scoutline.sources.schemas import FEED
 from scoutline.sources.scratch import materialize
 
@@ -21,7 +21,7 @@ def audit_downloads(downloads: DataFrame) -> DataFrame:
         return F.when(F.col("kind") == "file", F.array_join(F.array_sort(names), ","))
 
     return (
-        parse_downloads(downloads)
+        parse_records(download_records(downloads))
         .groupBy("file_name")
         .agg(
             F.expr("count_if(kind != 'file') AS n_records"),

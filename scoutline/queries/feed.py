@@ -9,6 +9,7 @@ from scoutline.jobs.ingest import merge_into_store
 from scoutline.plans import audits
 from scoutline.plans.grades import season_batters
 from scoutline.plans.prepare import select_pitches
+from scoutline.sources.downloads import download_records
 from scoutline.sources.pitch_store import PitchStore
 from scoutline.sources.schemas import FEED
 from scoutline.sources.scratch import scratch_path
@@ -25,7 +26,7 @@ def new_store(spark: SparkSession, pitches: DataFrame | None = None) -> PitchSto
 
 def _store_of_downloads(spark: SparkSession, data_dir: str) -> PitchStore:
     store = new_store(spark)
-    store.replace_with_downloads(read_table(spark, data_dir, "pitch_files"))
+    store.replace_with_records(download_records(read_table(spark, data_dir, "pitch_files")))
     return store
 
 

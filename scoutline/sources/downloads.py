@@ -1,8 +1,8 @@
 """Pitch downloads: CSV files whose layout differs from one file to the next.
 
 Spark's CSV source matches columns by position and cannot tell a short record from one with empty
-fields. So a download is carried as one row of ``file_name`` and ``csv_text``, and is cut up by
-built-in expressions that look each feed column up in that file's own header.
+fields. So downloads are read as text, and cut up by built-in expressions that look each feed column
+up in the file's own header.
 """
 
 from __future__ import annotations
@@ -14,91 +14,62 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoutline.functions.parsing import typed_value, unless_missing
-from scoutline.session import shuffle_width
+from scoutline.sources.csv_records import records_of_lines, records_of_texts, split_fields
 from scoutline.sources.schemas import FEED
 
-# Possessive quantifiers keep the match linear, and free of recursion, on fields of any length.
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+# A file up to this size is read in one piece, and a larger one by several tasks.
+WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
-_CHUNK_RECORDS = 500
-
-_WHOLE_CSV_FILES = {"wholetext": True, "pathGlobFilter": "*.csv"}
+_CSV_FILES = "*.csv"
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 # Spark reports the name as part of a URI, where a plus sign stands for itself.
 _FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
 
 
-def list_downloads(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name`` of each CSV file in a folder, without opening any."""
-    return spark.read.load(folder, "binaryFile", pathGlobFilter="*.csv").selectExpr(_FILE_NAME)
+def list_downloads(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The ``file_name`` and ``length`` of each CSV file in a folder, without opening any."""
+    listed = spark.read.load(paths, "binaryFile", pathGlobFilter=_CSV_FILES)
+    return listed.selectExpr(_FILE_NAME, "length")
 
 
-def read_downloads(spark: SparkSession, folder: str, only: Sequence[str] = ()) -> DataFrame:
-    """A folder's CSV files, or ``only`` the named ones, as one row each."""
+def read_records(spark: SparkSession, folder: str, only: Sequence[str] = ()) -> DataFrame:
+    """The records of a folder's CSV files of any size, or of ``only`` the named ones."""
     paths = [f"{folder}/" + _GLOB_CHARACTER.sub(r"\\\g<0>", name) for name in only] or folder
-    return _name_files(spark.read.text(paths, **_WHOLE_CSV_FILES))
+    is_small = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES
+    texts = spark.read.text(paths, wholetext=True, pathGlobFilter=_CSV_FILES).where(is_small)
+    records = records_of_texts(texts.selectExpr(_FILE_NAME, "value AS csv_text"), FEED)
+    if list_downloads(spark, paths).where(F.col("length") > WHOLE_FILE_BYTES).isEmpty():
+        return records
+
+    lines = spark.read.text(paths, lineSep="\n", pathGlobFilter=_CSV_FILES).where(~is_small)
+    numbered = lines.selectExpr(
+        _FILE_NAME,
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS line",
+        "value AS text",
+    )
+    return records.union(records_of_lines(numbered, FEED))
 
 
 def stream_downloads(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The CSV files of a folder as they arrive, one row each."""
+    """The CSV files of a folder as they arrive, each whole as ``file_name`` and ``csv_text``."""
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return _name_files(reader.text(folder, **_WHOLE_CSV_FILES))
-
-
-def _name_files(texts: DataFrame) -> DataFrame:
+    texts = reader.text(folder, wholetext=True, pathGlobFilter=_CSV_FILES)
     return texts.selectExpr(_FILE_NAME, "value AS csv_text")
 
 
-def _split_fields(record: str) -> str:
-    minding_quotes = f"regexp_extract_all(concat(',', {record}), r',({_FIELD})', 1)"
-    unquoted = f"transform({minding_quotes}, field -> {_unquoted('field')})"
-    return f"""if(contains({record}, '"'), {unquoted}, split({record}, ','))"""
-
-
-def _unquoted(field: str) -> str:
-    inside = f"""regexp_replace({field}, r'^"({_QUOTED_TEXT})"?', '$1')"""
-    return f"""if(startswith({field}, '"'), replace({inside}, '""', '"'), {field})"""
-
-
-def _records(downloads: DataFrame) -> DataFrame:
-    """Each ``record`` with its file's ``header``, and the ``slots`` of the feed columns in that.
-
-    Finding the records is cheap next to reading their fields. They are therefore dealt out to all
-    tasks in chunks at this point, so that one large file does not hold up the rest.
-    """
-    without_mark = r"regexp_replace(csv_text, r'^\x{FEFF}', '')"
-    records = f"array_remove(regexp_extract_all({without_mark}, r'{_RECORD}', 1), '')"
-    starts = f"sequence(1, greatest(size(records), 1), {_CHUNK_RECORDS})"
-    chunks = f"transform({starts}, start -> slice(records, start, {_CHUNK_RECORDS}))"
-    feed_names = ", ".join(f"'{name}'" for name in FEED)
-    return (
-        downloads.where(F.col("file_name").endswith(".csv"))
-        .selectExpr("file_name", f"{records} AS records")
-        .selectExpr(
-            "file_name",
-            f"coalesce({_split_fields('get(records, 0)')}, array()) AS header",
-            f"{chunks} AS chunks",
-        )
-        .selectExpr("file_name", "header", "posexplode_outer(chunks) AS (chunk, records)")
-        .repartition(shuffle_width(downloads.sparkSession), "file_name", "chunk")
-        .selectExpr(
-            "*", f"transform(array({feed_names}), n -> int(array_position(header, n)) - 1) AS slots"
-        )
-        .selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (position, record)")
-        .withColumn("is_header", F.expr("chunk = 0 AND coalesce(position, 0) = 0"))
-    )
+def download_records(downloads: DataFrame) -> DataFrame:
+    """The records of those rows of ``file_name`` and ``csv_text`` whose name ends in ``.csv``."""
+    return records_of_texts(downloads.where(F.col("file_name").endswith(".csv")), FEED)
 
 
-def parse_downloads(downloads: DataFrame) -> DataFrame:
-    """One row per record of each ``.csv`` download, with the feed columns typed.
+def parse_records(records: DataFrame) -> DataFrame:
+    """Add the typed feed columns and ``season`` to each record.
 
-    ``kind`` tells three sorts of row apart. Every file gives exactly one ``file`` row, for its
-    header, even if it is empty. A record with more fields than the header is ``set_aside``, and
-    any other is a ``pitch``; only these have feed values. ``record`` is the raw text, ``header``
-    the file's column names, and ``n_bad_values`` counts values that did not fit their type.
+    ``kind`` tells three sorts of row apart. Every file has exactly one ``file`` row, for its
+    header. A record with more fields than the header is ``set_aside``, and any other is a
+    ``pitch``; only these have feed values. ``n_bad_values`` counts the unreadable ones.
     """
     kind = (
         F.when(F.col("is_header"), "file")
@@ -108,8 +79,7 @@ def parse_downloads(downloads: DataFrame) -> DataFrame:
     in_feed_order = "transform(slots, slot -> if(kind = 'pitch', get(fields, slot), NULL))"
     n_read = " + ".join(f"int({name} IS NOT NULL)" for name in FEED)
     return (
-        _records(downloads)
-        .withColumn("fields", F.expr(_split_fields("record")))
+        records.withColumn("fields", F.expr(split_fields("record")))
         .withColumns({"kind": kind, "n_fields": F.size("fields")})
         .selectExpr("*", f"transform({in_feed_order}, text -> {unless_missing('text')}) AS texts")
         .selectExpr("*", *(f"texts[{slot}] AS {name}_text" for slot, name in enumerate(FEED)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoutline.sources.downloads import parse_downloads
+from scoutline.sources.downloads import download_records, parse_records
 from scoutline.sources.partitioned_table import (
     PartitionedTable,
     Snapshot,
@@ -57,14 +57,18 @@ class PitchStore:
         """Make these pitches the whole content of the store."""
         self._table.replace(_as_kind(with_season(pitches), "pitch"))
 
-    def replace_with_downloads(self, downloads: DataFrame) -> None:
-        """Make the records of these downloads the whole content of the store."""
-        self._table.replace(_download_rows(downloads))
+    def replace_with_records(self, records: DataFrame) -> None:
+        """Make the records of some downloads the whole content of the store."""
+        self._table.replace(_record_rows(records))
+
+    def add_records(self, records: DataFrame) -> None:
+        """Add the records of downloads that are known not to be among the ``loaded_files``."""
+        self._table.append(_record_rows(records))
 
     def add_downloads(self, downloads: DataFrame) -> None:
-        """Add the downloads that the store has not seen yet, known by their names."""
+        """Add those rows of ``file_name`` and ``csv_text`` whose name the store has not seen."""
         unseen = downloads.join(self.loaded_files(), "file_name", "left_anti")
-        self._table.append(_download_rows(unseen.dropDuplicates(["file_name"])))
+        self.add_records(download_records(unseen.dropDuplicates(["file_name"])))
 
     def add_revisions(self, revisions: DataFrame) -> None:
         """Apply revisions. Their order does not matter, and neither does repeating them."""
@@ -117,6 +121,6 @@ def _as_kind(rows: DataFrame, kind: str) -> DataFrame:
     return rows.withColumn("kind", F.explode(F.array(F.lit(kind))))
 
 
-def _download_rows(downloads: DataFrame) -> DataFrame:
+def _record_rows(records: DataFrame) -> DataFrame:
     raw_text = F.when(F.col("kind") != "pitch", F.col("record"))
-    return parse_downloads(downloads).withColumn("record", raw_text)
+    return parse_records(records).withColumn("record", raw_text)

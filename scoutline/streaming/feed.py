@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from scoutline.operators.lookup import join_null_safe
 from scoutline.sources.partitioned_table import PartitionedTable, in_seasons
 from scoutline.sources.pitch_store import PitchStore
 from scoutline.sources.schemas import FEED
@@ -38,8 +39,8 @@ def first_delivery_table(spark: SparkSession, path: str) -> PartitionedTable:
 def keep_first_deliveries(pitches: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
     """Append the pitches that have not been delivered before, however long ago that was.
 
-    A repeat has the date of its original. So a batch is compared only with the stored rows of its
-    own game days, which Parquet's statistics let Spark find without reading the others.
+    A repeat has the date and id of its original. So only the stored rows of the batch's game days
+    are read, as Parquet's statistics rule out the others, and only those with its ids are shuffled.
     """
     table = first_delivery_table(pitches.sparkSession, path)
 
@@ -47,7 +48,10 @@ def keep_first_deliveries(pitches: DataFrame, path: str, run: StreamRun) -> Stre
         days = [row.game_date for row in batch.select("game_date").distinct().collect()]
         same_days = F.col("game_date").isin([day.isoformat() for day in days if day])
         stored = table.read().where(in_seasons({day and day.year for day in days}))
-        known = stored.where(same_days | F.isnull("game_date")).selectExpr(*FEED, "true AS is_old")
+        ids = batch.select("pitch_id").distinct()
+        known = join_null_safe(
+            stored.where(same_days | F.isnull("game_date")), ids, ["pitch_id"], "left_semi"
+        ).selectExpr(*FEED, "true AS is_old")
         # One grouping finds the repeats both within the batch and of stored rows.
         distinct = known.union(batch.selectExpr("*", "false")).groupBy(*FEED)
         table.append(with_season(distinct.agg(F.max("is_old").alias("is_old")).where("NOT is_old")))

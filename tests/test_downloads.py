@@ -3,6 +3,7 @@
 import csv
 import io
 import math
+import random
 from collections import Counter
 from datetime import date
 from decimal import Decimal
@@ -13,6 +14,7 @@ import pytest
 from scoutline.jobs import ingest
 from scoutline.plans.audits import audit_downloads
 from scoutline.queries import feed, streams
+from scoutline.sources import downloads
 from scoutline.sources.schemas import FEED
 from tests.support import data_dir, table, values
 
@@ -102,9 +104,33 @@ def test_a_folder_of_odd_files_is_loaded_by_header(spark, tmp_path, monkeypatch,
     assert "header.csv" in values(store.loaded_files(), "file_name")
 
 
+@pytest.mark.parametrize("whole_file_bytes", [50, 10**6], ids=["in_blocks", "whole"])
+def test_records_are_found_wherever_a_file_is_cut(
+    spark, tmp_path, monkeypatch, set_conf, whole_file_bytes
+):
+    # Random CSV debris, made up so that quotes open, close and stray in every possible order.
+    generator = random.Random(4)
+    debris = ['"', '"', '""', ",", ',"', "\n", "\n", "\r\n", "a", "é b", "7"]
+    files = {name: text for name, text in ODD_FILES.items() if len(text) < 1000}
+    for n in range(12):
+        body = "".join(generator.choices(debris, k=400))
+        files[f"{n}.csv"] = f"description,home_team,pitch_id\n{body}x"
+    files["tall.csv"] = 'bb_type,balls\n"' + "a\r\n\n" * 200 + '",3\nlast,1'
+    for name, text in files.items():
+        (tmp_path / name).write_bytes(text.encode())
+
+    monkeypatch.setattr(downloads, "WHOLE_FILE_BYTES", whole_file_bytes)
+    set_conf("spark.sql.files.maxPartitionBytes", "97")
+    parsed = downloads.parse_records(downloads.read_records(spark, str(tmp_path))).collect()
+    stored, audit = read_by_hand(files)
+    pitches = (row for row in parsed if row.kind == "pitch")
+    assert Counter((row.file_name, *row[-22:]) for row in pitches) == stored
+    assert sum(row.kind == "set_aside" for row in parsed) == sum(row[3] for row in audit) > 0
+
+
 def test_odd_files_are_audited(spark):
-    downloads = table(spark, "pitch_files", ODD_FILES.items())
-    assert counted(audit_downloads(downloads)) == read_by_hand(ODD_FILES)[1]
+    files = table(spark, "pitch_files", ODD_FILES.items())
+    assert counted(audit_downloads(files)) == read_by_hand(ODD_FILES)[1]
 
 
 def test_the_sample_archive_is_loaded_whole(spark, sample):
