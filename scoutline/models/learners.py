@@ -96,21 +96,29 @@ def centred_inputs(features: Sequence[str], means: Sequence[float]) -> Column:
 
 
 def fit_predictor(
-    examples: DataFrame, total_weight: float, target: Target, settings: TreeSettings, seed: int
+    examples: DataFrame,
+    total_weight: float,
+    target: Target,
+    settings: TreeSettings,
+    seed: int,
+    weights_are_copies: bool = True,
 ) -> Predictor | None:
-    """Fit rows of centred ``inputs``, ``label`` and ``weight``; None if nothing can be learned."""
+    """Fit rows of centred ``inputs``, ``label`` and ``weight``; None if nothing can be learned.
+
+    If a weight is the number of copies of a row, it also counts towards the least size of a leaf.
+    """
     if not total_weight or (target.classes is not None and len(target.classes) < 2):
         return None
     rows = _with_vector(examples, F.col("inputs"), target).select("_vector", "label", "weight")
     columns = {"featuresCol": "_vector", "predictionCol": "_number", "weightCol": "weight"}
-    # A row may stand for many copies, so a number of rows is stated as a share of the weight.
     least_share = settings.min_child_samples / total_weight
     boosting = {
         "maxIter": settings.n_estimators,
         "stepSize": settings.learning_rate,
         "maxDepth": settings.depth,
         "maxBins": _SPLIT_CANDIDATES,
-        "minWeightFractionPerNode": min(least_share, 0.499),
+        "minWeightFractionPerNode": min(least_share, 0.499) if weights_are_copies else 0.0,
+        "minInstancesPerNode": 1 if weights_are_copies else settings.min_child_samples,
         "seed": seed,
     }
     if target.classes is None:

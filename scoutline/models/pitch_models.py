@@ -153,9 +153,8 @@ def load_pitch_models(
     spark: SparkSession, path: str, class_values: DataFrame | None = None
 ) -> PitchModels:
     """Load a Parquet table of cells, or a folder of trained models, which has its own values."""
-    names = files.child_names(spark, path)
-    if not names:
+    if not files.exists(spark, path):
         raise FileNotFoundError(f"No pitch models found at {path}")
-    if any(name.endswith(".parquet") for name in names):
+    if files.has_files(spark, path, ".parquet"):
         return CellModels(read_parquet(spark, path, TABLES["model_cells"]), class_values)
     return TrainedModels.load(spark, path)

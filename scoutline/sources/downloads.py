@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from scoutline.functions.parsing import typed_value, unless_missing
 from scoutline.sources.csv_records import records_of_lines, records_of_texts, split_fields
 from scoutline.sources.schemas import FEED
+from scoutline.sources.tables import file_stream
 
 # A file up to this size is read in one piece, and a larger one by several tasks.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
@@ -54,7 +55,7 @@ def read_records(spark: SparkSession, folder: str, only: Sequence[str] = ()) ->
 
 def stream_downloads(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
     """The CSV files of a folder as they arrive, each whole as ``file_name`` and ``csv_text``."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, files_per_batch)
     texts = reader.text(folder, wholetext=True, pathGlobFilter=_CSV_FILES)
     return texts.selectExpr(_FILE_NAME, "value AS csv_text")
 

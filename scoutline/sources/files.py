@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -18,12 +20,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names inside a folder; none if the folder does not exist."""
-    system, location = _resolve(spark, folder)
-    if not system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+def _matches(spark: SparkSession, pattern: str) -> Sequence[JavaObject]:
+    system, location = _resolve(spark, pattern)
+    return system.globStatus(location) or ()
+
+
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted names of the files and folders that match a glob pattern."""
+    return sorted(status.getPath().getName() for status in _matches(spark, pattern))
+
+
+def has_files(spark: SparkSession, path: str, suffix: str) -> bool:
+    """Whether the name of ``path`` ends in the suffix, or that of anything directly in it."""
+    return path.rstrip("/").endswith(suffix) or len(_matches(spark, f"{path}/*{suffix}")) > 0
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
@@ -50,7 +59,7 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
-    if not system.rename(draft, _resolve(spark, path)[1]):
+    if exists(spark, path) or not system.rename(draft, _resolve(spark, path)[1]):
         raise OSError(f"Could not create {path}")
 
 

@@ -35,12 +35,11 @@ def open_input(
     it. ``extra`` declares further columns. Absent columns are null unless they are ``required``.
     """
     schema = {**TABLES[table], **(extra or {})}
-    names = files.child_names(spark, path)
-    if not names:
+    if not files.exists(spark, path):
         raise FileNotFoundError(f"No {table} found at {path}")
-    if any(name.startswith("version=") for name in names):
+    if files.matching_names(spark, f"{path}/version=*"):
         rows = read_published_csv(spark, path)
-    elif any(name.endswith(".csv") for name in names):
+    elif files.has_files(spark, path, ".csv"):
         rows = read_csv(spark, [path], schema)
     else:
         stored = set(spark.read.parquet(path).columns)

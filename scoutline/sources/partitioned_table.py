@@ -33,18 +33,24 @@ def season_folder(season: int | None) -> str:
 
 
 class Snapshot(NamedTuple):
-    """A table at one moment: its rows, its partitions such as ``season=2024``, and its notes."""
+    """A table at one moment."""
 
     rows: DataFrame
-    partitions: set[str]
+    folders: list[str]
     notes: dict[str, Any]
 
+    @property
+    def partitions(self) -> set[str]:
+        """The partitions that hold rows, such as ``season=2024``."""
+        return set(map(_partition_of, self.folders))
+
 
 class PartitionedTable:
     """Each version lists the partition folders in force: its own and those it inherits.
 
-    So a change writes only the rows or partitions that it touches. Keyword arguments of the
-    writing methods are recorded with the version as its notes.
+    So a change writes only the rows or partitions that it touches. It is made against a ``base``
+    snapshot, by default the current one, and fails rather than undo another job's later change.
+    Further keyword arguments are recorded with the version as its notes.
     """
 
     def __init__(
@@ -65,51 +71,50 @@ class PartitionedTable:
         """The table as it is now; later writes do not change what is returned."""
         notes = self._notes()
         folders = notes.pop("folders")
-        return Snapshot(self._scan(folders), set(map(_partition_of, folders)), notes)
+        return Snapshot(self._scan(folders), folders, notes)
 
     def read(self) -> DataFrame:
         """The rows of the current snapshot."""
         return self.snapshot().rows
 
-    def replace(self, rows: DataFrame, **notes: Any) -> None:
+    def replace(self, rows: DataFrame) -> None:
         """Make the rows the whole content of the table."""
-        self._write(rows, [], notes)
+        self._write(rows, None, [], {})
 
-    def append(self, rows: DataFrame, **notes: Any) -> None:
+    def append(self, rows: DataFrame, base: Snapshot | None = None) -> None:
         """Add rows without reading or rewriting any."""
-        self._write(rows, self._folders(), notes)
+        folders = base.folders if base else self._notes()["folders"]
+        self._write(rows, folders, folders, {})
 
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable[str], **notes: Any) -> None:
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Iterable[str], base: Snapshot | None = None, **notes: Any
+    ) -> None:
         """Retire the named partitions and add the rows."""
-        retired = set(partitions)
-        kept = [name for name in self._folders() if _partition_of(name) not in retired]
-        self._write(rows, kept, notes)
+        folders, retired = (base or self.snapshot()).folders, set(partitions)
+        kept = [name for name in folders if _partition_of(name) not in retired]
+        self._write(rows, folders, kept, notes)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert or replace rows by keys that include ``season``, rewriting only their seasons."""
-        seasons = seasons_of(rows)
-        if seasons:
-            others = self.read().where(in_seasons(seasons)).join(rows, list(keys), "left_anti")
-            self.replace_partitions(others.unionByName(rows), map(season_folder, seasons))
+        if seasons := seasons_of(rows):
+            base = self.snapshot()
+            others = base.rows.where(in_seasons(seasons)).join(rows, list(keys), "left_anti")
+            self.replace_partitions(others.unionByName(rows), map(season_folder, seasons), base)
 
     def compact(self) -> None:
         """Merge the small folders that appends leave in a partition. Large ones are not read."""
-        notes = self._notes()
-        folders = notes.pop("folders")
+        _, folders, notes = self.snapshot()
         sizes = {name: files.size_in_bytes(self.spark, f"{self.path}/{name}") for name in folders}
         small = [name for name in folders if sizes[name] < _SMALL_FOLDER_BYTES]
         per_partition = Counter(map(_partition_of, small))
         if scattered := [name for name in small if per_partition[_partition_of(name)] > 1]:
             rows = self._scan(scattered).hint("rebalance", *self.partition_by, *self.sort_by)
-            self._write(rows, sorted(set(folders) - set(scattered)), notes)
+            self._write(rows, folders, sorted(set(folders) - set(scattered)), notes)
 
     def _notes(self) -> dict[str, Any]:
         version = versions.latest(self.spark, self.path)
         return version.about if version else {"folders": []}
 
-    def _folders(self) -> list[str]:
-        return self._notes()["folders"]
-
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
             return conform(self.spark.range(0).drop("id"), self.schema)
@@ -117,7 +122,9 @@ class PartitionedTable:
         rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
         return rows.selectExpr(*self.schema)
 
-    def _write(self, rows: DataFrame, inherited: list[str], notes: dict[str, Any]) -> None:
+    def _write(
+        self, rows: DataFrame, expected: list[str] | None, kept: list[str], notes: dict[str, Any]
+    ) -> None:
         # No shuffle: every task writes its own share of each partition, however large that is.
         ordered = conform(rows, self.schema)
         if order := [*self.partition_by, *self.sort_by]:
@@ -125,7 +132,9 @@ class PartitionedTable:
 
         def write(folder: str) -> dict[str, Any]:
             ordered.write.partitionBy(*self.partition_by).parquet(folder)
-            return {**notes, "folders": inherited + self._partition_folders(folder)}
+            if expected is not None and self._notes()["folders"] != expected:
+                raise RuntimeError(f"Another job has changed {self.path}; this write is abandoned")
+            return {**notes, "folders": kept + self._partition_folders(folder)}
 
         versions.publish(self.spark, self.path, write)
 
@@ -135,8 +144,7 @@ class PartitionedTable:
             found = [
                 f"{parent}/{name}"
                 for parent in found
-                for name in files.child_names(self.spark, f"{self.path}/{parent}")
-                if name.startswith(f"{column}=")
+                for name in files.matching_names(self.spark, f"{self.path}/{parent}/{column}=*")
             ]
         return found
 

@@ -67,8 +67,10 @@ class PitchStore:
 
     def add_downloads(self, downloads: DataFrame) -> None:
         """Add those rows of ``file_name`` and ``csv_text`` whose name the store has not seen."""
-        unseen = downloads.join(self.loaded_files(), "file_name", "left_anti")
-        self.add_records(download_records(unseen.dropDuplicates(["file_name"])))
+        state = self._table.snapshot()
+        unseen = downloads.join(_of_kind(state, "file"), "file_name", "left_anti")
+        records = download_records(unseen.dropDuplicates(["file_name"]))
+        self._table.append(_record_rows(records), state)
 
     def add_revisions(self, revisions: DataFrame) -> None:
         """Apply revisions. Their order does not matter, and neither does repeating them."""
@@ -92,7 +94,7 @@ class PitchStore:
         pitches = _as_kind(replace_revised(marked, winners).where(in_seasons(seasons)), "pitch")
         rows = pitches.unionByName(_as_kind(winners, "revision"), allowMissingColumns=True)
         retired = [f"kind=pitch/{season_folder(season)}" for season in seasons]
-        self._table.replace_partitions(rows, retired + _log_partitions(state), merged=True)
+        self._table.replace_partitions(rows, retired + _log_partitions(state), state, merged=True)
 
     def compact(self) -> None:
         """Gather the small files that many additions leave behind. No row changes."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from scoutline.sources.schemas import TABLES, Schema, conform, ddl
 
@@ -28,12 +29,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, name), TABLES[name])
 
 
+def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader of arriving files. By default Spark would skip one with a week-old timestamp."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000
 ) -> DataFrame:
     """Read one of the input tables as a stream of its files, present and future."""
-    reader = spark.readStream.schema(ddl(TABLES[name]))
     # A stream cannot be opened on a single file, but on a pattern that matches a file or a folder.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    rows = reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    rows = file_stream(spark, files_per_batch).schema(ddl(TABLES[name])).parquet(pattern)
     return with_season(conform(rows, TABLES[name]))

@@ -9,7 +9,6 @@ a time.
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, is_dataclass
 from typing import Any
@@ -19,7 +18,7 @@ from pyspark.sql import SparkSession
 from scoutline.sources import files
 
 _MARKER = "_PUBLISHED.json"
-_FOLDER_NAME = re.compile(r"version=\d{9}")
+_DIGITS = 9
 
 
 @dataclass(frozen=True)
@@ -35,7 +34,7 @@ def _to_json(value: Any) -> str:
 
 
 def _folder_names(spark: SparkSession, path: str) -> list[str]:
-    return [name for name in files.child_names(spark, path) if _FOLDER_NAME.fullmatch(name)]
+    return files.matching_names(spark, f"{path}/version={'[0-9]' * _DIGITS}")
 
 
 def latest(spark: SparkSession, path: str) -> Version | None:
@@ -65,7 +64,7 @@ def publish(spark: SparkSession, path: str, write: Callable[[str], Mapping[str,
     """Have ``write`` fill a new folder, then put it in force with the facts that it returns."""
     taken = _folder_names(spark, path)
     number = int(taken[-1].removeprefix("version=")) + 1 if taken else 1
-    name = f"version={number:09d}"
+    name = f"version={number:0{_DIGITS}d}"
     about = _to_json(write(f"{path}/{name}"))
     if _folder_names(spark, path)[-1:] > [name]:
         raise RuntimeError(f"Another job has started to write {path}; this write is abandoned")

@@ -102,6 +102,17 @@ def test_upserts_rewrite_only_their_seasons(spark, tmp_path):
     assert old_season <= set(lines.read().inputFiles())
 
 
+def test_a_change_to_an_outdated_snapshot_is_refused(spark, tmp_path):
+    lines = PartitionedTable(spark, str(tmp_path), {"season": "int", "batter": "int"})
+    first, second = (frame(spark, [(2024, n)], "season int, batter int") for n in (1, 2))
+    lines.append(first)
+    outdated = lines.snapshot()
+    lines.append(second)
+    with pytest.raises(RuntimeError, match="Another job has changed"):
+        lines.replace_partitions(outdated.rows, outdated.partitions, outdated)
+    assert values(lines.read(), "batter") == [1, 2]
+
+
 def test_replacing_the_store_drops_seasons_that_are_gone(spark, store):
     assert values(store.pitches(), "season") == [None, 2023, 2024, 2024, 2024]
     store.replace(table(spark, "pitches", [pitch(9)]))

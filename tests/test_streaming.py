@@ -1,5 +1,6 @@
 """The streaming jobs give the same tables however the input is cut, stopped and replayed."""
 
+import os
 import shutil
 from datetime import date
 from pathlib import Path
@@ -108,11 +109,15 @@ def test_a_late_pitch_moves_the_qualifying_day_earlier(spark, tmp_path, out, run
         assert (found and found.day) == qualified_on
 
 
-def test_downloads_are_loaded_once_as_they_land_in_a_folder(spark, tmp_path, out, run):
+def test_downloads_are_loaded_once_as_they_land_however_old_their_timestamps(
+    spark, tmp_path, out, run
+):
     inbox, store = tmp_path / "downloads", PitchStore(spark, out)
     inbox.mkdir()
     for name, text in (("a.csv", "pitch_id\n1\n2,3"), ("b.csv", "balls,pitch_id\n0,1\n0,4")):
         (inbox / name).write_text(text)
+        if name == "b.csv":
+            os.utime(inbox / name, (1e9, 1e9))
         (inbox / f"{name}.bak").write_text(text)
         feed.load_downloads(stream_downloads(spark, str(inbox)), store, run).awaitTermination()
         forget_last_commit(run)
