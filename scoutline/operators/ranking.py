@@ -26,6 +26,7 @@ def with_place(rows: DataFrame, order: Sequence[Column | str], by: Sequence[str]
     ranges = stored.groupBy(*by, "_range").agg(
         F.count("*").alias("size"), F.min("_number").alias("first_number")
     )
+    # This window sees one row per range, even where all rows form a single group.
     before = F.sum("size").over(Window.partitionBy(*by).orderBy("_range")) - F.col("size")
     shifts = ranges.select(*by, "_range", (before + 1 - F.col("first_number")).alias("_shift"))
     return (

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoutline.functions.statistics import correlation, slope
@@ -67,6 +67,31 @@ def decision_grades_by_swing_value(valued: DataFrame, qualifier: int = QUALIFIER
     return with_scale_grades(materialize(lines, "batters"), grades, among=is_qualified(qualifier))
 
 
+def park_effects(scored: DataFrame) -> DataFrame:
+    """Per season and park, the mph by which batters' power scores there exceed theirs elsewhere.
+
+    Comparing batters with themselves keeps a strong home side from looking like a generous
+    tracking system. Each batter's difference is weighted by its precision.
+    """
+    known = scored.dropna(subset=["season", "batter", "home_team", "pow_score"])
+    visits = known.groupBy("season", "batter", "home_team").agg(
+        F.count("*").alias("n"), F.sum("pow_score").alias("total")
+    )
+    all_parks = Window.partitionBy("season", "batter")
+    elsewhere = {f"other_{c}": F.sum(c).over(all_parks) - F.col(c) for c in ("n", "total")}
+    return (
+        visits.withColumns(elsewhere)
+        .where("other_n > 0")
+        .withColumn("weight", F.expr("1 / (1 / n + 1 / other_n)"))
+        .groupBy("season", "home_team")
+        .agg(
+            F.count("*").alias("n_batters"),
+            F.sum("n").alias("n_scores"),
+            F.expr("sum(weight * (total / n - other_total / other_n)) / sum(weight) AS pow_bias"),
+        )
+    )
+
+
 def measure_correlations(lines: DataFrame, measures: Sequence[str]) -> DataFrame:
     """The correlation across batters of every two measures, from a single aggregation."""
     pairs = (

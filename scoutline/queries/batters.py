@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scoutline.jobs import regrading
 from scoutline.jobs.grading import GradingRun, backfill_seasons
 from scoutline.operators.ranking import with_place
-from scoutline.plans import batters, grades, uncertainty, validation
+from scoutline.plans import batters, grades, reliability, uncertainty, validation
 from scoutline.plans.scoring import BATTER_VALUES
 from scoutline.queries.common import (
     LATEST_RUN,
@@ -114,6 +114,11 @@ def credible_intervals(
     return uncertainty.intervals_by_skill(_skill_lines(spark, data_dir), priors)
 
 
+def sample_size_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three skills drawn towards the league, the more so the fewer pitches a batter has."""
+    return reliability.shrink_by_sample_size(scored_pitches(spark, data_dir))
+
+
 def league_posteriors(
     spark: SparkSession, data_dir: str, priors: Mapping[str, Prior] = LEAGUE_PRIORS
 ) -> DataFrame:
@@ -135,6 +140,11 @@ def skill_independence(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.measure_correlations(qualifiers, measures)
 
 
+def park_power_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parks whose tracking makes the same batters look stronger or weaker than elsewhere."""
+    return validation.park_effects(power_and_contact(spark, data_dir))
+
+
 def swing_value_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each decision grade depends on valuing a swing by all outcomes or the likeliest."""
     return validation.decision_grades_by_swing_value(scored_pitches(spark, data_dir))

@@ -158,6 +158,50 @@ SKILL_INDEPENDENCE = f"WITH {scored()}\n" + union_all(
     for a, b in combinations(("con_score", "dec_score", "ev95", "pow_score", "prep_score"), 2)
 )
 
+SAMPLE_SIZE_INTERVALS = f"""
+WITH {scored()},
+scores AS (
+    SELECT *, avg(score) OVER own AS observed, count(*) OVER own AS n_scores,
+        avg(score) OVER (PARTITION BY metric) AS league_mean
+    FROM (
+        SELECT batter, unnest(['dec', 'pow', 'con']) AS metric,
+            unnest([dec_score, pow_score, con_score]) AS score
+        FROM scored WHERE batter IS NOT NULL
+    ) WHERE score IS NOT NULL
+    WINDOW own AS (PARTITION BY metric, batter)
+),
+components AS (
+    SELECT metric, sum((score - observed) ^ 2) / (count(*) - count(DISTINCT batter)) AS noise,
+        greatest(0, (sum((observed - league_mean) ^ 2) - (count(DISTINCT batter) - 1) * noise)
+            / (count(*) - avg(n_scores))) AS talent
+    FROM scores GROUP BY metric
+)
+SELECT batter, metric, n_scores, observed, talent / (talent + noise / n_scores) AS reliability,
+    reliability * observed + (1 - reliability) * league_mean AS estimate,
+    estimate - 1.96 * sqrt(reliability * noise / n_scores) AS ci_lower,
+    2 * estimate - ci_lower AS ci_upper
+FROM (SELECT DISTINCT ON (batter, metric) * FROM scores) JOIN components USING (metric)
+"""
+
+PARK_POWER_BIAS = f"""
+WITH {IN_CELLS},
+visits AS (
+    SELECT season, batter, home_team, count(*) AS n, avg(pow_score) AS mean
+    FROM in_cells WHERE pow_score IS NOT NULL GROUP BY season, batter, home_team
+),
+differences AS (
+    SELECT season, here.home_team, here.n,
+        here.mean - sum(away.n * away.mean) / sum(away.n) AS difference,
+        here.n * sum(away.n) / (here.n + sum(away.n)) AS weight
+    FROM visits here JOIN visits away USING (season, batter)
+    WHERE here.home_team != away.home_team
+    GROUP BY season, batter, here.home_team, here.n, here.mean
+)
+SELECT season, home_team, count(*) AS n_batters, sum(n)::BIGINT AS n_scores,
+    sum(weight * difference) / sum(weight) AS pow_bias
+FROM differences GROUP BY season, home_team
+"""
+
 SWING_VALUE_SENSITIVITY = f"""
 WITH {scored()}
 SELECT *, {grade("expected_score")} AS expected_grade, {grade("likeliest_score")} AS likeliest_grade
