@@ -57,6 +57,11 @@ def known_batters(rows: DataFrame) -> DataFrame:
     return rows.where("batter IS NOT NULL")
 
 
+def tracked_contact(pitches: DataFrame) -> DataFrame:
+    """The only pitches that can have a power score. Saying so spares the others their lookups."""
+    return pitches.where("batter IS NOT NULL AND launch_speed IS NOT NULL")
+
+
 def best_decisions_first() -> list[Column]:
     """The order of a table of batters."""
     return [F.desc_nulls_last("dec_score"), F.asc("batter")]
@@ -68,12 +73,13 @@ def top_ends(
     by: Sequence[str] = (),
     spread_of: str | None = "pow_score",
 ) -> DataFrame:
-    """Each batter's upper percentiles of these columns, and the spread within their top tenth.
+    """Each batter's upper percentiles of exit velocity or power, and their top tenth's spread.
 
     For exit velocity that spread is ``prep_score``: a batter whose hardest contact beats
     expectation by a steady margin was ready for those pitches.
     """
-    tails = exact_percentiles(pitches, [*by, "batter"], columns, (90, 95), spread_of)
+    keys = [*by, "batter"]
+    tails = exact_percentiles(tracked_contact(pitches), keys, columns, (90, 95), spread_of)
     return tails.withColumnsRenamed(_EXIT_VELOCITY_NAMES)
 
 
@@ -169,7 +175,7 @@ def exit_velocity_lines(pitches: DataFrame) -> DataFrame:
 def power_means(scored: DataFrame) -> DataFrame:
     """Count, mean and spread of the power scores of each batter who has enough of them."""
     return (
-        known_batters(scored)
+        tracked_contact(scored)
         .groupBy("batter")
         .agg(
             F.count("pow_score").alias("n_scores"),
@@ -182,7 +188,7 @@ def power_means(scored: DataFrame) -> DataFrame:
 
 def power_statistics(scored: DataFrame) -> DataFrame:
     """``power_means`` with the 95th percentile, and the mean's standard score among the batters."""
-    tails = exact_percentiles(scored, ["batter"], ["pow_score"], [95])
+    tails = exact_percentiles(tracked_contact(scored), ["batter"], ["pow_score"], [95])
     lines = power_means(scored).join(
         tails.selectExpr("batter", "pow_score_p95 AS p95_pow"), "batter", "left"
     )
@@ -223,7 +229,7 @@ def month_end_lines(scored: DataFrame, qualifier: int = QUALIFIER) -> DataFrame:
     )
 
     # Percentiles do not add up, so a value is counted again in each later month of its season.
-    carried = dated.where("launch_speed IS NOT NULL").selectExpr(
+    carried = tracked_contact(dated).selectExpr(
         "batter", "season", "launch_speed", "explode(sequence(month, 12)) AS month"
     )
     tails = exact_percentiles(carried, keys, ["launch_speed"], [95])

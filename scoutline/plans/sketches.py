@@ -5,21 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from scoutline.plans.batters import tracked_contact
+
 # Rank errors of 0.1% and about 0.3%, and a relative standard error of 0.6% for distinct counts.
 _PERCENTILE_ACCURACY = 1000
 _QUANTILE_SKETCH_SIZE = 1000
 _DISTINCT_SKETCH_BITS = 15
 
 
-def _tracked(pitches: DataFrame) -> DataFrame:
-    return pitches.where("batter IS NOT NULL AND launch_speed IS NOT NULL")
-
-
 def estimate_top_exit_velocities(pitches: DataFrame) -> DataFrame:
     """Each batter's estimated 90th and 95th percentile, beside the exact count and maximum."""
     estimates = F.percentile_approx("launch_speed", [0.9, 0.95], _PERCENTILE_ACCURACY)
     return (
-        _tracked(pitches)
+        tracked_contact(pitches)
         .groupBy("batter")
         .agg(
             F.count("*").alias("n_tracked"),
@@ -33,7 +31,7 @@ def estimate_top_exit_velocities(pitches: DataFrame) -> DataFrame:
 def season_sketches(pitches: DataFrame) -> DataFrame:
     """One KLL quantile sketch of exit velocity per batter and season."""
     return (
-        _tracked(pitches)
+        tracked_contact(pitches)
         .where("season IS NOT NULL")
         .groupBy("batter", "season")
         .agg(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from scoutline.functions.statistics import correlation, slope
 from scoutline.operators.cohorts import with_scale_grades
 from scoutline.operators.reshape import to_long
-from scoutline.plans.batters import known_batters
+from scoutline.plans.batters import known_batters, tracked_contact
 from scoutline.plans.grades import is_qualified
 from scoutline.plans.reports import ALL_GRADES
 from scoutline.plans.scoring import SWING_VALUES, with_decision_scores
@@ -73,7 +73,7 @@ def park_effects(scored: DataFrame) -> DataFrame:
     Comparing batters with themselves keeps a strong home side from looking like a generous
     tracking system. Each batter's difference is weighted by its precision.
     """
-    known = scored.dropna(subset=["season", "batter", "home_team", "pow_score"])
+    known = tracked_contact(scored).dropna(subset=["season", "home_team", "pow_score"])
     visits = known.groupBy("season", "batter", "home_team").agg(
         F.count("*").alias("n"), F.sum("pow_score").alias("total")
     )

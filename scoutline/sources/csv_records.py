@@ -142,7 +142,7 @@ def _follow_quotes(steps: DataFrame, order: WindowSpec) -> DataFrame:
 
 
 def _joined(parts: DataFrame) -> DataFrame:
-    """Put the lines of each record that has several together again."""
+    """Put the records that span lines together. Only these few lines are ordered by file."""
     in_file = Window.partitionBy("file_name").orderBy("block", "line")
     in_order = F.array_sort(F.collect_list(F.struct("block", "line", "text")))
     return (

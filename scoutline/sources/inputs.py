@@ -40,7 +40,7 @@ def open_input(
     if files.matching_names(spark, f"{path}/version=*"):
         rows = read_published_csv(spark, path)
     elif files.has_files(spark, path, ".csv"):
-        rows = read_csv(spark, [path], schema)
+        rows = read_csv(spark, path, schema)
     else:
         stored = set(spark.read.parquet(path).columns)
         rows = read_parquet(spark, path, schema).drop(*(set(schema) - stored))

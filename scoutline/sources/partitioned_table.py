@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Sequence
-from functools import reduce
-from operator import or_
+from collections.abc import Collection, Iterable, Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,9 +20,10 @@ def seasons_of(rows: DataFrame) -> list[int | None]:
     return [row.season for row in rows.select("season").distinct().collect()]
 
 
-def in_seasons(seasons: Iterable[int | None]) -> Column:
+def in_seasons(seasons: Collection[int | None]) -> Column:
     """A filter on ``season`` that prunes folders. None stands for undated rows."""
-    return reduce(or_, (F.col("season").eqNullSafe(season) for season in seasons), F.lit(False))
+    listed = F.col("season").isin([season for season in seasons if season is not None])
+    return listed | F.isnull("season") if None in seasons else listed
 
 
 def season_folder(season: int | None) -> str:
@@ -117,7 +116,7 @@ class PartitionedTable:
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
-            return conform(self.spark.range(0).drop("id"), self.schema)
+            return conform(self.spark.range(0).drop("id"), self.schema).limit(0)
         reader = self.spark.read.schema(ddl(self.schema)).option("basePath", self.path)
         rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
         return rows.selectExpr(*self.schema)

@@ -67,6 +67,7 @@ def test_an_overtaken_writer_gives_up(spark, tmp_path):
 
 
 def test_foreign_csv_is_matched_by_its_header(spark, tmp_path):
+    # The players and their figures are made up for this test.
     path = tmp_path / "splits.csv"
     path.write_text('\ufeffName,wRC+,PA,PlayerId\r\n"Doe, J.",101.5,251,7\r\nRoe,NaN,,8.0\r\n')
     splits = open_input(spark, str(path), "half_splits", season=2022)
