@@ -105,7 +105,8 @@ class _Reader:
 
     def open(self, tag: str, attributes: str) -> None:
         names, hidden = _describe(attributes) if attributes else (frozenset(), False)
-        is_block = tag not in INLINE and tag not in UNSEEN and tag not in VOID
+        is_foreign = self.hidden and any(self.open_tags[outer] for outer in UNSEEN)
+        is_block = not (is_foreign or tag in INLINE or tag in UNSEEN or tag in VOID)
         if tag == "br":
             self.add_text(" ")
         if (is_block or tag == "hr") and not self.hidden:

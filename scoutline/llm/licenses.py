@@ -48,6 +48,9 @@ class Chain(NamedTuple):
     end: int
     template_end: int
 
+    def reaches(self, word: int) -> bool:
+        return word - self.end <= MAX_GAP
+
 
 def scan_licenses(docs: DataFrame, scanner: LicenseScanner | None = None) -> DataFrame:
     """Each row's ``doc_id`` and ``n_words``, with the ``phrases`` and ``notices`` in its text.
@@ -87,7 +90,7 @@ class LicenseScanner:
         self.vocabulary, self.automaton = coded.dictionary, SuffixAutomaton(sequences)
         pairs = {a << 32 | b for sequence in sequences for a, b in pairwise(sequence)}
         self.known_pairs = pa.array(sorted(pairs), pa.int64())
-        self.phrases_ending = self._phrases_by_state(sequences[: self.n_phrases])
+        self.ending_at = self._wordings_by_state(sequences)
 
     def findings(self, text: Column) -> Column:
         """A struct of ``FINDINGS`` for a text."""
@@ -100,10 +103,12 @@ class LicenseScanner:
         for text, offset, tokens in self._known_stretches(words):
             statistics = [*self.automaton.matching_statistics(tokens), (0, 0)]
             for end, ((state, length), (_, then)) in enumerate(pairwise(statistics), offset + 1):
-                for index in self.phrases_ending[state]:
-                    if self.lengths[index] <= length:
-                        phrases[text].append((end - self.lengths[index], end, self.labels[index], 1))
-                if length >= MIN_MATCH and then <= length:
+                whole = [i for i in self.ending_at[state] if self.lengths[i] <= length]
+                for index in whole:
+                    if index < self.n_phrases:
+                        start = end - self.lengths[index]
+                        phrases[text].append((start, end, self.labels[index], 1.0))
+                if whole or length >= max(then, MIN_MATCH):
                     matches[text].append((state, length, end))
         found = [
             (n_words, sorted(phrases[text]), self._notices(matches[text]))
@@ -126,12 +131,12 @@ class LicenseScanner:
         for text, offset, first, stop in zip(*(column.tolist() for column in columns)):
             yield text, offset, tokens[first:stop].tolist()
 
-    def _phrases_by_state(self, phrases: Sequence[Sequence[int]]) -> list[list[int]]:
-        """For each state, the phrases that are suffixes of its longest string."""
+    def _wordings_by_state(self, sequences: Sequence[Sequence[int]]) -> list[list[int]]:
+        """For each state, the phrases and templates that are suffixes of its longest string."""
         automaton = self.automaton
         ending: list[list[int]] = [[] for _ in automaton.link]
-        for index, phrase in enumerate(phrases):
-            *_, (state, _) = automaton.matching_statistics(phrase)
+        for index, sequence in enumerate(sequences):
+            *_, (state, _) = automaton.matching_statistics(sequence)
             ending[state].append(index)
         for state in sorted(range(1, len(ending)), key=automaton.longest.__getitem__):
             ending[state] += ending[automaton.link[state]]
@@ -139,7 +144,7 @@ class LicenseScanner:
 
     def _occurrences(self, state: int, length: int) -> dict[tuple[int, int], int]:
         """The templates and positions at which a match or a long suffix ends, with its length."""
-        found: dict[tuple[int, int], int] = {}
+        found = dict.fromkeys(self.automaton.places[state], length)
         while length >= MIN_MATCH:
             found = dict.fromkeys(self.automaton.places[state], length) | found
             state = self.automaton.link[state]
@@ -153,11 +158,12 @@ class LicenseScanner:
             for (index, template_end), length in self._occurrences(state, longest).items():
                 best = Chain(length, end - length, end, template_end)
                 if self.lengths[index] > NAME_WORDS:
-                    recent[index] = [it for it in recent[index] if end - length - it.end <= MAX_GAP]
+                    recent[index] = [it for it in recent[index] if it.reaches(end - longest)]
                     for chain in recent[index]:
                         gain = min(length, end - chain.end, template_end - chain.template_end)
-                        if gain > 0 and chain.cover + gain > best.cover:
-                            best = Chain(chain.cover + gain, chain.start, end, template_end)
+                        if gain > 0 and chain.reaches(end - length):
+                            longer = Chain(chain.cover + gain, chain.start, end, template_end)
+                            best = max(best, longer)
                     recent[index].append(best)
                 yield index, best
 
