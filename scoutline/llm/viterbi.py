@@ -12,8 +12,9 @@ one that merging the whole word gives.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
-from scoutline.llm.batches import find_sorted, offsets_of
+from scoutline.llm.batches import offsets_of
 from scoutline.llm.piece_vocabulary import NEVER, NO_PIECE, PieceVocabulary, extend_hashes
 
 
@@ -26,29 +27,33 @@ def segment(
     """
     firsts = offsets_of(lengths)[:-1]
     lattice = _lattice(vocabulary, characters, np.repeat(firsts + lengths, lengths))
+    widest = np.flatnonzero(lattice.max(axis=0) != NO_PIECE).max(initial=0) + 1
     best = np.zeros(len(characters))
     last_piece = np.full(len(characters), NO_PIECE, np.int32)
     back = np.zeros(len(characters), np.int64)
 
     for step, n_words in enumerate(np.searchsorted(-lengths, -np.arange(lengths[0]))):
         ends = firsts[:n_words] + step
-        options = lattice[ends, : step + 1]
+        options = lattice.take(ends, axis=0)[:, : min(step + 1, widest)].copy()
         is_option = options != NO_PIECE
         is_option[:, 0] = True
-        words, columns = np.nonzero(is_option)
-        pieces, before, inner = options[words, columns], ends[words] - columns - 1, columns < step
+        cells = np.flatnonzero(is_option)
+        words = cells // options.shape[1]
+        columns = cells - words * options.shape[1]
+        pieces, before, inner = options.take(cells), ends[words] - columns - 1, columns < step
 
         if vocabulary.by_merges:
             allowed = vocabulary.is_reachable[pieces]
-            seams = before[inner]
-            allowed[inner] &= _stay_apart(
-                vocabulary, lattice, seams, last_piece[seams], pieces[inner]
-            )
+            seams, right = before[inner], pieces[inner].astype(np.int64)
+            left = last_piece[seams].astype(np.int64)
+            one, each = _distinct(left * len(vocabulary.scores) + right)
+            apart = _stay_apart(vocabulary, lattice, seams[one], left[one], right[one])
+            allowed[inner] &= apart[each]
             gains = np.where(allowed, 0.0, NEVER)
         else:
             gains = np.maximum(vocabulary.scores[pieces], vocabulary.unknown_score)
         totals = np.full(options.shape, -np.inf)
-        totals[words, columns] = np.where(inner, best[before], 0.0) + gains
+        totals.ravel()[cells] = np.where(inner, best[before], 0.0) + gains
         chosen = np.arange(n_words), totals.argmax(axis=1)
         best[ends], last_piece[ends], back[ends] = totals[chosen], options[chosen], chosen[1] + 1
 
@@ -61,15 +66,25 @@ def segment(
     return np.flatnonzero(on_path), last_piece[on_path]
 
 
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One index for each distinct value, and which of those each value equals."""
+    coded = pa.array(values).dictionary_encode()
+    one, each = np.empty(len(coded.dictionary), np.int64), np.asarray(coded.indices, np.int64)
+    one[each] = np.arange(len(values))
+    return one, each
+
+
 def _lattice(vocabulary: PieceVocabulary, characters: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """At ``[i, k]``, the piece of ``k + 1`` characters that ends at position ``i`` in its word."""
     lattice = np.full((len(characters), vocabulary.longest), NO_PIECE, np.int32)
     ends, hashes = np.arange(len(characters)), np.zeros(len(characters), np.uint64)
     for column in range(vocabulary.longest):
         hashes = extend_hashes(hashes, characters[ends])
-        found, keys = find_sorted(vocabulary.keys, hashes)
+        one, each = _distinct(hashes)
+        keys = np.searchsorted(vocabulary.keys[:-1], hashes[one])[each]
+        found = np.flatnonzero(vocabulary.keys[keys] == hashes)
         ends, hashes = ends[found], hashes[found]
-        lattice[ends, column] = vocabulary.key_pieces[keys]
+        lattice[ends, column] = vocabulary.key_pieces[keys[found]]
         goes_on = ends + 1 < stops[ends]
         ends, hashes = ends[goes_on] + 1, hashes[goes_on]
     return lattice
@@ -82,13 +97,13 @@ def _stay_apart(
     left: np.ndarray,
     right: np.ndarray,
 ) -> np.ndarray:
-    """Whether two neighbours, of which the left ends at its seam, both form before any merge across.
+    """Whether two neighbours, the left ending at the seam, both form before any merge across it.
 
     Both pieces' merges are replayed in the order of their scores, ties from the left.
     """
     width, next_merge = vocabulary.longest, vocabulary.next_merge
     apart = np.ones(len(seams), bool)
-    pairs, left, right = np.arange(len(seams)), left * np.int64(width), right * np.int64(width)
+    pairs, left, right = np.arange(len(seams)), left * width, right * width
     while len(pairs):
         reach = vocabulary.first_part.take(right)
         column = vocabulary.last_part.take(left) + reach - 1
