@@ -92,8 +92,8 @@ def deduplicate_embeddings(
 
 
 def _digest() -> Column:
-    """Equal for equal vectors that have an id."""
-    values = F.col("vec_id").isNull(), F.col("embedding"), F.size(F.array_compact("embedding"))
+    """128 bits that are equal for equal vectors, and tell usable ones from the others."""
+    values = F.coalesce(_is_usable(), F.lit(False)), F.col("embedding")
     return F.concat_ws(":", *(F.hex(F.xxhash64(F.lit(half), *values)) for half in range(2)))
 
 

@@ -87,11 +87,12 @@ def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The licences that each document names or quotes; ``score`` is the best notice's coverage."""
+    """The licences that each document names or quotes; ``score`` is the best one's coverage."""
 
     def listed(labels: Column) -> Column:
         return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
 
+    found = F.concat("phrases", "notices")
     return scan_licenses(read_corpus_table(spark, data_dir)).select(
         "doc_id",
         "n_words",
@@ -99,8 +100,8 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_min("phrases.start").alias("first_word"),
         F.array_max("phrases.start").alias("last_word"),
         listed(F.col("phrases.label")).alias("base_labels"),
-        listed(F.concat("phrases.label", "notices.label")).alias("labels"),
-        F.coalesce(F.array_max("notices.coverage"), F.lit(0.0)).alias("score"),
+        listed(found["label"]).alias("labels"),
+        F.coalesce(F.array_max(found["coverage"]), F.lit(0.0)).alias("score"),
         F.to_json("notices").alias("notices"),
     )
 

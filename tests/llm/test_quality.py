@@ -58,7 +58,7 @@ def test_limits_follow_the_source_and_small_groups_borrow_them(spark, as_if_larg
     def group(lang, source, length, n):
         return [(" ".join(prose(generator, 80, length)), lang, source) for _ in range(n)]
 
-    ordinary = group("en", "web", 5, 200) + group("de", None, 14, 40) + group("en", "law", 14, 40)
+    ordinary = group("en", "web", 5, 400) + group("de", None, 14, 40) + group("en", "law", 14, 40)
     ordinary += group("de", "new", 14, 1) + group(None, None, 5, 1)
     outliers = group("en", "web", 14, 1) + group("de", None, 5, 1)
     outliers += group("de", "tiny", 5, 1) + group("xx", "web", 14, 1)
