@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -69,12 +70,15 @@ def run_concurrently(
 ) -> list[Result]:
     """Apply ``work``, which runs Spark jobs, to several items at once and keep their order.
 
-    The jobs inherit the caller's job group, tags and scheduler pool. A failure is raised once the
-    running items have ended, and items that have not started are dropped.
+    The jobs inherit the caller's job group, tags, scheduler pool and scratch folder. A failure is
+    raised once the running items have ended, and items that have not started are dropped.
     """
     pool = ThreadPoolExecutor(at_once)
     try:
-        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item)
+            for item in items
+        ]
         return [future.result() for future in running]
     finally:
         pool.shutdown(cancel_futures=True)

@@ -7,6 +7,9 @@ once however often they are read, and have a size that is known rather than esti
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from threading import Lock
 from uuid import uuid4
 
@@ -18,6 +21,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _own_folders: dict[str, str] = {}
 _own_folders_lock = Lock()
+_job_folder: ContextVar[str | None] = ContextVar("job_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,8 +47,19 @@ def _own_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path whose content lasts until the application ends."""
-    return f"{_own_folder(spark)}/{label}-{uuid4().hex[:12]}"
+    """An unused path whose content lasts until the ``job_scratch`` or else the application ends."""
+    return f"{_job_folder.get() or _own_folder(spark)}/{label}-{uuid4().hex[:12]}"
+
+
+@contextmanager
+def job_scratch(spark: SparkSession) -> Iterator[None]:
+    """Free the intermediate tables made within the block when it ends. None may be used later."""
+    with files.temporary_folder(spark, scratch_path(spark, "job")) as folder:
+        outer = _job_folder.set(folder)
+        try:
+            yield
+        finally:
+            _job_folder.reset(outer)
 
 
 def write_and_reopen(rows: DataFrame, path: str) -> DataFrame:

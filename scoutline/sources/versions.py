@@ -4,6 +4,8 @@ Each write goes to a new ``version=N`` folder and ends by adding a marker file.
 newest folder that has a marker, so a job that stops half way leaves the previous output in force,
 and a job that is still reading the previous output is not disturbed. An output has one writer at
 a time.
+
+A hint file names a recent version, so that the newest is found without listing all the others.
 """
 
 from __future__ import annotations
@@ -13,11 +15,13 @@ from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, is_dataclass
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from scoutline.sources import files
 
 _MARKER = "_PUBLISHED.json"
+_HINT = "_RECENT"
 _DIGITS = 9
 
 
@@ -37,12 +41,28 @@ def _folder_names(spark: SparkSession, path: str) -> list[str]:
     return files.matching_names(spark, f"{path}/version={'[0-9]' * _DIGITS}")
 
 
+def _folder(path: str, number: int) -> str:
+    return f"{path}/version={number:0{_DIGITS}d}"
+
+
+def _last_number(spark: SparkSession, path: str) -> int:
+    """The number of the last write that has begun, or 0."""
+    try:
+        number = int(files.read_text(spark, f"{path}/{_HINT}"))
+    except (Py4JJavaError, ValueError):
+        # There is no hint yet, or it is being written.
+        number = max((int(name[-_DIGITS:]) for name in _folder_names(spark, path)), default=0)
+    while files.exists(spark, _folder(path, number + 1)):
+        number += 1
+    return number
+
+
 def latest(spark: SparkSession, path: str) -> Version | None:
     """The version in force, or None if no write has finished."""
-    for name in reversed(_folder_names(spark, path)):
-        marker = f"{path}/{name}/{_MARKER}"
+    for number in range(_last_number(spark, path), 0, -1):
+        marker = f"{_folder(path, number)}/{_MARKER}"
         if files.exists(spark, marker):
-            return Version(f"{path}/{name}", json.loads(files.read_text(spark, marker)))
+            return Version(_folder(path, number), json.loads(files.read_text(spark, marker)))
     return None
 
 
@@ -62,14 +82,14 @@ def is_done(spark: SparkSession, path: str, recipe: Any) -> bool:
 
 def publish(spark: SparkSession, path: str, write: Callable[[str], Mapping[str, Any]]) -> Version:
     """Have ``write`` fill a new folder, then put it in force with the facts that it returns."""
-    taken = _folder_names(spark, path)
-    number = int(taken[-1].removeprefix("version=")) + 1 if taken else 1
-    name = f"version={number:0{_DIGITS}d}"
-    about = _to_json(write(f"{path}/{name}"))
-    if _folder_names(spark, path)[-1:] > [name]:
+    number = _last_number(spark, path) + 1
+    folder = _folder(path, number)
+    about = _to_json(write(folder))
+    if files.exists(spark, _folder(path, number + 1)):
         raise RuntimeError(f"Another job has started to write {path}; this write is abandoned")
-    files.create_text(spark, f"{path}/{name}/{_MARKER}", about)
-    return Version(f"{path}/{name}", json.loads(about))
+    files.create_text(spark, f"{folder}/{_MARKER}", about)
+    files.overwrite_text(spark, f"{path}/{_HINT}", str(number))
+    return Version(folder, json.loads(about))
 
 
 def superseded_folders(spark: SparkSession, path: str) -> list[str]:

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from scoutline.sources.scratch import job_scratch
+
 Handler = Callable[[DataFrame], None]
 Upkeep = Callable[[], None] | None
 
@@ -36,7 +38,8 @@ class StreamRun:
         """Hand over each batch of rows. After a failure the last may be handed over again."""
 
         def step(batch: DataFrame, number: int) -> None:
-            handle(batch)
+            with job_scratch(batch.sparkSession):
+                handle(batch)
             if upkeep and (number + 1) % self.upkeep_every == 0:
                 upkeep()
 
