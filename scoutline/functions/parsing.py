@@ -22,12 +22,17 @@ def unless_missing(text: str) -> str:
 def typed_value(text: str, kind: str) -> str:
     """The value of a text column, or null if it does not fit the type.
 
-    A bare cast would refuse ``6.0`` as a whole number, yet accept ``1f``, or a lone year as a date.
+    A bare cast would refuse ``6.0`` as a whole number, yet accept ``1f`` and ``1e999``, or a lone
+    year as a date.
     """
     if kind == "string":
         return text
     if kind in ("int", "bigint"):
         return f"try_cast(nullif(regexp_extract({text}, r'{_WHOLE_NUMBER}', 1), '') AS {kind})"
-    if pattern := {"date": _ISO_DATE, "double": _REAL_NUMBER}.get(kind):
-        return f"if({text} RLIKE r'{pattern}', try_cast({text} AS {kind}), NULL)"
+    if kind == "date":
+        return f"if({text} RLIKE r'{_ISO_DATE}', try_cast({text} AS date), NULL)"
+    if kind == "double":
+        number = f"try_cast({text} AS double)"
+        fits = f"{text} RLIKE r'{_REAL_NUMBER}' AND abs({number}) < double('inf')"
+        return f"if({fits}, {number}, NULL)"
     return f"try_cast({text} AS {kind})"

@@ -9,7 +9,7 @@ from scoutline.operators.lookup import attach, join_null_safe
 from scoutline.plans.draws import usable_targets
 from scoutline.settings import GAME_TYPES, TRACKING
 from scoutline.sources.downloads import download_records, parse_records
-from scoutline.sources.schemas import FEED
+from scoutline.sources.schemas import DOWNLOADED, FEED
 from scoutline.sources.scratch import materialize
 
 
@@ -34,6 +34,16 @@ def audit_downloads(downloads: DataFrame) -> DataFrame:
     )
 
 
+def values_beyond_feed(stored: DataFrame) -> DataFrame:
+    """One row for each value that a store's downloads brought besides the feed's own columns."""
+    typed = (f"'{name}', string({name})" for name in DOWNLOADED if name not in FEED)
+    values = f"explode(map_concat(map({', '.join(typed)}), other_columns))"
+    listed = stored.selectExpr(
+        "file_name", "pitch_id", "game_date", f"{values} AS (column_name, value_text)"
+    )
+    return listed.where("value_text IS NOT NULL")
+
+
 def audit_feed(pitches: DataFrame) -> DataFrame:
     """Per season: the pitches, the repeated deliveries and the rows with each kind of defect."""
     defects = {

@@ -1,17 +1,19 @@
 """Cutting CSV text into records and fields, where a quoted field may hold commas and line breaks.
 
-Both ways to find records give rows of ``file_name``, the ``record`` as raw text and ``is_header``,
-with the file's ``header`` as an array of names and the ``slots`` of the wanted columns in it, from
-0 and with -1 for an absent one. Byte order marks and blank lines are left out.
+Records are rows of ``file_name``, the ``record`` as raw text, ``is_header`` and the file's
+``header`` as an array of names. ``slots`` holds the places of the wanted columns in it, from 0 and
+with -1 for an absent one, and ``other_slots`` those of the first column of each other name. Byte
+order marks and blank lines are left out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scoutline.operators.lookup import attach
 from scoutline.session import shuffle_width
 from scoutline.sources.scratch import materialize
 
@@ -21,12 +23,8 @@ _FIELD = rf'(?:"{_QUOTED_TEXT}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 _BYTE_ORDER_MARK = r"^\x{FEFF}"
 
-# Lines that end within quotes: if they start a record, and if they continue a quoted field.
-_LEAVES_OPEN = rf'(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
-_KEEPS_OPEN = rf'{_QUOTED_TEXT}(?:\z|"[^,]*+,{_LEAVES_OPEN})'
-
 _CHUNK_RECORDS = 500
-_COLUMNS = ("file_name", "record", "is_header", "header", "slots")
+_COLUMNS = ("file_name", "record", "is_header", "header", "slots", "other_slots")
 
 
 def split_fields(record: str) -> str:
@@ -60,102 +58,32 @@ def records_of_texts(files: DataFrame, wanted: Iterable[str]) -> DataFrame:
         )
         .selectExpr("file_name", "header", "posexplode_outer(chunks) AS (chunk, records)")
         .repartition(shuffle_width(files.sparkSession), "file_name", "chunk")
-        .withColumn("slots", _slots(wanted))
+        .withColumns(_slots(wanted))
         .selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (position, record)")
         .withColumn("is_header", F.expr("chunk = 0 AND coalesce(position, 0) = 0"))
         .select(*_COLUMNS)
     )
 
 
-def records_of_lines(lines: DataFrame, wanted: Iterable[str]) -> DataFrame:
-    """The records of files that no task holds whole. Their header must be a single line.
-
-    The input has one row per line: ``file_name``, the offset of the ``block`` that it was read
-    from, a number ``line`` that rises within the block, and its ``text`` up to the line feed.
-
-    A task cannot know whether its block starts within a quoted field, so it follows the quotes for
-    both cases. The outcomes of a file's blocks are then chained to tell which case holds.
-    """
-    in_block = Window.partitionBy("file_name", "block").orderBy("line")
-    is_first = (F.col("block") == 0) & (F.row_number().over(in_block) == 1)
-    text = F.when(is_first, F.regexp_replace("text", _BYTE_ORDER_MARK, "")).otherwise(F.col("text"))
-    stepped = lines.withColumn("text", text).selectExpr(
-        "*",
-        f"""contains(text, '"') AND text RLIKE r'^{_LEAVES_OPEN}' AS leaves_open""",
-        f"""NOT contains(text, '"') OR text RLIKE r'^{_KEEPS_OPEN}' AS keeps_open""",
+def records_of_scan(scan: DataFrame, wanted: Iterable[str]) -> DataFrame:
+    """Give each ``record`` of a scan, which has every file's in order, the header of its file."""
+    record = F.regexp_replace("record", _BYTE_ORDER_MARK, "")
+    numbered = scan.withColumns({"record": record, "number": F.monotonically_increasing_id()})
+    # Stored, so that the numbers hold still and a large file's fields are read by many tasks.
+    stored = materialize(numbered.where("record != ''"), "records")
+    headers = (
+        stored.groupBy("file_name")
+        .agg(F.min("number").alias("first"), F.min_by("record", "number").alias("header"))
+        .withColumn("header", F.expr(split_fields("header")))
+        .withColumns(_slots(wanted))
     )
-    followed = materialize(_follow_quotes(stepped, in_block), "lines")
+    placed = attach(stored, headers, ["file_name"])
+    return placed.withColumn("is_header", F.expr("number = first")).select(*_COLUMNS)
 
-    header_line = F.expr(r"if(text IN ('', '\r'), NULL, struct(block, line, text))")
-    blocks = followed.groupBy("file_name", "block").agg(
-        F.max_by("leaves_open", "line").alias("leaves_open"),
-        F.max_by("keeps_open", "line").alias("keeps_open"),
-        F.min(header_line).alias("first"),
-    )
-    in_file = Window.partitionBy("file_name").orderBy("block")
-    entries = (
-        _follow_quotes(blocks, in_file)
-        .withColumn("first", F.min("first").over(in_file))
-        .selectExpr("file_name", "block", "first", "left_open AS entered_open")
-        .withColumn("header", F.expr(split_fields(_without_return("first.text"))))
-        .withColumn("slots", _slots(wanted))
-    )
-    placed = followed.join(entries, ["file_name", "block"]).selectExpr(
-        *("file_name", "header", "slots", "block", "line", "text"),
-        "block = first.block AND line = first.line AS is_header",
-        "if(entered_open, kept_open, left_open) AS starts_open",
-        "if(entered_open, keeps_open, leaves_open) AS ends_open",
-    )
-
-    is_part = F.col("starts_open") | F.col("ends_open")
-    whole = placed.where(~is_part).unionByName(
-        _joined(placed.where(is_part)), allowMissingColumns=True
-    )
-    records = whole.withColumn("record", F.expr(_without_return("text")))
-    return records.where("record != ''").select(*_COLUMNS)
 
+def _slots(wanted: Iterable[str]) -> dict[str, Column]:
+    def places(names: str) -> Column:
+        return F.expr(f"transform({names}, name -> int(array_position(header, name)) - 1)")
 
-def _follow_quotes(steps: DataFrame, order: WindowSpec) -> DataFrame:
-    """Turn what each step does alone into what all steps up to it do together.
-
-    ``leaves_open`` says that a step ends within quotes if it starts outside them, and
-    ``keeps_open`` if it starts within. So a step either fixes the state, flips it or passes it on.
-    ``left_open`` and ``kept_open`` are added for the state before the step.
-    """
-    flips = F.sum(F.expr("int(leaves_open AND NOT keeps_open)")).over(order)
-    fixed = F.expr("if(leaves_open = keeps_open, int(leaves_open) + flips, NULL)")
-    together = {
-        "leaves_open": F.expr("(coalesce(fixed, 0) + flips) % 2 = 1"),
-        "keeps_open": F.expr("(coalesce(fixed, 1) + flips) % 2 = 1"),
-    }
-    before = {
-        "left_open": F.lag("leaves_open", 1, False).over(order),
-        "kept_open": F.lag("keeps_open", 1, True).over(order),
-    }
-    return (
-        steps.withColumn("flips", flips)
-        .withColumn("fixed", F.last(fixed, ignorenulls=True).over(order))
-        .withColumns(together)
-        .withColumns(before)
-        .drop("flips", "fixed")
-    )
-
-
-def _joined(parts: DataFrame) -> DataFrame:
-    """Put the records that span lines together. Only these few lines are ordered by file."""
-    in_file = Window.partitionBy("file_name").orderBy("block", "line")
-    in_order = F.array_sort(F.collect_list(F.struct("block", "line", "text")))
-    return (
-        parts.withColumn("number", F.count_if(~F.col("starts_open")).over(in_file))
-        .groupBy("file_name", "header", "slots", "number")
-        .agg(F.array_join(in_order["text"], "\n").alias("text"), F.lit(False).alias("is_header"))
-    )
-
-
-def _slots(wanted: Iterable[str]) -> Column:
     names = f"array({', '.join(map(repr, wanted))})"
-    return F.expr(f"transform({names}, name -> int(array_position(header, name)) - 1)")
-
-
-def _without_return(text: str) -> str:
-    return rf"if(endswith({text}, '\r'), left({text}, length({text}) - 1), {text})"
+    return {"slots": places(names), "other_slots": places(f"array_except(header, {names})")}

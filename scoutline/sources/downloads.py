@@ -1,8 +1,8 @@
 """Pitch downloads: CSV files whose layout differs from one file to the next.
 
 Spark's CSV source matches columns by position and cannot tell a short record from one with empty
-fields. So downloads are read as text, and cut up by built-in expressions that look each feed column
-up in the file's own header.
+fields. So it only finds the records, streaming through a file of any size, and built-in expressions
+then look each column up in the file's own header.
 """
 
 from __future__ import annotations
@@ -14,19 +14,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoutline.functions.parsing import typed_value, unless_missing
-from scoutline.sources.csv_records import records_of_lines, records_of_texts, split_fields
-from scoutline.sources.schemas import FEED
+from scoutline.sources.csv_records import records_of_scan, records_of_texts, split_fields
+from scoutline.sources.schemas import DOWNLOADED, FEED
 from scoutline.sources.tables import file_stream
 
-# A file up to this size is read in one piece, and a larger one by several tasks.
-WHOLE_FILE_BYTES = 32 * 1024 * 1024
-
 _CSV_FILES = "*.csv"
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 # Spark reports the name as part of a URI, where a plus sign stands for itself.
 _FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
 
+# The reader hands over the raw text of each record that does not fit its schema. With a date that
+# cannot be spelled, that is every record but a lone pair of quotes.
+_RAW_RECORD = "never date, record string"
+_RECORD_TEXT = """coalesce(record, string(never), '""') AS record"""
+_RECORD_OPTIONS = {
+    "columnNameOfCorruptRecord": "record",
+    "dateFormat": "'\uffff'yyyy",
+    "enableDateTimeParsingFallback": False,
+    "multiLine": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "pathGlobFilter": _CSV_FILES,
+}
+
 
 def list_downloads(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """The ``file_name`` and ``length`` of each CSV file in a folder, without opening any."""
@@ -37,58 +48,59 @@ def list_downloads(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 def read_records(spark: SparkSession, folder: str, only: Sequence[str] = ()) -> DataFrame:
     """The records of a folder's CSV files of any size, or of ``only`` the named ones."""
     paths = [f"{folder}/" + _GLOB_CHARACTER.sub(r"\\\g<0>", name) for name in only] or folder
-    is_small = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES
-    texts = spark.read.text(paths, wholetext=True, pathGlobFilter=_CSV_FILES).where(is_small)
-    records = records_of_texts(texts.selectExpr(_FILE_NAME, "value AS csv_text"), FEED)
-    if list_downloads(spark, paths).where(F.col("length") > WHOLE_FILE_BYTES).isEmpty():
-        return records
-
-    lines = spark.read.text(paths, lineSep="\n", pathGlobFilter=_CSV_FILES).where(~is_small)
-    numbered = lines.selectExpr(
-        _FILE_NAME,
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS line",
-        "value AS text",
-    )
-    return records.union(records_of_lines(numbered, FEED))
+    scan = spark.read.schema(_RAW_RECORD).options(**_RECORD_OPTIONS).csv(paths)
+    return download_records(scan.selectExpr(_FILE_NAME, _RECORD_TEXT))
 
 
 def stream_downloads(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The CSV files of a folder as they arrive, each whole as ``file_name`` and ``csv_text``."""
-    reader = file_stream(spark, files_per_batch)
-    texts = reader.text(folder, wholetext=True, pathGlobFilter=_CSV_FILES)
-    return texts.selectExpr(_FILE_NAME, "value AS csv_text")
+    """The CSV files of a folder as they arrive, as rows of ``file_name`` and ``record``."""
+    reader = file_stream(spark, files_per_batch).schema(_RAW_RECORD).options(**_RECORD_OPTIONS)
+    return reader.csv(folder).selectExpr(_FILE_NAME, _RECORD_TEXT)
 
 
 def download_records(downloads: DataFrame) -> DataFrame:
-    """The records of those rows of ``file_name`` and ``csv_text`` whose name ends in ``.csv``."""
-    return records_of_texts(downloads.where(F.col("file_name").endswith(".csv")), FEED)
+    """The records of a scan of files, or of a table of ``file_name`` and ``csv_text``.
+
+    Only names that end in ``.csv`` count, and each of them once.
+    """
+    if "record" in downloads.columns:
+        return records_of_scan(downloads, DOWNLOADED)
+    texts = downloads.where(F.col("file_name").endswith(".csv")).dropDuplicates(["file_name"])
+    return records_of_texts(texts, DOWNLOADED)
 
 
 def parse_records(records: DataFrame) -> DataFrame:
-    """Add the typed feed columns and ``season`` to each record.
+    """Add the typed columns, ``season`` and a map of all ``other_columns`` to each record.
 
     ``kind`` tells three sorts of row apart. Every file has exactly one ``file`` row, for its
     header. A record with more fields than the header is ``set_aside``, and any other is a
-    ``pitch``; only these have feed values. ``n_bad_values`` counts the unreadable ones.
+    ``pitch``; only these have values. ``n_bad_values`` counts the feed's unreadable ones.
     """
     kind = (
         F.when(F.col("is_header"), "file")
         .when(F.size("fields") > F.size("header"), "set_aside")
         .otherwise("pitch")
     )
-    in_feed_order = "transform(slots, slot -> if(kind = 'pitch', get(fields, slot), NULL))"
+
+    def texts_at(slots: str) -> str:
+        fields = f"transform({slots}, slot -> if(kind = 'pitch', get(fields, slot), NULL))"
+        return f"transform({fields}, text -> {unless_missing('text')})"
+
+    texts = (f"texts[{slot}] AS {name}_text" for slot, name in enumerate(DOWNLOADED))
+    typed = (f"{typed_value(f'{name}_text', DOWNLOADED[name])} AS {name}" for name in DOWNLOADED)
+    others = f"map_from_arrays(transform(other_slots, i -> header[i]), {texts_at('other_slots')})"
     n_read = " + ".join(f"int({name} IS NOT NULL)" for name in FEED)
     return (
         records.withColumn("fields", F.expr(split_fields("record")))
         .withColumns({"kind": kind, "n_fields": F.size("fields")})
-        .selectExpr("*", f"transform({in_feed_order}, text -> {unless_missing('text')}) AS texts")
-        .selectExpr("*", *(f"texts[{slot}] AS {name}_text" for slot, name in enumerate(FEED)))
-        .selectExpr("*", *(f"{typed_value(f'{name}_text', FEED[name])} AS {name}" for name in FEED))
+        .selectExpr("*", f"{texts_at('slots')} AS texts")
+        .selectExpr("*", *texts)
+        .selectExpr("*", *typed)
         .selectExpr(
             *("kind", "file_name", "header", "record", "n_fields"),
-            f"size(array_compact(texts)) - ({n_read}) AS n_bad_values",
-            *FEED,
+            f"size(array_compact(slice(texts, 1, {len(FEED)}))) - ({n_read}) AS n_bad_values",
+            f"map_filter({others}, (name, text) -> text IS NOT NULL) AS other_columns",
+            *DOWNLOADED,
             "year(game_date) AS season",
         )
     )

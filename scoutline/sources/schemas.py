@@ -34,6 +34,9 @@ FEED = {
     "estimated_woba_using_speedangle": "double",
 }
 
+# The columns of a download that have a type. Any others are kept as text.
+DOWNLOADED = {**FEED, "game_pk": "bigint", "des": "string"}
+
 ESTIMATES = {
     f"{skill}_{part}": "double"
     for skill in SKILLS
@@ -41,7 +44,7 @@ ESTIMATES = {
 }
 
 TABLES: Mapping[str, Schema] = {
-    "pitches": {**FEED, "game_pk": "bigint", "des": "string", "received_at": "timestamp"},
+    "pitches": {**DOWNLOADED, "received_at": "timestamp"},
     "pitch_files": {"file_name": "string", "csv_text": "string"},
     "pitch_revisions": {
         "revision_id": "bigint",

@@ -7,6 +7,7 @@ import random
 from collections import Counter
 from datetime import date
 from decimal import Decimal
+from operator import itemgetter
 
 import pyarrow.parquet as pq
 import pytest
@@ -30,6 +31,8 @@ ODD_FILES = {
         'description,home_team,pitch_id\n"a,""b""\r\nc", X ,5\nsay "hi","",6\n"x"y,NA,7\n,,\n""'
     ),
     "n[1]{é}.csv": "plate_x,strikes\n1e2,+2\n-.5,3000000000\n1f,null\nInfinity,NaN\n2.,-0\n",
+    "huge.csv": "plate_x,plate_z\n1e999,-1e999\n1e308,1e-999",
+    "tall header.csv": 'pitch_id,"spin\nrate",balls\n1,2,3\n4,5,0\n',
     "long.csv": 'pitch_id,description\n8,"' + 'ab"",\n' * 50_000 + '"\n9,"never closed\n10,x',
     "many.csv": "pitch_id\n" + "\n".join(map(str, range(1500))),
     "header.csv": "pitch_id,Batter\n",
@@ -104,10 +107,7 @@ def test_a_folder_of_odd_files_is_loaded_by_header(spark, tmp_path, monkeypatch,
     assert "header.csv" in values(store.loaded_files(), "file_name")
 
 
-@pytest.mark.parametrize("whole_file_bytes", [50, 10**6], ids=["in_blocks", "whole"])
-def test_records_are_found_wherever_a_file_is_cut(
-    spark, tmp_path, monkeypatch, set_conf, whole_file_bytes
-):
+def test_records_are_found_in_files_far_larger_than_a_split(spark, tmp_path, set_conf):
     # Random CSV debris, made up so that quotes open, close and stray in every possible order.
     generator = random.Random(4)
     debris = ['"', '"', '""', ",", ',"', "\n", "\n", "\r\n", "a", "é b", "7"]
@@ -119,15 +119,31 @@ def test_records_are_found_wherever_a_file_is_cut(
     for name, text in files.items():
         (tmp_path / name).write_bytes(text.encode())
 
-    monkeypatch.setattr(downloads, "WHOLE_FILE_BYTES", whole_file_bytes)
     set_conf("spark.sql.files.maxPartitionBytes", "97")
     parsed = downloads.parse_records(downloads.read_records(spark, str(tmp_path))).collect()
     stored, audit = read_by_hand(files)
     pitches = (row for row in parsed if row.kind == "pitch")
-    assert Counter((row.file_name, *row[-22:]) for row in pitches) == stored
+    assert Counter(map(itemgetter("file_name", *FEED, "season"), pitches)) == stored
     assert sum(row.kind == "set_aside" for row in parsed) == sum(row[3] for row in audit) > 0
 
 
+def test_a_file_of_many_read_buffers_loses_no_character(spark, tmp_path):
+    notes = [f' é{"x" * (n % 97)} "{n}",\r\n' for n in range(60_000)]
+    with (tmp_path / "season.csv").open("w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows([("des", "pitch_id"), *((it, n) for n, it in enumerate(notes))])
+    parsed = downloads.parse_records(downloads.read_records(spark, str(tmp_path)))
+    assert values(parsed.where("kind != 'file'"), "pitch_id", "des") == list(enumerate(notes))
+
+
+def test_columns_beyond_the_feed_are_stored_too(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    text = 'spin,pitch_id,game_pk,des,spin,umpire\n2200,1,7.0," A, b ",9,NA\n,2,x'
+    (tmp_path / "in" / "a.csv").write_text(text)
+    stored = ingest.ingest_folder(spark, str(tmp_path / "in"), str(tmp_path / "store")).pitches()
+    found = stored.select("pitch_id", "game_pk", "des", "other_columns").orderBy("pitch_id")
+    assert found.collect() == [(1, 7, " A, b ", {"spin": "2200"}), (2, None, None, {})]
+
+
 def test_odd_files_are_audited(spark):
     files = table(spark, "pitch_files", ODD_FILES.items())
     assert counted(audit_downloads(files)) == read_by_hand(ODD_FILES)[1]
