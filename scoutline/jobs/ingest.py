@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scoutline.sources.downloads import list_downloads, read_records
 from scoutline.sources.pitch_store import PitchStore
+from scoutline.sources.scratch import job_scratch
 
 FILES_PER_COMMIT = 20_000
 
@@ -15,7 +16,8 @@ FILES_PER_COMMIT = 20_000
 def ingest_folder(spark: SparkSession, folder: str, store_path: str) -> PitchStore:
     """Replace the whole store by the records of the folder's ``.csv`` files."""
     store = PitchStore(spark, store_path)
-    store.replace_with_records(read_records(spark, folder))
+    with job_scratch(spark):
+        store.replace_with_records(read_records(spark, folder))
     return store
 
 
@@ -29,12 +31,12 @@ def append_folder(spark: SparkSession, folder: str, store_path: str) -> PitchSto
     unseen = list_downloads(spark, folder).join(store.loaded_files(), "file_name", "left_anti")
     names = (row.file_name for row in unseen.toLocalIterator())
     while portion := list(islice(names, FILES_PER_COMMIT)):
-        store.add_records(read_records(spark, folder, portion))
+        with job_scratch(spark):
+            store.add_records(read_records(spark, folder, portion))
     return store
 
 
 def merge_into_store(revisions: DataFrame, store: PitchStore) -> DataFrame:
     """Write revisions into the store's seasons, and return its pitches as they then read back."""
-    store.add_revisions(revisions)
-    store.merge_revisions()
+    store.apply_revisions(revisions)
     return store.pitches()

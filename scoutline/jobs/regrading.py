@@ -48,7 +48,7 @@ def update_exit_velocity_grades(
     table = exit_velocity_table(pitches.sparkSession, path)
     if not table.snapshot().partitions:
         raise FileNotFoundError(f"No exit-velocity grades found at {path}")
-    winners = winning_revisions(revisions)
+    winners = materialize(winning_revisions(revisions), "winners")
     marked = mark_revised(pitches, winners)
     losers = marked.where("winner_id IS NOT NULL").select("batter")
     touched = known_batters(losers.union(revisions.select("batter"))).distinct()

@@ -16,8 +16,15 @@ DEFAULT_BROADCAST_BYTES = 16 * 1024 * 1024
 # With this many of the most frequent keys taken out, no other key holds over 1/4096 of the rows.
 HOT_KEYS = 4096
 
+# The Bloom filter of a sparse lookup has this many 64-bit words at most. With four bits for each
+# key, it lets about 1% of the misses through at 20 million keys.
+_BLOOM_WORDS = 1 << 22
+_BLOOM_BITS = 4
 
-def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+
+def attach(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], sparse: bool = False
+) -> DataFrame:
     """Add the columns of ``lookup``, which has one row per key, to the rows with the same key.
 
     Every row is kept exactly once. A null key matches a null key, and a miss gives nulls. Without
@@ -27,6 +34,9 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame
     is broadcast and the rows do not move. Beyond that, only the entries of the most frequent keys
     are broadcast, and the remaining rows, now free of skew, go through a shuffle join. That reads
     the rows three times, so they should be a scan rather than the result of a costly step.
+
+    If the lookup is ``sparse``, so that most rows miss it, a Bloom filter of its keys screens the
+    rows first. Only those that pass are searched for frequent keys and shuffled.
     """
     if not keys:
         return _with_constants(rows, lookup)
@@ -39,7 +49,7 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame
         return join_null_safe(rows, F.broadcast(stored), keys, "left")
     if rows.isStreaming:
         return join_null_safe(rows, stored, keys, "left")
-    return _attach_around_hot_keys(rows, stored, keys)
+    return (_attach_after_screening if sparse else _attach_around_hot_keys)(rows, stored, keys)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -60,6 +70,20 @@ def _attach_around_hot_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[s
     return join_null_safe(other_rows, lookup, keys, "left").unionByName(hot_rows)
 
 
+def _attach_after_screening(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    hashed = f"xxhash64({', '.join(keys)})"
+    bits = (f"shiftleft(1L, int(shiftright({hashed}, {6 * i}) & 63))" for i in range(_BLOOM_BITS))
+    mask = F.expr(" | ".join(bits))
+    word = F.expr(f"pmod(shiftright({hashed}, 32), {_BLOOM_WORDS}) AS _word")
+    bloom = materialize(lookup.groupBy(word).agg(F.bit_or(mask).alias("_bits")), "bloom-filter")
+
+    screened = rows.select("*", word).join(F.broadcast(bloom), "_word", "left")
+    may_match = F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)
+    hits, misses = (screened.where(it).drop("_word", "_bits") for it in (may_match, ~may_match))
+    found = _attach_around_hot_keys(materialize(hits, "screened"), lookup, keys)
+    return found.unionByName(misses, allowMissingColumns=True)
+
+
 def _with_constants(rows: DataFrame, single_row: DataFrame) -> DataFrame:
     values = single_row.first()
 

@@ -13,6 +13,7 @@ from scoutline.sources import files, versions
 from scoutline.sources.schemas import Schema, conform, ddl
 
 _SMALL_FOLDER_BYTES = 1024**3
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 def seasons_of(rows: DataFrame) -> list[int | None]:
@@ -26,9 +27,9 @@ def in_seasons(seasons: Collection[int | None]) -> Column:
     return listed | F.isnull("season") if None in seasons else listed
 
 
-def season_folder(season: int | None) -> str:
-    """The name that Spark gives to a season's folder."""
-    return f"season={'__HIVE_DEFAULT_PARTITION__' if season is None else season}"
+def partition_folder(**values: int | str | None) -> str:
+    """The name that Spark gives to the folder of a partition with plain values."""
+    return "/".join(f"{name}={_NULL_FOLDER if it is None else it}" for name, it in values.items())
 
 
 class Snapshot(NamedTuple):
@@ -36,7 +37,6 @@ class Snapshot(NamedTuple):
 
     rows: DataFrame
     folders: list[str]
-    notes: dict[str, Any]
 
     @property
     def partitions(self) -> set[str]:
@@ -49,7 +49,6 @@ class PartitionedTable:
 
     So a change writes only the rows or partitions that it touches. It is made against a ``base``
     snapshot, by default the current one, and fails rather than undo another job's later change.
-    Further keyword arguments are recorded with the version as its notes.
     """
 
     def __init__(
@@ -68,9 +67,8 @@ class PartitionedTable:
 
     def snapshot(self) -> Snapshot:
         """The table as it is now; later writes do not change what is returned."""
-        notes = self._notes()
-        folders = notes.pop("folders")
-        return Snapshot(self._scan(folders), folders, notes)
+        folders = self._folders()
+        return Snapshot(self._scan(folders), folders)
 
     def read(self) -> DataFrame:
         """The rows of the current snapshot."""
@@ -78,41 +76,44 @@ class PartitionedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the whole content of the table."""
-        self._write(rows, None, [], {})
+        self._write(rows, None, [])
 
     def append(self, rows: DataFrame, base: Snapshot | None = None) -> None:
         """Add rows without reading or rewriting any."""
-        folders = base.folders if base else self._notes()["folders"]
-        self._write(rows, folders, folders, {})
+        folders = base.folders if base else self._folders()
+        self._write(rows, folders, folders)
 
     def replace_partitions(
-        self, rows: DataFrame, partitions: Iterable[str], base: Snapshot | None = None, **notes: Any
+        self, rows: DataFrame, partitions: Iterable[str], base: Snapshot | None = None
     ) -> None:
         """Retire the named partitions and add the rows."""
         folders, retired = (base or self.snapshot()).folders, set(partitions)
         kept = [name for name in folders if _partition_of(name) not in retired]
-        self._write(rows, folders, kept, notes)
+        self._write(rows, folders, kept)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert or replace rows by keys that include ``season``, rewriting only their seasons."""
-        if seasons := seasons_of(rows):
-            base = self.snapshot()
-            others = base.rows.where(in_seasons(seasons)).join(rows, list(keys), "left_anti")
-            self.replace_partitions(others.unionByName(rows), map(season_folder, seasons), base)
+        """Insert or replace rows by keys that decide the partition, and rewrite only those."""
+        touched = rows.select(*self.partition_by).distinct().collect()
+        if partitions := {partition_folder(**row.asDict()) for row in touched}:
+            folders = self._folders()
+            kept = [name for name in folders if _partition_of(name) not in partitions]
+            stored = self._scan(sorted(set(folders) - set(kept)))
+            renewed = stored.join(rows, list(keys), "left_anti").unionByName(rows)
+            self._write(renewed.hint("rebalance", *self.partition_by), folders, kept)
 
     def compact(self) -> None:
         """Merge the small folders that appends leave in a partition. Large ones are not read."""
-        _, folders, notes = self.snapshot()
+        folders = self._folders()
         sizes = {name: files.size_in_bytes(self.spark, f"{self.path}/{name}") for name in folders}
         small = [name for name in folders if sizes[name] < _SMALL_FOLDER_BYTES]
         per_partition = Counter(map(_partition_of, small))
         if scattered := [name for name in small if per_partition[_partition_of(name)] > 1]:
             rows = self._scan(scattered).hint("rebalance", *self.partition_by, *self.sort_by)
-            self._write(rows, folders, sorted(set(folders) - set(scattered)), notes)
+            self._write(rows, folders, sorted(set(folders) - set(scattered)))
 
-    def _notes(self) -> dict[str, Any]:
+    def _folders(self) -> list[str]:
         version = versions.latest(self.spark, self.path)
-        return version.about if version else {"folders": []}
+        return version.about["folders"] if version else []
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
@@ -121,9 +122,7 @@ class PartitionedTable:
         rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
         return rows.selectExpr(*self.schema)
 
-    def _write(
-        self, rows: DataFrame, expected: list[str] | None, kept: list[str], notes: dict[str, Any]
-    ) -> None:
+    def _write(self, rows: DataFrame, expected: list[str] | None, kept: list[str]) -> None:
         # No shuffle: every task writes its own share of each partition, however large that is.
         ordered = conform(rows, self.schema)
         if order := [*self.partition_by, *self.sort_by]:
@@ -131,9 +130,9 @@ class PartitionedTable:
 
         def write(folder: str) -> dict[str, Any]:
             ordered.write.partitionBy(*self.partition_by).parquet(folder)
-            if expected is not None and self._notes()["folders"] != expected:
+            if expected is not None and self._folders() != expected:
                 raise RuntimeError(f"Another job has changed {self.path}; this write is abandoned")
-            return {**notes, "folders": kept + self._partition_folders(folder)}
+            return {"folders": kept + self._partition_folders(folder)}
 
         versions.publish(self.spark, self.path, write)
 
@@ -148,5 +147,24 @@ class PartitionedTable:
         return found
 
 
+class BucketedTable(PartitionedTable):
+    """A table divided by season and a hash of the batter, so that an upsert rewrites little.
+
+    The number of buckets must stay the same for the life of a table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, buckets: int) -> None:
+        super().__init__(spark, path, {**schema, "bucket": "int"}, ("season", "bucket"))
+        self.buckets = buckets
+
+    def read(self) -> DataFrame:
+        """The current rows, without their bucket."""
+        return super().read().drop("bucket")
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Insert or replace rows by keys that include ``season`` and ``batter``."""
+        super().upsert(rows.withColumn("bucket", F.pmod(F.hash("batter"), self.buckets)), keys)
+
+
 def _partition_of(folder: str) -> str:
     return folder.partition("/")[2]

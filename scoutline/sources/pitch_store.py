@@ -10,27 +10,29 @@ from scoutline.sources.partitioned_table import (
     PartitionedTable,
     Snapshot,
     in_seasons,
-    season_folder,
+    partition_folder,
     seasons_of,
 )
 from scoutline.sources.revisions import mark_revised, replace_revised, winning_revisions
 from scoutline.sources.schemas import TABLES
-from scoutline.sources.scratch import materialize
+from scoutline.sources.scratch import job_scratch, materialize
 from scoutline.sources.tables import with_season
 
-_PITCH = {**TABLES["pitches"], "season": "int", "file_name": "string", "revision_id": "bigint"}
+_PITCH = {
+    **TABLES["pitches"],
+    "other_columns": "map<string,string>",
+    "season": "int",
+    "file_name": "string",
+    "revision_id": "bigint",
+}
 _ROW = {**_PITCH, **TABLES["pitch_revisions"], "record": "string", "kind": "string"}
 
 
 class PitchStore:
-    """Pitches, set-aside records, the names of loaded files and the log of revisions.
+    """Pitches, set-aside records, the names of loaded files and the revisions that have won.
 
     The four are partitions of one table, told apart by ``kind``, so they change together: a file
     is listed as loaded if and only if its pitches are stored.
-
-    A revision takes effect as soon as it is added, at a cost that depends only on the number of
-    revisions, because ``pitches`` lays the log over the stored rows. ``merge_revisions`` writes
-    that result out, after which reading is a plain scan again.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -38,12 +40,7 @@ class PitchStore:
 
     def pitches(self) -> DataFrame:
         """The pitches with all revisions applied. ``revision_id`` is set on the revised ones."""
-        state = self._table.snapshot()
-        rows = _of_kind(state, "pitch")
-        if _has_unmerged_revisions(state):
-            winners = _winners(state)
-            rows = replace_revised(mark_revised(rows, winners), winners)
-        return rows.selectExpr(*_PITCH)
+        return _of_kind(self._table.snapshot(), "pitch").selectExpr(*_PITCH)
 
     def set_aside(self) -> DataFrame:
         """The raw text of each record that had too many fields, with the name of its file."""
@@ -62,39 +59,43 @@ class PitchStore:
         self._table.replace(_record_rows(records))
 
     def add_records(self, records: DataFrame) -> None:
-        """Add the records of downloads that are known not to be among the ``loaded_files``."""
-        self._table.append(_record_rows(records))
+        """Add the records of those files whose name the store has not seen.
 
-    def add_downloads(self, downloads: DataFrame) -> None:
-        """Add those rows of ``file_name`` and ``csv_text`` whose name the store has not seen."""
+        A pitch that has been revised or withdrawn stays so, however late its download comes.
+        """
         state = self._table.snapshot()
-        unseen = downloads.join(_of_kind(state, "file"), "file_name", "left_anti")
-        records = download_records(unseen.dropDuplicates(["file_name"]))
-        self._table.append(_record_rows(records), state)
+        rows = _record_rows(records.join(_of_kind(state, "file"), "file_name", "left_anti"))
+        if any(name.startswith("kind=revision/") for name in state.partitions):
+            marked = mark_revised(materialize(rows, "new-pitches"), winning_revisions(_log(state)))
+            rows = marked.where("winner_id IS NULL")
+        self._table.append(rows, state)
 
-    def add_revisions(self, revisions: DataFrame) -> None:
-        """Apply revisions. Their order does not matter, and neither does repeating them."""
-        self._table.append(_as_kind(with_season(revisions), "revision"))
+    def add_downloads(self, downloads: DataFrame) -> None:
+        """The same for whatever ``download_records`` accepts."""
+        self.add_records(download_records(downloads))
 
-    def merge_revisions(self) -> None:
-        """Rewrite the seasons whose stored rows differ from their revised ones, and no others.
+    def apply_revisions(self, revisions: DataFrame) -> None:
+        """Write revisions into the seasons that they change, and leave the others' files alone.
 
-        The winners stay on record, so that an older revision that arrives later still loses.
+        Their order does not matter, and neither does repeating them: only those that beat the ones
+        on record take effect. Pitches that have no revision are never shuffled.
         """
         state = self._table.snapshot()
-        if not _has_unmerged_revisions(state):
-            return
-        stored, winners = _of_kind(state, "pitch"), materialize(_winners(state), "winners")
-        marked = mark_revised(stored, winners)
-        outdated = marked.where("winner_id IS NOT NULL AND NOT winner_id <=> revision_id")
-        merged_before = stored.where("revision_id IS NOT NULL")
-        absent = winners.where("NOT is_void").join(merged_before, "revision_id", "left_anti")
-        seasons = seasons_of(outdated.select("season").union(absent.select("season")))
-
-        pitches = _as_kind(replace_revised(marked, winners).where(in_seasons(seasons)), "pitch")
-        rows = pitches.unionByName(_as_kind(winners, "revision"), allowMissingColumns=True)
-        retired = [f"kind=pitch/{season_folder(season)}" for season in seasons]
-        self._table.replace_partitions(rows, retired + _log_partitions(state), state, merged=True)
+        with job_scratch(revisions.sparkSession):
+            offered = materialize(winning_revisions(_as_logged(revisions)), "offered")
+            rivals = _as_logged(mark_revised(_log(state), offered).where("winner_id IS NOT NULL"))
+            winners = winning_revisions(offered.unionByName(rivals))
+            new = materialize(winners.join(rivals, ["pitch_id", "revision_id"], "anti"), "winners")
+            if new.isEmpty():
+                return
+
+            marked = mark_revised(_of_kind(state, "pitch"), new)
+            outdated, added = marked.where("winner_id IS NOT NULL"), new.where("NOT is_void")
+            seasons = seasons_of(outdated.select("season").union(added.select("season")))
+            pitches = _as_kind(replace_revised(marked.where(in_seasons(seasons)), new), "pitch")
+            rows = pitches.unionByName(_as_kind(new, "revision"), allowMissingColumns=True)
+            retired = [partition_folder(kind="pitch", season=season) for season in seasons]
+            self._table.replace_partitions(rows, retired, state)
 
     def compact(self) -> None:
         """Gather the small files that many additions leave behind. No row changes."""
@@ -105,17 +106,12 @@ def _of_kind(state: Snapshot, kind: str) -> DataFrame:
     return state.rows.where(F.col("kind") == kind)
 
 
-def _log_partitions(state: Snapshot) -> list[str]:
-    return [name for name in state.partitions if name.startswith("kind=revision/")]
-
-
-def _has_unmerged_revisions(state: Snapshot) -> bool:
-    return bool(_log_partitions(state)) and not state.notes.get("merged")
+def _log(state: Snapshot) -> DataFrame:
+    return _as_logged(_of_kind(state, "revision"))
 
 
-def _winners(state: Snapshot) -> DataFrame:
-    log = _of_kind(state, "revision").selectExpr(*TABLES["pitch_revisions"], "season")
-    return winning_revisions(log)
+def _as_logged(revisions: DataFrame) -> DataFrame:
+    return with_season(revisions.selectExpr(*TABLES["pitch_revisions"]))
 
 
 def _as_kind(rows: DataFrame, kind: str) -> DataFrame:

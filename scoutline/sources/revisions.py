@@ -17,7 +17,8 @@ def winning_revisions(revisions: DataFrame) -> DataFrame:
 
 def mark_revised(pitches: DataFrame, winners: DataFrame) -> DataFrame:
     """Add ``winner_id``, the id of the revision that wins for the pitch, if there is any."""
-    return attach(pitches, winners.selectExpr("pitch_id", "revision_id AS winner_id"), ["pitch_id"])
+    ids = winners.selectExpr("pitch_id", "revision_id AS winner_id")
+    return attach(pitches, ids, ["pitch_id"], sparse=True)
 
 
 def replace_revised(marked: DataFrame, winners: DataFrame) -> DataFrame:

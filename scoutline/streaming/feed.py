@@ -24,11 +24,8 @@ def load_downloads(downloads: DataFrame, store: PitchStore, run: StreamRun) -> S
 
 
 def apply_revisions(revisions: DataFrame, store: PitchStore, run: StreamRun) -> StreamingQuery:
-    """Apply each batch of revisions to the store, whose readers see the outcome at once.
-
-    No season is rewritten for a batch. ``store.merge_revisions`` does that, between two runs.
-    """
-    return run.for_each_batch(revisions, store.add_revisions, store.compact)
+    """Write each batch of revisions into the store, so that reading it stays a plain scan."""
+    return run.for_each_batch(revisions, store.apply_revisions, store.compact)
 
 
 def first_delivery_table(spark: SparkSession, path: str) -> PartitionedTable:

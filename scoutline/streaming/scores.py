@@ -19,10 +19,17 @@ from scoutline.plans.prepare import select_and_label, select_pitches
 from scoutline.plans.run_values import average_run_value
 from scoutline.plans.scoring import with_power_and_contact
 from scoutline.settings import QUALIFIER
-from scoutline.sources.partitioned_table import PartitionedTable, in_seasons, seasons_of
+from scoutline.sources.partitioned_table import (
+    BucketedTable,
+    PartitionedTable,
+    in_seasons,
+    seasons_of,
+)
 from scoutline.sources.schemas import ddl
 from scoutline.streaming.runs import StreamRun
 
+BATTER_BUCKETS = 8
+
 _SCORED_PITCH = {
     "pitch_id": "bigint",
     "batter": "bigint",
@@ -46,7 +53,7 @@ def _scored(pitches: DataFrame, models: PitchModels) -> DataFrame:
 def _keep_current(
     totals: DataFrame, table: PartitionedTable, keys: Sequence[str], run: StreamRun
 ) -> StreamingQuery:
-    changes = totals.selectExpr(*table.schema)
+    changes = totals.select(*(name for name in totals.columns if name in table.schema))
     return run.for_each_change(changes, lambda changed: table.upsert(changed, keys))
 
 
@@ -75,17 +82,23 @@ def track_run_values(pitches: DataFrame, path: str, run: StreamRun) -> Streaming
     return _keep_current(values, run_value_table(pitches.sparkSession, path), keys, run)
 
 
-def batter_line_table(spark: SparkSession, path: str) -> PartitionedTable:
+def batter_line_table(
+    spark: SparkSession, path: str, buckets: int = BATTER_BUCKETS
+) -> BucketedTable:
     """Each batter's current season line for power and contact."""
     counts = dict.fromkeys(("n_pitches", "n_swings"), "bigint")
     scores = dict.fromkeys(("pow_score", "con_score", "max_ev"), "double")
-    return PartitionedTable(spark, path, {**_BATTER_KEY, **counts, **scores})
+    return BucketedTable(spark, path, {**_BATTER_KEY, **counts, **scores}, buckets)
 
 
 def track_batter_lines(
-    pitches: DataFrame, models: PitchModels, path: str, run: StreamRun
+    pitches: DataFrame,
+    models: PitchModels,
+    path: str,
+    run: StreamRun,
+    buckets: int = BATTER_BUCKETS,
 ) -> StreamingQuery:
-    """Keep the ``batter_line_table`` current, writing only the seasons with a change."""
+    """Keep the ``batter_line_table`` current, writing only the buckets with a change."""
     keys = list(_BATTER_KEY)
     lines = (
         _scored(known_batters(pitches).where("season IS NOT NULL"), models)
@@ -98,17 +111,21 @@ def track_batter_lines(
             F.max("launch_speed").alias("max_ev"),
         )
     )
-    return _keep_current(lines, batter_line_table(pitches.sparkSession, path), keys, run)
+    return _keep_current(lines, batter_line_table(pitches.sparkSession, path, buckets), keys, run)
 
 
-def qualifier_table(spark: SparkSession, path: str) -> PartitionedTable:
+def qualifier_table(spark: SparkSession, path: str, buckets: int = BATTER_BUCKETS) -> BucketedTable:
     """Each batter's pitches in a season, and the day on which they reached the qualifier."""
     schema = {**_BATTER_KEY, "n_pitches": "bigint", "qualified_on": "date"}
-    return PartitionedTable(spark, f"{path}/status", schema)
+    return BucketedTable(spark, f"{path}/status", schema, buckets)
 
 
 def track_qualifiers(
-    pitches: DataFrame, path: str, run: StreamRun, qualifier: int = QUALIFIER
+    pitches: DataFrame,
+    path: str,
+    run: StreamRun,
+    qualifier: int = QUALIFIER,
+    buckets: int = BATTER_BUCKETS,
 ) -> StreamingQuery:
     """Keep the ``qualifier_table`` current.
 
@@ -117,7 +134,7 @@ def track_qualifiers(
     which makes the greatest entry of a day its current one.
     """
     spark, keys = pitches.sparkSession, list(_BATTER_KEY)
-    status = qualifier_table(spark, path)
+    status = qualifier_table(spark, path, buckets)
     daily_schema = {**_BATTER_KEY, "game_date": "date", "n_pitches": "bigint"}
     daily = PartitionedTable(spark, f"{path}/daily", daily_schema)
 

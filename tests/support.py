@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import inspect
 import os
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, timezone
 from io import StringIO
 from types import ModuleType
+from uuid import uuid4
 
 import duckdb
 import numpy as np
@@ -60,6 +61,24 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[dict[str, int]]:
+    """Gives a dict that afterwards holds how many rows the block's jobs read and shuffled."""
+    context, group, work = spark.sparkContext, uuid4().hex, {}
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield work
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    ids = {stage for job in jobs for stage in job.stageIds}
+    stages = [context._jsc.sc().statusStore().lastStageAttempt(stage) for stage in ids]
+    work["read"] = sum(stage.inputRecords() for stage in stages)
+    work["shuffled"] = sum(stage.shuffleWriteRecords() for stage in stages)
+
+
 def run_sql(sql: str, folder: str, **results: pa.Table) -> pa.Table:
     """Run DuckDB SQL over the tables in a folder, and over any results given by name."""
     with duckdb.connect() as connection:

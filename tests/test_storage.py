@@ -8,13 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from scoutline.plans.prepare import select_pitches
+from scoutline.session import run_together
 from scoutline.settings import Period
-from scoutline.sources import scratch, versions
+from scoutline.sources import files, scratch, versions
 from scoutline.sources.csv_files import publish_csv, read_published_csv
 from scoutline.sources.inputs import open_input, open_pitches
-from scoutline.sources.partitioned_table import PartitionedTable
+from scoutline.sources.partitioned_table import BucketedTable, PartitionedTable
 from scoutline.sources.pitch_store import PitchStore
-from tests.support import frame, pitch, plan_of, revision, table, values
+from tests.support import frame, pitch, plan_of, revision, table, values, work_done
 
 LAST_YEAR = date(2023, 6, 1)
 
@@ -150,7 +151,7 @@ def test_a_file_is_added_once_also_after_a_failed_attempt(spark, store):
     assert values(store.loaded_files(), "file_name") == ["a.csv", "b.csv"]
 
 
-def test_revisions_read_the_same_before_and_after_merging(spark, store):
+def test_revisions_rewrite_only_their_seasons_and_only_once(spark, store):
     corrections = [
         revision(12, pitch_id=1, day=1, is_void=True),
         revision(10, pitch_id=1, day=2, batter=5),
@@ -163,9 +164,7 @@ def test_revisions_read_the_same_before_and_after_merging(spark, store):
     expected = [(1, None, 2024, 11), (3, 1, 2023, None), (4, 1, 2024, 14), (8, 1, 2024, 15)]
     untouched, merged = files_of(store, 2023), []
     for _ in range(2):
-        store.add_revisions(table(spark, "pitch_revisions", corrections))
-        assert values(store.pitches(), "pitch_id", "batter", "season", "revision_id") == expected
-        store.merge_revisions()
+        store.apply_revisions(table(spark, "pitch_revisions", corrections))
         assert values(store.pitches(), "pitch_id", "batter", "season", "revision_id") == expected
         assert "Join" not in plan_of(store.pitches())
         merged.append(files_of(store, 2024))
@@ -174,6 +173,47 @@ def test_revisions_read_the_same_before_and_after_merging(spark, store):
 
 def test_a_merged_withdrawal_is_not_undone_by_an_older_revision(spark, store):
     for change in (revision(1, pitch_id=3, day=9, is_void=True), revision(2, pitch_id=3, day=1)):
-        store.add_revisions(table(spark, "pitch_revisions", [change]))
-        store.merge_revisions()
+        store.apply_revisions(table(spark, "pitch_revisions", [change]))
         assert values(store.pitches(), "pitch_id") == [1, 1, 2, 4]
+
+
+def test_shuffled_rows_follow_the_revisions_and_not_the_pitches(spark, tmp_path, as_if_large):
+    store = PitchStore(spark, str(tmp_path))
+    store.replace(spark.range(50_000).selectExpr("id AS pitch_id", "date'2024-06-01' AS game_date"))
+    corrections = [revision(n, pitch_id=100 * n, day=1, is_void=n < 5) for n in range(50)]
+    with work_done(spark) as work:
+        store.apply_revisions(table(spark, "pitch_revisions", corrections))
+    assert 0 < work["shuffled"] <= 20 * len(corrections)
+    assert store.pitches().selectExpr("count(*)", "count(revision_id)").first() == (49_995, 45)
+
+
+def test_one_changed_batter_rewrites_one_bucket(spark, tmp_path):
+    schema, keys = {"season": "int", "batter": "bigint", "n": "int"}, ["season", "batter"]
+    lines = BucketedTable(spark, str(tmp_path), schema, buckets=8)
+    lines.upsert(spark.range(200).selectExpr("2024 AS season", "id AS batter", "1 AS n"), keys)
+    before = set(lines.read().inputFiles())
+    lines.upsert(frame(spark, [(2024, 7, 5)], "season int, batter long, n int"), keys)
+    assert len(before) == 8 and len(before - set(lines.read().inputFiles())) == 1
+    assert lines.read().selectExpr("count(*)", "sum(n)").first() == (200, 204)
+
+
+def test_the_current_version_is_found_without_listing_the_others(spark, tmp_path, monkeypatch):
+    looked_at, exists = [], files.exists
+    for n_versions in (10, 5000):
+        for number in range(1, n_versions):
+            (tmp_path / str(n_versions) / f"version={number:09d}").mkdir(parents=True)
+        path = str(tmp_path / str(n_versions))
+        saved = versions.publish(spark, path, lambda folder: {})
+        with monkeypatch.context() as patch:
+            patch.delattr(files, "matching_names")
+            patch.setattr(files, "exists", lambda *args: looked_at.append(args) or exists(*args))
+            assert versions.latest(spark, path) == saved and saved.folder.endswith(str(n_versions))
+    assert len(looked_at) == 4
+
+
+def test_a_jobs_scratch_tables_go_with_it_and_others_stay(spark):
+    lasting = scratch.materialize(spark.range(3), "lasting")
+    with scratch.job_scratch(spark):
+        (passing,) = run_together(spark, lambda: scratch.materialize(lasting, "passing"))
+        assert files.exists(spark, passing.inputFiles()[0])
+    assert not files.exists(spark, passing.inputFiles()[0]) and lasting.count() == 3
