@@ -22,7 +22,7 @@ from pyspark.ml.classification import (
 from pyspark.ml.feature import PolynomialExpansion
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoutline.functions.arrays import constant_array
@@ -30,8 +30,15 @@ from scoutline.functions.arrays import constant_array
 Predictor = GBTClassificationModel | GBTRegressionModel | LogisticRegressionModel
 
 _SPLIT_CANDIDATES = 64
-_MIN_ROWS_PER_TASK = 60_000
+_MIN_ROWS_PER_TASK = 25_000
 _MAX_ROWS_PER_TASK = 2_000_000
+
+STOPPING_TOLERANCE = 1e-3
+
+# The regression ends on its tolerance. The limit only guards against a solver that never does.
+SOLVER_TOLERANCE = 1e-5
+MAX_SOLVER_STEPS = 2000
+
 _HELPER_COLUMNS = ("_linear", "_vector", "_number", "_chances", "_margins")
 
 
@@ -62,14 +69,16 @@ class Target:
 class TreeSettings:
     """The size of a boosted ensemble, and how cautiously it grows.
 
-    A multinomial model takes ``n_estimators`` as its number of steps, and ``min_child_samples`` as
-    the number of rows that its pull towards the class shares is worth.
+    Boosting ends with the first tree that takes less than the share ``tolerance`` off the
+    validation loss, and after ``n_estimators`` at the latest. A multinomial model takes only
+    ``min_child_samples``, as the number of rows that its pull towards the class shares is worth.
     """
 
     learning_rate: float
     n_estimators: int
     num_leaves: int
     min_child_samples: int
+    tolerance: float = STOPPING_TOLERANCE
 
     @property
     def depth(self) -> int:
@@ -79,14 +88,28 @@ class TreeSettings:
     def as_used_for(self, target: Target) -> dict[str, float]:
         """The settings that have an effect on this target's learner."""
         if target.is_multinomial:
-            return {"steps": self.n_estimators, "prior_rows": self.min_child_samples}
+            return {"prior_rows": self.min_child_samples}
         return asdict(self)
 
 
-def fitting_tasks(spark: SparkSession, n_rows: int) -> int:
+def fitting_tasks(n_rows: int) -> int:
     """How many partitions to fit on. Every tree level is a job, so tiny tasks only add delay."""
-    to_use_cores = min(spark.sparkContext.defaultParallelism, n_rows // _MIN_ROWS_PER_TASK)
-    return max(1, to_use_cores, math.ceil(n_rows / _MAX_ROWS_PER_TASK))
+    return math.ceil(max(1, math.sqrt(n_rows / _MIN_ROWS_PER_TASK), n_rows / _MAX_ROWS_PER_TASK))
+
+
+def in_fitting_order(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+    """Lay out rows with unique keys in a way that follows from the rows alone.
+
+    MLlib samples its split points by partition, so trees would otherwise vary with the cluster.
+    """
+    return rows.repartition(fitting_tasks(n_rows), *keys).sortWithinPartitions(*keys)
+
+
+def steps_taken(predictor: Predictor) -> int:
+    """The trees that a fit has grown, or the iterations of its solver."""
+    if isinstance(predictor, LogisticRegressionModel):
+        return predictor.summary.totalIterations
+    return predictor.getNumTrees
 
 
 def centred_inputs(features: Sequence[str], means: Sequence[float]) -> Column:
@@ -106,10 +129,11 @@ def fit_predictor(
     """Fit rows of centred ``inputs``, ``label`` and ``weight``; None if nothing can be learned.
 
     If a weight is the number of copies of a row, it also counts towards the least size of a leaf.
+    If the rows have ``is_validation``, those marked are not boosted on but decide when to stop.
     """
     if not total_weight or (target.classes is not None and len(target.classes) < 2):
         return None
-    rows = _with_vector(examples, F.col("inputs"), target).select("_vector", "label", "weight")
+    rows = _with_vector(examples, F.col("inputs"), target).drop("inputs", "_linear")
     columns = {"featuresCol": "_vector", "predictionCol": "_number", "weightCol": "weight"}
     least_share = settings.min_child_samples / total_weight
     boosting = {
@@ -121,11 +145,14 @@ def fit_predictor(
         "minInstancesPerNode": 1 if weights_are_copies else settings.min_child_samples,
         "seed": seed,
     }
+    if "is_validation" in rows.columns:
+        boosting |= {"validationIndicatorCol": "is_validation", "validationTol": settings.tolerance}
     if target.classes is None:
         return GBTRegressor(**columns, **boosting).fit(rows)
 
     if target.is_multinomial:
-        learner = LogisticRegression(**columns, maxIter=settings.n_estimators, regParam=least_share)
+        solver = {"maxIter": MAX_SOLVER_STEPS, "tol": SOLVER_TOLERANCE, "regParam": least_share}
+        learner = LogisticRegression(**columns, **solver)
     else:
         learner = GBTClassifier(**columns, **boosting)
     learner.setProbabilityCol("_chances").setRawPredictionCol("_margins")

@@ -22,6 +22,7 @@ from scoutline.functions.arrays import constant_array, dot, index_of_max
 from scoutline.functions.statistics import clamp
 from scoutline.models.fitted import FittedModel
 from scoutline.models.specs import CONTACT, EXIT_VELOCITY, OUTCOME, PITCH_MODELS, STRIKE, SWING
+from scoutline.operators.fingerprints import fingerprint
 from scoutline.operators.lookup import attach
 from scoutline.session import run_concurrently
 from scoutline.sources import files, versions
@@ -67,7 +68,8 @@ def _cell_number() -> Column:
 def with_cell_values(pitches: DataFrame, cells: DataFrame) -> DataFrame:
     """Add the columns of each pitch's cell and its ``xev``; all null if it has no cell."""
     line = F.col("ev_base") + F.col("ev_slope") * F.abs(F.coalesce("launch_angle", F.lit(0.0)))
-    numbered = cells.withColumn("_cell", _cell_number()).where("_cell >= 0")
+    refusal = F.raise_error("A model cell has a zone or count beyond 16,000")
+    numbered = cells.withColumn("_cell", F.coalesce(F.nullif(_cell_number(), F.lit(-1)), refusal))
     placed = with_zones(pitches).withColumn("_cell", _cell_number())
     found = attach(placed, numbered.drop(*CELL_KEYS), ["_cell"])
     return found.withColumn("xev", plausible_exit_velocity(line)).drop("_cell")
@@ -91,6 +93,13 @@ class CellModels:
             return with_cell_values(pitches, self.cells.select(*CELL_KEYS, *_CELL_VALUES))
         return with_cell_values(pitches, self._valued_cells())
 
+    def identity(self) -> list[str]:
+        """What tells these models from others. Means count without their unsteady last digits."""
+        tables = [self.cells]
+        if self.class_values is not None:
+            tables.append(self.class_values.selectExpr("bb_barrels", "float(run_value) AS value"))
+        return [fingerprint(table) for table in tables]
+
     def _valued_cells(self) -> DataFrame:
         """A swing is valued once per cell, so that no pitch has to carry the array of outcomes."""
         outcomes = self.cells.select(*CELL_KEYS, *_CELL_VALUES, F.inline_outer("outcomes"))
@@ -112,6 +121,7 @@ class TrainedModels:
 
     models: Mapping[str, FittedModel]
     class_values: Mapping[str, float | None]
+    folders: list[str]
 
     is_costly: ClassVar[bool] = True
 
@@ -125,7 +135,12 @@ class TrainedModels:
         models = dict(zip(saved, run_concurrently(spark, FittedModel.read, saved.values())))
         table = read_published_csv(spark, class_values_path(saved[OUTCOME.name].folder))
         learned = table.where(F.col("bb_barrels").isin(models[OUTCOME.name].target.classes))
-        return cls(models, dict(learned.select("bb_barrels", "run_value").collect()))
+        class_values = dict(learned.select("bb_barrels", "run_value").collect())
+        return cls(models, class_values, [version.folder for version in saved.values()])
+
+    def identity(self) -> list[str]:
+        """What tells these models from others: the versions that were loaded."""
+        return self.folders
 
     def predict(self, pitches: DataFrame) -> DataFrame:
         """Add the expectations of each pitch, whichever of its features are missing."""

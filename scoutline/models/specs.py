@@ -10,6 +10,7 @@ from scoutline.settings import TRACKING
 
 CLASSIFIER_LOSSES = ("log_loss", "brier")
 REGRESSOR_LOSSES = ("mse", "mae")
+RANKING_MEASURES = ("roc_auc", "average_precision")
 
 
 @dataclass(frozen=True)
@@ -17,7 +18,8 @@ class ModelSpec:
     """A model to train on prepared pitches.
 
     ``rows`` is a SQL condition that picks its pitches. ``loss`` ranks the settings that are
-    tried, and also decides whether the target is a class or a number.
+    tried, and also decides whether the target is a class or a number. For a yes-or-no target it may
+    also be one of the ``RANKING_MEASURES``.
     """
 
     name: str
@@ -28,7 +30,7 @@ class ModelSpec:
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "features", tuple(self.features))
-        if self.loss not in CLASSIFIER_LOSSES + REGRESSOR_LOSSES:
+        if self.loss not in CLASSIFIER_LOSSES + REGRESSOR_LOSSES + RANKING_MEASURES:
             raise ValueError(f"Model {self.name} has the unknown loss {self.loss}")
         if not self.features or self.target in self.features:
             raise ValueError(f"Model {self.name} needs features, and its target cannot be one")
@@ -36,7 +38,12 @@ class ModelSpec:
     @property
     def is_classifier(self) -> bool:
         """Whether the model gives a chance for each value of its target."""
-        return self.loss in CLASSIFIER_LOSSES
+        return self.loss not in REGRESSOR_LOSSES
+
+    @property
+    def is_ranked(self) -> bool:
+        """Whether the model is judged by how it orders rows, where greater is better."""
+        return self.loss in RANKING_MEASURES
 
     @property
     def condition(self) -> str:

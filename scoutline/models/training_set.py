@@ -9,13 +9,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoutline.functions.arrays import constant_array, dot
+from scoutline.functions.sampling import seeded_uniform
 from scoutline.functions.statistics import log_loss
+from scoutline.models.learners import Target, centred_inputs, fitting_tasks, in_fitting_order
 from scoutline.models.specs import ModelSpec
-from scoutline.models.learners import Target, centred_inputs, fitting_tasks
+from scoutline.operators.lookup import attach
+from scoutline.operators.ranking import ranking_measures, with_place
 from scoutline.sources.scratch import materialize
 
 MAX_CLASSES = 1000
 
+# The share of a fit's own rows that is kept back to tell when to stop.
+VALIDATION_SHARE = 0.15
+
 # A class is dealt out in decks of about this many rows, so that no class lands in one task.
 _DECK_SIZE = 5000
 
@@ -31,6 +37,15 @@ def row_loss(name: str, prediction: Column) -> Column:
     return log_loss(chance) if name == "log_loss" else dot(prediction, prediction) - 2 * chance + 1
 
 
+def score_of(predicted: DataFrame, spec: ModelSpec) -> float | None:
+    """The spec's measure over rows of ``prediction``, ``label`` and ``weight``."""
+    prediction, weight = F.col("prediction"), F.col("weight")
+    if spec.is_ranked:
+        chances = predicted.withColumn("chance", F.get(prediction, 1))
+        return ranking_measures(chances).first()[spec.loss]
+    return predicted.agg(F.sum(row_loss(spec.loss, prediction) * weight) / F.sum(weight)).first()[0]
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """Distinct rows of ``inputs`` and ``label``, with their ``copies`` and those ``in_fold``."""
@@ -40,6 +55,7 @@ class TrainingSet:
     feature_means: list[float]
     rows: DataFrame
     fold_sizes: list[int]
+    validation_sizes: list[int]
     constant_loss: float | None
 
     @property
@@ -49,48 +65,76 @@ class TrainingSet:
 
     def whole(self) -> DataFrame:
         """All rows, weighted by their copies."""
-        return self._weighted("copies")
+        return self._to_fit(self._weighted("copies").drop("is_validation"))
 
     def fold(self, fold: int) -> DataFrame:
         """The rows of one fold."""
         return self._weighted(f"in_fold[{fold}]")
 
     def without_fold(self, fold: int) -> DataFrame:
-        """The rows of all other folds."""
-        return self._weighted(f"copies - in_fold[{fold}]")
+        """The rows of all other folds, with ``is_validation`` unless it is the same for all."""
+        rows = self._weighted(f"copies - in_fold[{fold}]")
+        n_marked = sum(self.validation_sizes) - self.validation_sizes[fold]
+        can_validate = 0 < n_marked < self.n_rows - self.fold_sizes[fold]
+        return self._to_fit(rows if can_validate else rows.drop("is_validation"))
+
+    def with_folds(self, prepared: DataFrame) -> DataFrame:
+        """The pitches behind the rows, each with its ``inputs``, ``label`` and ``fold``."""
+        keyed = prepared.where(self.spec.condition).withColumns(
+            {
+                "inputs": centred_inputs(self.spec.features, self.feature_means),
+                "label": _label(self.spec, self.target),
+            }
+        )
+        numbered = with_place(keyed, ["pitch_id"], ["inputs", "label"])
+        shares = [f"in_fold[{fold}]" for fold in range(len(self.fold_sizes))]
+        passed = (f"int(place > {' + '.join(shares[:n])})" for n in range(1, len(shares)))
+        dealt = attach(numbered, self.rows, ["inputs", "label"])
+        return dealt.selectExpr(*keyed.columns, f"{' + '.join(passed)} AS fold")
 
     def _weighted(self, weight: str) -> DataFrame:
-        rows = self.rows.selectExpr("inputs", "label", f"double({weight}) AS weight")
-        return rows.where("weight > 0")
+        rows = self.rows.withColumn("weight", F.expr(f"double({weight})")).where("weight > 0")
+        return rows.select("inputs", "label", "weight", "is_validation")
+
+    def _to_fit(self, rows: DataFrame) -> DataFrame:
+        return in_fitting_order(rows, self.n_rows, "inputs", "label")
 
 
 def build_training_set(prepared: DataFrame, spec: ModelSpec, folds: int, seed: int) -> TrainingSet:
     """Cut a model's rows out of the prepared pitches. The same rows always get the same folds."""
     rows = spec.training_rows(prepared)
     target, class_sizes, feature_means = _describe(rows, spec)
+    if spec.is_ranked and target.is_multinomial:
+        raise ValueError(f"Model {spec.name} needs a target of two classes for {spec.loss}")
 
-    if target.classes is None:
-        label, stratum = F.col(spec.target), F.lit(0)
-    else:
-        known = F.lit(target.classes).cast("array<string>")
-        label = F.array_position(known, F.col(spec.target).cast("string")) - 1
-        stratum = F.col("label").cast("int")
+    stratum = F.lit(0) if target.classes is None else F.col("label").cast("int")
     values = F.expr(f"array({', '.join(f'double({name})' for name in spec.features)}) AS raw")
     distinct = (
-        rows.groupBy(values, label.cast("double").alias("label"))
+        rows.groupBy(values, _label(spec, target).alias("label"))
         .agg(F.count("*").alias("copies"))
         .withColumn("stratum", stratum)
     )
     inputs = centred_inputs([f"raw[{i}]" for i in range(len(feature_means))], feature_means)
     dealt = _deal_into_folds(distinct, class_sizes, folds, seed).withColumn("inputs", inputs)
-    stored = materialize(dealt.select("inputs", "label", "copies", "in_fold"), "training-set")
+    is_validation = (seeded_uniform(seed, "shuffle") < VALIDATION_SHARE).alias("is_validation")
+    kept = dealt.select("inputs", "label", "copies", "in_fold", is_validation)
+    stored = materialize(kept, "training-set")
+
+    def sizes_where(condition: str) -> Column:
+        sums = (f"sum(in_fold[{fold}]) FILTER (WHERE {condition})" for fold in range(folds))
+        return F.array(*(F.expr(f"coalesce({total}, 0)") for total in sums))
+
+    sizes = stored.agg(sizes_where("true"), sizes_where("is_validation")).first()
+    constant = {"prediction": target.constant_prediction(), "weight": F.col("copies")}
+    constant_loss = score_of(stored.withColumns(constant), spec)
+    return TrainingSet(spec, target, feature_means, stored, *sizes, constant_loss)
 
-    constant_loss = row_loss(spec.loss, target.constant_prediction())
-    loss, *sizes = stored.agg(
-        F.sum(constant_loss * F.col("copies")) / F.sum("copies"),
-        *(F.expr(f"coalesce(sum(in_fold[{fold}]), 0)") for fold in range(folds)),
-    ).first()
-    return TrainingSet(spec, target, feature_means, stored, sizes, loss)
+
+def _label(spec: ModelSpec, target: Target) -> Column:
+    if target.classes is None:
+        return F.col(spec.target).cast("double")
+    known = F.lit(target.classes).cast("array<string>")
+    return (F.array_position(known, F.col(spec.target).cast("string")) - 1).cast("double")
 
 
 def _describe(rows: DataFrame, spec: ModelSpec) -> tuple[Target, list[int], list[float]]:
@@ -132,7 +176,7 @@ def _deal_into_folds(
     share = f"{dealt_to_fold('last_turn')} - {dealt_to_fold('last_turn - copies')}"
     return (
         distinct.withColumns({"shuffle": shuffle, "deck": deck})
-        .repartition(fitting_tasks(distinct.sparkSession, sum(class_sizes)), "stratum", "deck")
+        .repartition(fitting_tasks(sum(class_sizes)), "stratum", "deck")
         # Each deck starts at another fold, so that the odd rows do not all go to the first.
         .withColumn("last_turn", F.sum("copies").over(in_deck) + F.expr("stratum + deck"))
         .selectExpr("*", f"transform(sequence(0, {folds - 1}), fold -> {share}) AS in_fold")

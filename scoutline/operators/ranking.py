@@ -1,4 +1,4 @@
-"""Numbering the rows of groups that are too large for one task."""
+"""Ordering the rows of groups that are too large for one task."""
 
 from __future__ import annotations
 
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from scoutline.operators.lookup import attach
 from scoutline.sources.scratch import materialize
 
+_CHANCE_BINS = 4096
+
 
 def with_place(rows: DataFrame, order: Sequence[Column | str], by: Sequence[str] = ()) -> DataFrame:
     """Add ``place``, counting from 1 within each group. The order must leave no ties.
@@ -51,3 +53,31 @@ def first_places(
     else:
         placed = with_place(rows, order, by)
     return placed.where(F.col("place") <= places).withColumn("place", F.col("place").cast("int"))
+
+
+def ranking_measures(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The exact ``roc_auc`` and ``average_precision`` of ``chance`` for a 0-or-1 ``label``.
+
+    Rows count by their ``weight``, ties count half towards the area, and both measures are null
+    unless both labels occur. Each task orders a narrow bin of chances, and only the bins' totals
+    are brought together.
+    """
+    outcomes = {"hits": F.expr("weight * label"), "misses": F.expr("weight * (1 - label)")}
+    tally = rows.groupBy(*by, "chance").agg(*(F.sum(it).alias(n) for n, it in outcomes.items()))
+    tally = materialize(tally.withColumn("bin", F.floor(F.col("chance") * _CHANCE_BINS)), "tally")
+
+    over_bins = Window.partitionBy(*by).orderBy(F.desc("bin"))
+    in_bin = Window.partitionBy(*by, "bin").orderBy(F.desc("chance"))
+    bins = tally.groupBy(*by, "bin").agg(
+        *((F.sum(F.sum(n)).over(over_bins) - F.sum(n)).alias(f"top_{n}") for n in outcomes)
+    )
+    ranked = attach(tally, bins, [*by, "bin"]).withColumns(
+        {f"top_{n}": F.col(f"top_{n}") + F.sum(n).over(in_bin) for n in outcomes}
+    )
+    n_hits = "if(sum(misses) > 0, double(sum(hits)), NULL)"
+    pairs_won = "sum(misses * (top_hits - hits / 2))"
+    precisions = "sum(hits * (top_hits / (top_hits + top_misses)))"
+    return ranked.groupBy(*by).agg(
+        F.expr(f"try_divide({pairs_won}, {n_hits} * sum(misses)) AS roc_auc"),
+        F.expr(f"try_divide({precisions}, {n_hits}) AS average_precision"),
+    )

@@ -10,12 +10,13 @@ from scoutline.jobs import training
 from scoutline.models import specs
 from scoutline.models.calibration import calibrate, fit_calibration
 from scoutline.models.fitted import FittedModel
-from scoutline.models.learners import TreeSettings
+from scoutline.models.learners import MAX_SOLVER_STEPS, TreeSettings, steps_taken
 from scoutline.models.pitch_models import TrainedModels
 from scoutline.models.specs import ModelSpec
 from scoutline.models.training_set import build_training_set
 from scoutline.models.tuning import FULL_SEARCH, Search, cross_validate, refit
 from scoutline.queries import pitches_sql
+from scoutline.queries.pitches import prepare_pitches
 from scoutline.sources import versions
 from scoutline.sources.csv_files import read_published_csv
 from scoutline.sources.layout import class_values_path
@@ -73,6 +74,25 @@ def test_the_full_search_spans_its_ranges():
     assert all(s.num_leaves / 2 < 2**s.depth <= s.num_leaves <= 200 for s in candidates)
 
 
+def test_trials_report_the_leaves_and_trees_that_were_really_used(spark):
+    spec = ModelSpec("m", "true", ("x",), "y", "mse")
+    data = build_training_set(planted(spark, 1000, "int(x > 0.5) + noise"), spec, 2, seed=1)
+    candidates = FULL_SEARCH.candidates()
+    for asked, trial in zip(candidates, cross_validate(data, candidates, seed=1)):
+        grown = [trees.getNumTrees for trees in trial.fold_predictors]
+        assert min(grown) <= trial.settings.n_estimators <= max(grown) < asked.n_estimators
+        leaves = {2 ** trees.getMaxDepth() for trees in trial.fold_predictors}
+        assert leaves == {trial.settings.num_leaves}
+
+
+def test_the_outcome_solver_ends_on_its_tolerance_and_not_on_a_cap(spark):
+    prepared = prepare_pitches(spark, data_dir("sf0.01"))
+    data = build_training_set(prepared, specs.OUTCOME, folds=2, seed=1)
+    (trial,) = cross_validate(data, [TREES], seed=1)
+    for regression in trial.fold_predictors:
+        assert TREES.n_estimators < steps_taken(regression) < MAX_SOLVER_STEPS
+
+
 def test_calibration_undoes_a_known_distortion(spark):
     rows = spark.range(50_000).selectExpr("(id + 0.5) / 50000D AS p", "rand(1) AS u")
     held_out = rows.selectExpr(
