@@ -24,6 +24,7 @@ def exact_percentiles(
     columns: Sequence[str],
     percents: Sequence[int],
     spread_of: str | None = None,
+    copies: str = "1",
 ) -> DataFrame:
     """Linearly interpolated percentiles of each column, one row per group that has any value.
 
@@ -34,20 +35,22 @@ def exact_percentiles(
     ``x_top_from`` is the least of them and ``x_top_n`` their number. Compare with ``x_top_from``
     to select them; unlike the interpolated percentile it is free of rounding. With ``spread_of``,
     ``x_top_sd`` is the sample standard deviation of that other column over the top end's rows.
+    Rows that have been counted already name the column of their ``copies``.
     """
     series = [*keys, "series"]
-    sums = {"n": "count(*)"}
+    sums = {"n": "sum(copies)"}
     if spread_of:
         sums |= {
-            "m": "count(measured)",
-            "s1": "coalesce(sum(measured), 0)",
-            "s2": "coalesce(sum(measured * measured), 0)",
+            "m": "sum(if(measured IS NULL, 0, copies))",
+            "s1": "coalesce(sum(copies * measured), 0)",
+            "s2": "coalesce(sum(copies * measured * measured), 0)",
         }
 
     tally = (
         rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
         .selectExpr(
             *keys,
+            f"{copies} AS copies",
             f"double({spread_of or 'NULL'}) AS measured",
             f"posexplode(array({', '.join(columns)})) AS (series, value)",
         )

@@ -92,10 +92,16 @@ def _batter_means(scored: DataFrame, scores: Sequence[str], by: Sequence[str]) -
     )
 
 
-def skill_lines(scored: DataFrame) -> DataFrame:
-    """Each batter's four skill scores and ``ev95``, for analyses that need no bat speed."""
-    means = _batter_means(known_batters(scored), ("dec_score", "con_score"), ())
-    return means.join(top_ends(scored, ["launch_speed"]), "batter", "left")
+def skill_lines(scored: DataFrame, by: Sequence[str] = (), extra: Sequence[str] = ()) -> DataFrame:
+    """Each batter's four skill scores, ``ev95`` and any ``extra`` means, but no bat speed."""
+    means = _batter_means(known_batters(scored), ("dec_score", "con_score", *extra), by)
+    return means.join(top_ends(scored, ["launch_speed"], by), [*by, "batter"], "left")
+
+
+def stored_scores(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The few columns that batters are summed up from, so that pitches are scored for it once."""
+    scores = ("launch_speed", "pow_score", "dec_score", "con_score", "xrv")
+    return materialize(scored.select(*by, "batter", *scores), "scores")
 
 
 def summarize_batters(
@@ -227,12 +233,15 @@ def month_end_lines(scored: DataFrame, qualifier: int = QUALIFIER) -> DataFrame:
         .agg(*(total.alias(name) for name, total in totals.items()))
         .withColumns({name: F.sum(name).over(so_far) for name in totals})
     )
-
-    # Percentiles do not add up, so a value is counted again in each later month of its season.
-    carried = tracked_contact(dated).selectExpr(
-        "batter", "season", "launch_speed", "explode(sequence(month, 12)) AS month"
-    )
-    tails = exact_percentiles(carried, keys, ["launch_speed"], [95])
+    running = materialize(running, "month-ends")
+
+    # Percentiles do not add up, so each value's count is carried into the batter's later months.
+    months = running.groupBy("batter", "season").agg(F.expr("bit_or(1 << month) AS months"))
+    counted = tracked_contact(dated).groupBy(*keys, "launch_speed").agg(F.count("*").alias("seen"))
+    later = F.expr("filter(sequence(month, 12), later -> bit_get(months, later) = 1)")
+    carried = attach(materialize(counted, "speeds"), months, ["batter", "season"])
+    carried = carried.withColumn("month", F.explode(later))
+    tails = exact_percentiles(carried, keys, ["launch_speed"], [95], copies="seen")
     return running.join(tails, keys, "left").selectExpr(
         "batter",
         "last_day(make_date(season, month, 1)) AS month_end",

@@ -2,20 +2,25 @@
 
 import csv
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from scoutline.jobs import exports, grading, regrading
+from scoutline.jobs.refresh import refresh_grades
 from scoutline.plans import reports
 from scoutline.queries import batters_sql, scores_sql
 from scoutline.queries.common import LATEST_RUN, saved_models
 from scoutline.sources import versions
 from scoutline.sources.csv_files import publish_csv, read_published_csv
+from scoutline.sources.downloads import download_records
 from scoutline.sources.layout import grades_path
+from scoutline.sources.pitch_store import PitchStore
+from scoutline.sources.scratch import scratch_path
 from scoutline.sources.tables import read_table
-from tests.support import assert_same_rows, data_dir, run_sql, values
+from tests.support import assert_same_rows, data_dir, pitch, revision, run_sql, table, values
 
 
 def lines_as_written(spark, path):
@@ -91,6 +96,30 @@ def test_a_backfill_completes_after_a_stop_and_regrades_one_season(
     assert [name for name, n in versions_in(spark, tmp_path).items() if n > 1] == [finished]
 
 
+def test_a_refresh_regrades_just_the_seasons_whose_inputs_changed(spark, tmp_path):
+    folder, results = data_dir("sf0.001"), tmp_path / "results"
+    models, sprint_times = saved_models(spark, folder), read_table(spark, folder, "sprint_times")
+    store = PitchStore(spark, str(tmp_path / "store"))
+    rows = [pitch(year, game_date=date(year, 6, 1)) for year in (2022, 2023, 2024)]
+    store.replace(table(spark, "pitches", rows))
+    text = "pitch_id,game_date,game_type,batter\n7,2024-05-01,R,2\n8,2024-05-01,R,2"
+    records = download_records(table(spark, "pitch_files", [("new.csv", text)]))
+    voids = table(spark, "pitch_revisions", [revision(n, n, 1, is_void=True) for n in (8, 2023)])
+    scratch_before = set(Path(scratch_path(spark, "any")).parent.iterdir())
+
+    grading.backfill_seasons(store.pitches(), models, sprint_times, str(results))
+    for _ in range(2):
+        grades = refresh_grades(store, records, voids, models, sprint_times, str(results))
+        lines = values(grades, "season", "batter", "n_pitches")
+        assert lines == [(2022, 1, 1), (2024, 1, 1), (2024, 2, 1)]
+        assert [n for _, n in sorted(versions_in(spark, results).items())] == [1, 2, 2]
+
+    retrained = replace(models, cells=models.cells.withColumn("ev_base", F.lit(80.0)))
+    grading.backfill_seasons(store.pitches(), retrained, sprint_times, str(results))
+    assert versions_in(spark, results)["grades_2022Season"] == 2
+    assert set(Path(scratch_path(spark, "any")).parent.iterdir()) == scratch_before
+
+
 def test_revisions_can_be_applied_to_stored_grades_in_steps_and_twice(spark, tmp_path):
     folder, path = data_dir("sf0.01"), str(tmp_path)
     pitches, revisions = (read_table(spark, folder, t) for t in ("pitches", "pitch_revisions"))

@@ -55,6 +55,13 @@ def test_no_step_pairs_all_rows_gathers_a_group_or_leaves_the_jvm(spark, written
         assert not UNBOUNDED_STEPS.findall(plan)
 
 
+@pytest.mark.parametrize("query", [batters.grade_batters, scores.score_season_pitches])
+def test_a_grading_run_scans_its_period_three_times_at_most(spark, written_plans, query):
+    final_plan = plan_of(query(spark, FOLDER))
+    scans = lines_with("\n".join([*written_plans, final_plan]), "PushedFilters")
+    assert 0 < sum("game_date,2024-04-01" in scan for scan in scans) <= 3
+
+
 def test_filters_and_columns_reach_the_scan(spark):
     (pushed,) = lines_with(plan_of(pitches.extract_date_range(spark, FOLDER)), "PushedFilters")
     assert "In(game_type" in pushed and "GreaterThanOrEqual(game_date,2018-01-01)" in pushed
