@@ -15,7 +15,6 @@ from scoutline import settings
 from scoutline.jobs import exports, grading, overall, training
 from scoutline.jobs.end_to_end import train_and_forecast
 from scoutline.jobs.ingest import append_folder, ingest_folder, merge_into_store
-from scoutline.models.overall import FULL_TREES, QUICK_TREES
 from scoutline.models.pitch_models import PitchModels, load_pitch_models
 from scoutline.models.specs import PITCH_MODELS, ModelSpec
 from scoutline.models.tuning import FULL_SEARCH, QUICK_SEARCH, Search
@@ -45,7 +44,6 @@ _PATHS = {
     "grades": "saved grades",
     "draws": "cached skill samples",
 }
-_SHOWN_ROWS = 200
 
 
 def _search(args: Namespace) -> Search:
@@ -66,8 +64,7 @@ def _grading_run(args: Namespace) -> grading.GradingRun:
 
 
 def _overall_fit(args: Namespace) -> overall.OverallFit:
-    trees = QUICK_TREES if args.quick else FULL_TREES
-    return overall.OverallFit(args.year, args.target, trees, args.qualifier)
+    return overall.OverallFit(args.year, args.target, qualifier=args.qualifier)
 
 
 def _pitches_and_models(spark: SparkSession, args: Namespace) -> tuple[DataFrame, PitchModels]:
@@ -134,12 +131,19 @@ def grade(spark: SparkSession, args: Namespace) -> None:
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
-    """Grade every season that has no grades yet, each against its own league."""
+    """Grade every season whose grades are missing or out of date, each against its own league."""
     sprint_times = open_input(spark, args.sprint_times, "sprint_times", required=["season"])
     inputs = (*_pitches_and_models(spark, args), sprint_times)
     grading.backfill_seasons(*inputs, args.results, args.qualifier, args.regrade)
 
 
+def refresh(spark: SparkSession, args: Namespace) -> None:
+    """Add new downloads to the store, merge corrections and regrade the seasons that changed."""
+    args.pitches = args.store
+    for step in (append, revise, backfill):
+        step(spark, args)
+
+
 def fit_overall(spark: SparkSession, args: Namespace) -> None:
     """Fit and save the overall model on a season's grades and second-half results."""
     overall.fit_from_files(spark, args.grades, args.splits, args.models, _overall_fit(args))
@@ -186,7 +190,14 @@ def compare(spark: SparkSession, args: Namespace) -> None:
     """Print the grades and intervals of the named players."""
     grades = open_input(spark, args.grades, "saved_grades")
     cards = reports.player_cards(reports.select_players(grades, args.names))
-    cards.orderBy("player_name", "batter", "season", "skill").show(_SHOWN_ROWS, truncate=False)
+    cards.orderBy("player_name", "batter", "season", "skill").show(cards.count(), truncate=False)
+
+
+def page(spark: SparkSession, args: Namespace) -> None:
+    """Print one page of a season's leaderboard, filtered and sorted as asked."""
+    grades = open_input(spark, args.grades, "saved_grades", args.season)
+    request = reports.PageRequest(args.season, args.where, args.sort, args.page, args.page_size)
+    reports.board_page(grades, request).show(args.page_size, truncate=False)
 
 
 def _period_options(parser: ArgumentParser, default: Period | None = None) -> None:
@@ -202,7 +213,7 @@ def _qualifier_option(parser: ArgumentParser) -> None:
 
 
 def _quick_option(parser: ArgumentParser) -> None:
-    parser.add_argument("--quick", action="store_true", help="fit only a few small trees")
+    parser.add_argument("--quick", action="store_true", help="try two settings, and stop sooner")
 
 
 def _trials_option(parser: ArgumentParser) -> None:
@@ -263,14 +274,24 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--overall-models", help="its folder, if not that of the pitch models")
     sub = command(backfill, "pitches models sprint-times results", _qualifier_option)
     sub.add_argument("--regrade", type=int, nargs="+", default=(), help="seasons to grade again")
+    refresh_paths = "downloads revisions store models sprint-times results"
+    command(refresh, refresh_paths, _qualifier_option).set_defaults(regrade=())
 
     sub = command(draw, "grades splits draws", _overall_options)
     sub.add_argument("--samples", type=int, default=settings.DRAWS, help="draws per batter")
-    fitting = (_overall_options, _quick_option)
-    command(fit_overall, "grades splits models", *fitting)
-    command(fit_from_draws, "draws models", *fitting)
-    command(run_all, f"{grading_paths} splits", _grading_options, *fitting, _trials_option)
+    command(fit_overall, "grades splits models", _overall_options)
+    command(fit_from_draws, "draws models", _overall_options)
+    searching = (_quick_option, _trials_option)
+    command(run_all, f"{grading_paths} splits", _grading_options, _overall_options, *searching)
     command(leaderboard, "grades results")
+    sub = command(page, "grades")
+    sub.add_argument("--season", type=int, required=True, help="season of the board")
+    sub.add_argument("--where", default="true", help="filter, such as 'power >= 45'")
+    sub.add_argument(
+        "--sort", type=lambda keys: keys.split(","), default=(), help="as in --sort=-power,contact"
+    )
+    sub.add_argument("--page", type=int, default=1, help="page to print")
+    sub.add_argument("--page-size", type=int, default=20, help="lines on a page")
     command(compare, "grades").add_argument("names", nargs="+", help="display names")
     return parser
 

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoutline.plans.reports import rank_by_average
+from scoutline.plans.reports import GRADE_MARK, rank_by_all_skills, rank_by_average
 from scoutline.session import run_concurrently
-from scoutline.sources.csv_files import publish_csv, read_published_csv
+from scoutline.sources.csv_files import publish_csv, read_csv, read_header, read_published_csv
 from scoutline.sources.layout import grades_path, leaderboard_path, season_suffix
 from scoutline.sources.partitioned_table import seasons_of
+from scoutline.sources.schemas import TABLES, conform
 
 
 def _export_by_season(
@@ -37,3 +39,14 @@ def export_leaderboards(grades: DataFrame, results_dir: str) -> DataFrame:
     """Write each season's leaderboard in the order of its places."""
     board = rank_by_average(grades)
     return _export_by_season(board, lambda year: leaderboard_path(results_dir, year), ["place"])
+
+
+def rank_grade_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Rank the batters of each CSV grade file by all the skills that its own header names."""
+
+    def rank(path: str) -> DataFrame:
+        skills = {name: "double" for name in read_header(spark, path) if GRADE_MARK in name}
+        schema = {**TABLES["saved_grades"], **skills}
+        return rank_by_all_skills(conform(read_csv(spark, path, schema), schema))
+
+    return reduce(DataFrame.union, run_concurrently(spark, rank, paths))

@@ -1,14 +1,19 @@
-"""Estimates that trust a batter's mean score as far as the number of their pitches warrants."""
+"""How far a batter's scores can be trusted, given the number of pitches behind them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoutline.functions.scale import INTERVAL_WIDTH
+from scoutline.functions.statistics import correlation
 from scoutline.operators.lookup import attach
+from scoutline.operators.ranking import with_place
 from scoutline.operators.reshape import to_long
-from scoutline.plans.batters import known_batters
+from scoutline.plans.batters import known_batters, skill_lines
+from scoutline.settings import SKILLS
 from scoutline.sources.scratch import materialize
 
 # The skills whose score is a mean over pitches. Preparedness is a spread instead.
@@ -63,3 +68,41 @@ def _variance_components(lines: DataFrame) -> DataFrame:
         .selectExpr("*", f"try_divide({excess}, scores - typical_scores) AS talent")
         .selectExpr("metric", "league_mean", "noise", "if(talent < 0, 0, talent) AS talent")
     )
+
+
+def odd_even_reliability(scored: DataFrame, qualifiers: Sequence[int]) -> DataFrame:
+    """Per skill and candidate qualifier, how well a season's odd games agree with its even ones.
+
+    ``reliability`` steps the correlation of the halves up to a whole season, by the formula of
+    Spearman and Brown. It needs three batter-seasons, and a positive correlation.
+    """
+    game, scores = ["batter", "season", "game_pk"], [f"{skill}_score" for skill in _MEAN_SKILLS]
+    pitches = scored.dropna(subset=game).select(*game, "game_date", "launch_speed", *scores)
+    pitches = materialize(pitches, "scores")
+    games = pitches.groupBy(*game).agg(F.min("game_date").alias("first_day"))
+    halves = with_place(games, ["first_day", "game_pk"], ["batter", "season"])
+    halved = attach(pitches, halves.selectExpr(*game, "place % 2 AS half"), game)
+
+    sides = {"odd": 1, "even": 0}
+    seasons = skill_lines(halved, ["season", "half"]).groupBy("season", "batter").agg(
+        F.sum("n_pitches").alias("n_pitches"),
+        *(
+            F.expr(f"max({skill}_score) FILTER (WHERE half = {half}) AS {skill}_{side}")
+            for skill in SKILLS
+            for side, half in sides.items()
+        ),
+    )
+
+    def agreement(skill: str, least: int) -> Column:
+        odd, even = (F.when(F.col("n_pitches") >= least, F.col(f"{skill}_{it}")) for it in sides)
+        return F.struct(
+            F.lit(skill).alias("metric"),
+            F.lit(least).alias("min_pitches"),
+            F.count(odd + even).alias("n_pairs"),
+            F.when(F.count(odd + even) >= 3, correlation(odd, even)).alias("correlation"),
+        )
+
+    figures = F.array(*(agreement(skill, least) for skill in SKILLS for least in qualifiers))
+    stepped_up = F.expr("if(correlation > 0, 2 * correlation / (1 + correlation), NULL)")
+    listed = seasons.agg(figures.alias("figures")).select(F.inline("figures"))
+    return listed.withColumn("reliability", stepped_up)

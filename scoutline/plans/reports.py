@@ -3,18 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoutline.functions import scale
 from scoutline.functions.statistics import clamp, row_mean
 from scoutline.operators.lookup import attach
+from scoutline.operators.neighbours import nearest_neighbours
 from scoutline.operators.ranking import first_places, with_place
 from scoutline.operators.reshape import to_long
 from scoutline.settings import SKILLS
+from scoutline.sources.schemas import quoted
+from scoutline.sources.scratch import materialize
 
-SKILL_GRADES = {skill: f"{skill}_bayes_grade" for skill in SKILLS}
+GRADE_MARK = "_bayes_grade"
+SKILL_GRADES = {skill: skill + GRADE_MARK for skill in SKILLS}
 ALL_GRADES = {**SKILL_GRADES, "speed": "speed_grade"}
 
 # The leaderboard's columns and the saved grades behind them.
@@ -78,6 +83,74 @@ def paginate(
     )
 
 
+@dataclass(frozen=True)
+class PageRequest:
+    """One page of a season's board. A sort key with a leading minus sign sorts downwards."""
+
+    season: int
+    condition: str = "true"
+    sort_keys: Sequence[str] = ()
+    page: int = 1
+    page_size: int = 20
+
+    def __post_init__(self) -> None:
+        if self.page < 1 or self.page_size < 1:
+            raise ValueError("Pages count from 1, and each needs at least one line")
+
+
+def board_page(grades: DataFrame, request: PageRequest) -> DataFrame:
+    """The page's rows with their ``line``, and the ``n_matches`` on all pages together.
+
+    The filter and the keys use the shown values, nulls sort last, and ties keep the board's order.
+    The board is not ranked for this: each task passes on only the rows up to the page's end.
+    """
+    board = _board(grades.where(F.col("season") == request.season))
+    matches = _displayed(board.withColumn("exact", F.col("average"))).where(request.condition)
+    order = [
+        *(F.desc(key[1:]) if key[0] == "-" else F.asc_nulls_last(key) for key in request.sort_keys),
+        F.desc("exact"),
+        F.asc("batter"),
+    ]
+    skipped = (request.page - 1) * request.page_size
+    page = matches.orderBy(*order).offset(skipped).limit(request.page_size)
+    return page.select(
+        F.row_number().over(Window.partitionBy("season").orderBy(*order)).alias("line"),
+        matches.agg(F.count("*")).scalar().alias("n_matches"),
+        *(*_WHO[1:], *_BOARD, "average"),
+    )
+
+
+def rank_by_all_skills(grades: DataFrame) -> DataFrame:
+    """One row per batter and skill, where every column with ``GRADE_MARK`` in its name is a skill.
+
+    So a newly graded skill enters ``mean_grade``, ``average`` and ``place`` without further ado.
+    """
+    found = [name for name in grades.columns if GRADE_MARK in name]
+    columns = [quoted(name) for name in found]
+    skills = F.lit([name.replace(GRADE_MARK, "") for name in found])
+    batters = fully_graded(grades).select(
+        "season",
+        "batter",
+        F.map_from_arrays(skills, F.array(*columns)).alias("grades"),
+        row_mean(columns).alias("mean_grade"),
+        row_mean([*columns, "ovr_grade"]).alias("average"),
+    )
+    placed = with_place(batters, [F.desc("average"), "batter"], ["season"])
+    shown = (scale.for_display(F.col(it)).alias(it) for it in ("grade", "mean_grade", "average"))
+    by_skill = placed.select("*", F.explode("grades").alias("skill", "grade"))
+    return by_skill.select("season", "batter", "skill", *shown, "place")
+
+
+def most_similar(grades: DataFrame, matches: int = 5) -> DataFrame:
+    """For each batter, those of the same season whose four skill grades lie nearest to theirs."""
+    batters = fully_graded(grades)
+    found = nearest_neighbours(batters, "batter", list(SKILL_GRADES.values()), ["season"], matches)
+    names = batters.selectExpr("season", "batter AS neighbour", "player_name AS similar_name")
+    return attach(materialize(found, "neighbours"), names, ["season", "neighbour"]).selectExpr(
+        "season", "batter", "place", "neighbour AS similar_batter", "similar_name", "distance"
+    )
+
+
 def leaders_by_skill(grades: DataFrame, places: int = 20) -> DataFrame:
     """The best batters of each season in each skill."""
     variants = {skill: {"grade": source} for skill, source in SKILL_GRADES.items()}

@@ -5,17 +5,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoutline.functions.statistics import correlation, slope
+from scoutline.models.pitch_models import PitchModels
 from scoutline.operators.cohorts import with_scale_grades
+from scoutline.operators.lookup import attach
 from scoutline.operators.reshape import to_long
-from scoutline.plans.batters import known_batters, tracked_contact
+from scoutline.plans.batters import known_batters, skill_lines, stored_scores, tracked_contact
 from scoutline.plans.grades import is_qualified
 from scoutline.plans.reports import ALL_GRADES
-from scoutline.plans.scoring import SWING_VALUES, with_decision_scores
-from scoutline.settings import OVERALL_TARGET, QUALIFIER
+from scoutline.plans.scoring import BATTER_VALUES, SWING_VALUES, score_pitches, with_decision_scores
+from scoutline.settings import OVERALL_TARGET, QUALIFIER, SKILLS
 from scoutline.sources.scratch import materialize
 
 
@@ -52,6 +54,42 @@ def carry_over(grades: DataFrame) -> DataFrame:
     )
 
 
+def backtest(
+    labelled: DataFrame, models: PitchModels, last_day: tuple[int, int], more_than_pa: float
+) -> DataFrame:
+    """Each batter's first-half skills and results beside their second half's wOBA.
+
+    A first half ends with ``last_day``, a month and a day, and is scored as a league of its own.
+    Per season and predictor, ``correlation`` is over the batters with ``more_than_pa`` afterwards.
+    """
+    by, keys = ["season"], ["season", "batter"]
+    dated = labelled.where("season IS NOT NULL")
+    is_early = F.array(F.month("game_date"), F.day("game_date")) <= F.lit(list(last_day))
+    scores = stored_scores(score_pitches(dated.where(is_early), models, BATTER_VALUES, by), by)
+
+    def total(value: str, half: Column) -> Column:
+        return F.sum(F.when(half, F.expr(value)))
+
+    expected = "coalesce(estimated_woba_using_speedangle, woba_value)"
+    results = dated.where("woba_value IS NOT NULL AND woba_denom > 0").groupBy(*keys).agg(
+        (total("woba_value", is_early) / total("woba_denom", is_early)).alias("woba"),
+        (total(expected, is_early) / total("woba_denom", is_early)).alias("xwoba"),
+        total("woba_denom", ~is_early).alias("late_pa"),
+        (total("woba_value", ~is_early) / total("woba_denom", ~is_early)).alias("late_woba"),
+    )
+    lines = materialize(skill_lines(scores, by, ["xrv"]).join(results, keys, "left"), "halves")
+
+    predictors = (*(f"{skill}_score" for skill in SKILLS), "ev95", "xrv", "woba", "xwoba")
+    late = {name: name for name in ("late_pa", "late_woba")}
+    rows = to_long(lines, keys, "predictor", {it: {"early_value": it, **late} for it in predictors})
+    early = F.when(F.col("late_pa") > more_than_pa, F.col("early_value"))
+    strengths = rows.groupBy("season", "predictor").agg(
+        F.count(early).alias("n_batters"),
+        F.when(F.count(early) >= 3, correlation(early, F.col("late_woba"))).alias("correlation"),
+    )
+    return attach(rows, strengths, ["season", "predictor"])
+
+
 def decision_grades_by_swing_value(valued: DataFrame, qualifier: int = QUALIFIER) -> DataFrame:
     """Each batter's decision grade under either way of valuing a swing, from one pass."""
     values = valued.withColumns({f"{way}_rv": F.col(name) for way, name in SWING_VALUES.items()})

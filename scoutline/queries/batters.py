@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from scoutline.jobs import regrading
 from scoutline.jobs.grading import GradingRun, backfill_seasons
+from scoutline.jobs.refresh import refresh_grades
 from scoutline.operators.ranking import with_place
 from scoutline.plans import batters, grades, reliability, uncertainty, validation
 from scoutline.plans.scoring import BATTER_VALUES
@@ -20,7 +21,9 @@ from scoutline.queries.common import (
     saved_models,
     scored_pitches,
 )
+from scoutline.queries.feed import new_store
 from scoutline.settings import LEAGUE_PRIORS, QUALIFIER, Prior
+from scoutline.sources.downloads import download_records
 from scoutline.sources.scratch import materialize, scratch_path
 from scoutline.sources.tables import read_table
 
@@ -140,13 +143,35 @@ def skill_independence(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.measure_correlations(qualifiers, measures)
 
 
+def split_half_reliability(
+    spark: SparkSession, data_dir: str, qualifiers: Sequence[int] = (1, 250, 500, QUALIFIER, 2000)
+) -> DataFrame:
+    """How well each score agrees between odd and even games, to check the qualifier against."""
+    return reliability.odd_even_reliability(scored_pitches(spark, data_dir), qualifiers)
+
+
+def midseason_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    last_day: tuple[int, int] = (6, 30),
+    more_than_pa: float = QUALIFIER / 4,
+) -> DataFrame:
+    """Whether first-half skills foretell second-half production better than first-half results."""
+    inputs = labelled_pitches(spark, data_dir), saved_models(spark, data_dir)
+    return validation.backtest(*inputs, last_day, more_than_pa)
+
+
 def park_power_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parks whose tracking makes the same batters look stronger or weaker than elsewhere."""
     return validation.park_effects(power_and_contact(spark, data_dir))
 
 
 def swing_value_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each decision grade depends on valuing a swing by all outcomes or the likeliest."""
+    """How much each decision grade depends on valuing a swing by all outcomes or the likeliest.
+
+    The likeliest class is nearly always the foul, so the second grade values almost all swings
+    alike. The gap between the two is what telling good pitches to hit from bad ones adds.
+    """
     return validation.decision_grades_by_swing_value(scored_pitches(spark, data_dir))
 
 
@@ -166,6 +191,18 @@ def grade_every_season(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def refresh_season_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and grade all seasons, then update the grades for downloads and revisions."""
+    pitches, downloads, revisions, sprint_times = (
+        read_table(spark, data_dir, name)
+        for name in ("pitches", "pitch_files", "pitch_revisions", "sprint_times")
+    )
+    store = new_store(spark, pitches)
+    grading = saved_models(spark, data_dir), sprint_times, scratch_path(spark, "results")
+    backfill_seasons(store.pitches(), *grading)
+    return refresh_grades(store, download_records(downloads), revisions, *grading)
+
+
 def regrade_after_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the exit-velocity grades, update them for the revisions, and show both states."""
     pitches = read_table(spark, data_dir, "pitches")

@@ -10,6 +10,7 @@ from scoutline.queries.common_sql import (
     REVISED,
     SKILLS,
     grade,
+    in_top_tenth,
     scored,
     union_all,
 )
@@ -119,6 +120,56 @@ WITH {scored("season IS NOT NULL", "season")}, {_graded("league")}
 SELECT league AS season, * EXCLUDE (league) FROM graded
 """
 
+SPLIT_HALF_RELIABILITY = f"""
+WITH {scored()},
+games AS (
+    SELECT batter, season, game_pk,
+        row_number() OVER (PARTITION BY batter, season ORDER BY min(game_date), game_pk) % 2 AS half
+    FROM scored WHERE game_pk IS NOT NULL GROUP BY batter, season, game_pk
+),
+halves AS (
+    SELECT batter, season, half, count(*) AS n, avg(dec_score) AS "dec", avg(pow_score) AS pow,
+        stddev_samp(pow_score) FILTER (is_top) AS prep, avg(con_score) AS con
+    FROM (
+        SELECT *, {in_top_tenth("launch_speed", "batter, season, half")} AS is_top
+        FROM scored JOIN games USING (batter, season, game_pk)
+    ) GROUP BY batter, season, half
+),
+by_metric AS (UNPIVOT halves ON "dec", pow, prep, con INTO NAME metric VALUE score),
+pairs AS (
+    SELECT metric AS skill, a.n + b.n AS n, a.score AS odd, b.score AS even
+    FROM by_metric a JOIN by_metric b USING (batter, season, metric) WHERE a.half > b.half
+)
+SELECT metric, min_pitches, count(odd) AS n_pairs,
+    if(n_pairs >= 3, nullif(corr(odd, even), 'nan'), NULL) AS correlation,
+    if(correlation > 0, 2 * correlation / (1 + correlation), NULL) AS reliability
+FROM unnest({list(SKILLS)}) m(metric) CROSS JOIN unnest([1, 250, 500, 1000, 2000]) q(min_pitches)
+    LEFT JOIN pairs ON skill = metric AND n >= min_pitches
+GROUP BY metric, min_pitches
+"""
+
+MIDSEASON_BACKTEST = f"""
+WITH {scored("month(game_date) <= 6", "season")},
+results AS (
+    SELECT season AS league, batter, month(game_date) <= 6 AS is_early, sum(woba_denom) AS pa,
+        sum(woba_value) / pa AS woba,
+        sum(coalesce(estimated_woba_using_speedangle, woba_value)) / pa AS xwoba
+    FROM counted WHERE woba_value IS NOT NULL AND woba_denom > 0 GROUP BY season, batter, is_early
+),
+lines AS (
+    SELECT rollup.*, early.woba, early.xwoba, late.pa AS late_pa, late.woba AS late_woba
+    FROM rollup LEFT JOIN (FROM results WHERE is_early) early USING (league, batter)
+        LEFT JOIN (FROM results WHERE NOT is_early) late USING (league, batter)
+)
+SELECT league AS season, batter, predictor, early_value, late_pa, late_woba,
+    count(if(late_pa > 250, early_value, NULL)) OVER same AS n_batters,
+    if(n_batters >= 3, nullif(corr(if(late_pa > 250, early_value, NULL), late_woba) OVER same,
+        'nan'), NULL) AS correlation
+FROM lines UNPIVOT INCLUDE NULLS (early_value FOR predictor IN (
+    dec_score, pow_score, prep_score, con_score, ev95, xrv, woba, xwoba))
+WINDOW same AS (PARTITION BY league, predictor)
+"""
+
 METRIC_SCALE_GRADES = f"WITH {scored()}\n" + union_all(
     f"""SELECT batter, '{skill}' AS metric, {skill}_score AS observed,
     count({skill}_score) OVER () AS n_batters, {grade(f"{skill}_score", "true")} AS grade

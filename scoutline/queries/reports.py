@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,14 @@ from scoutline.plans.draws import with_targets
 from scoutline.sources.scratch import scratch_path
 from scoutline.sources.tables import read_table
 
+USUAL_PAGES = (
+    reports.PageRequest(2024),
+    reports.PageRequest(
+        2024, "power >= 45 AND contains(player_name, 'v')", ["-contact", "overall_grade"], page=2
+    ),
+    reports.PageRequest(2023, "average < 55", ["-player_name"], page=4),
+)
+
 
 def _grades(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "saved_grades")
@@ -37,6 +46,23 @@ def leaderboard_pages(
     return pages.drop("preparedness", "overall_grade", "average")
 
 
+def fetch_board_page(
+    spark: SparkSession, data_dir: str, requests: Sequence[reports.PageRequest] = USUAL_PAGES
+) -> DataFrame:
+    """Answer requests for single pages of the board, each with its own filter and order."""
+    grades = _grades(spark, data_dir)
+    pages = (
+        reports.board_page(grades, request).select(F.lit(number).alias("request_id"), "*")
+        for number, request in enumerate(requests, start=1)
+    )
+    return reduce(DataFrame.union, pages)
+
+
+def similar_batters(spark: SparkSession, data_dir: str, matches: int = 5) -> DataFrame:
+    """The players to compare each batter with: those whose skills are most like theirs."""
+    return reports.most_similar(_grades(spark, data_dir), matches)
+
+
 def skill_leaders(spark: SparkSession, data_dir: str, places: int = 20) -> DataFrame:
     """The best batters of each season in each skill."""
     return reports.leaders_by_skill(_grades(spark, data_dir), places)

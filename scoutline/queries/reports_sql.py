@@ -59,6 +59,29 @@ SELECT season, ahead // 20 + 1 AS page, (ahead % 20 + 1)::INT AS line, * EXCLUDE
 FROM placed
 """
 
+_PAGES = (
+    ("season = 2024", "place", 1),
+    ("season = 2024 AND power >= 45 AND player_name LIKE '%v%'", "contact DESC, overall_grade", 2),
+    ("season = 2023 AND average < 55", "player_name DESC", 4),
+)
+FETCH_BOARD_PAGE = f"WITH board AS ({LEADERBOARD})\n" + union_all(
+    f"""SELECT {number} AS request_id,
+        (row_number() OVER (ORDER BY {order}, place) - {20 * (page - 1)})::INT AS line,
+        count(*) OVER () AS n_matches, * EXCLUDE (season, place)
+    FROM board WHERE {condition} QUALIFY line BETWEEN 1 AND 20"""
+    for number, (condition, order, page) in enumerate(_PAGES, start=1)
+)
+
+_SQUARES = " + ".join(f"(a.{skill}_bayes_grade - b.{skill}_bayes_grade) ^ 2" for skill in SKILLS)
+SIMILAR_BATTERS = f"""
+WITH {_COMPLETE}
+SELECT season, a.batter,
+    row_number() OVER (PARTITION BY season, a.batter ORDER BY sqrt({_SQUARES}), b.batter)::INT
+        AS place,
+    b.batter AS similar_batter, b.player_name AS similar_name, sqrt({_SQUARES}) AS distance
+FROM complete a JOIN complete b USING (season) WHERE a.batter != b.batter QUALIFY place <= 5
+"""
+
 SKILL_LEADERS = f"""
 WITH {_COMPLETE}
 SELECT season, metric,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from scoutline.functions.parsing import typed_value
 from scoutline.sources import versions
@@ -26,13 +26,20 @@ _UNUSED_NULL_SPELLING = "\uffff\x00null"
 HEADER_ALIASES: Mapping[str, str] = {"PlayerId": "playerid", "PA": "pa", "wRC+": "wrc_plus"}
 
 
+def _reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.options(**_DIALECT, multiLine=True, nullValue=_UNUSED_NULL_SPELLING)
+
+
+def read_header(spark: SparkSession, path: str) -> list[str]:
+    """The column names as they stand. Spark would rename a blank one, then find that it differs."""
+    names = _reader(spark).csv(path, header=False).first() or ()
+    return [name or _UNUSED_NULL_SPELLING for name in names]
+
+
 def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """The schema's columns that the files have, found by name. The files must share one header."""
-    reader = spark.read.options(**_DIALECT, multiLine=True, nullValue=_UNUSED_NULL_SPELLING)
-    # Taken as it stands, since Spark would rename a blank name and then find that it differs.
-    header = reader.csv(path, header=False).first() or ()
-    layout = {name or _UNUSED_NULL_SPELLING: "string" for name in header}
-    texts = reader.schema(ddl(layout)).csv(path, header=True, enforceSchema=False)
+    layout = dict.fromkeys(read_header(spark, path), "string")
+    texts = _reader(spark).schema(ddl(layout)).csv(path, header=True, enforceSchema=False)
     headers = {n if n in schema else HEADER_ALIASES.get(n, n): quoted(n) for n in texts.columns}
     found = (name for name in schema if name in headers)
     return texts.selectExpr(

@@ -78,7 +78,7 @@ def test_training_a_spec_from_a_file(tmp_path, capsys):
 
 def test_grading_with_an_overall_model_and_reporting(spark, tmp_path, grading_options, capsys):
     models, results = tmp_path / "models", tmp_path / "results"
-    run("fit-from-draws", "--quick", draws=sample("saved_draws", "sf0.01"), models=models)
+    run("fit-from-draws", draws=sample("saved_draws", "sf0.01"), models=models)
     overall = {"overall_model": "wrc_plus", "overall_models": models}
     run("grade", models=sample("model_cells"), **overall, **grading_options)
     run("leaderboard", grades=results / "grades_Latest", results=results)
@@ -89,6 +89,8 @@ def test_grading_with_an_overall_model_and_reporting(spark, tmp_path, grading_op
     assert "|Swing Decision|" in headings and first_line.startswith(f"|{leader.player_name}")
     run("compare", leader.player_name, grades=results / "grades_Latest")
     assert capsys.readouterr().out.count(leader.player_name) == 4
+    run("page", grades=results / "grades_Latest", season=2024, sort="-average", page_size=1)
+    assert leader.player_name in capsys.readouterr().out
 
 
 def test_fitting_from_csv_files_names_what_is_missing(tmp_path):
@@ -97,18 +99,18 @@ def test_fitting_from_csv_files_names_what_is_missing(tmp_path):
     grades = pq.read_table(sample("saved_grades")).to_pandas().query("season == 2023")
     grades.drop(columns="season").to_csv(files["grades"])
     with pytest.raises(SystemExit, match="No half_splits found"):
-        run("fit-overall", "--quick", **options)
+        run("fit-overall", **options)
 
     splits = pq.read_table(sample("half_splits")).rename_columns(
         ["PlayerId", "season", "PA", "ops"]
     )
     splits.to_pandas().to_csv(files["splits"])
-    run("fit-overall", "--quick", **options)
+    run("fit-overall", **options)
     assert published(tmp_path) == ["overall_ops"]
 
     cache = {"draws": tmp_path / "draws", "year": 2023, "target": "ops"}
     run("draw", **files, **cache)
-    run("fit-from-draws", "--quick", models=options["models"], **cache)
+    run("fit-from-draws", models=options["models"], **cache)
     markers = (tmp_path / "models").glob("overall_ops/*/_PUBLISHED.json")
     direct, cached = (json.loads(marker.read_text())["holdout_rmse"] for marker in markers)
     assert cached == pytest.approx(direct)
