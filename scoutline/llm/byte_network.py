@@ -89,11 +89,11 @@ def train_network(windows: np.ndarray, classes: np.ndarray, steps: int, seed: in
     """
     random = np.random.default_rng(seed)
     by_class, sizes = np.argsort(classes, kind="stable"), np.bincount(classes)
-    network = ByteNetwork(len(sizes), random)
+    firsts, network = np.cumsum(sizes) - sizes, ByteNetwork(len(sizes), random)
     means, squares = ([np.zeros_like(it) for it in network.weights] for _ in range(2))
     for step in range(1, steps + 1):
         wanted = random.integers(len(sizes), size=_TRAINING_BATCH)
-        batch = windows[by_class[(np.cumsum(sizes) - sizes)[wanted] + random.integers(sizes[wanted])]]
+        batch = windows[by_class[firsts[wanted] + random.integers(sizes[wanted])]]
         lengths = random.integers(REACH, STRIDE // 2, (_TRAINING_BATCH // 4, 1))
         batch[: len(lengths)][np.arange(WINDOW) >= lengths] = PADDING
 

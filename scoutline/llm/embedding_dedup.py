@@ -103,7 +103,7 @@ def _is_usable() -> Column:
 
 
 def _matrix(embeddings: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
-    """Vectors as rows of doubles. Those of another length are cut or filled, to find their cells."""
+    """Vectors as rows of doubles. Those of another length are cut or filled to find their cell."""
     values, lengths = flat_lists(embeddings)
     if (lengths == dimensions).all():
         return values.reshape(-1, dimensions).astype(np.float64)

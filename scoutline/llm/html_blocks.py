@@ -94,7 +94,7 @@ class _Reader:
 
     def add_text(self, raw: str) -> None:
         if raw and not self.hidden:
-            text = html.unescape(OVERLONG_REFERENCE.sub("�", raw)) if "&" in raw else raw
+            text = html.unescape(OVERLONG_REFERENCE.sub("\ufffd", raw)) if "&" in raw else raw
             self.pieces.append(text)
             self.link_chars += len(text.strip()) if self.in_link else 0
 

@@ -148,13 +148,15 @@ def _furniture(paths: list[TagPath], blocks: list[Block]) -> set[TagPath]:
     for path in paths[1:]:
         if path.tag in DECLARED_CONTENT or path.parent in in_article:
             in_article.add(path)
-        wraps_page = path in titled and path in with_paragraphs and 2 * chars[path] > chars[paths[0]]
+        holds_most = 2 * chars[path] > chars[paths[0]]
+        wraps_page = holds_most and path in titled and path in with_paragraphs
         if path.tag == "header":
             is_marked = path not in in_article
         elif path.tag in FURNITURE_TAGS:
             is_marked = not (path.tag == "form" and wraps_page)
         else:
-            named = path.names & FURNITURE_NAMES or "header" in path.names and path not in in_article
+            heads_page = "header" in path.names and path not in in_article
+            named = heads_page or path.names & FURNITURE_NAMES
             is_marked = named and not wraps_page and path.tag not in ("html", "body")
         if is_marked or path.parent in furniture:
             furniture.add(path)

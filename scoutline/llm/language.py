@@ -26,7 +26,7 @@ MAX_LANGUAGES = 256
 
 @dataclass(frozen=True)
 class Training:
-    """The bound on what is learned from: an excerpt each of so many documents, evenly by language."""
+    """The bound on the sample: an excerpt each of so many documents, evenly by language."""
 
     max_documents: int = 12_000
     excerpt_chars: int = 512

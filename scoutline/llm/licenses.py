@@ -41,7 +41,7 @@ FINDINGS = pa.struct({"n_words": pa.int64(), "phrases": _SPANS, "notices": _SPAN
 
 
 class Chain(NamedTuple):
-    """Matches from word ``start`` to before ``end``, which ``cover`` so many words of a template."""
+    """Matches from word ``start`` to before ``end``, which ``cover`` so many template words."""
 
     cover: int
     start: int
@@ -121,7 +121,7 @@ class LicenseScanner:
 
         Between these the matching statistics are 0 or 1, so the automaton can skip most words.
         """
-        tokens = pc.index_in(words.values, self.vocabulary).fill_null(-1).to_numpy().astype(np.int64)
+        tokens = np.asarray(pc.index_in(words.values, self.vocabulary).fill_null(-1), np.int64)
         follows = np.zeros(len(tokens) + 1, bool)
         follows[1:-1] = pc.is_in(tokens[:-1] << 32 | tokens[1:], self.known_pairs)
         follows[words.borders] = False

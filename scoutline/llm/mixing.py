@@ -98,7 +98,8 @@ def source_budgets(sizes: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     n_sources, tokens = counted["n"].to_numpy(), counted["tokens"].to_numpy()
     budget = int(tokens.sum()) if mixture.budget_tokens is None else mixture.budget_tokens
     exponent = find_exponent(tokens / n_sources, n_sources, budget, mixture) if len(tokens) else 1.0
-    weight = F.try_divide(size**exponent, F.lit(float(n_sources @ (tokens / n_sources) ** exponent)))
+    total = float(n_sources @ (tokens / n_sources) ** exponent)
+    weight = F.try_divide(size**exponent, F.lit(total))
     return sizes.withColumns(
         {
             "exponent": F.lit(exponent),
@@ -191,7 +192,7 @@ def _plan(counts: DataFrame, mixture: Mixture) -> DataFrame:
 
 
 def _where_budget_ends(rows: DataFrame, *keys: str) -> DataFrame:
-    """Per source, the group in key order that uses up ``unspent``, and what is unspent before it."""
+    """Per source, the group in key order that uses up ``unspent``, and what is left before it."""
     groups = rows.where("unspent > 0").groupBy("source", "unspent", *keys)
     spent = F.sum("n_tokens").over(Window.partitionBy("source").orderBy(*keys)) - F.col("n_tokens")
     return (

@@ -71,7 +71,7 @@ def mask(text: Column, spans: Column) -> Column:
     """Replace spans by their ``mask``. Spans that overlap become one, with the first one's mask."""
     # In UTF-32 a piece is found without reading what precedes it. The decoder drops one leading
     # byte order mark, so it is given one that is not the text's.
-    order_mark = F.lit("﻿".encode("utf-32-be"))
+    order_mark = F.lit("\ufeff".encode("utf-32-be"))
 
     def rebuild(wide: Column, ordered: Column, ends: Column) -> Column:
         def piece(start: Column, end: Column) -> Column:

@@ -59,10 +59,10 @@ class SuffixAutomaton:
 
     def _exact_successor(self, state: int, token: int) -> int:
         """The state whose longest string is this one's with the token, split off if need be."""
-        target = self.moves[state][token]
-        if self.longest[target] == self.longest[state] + 1:
+        target, length = self.moves[state][token], self.longest[state] + 1
+        if self.longest[target] == length:
             return target
-        split = self._new_state(dict(self.moves[target]), self.link[target], self.longest[state] + 1)
+        split = self._new_state(dict(self.moves[target]), self.link[target], length)
         self.link[target] = split
         while state != -1 and self.moves[state].get(token) == target:
             self.moves[state][token] = split

@@ -20,7 +20,7 @@ ODD_TEXTS = [
     " \t\r\n\v\f ",
     "one",
     "ONE",
-    "É é é é 😀 ﻿\x00 \x1f",
+    "É é\xa0é é 😀 \ufeff\x00 \x1f",
     "a b c d",
     "a  b\nc\td ",
     "x " * 300,

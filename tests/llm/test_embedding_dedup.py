@@ -28,7 +28,8 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below_it(spark):
     generator = np.random.default_rng(1)
     originals = unit_vectors(generator.normal(size=(1500, 64)))
     near, far = (neighbours_at(originals[i::2], c, generator) for i, c in enumerate((0.905, 0.895)))
-    found, n_links, _ = search(spark, np.vstack((originals, 7 * near, far)), IndexSettings(cell_size=8))
+    vectors = np.vstack((originals, 7 * near, far))
+    found, n_links, _ = search(spark, vectors, IndexSettings(cell_size=8))
     counts = np.array([row.n_links for row in found])
     assert (counts <= n_links).all() and counts.sum() >= 0.94 * n_links.sum() == 0.94 * 1500
     assert found[0].measured_recall >= 0.97 and found[0].cells_visited < 3000 / 8 / 5
@@ -41,7 +42,8 @@ def test_a_crowded_cell_is_split_and_every_link_counts_once(spark, as_if_large):
     vectors = generator.permutation(np.vstack((scattered, crowd, np.tile(crowd[0], (100, 1)))))
     settings = IndexSettings(target_recall=1, cell_size=32, block_size=16)
     found, n_links, roots = search(spark, vectors, settings)
-    assert [row[:4] for row in found] == [(i, n_links[i], root, i == root) for i, root in roots.items()]
+    expected = [(i, n_links[i], root, i == root) for i, root in roots.items()]
+    assert [row[:4] for row in found] == expected
 
 
 def test_odd_vectors_link_with_nothing_and_a_tie_links(spark):

@@ -68,7 +68,7 @@ def test_smoothing_keeps_the_short_blocks_within_an_article():
         ('<p title="a>b">x<!-- <p>y --><script>"</p>z"</script><style>p{}</style>', "x"),
         ("<p>x<span hidden>y</span><button>z</button><svg><text>w</text></svg>.", "x."),
         ("<p>x<script>never closed<p>y", "x"),
-        ("<![bogus]><?xml ?></div></p><p>&#" + "9" * 5000 + ";", "�"),
+        ("<![bogus]><?xml ?></div></p><p>&#" + "9" * 5000 + ";", "\ufffd"),
     ],
 )
 def test_markup_never_reaches_the_text(page, text):

@@ -86,7 +86,8 @@ def test_pairs_are_listed_once_for_any_width_and_threshold(spark, monkeypatch):
 def test_ties_repeated_rows_missing_ids_and_very_long_texts(spark):
     words = prose(random.Random(4), 200_000)
     nine, eight, seven, long = (" ".join(words[:n]) for n in (9, 8, 7, 200_000))
-    rows = [(5, nine), (4, eight), (3, seven), (4, eight), (None, nine), (-2, long), (9, long + " x")]
+    rows = [(5, nine), (4, eight), (3, seven), (4, eight), (None, nine)]
+    rows += [(-2, long), (9, long + " x")]
     docs = frame(spark, rows, DOCUMENTS)
     assert Counter(map(tuple, jaccard.jaccard_join(docs).collect())) == Counter(
         [
@@ -104,7 +105,8 @@ def test_ties_repeated_rows_missing_ids_and_very_long_texts(spark):
 def test_a_long_chain_is_one_component(spark):
     nodes = random.Random(5).sample(range(1000), 40)
     edges = frame(spark, [(max(it), min(it)) for it in pairwise(nodes)], "node long, parent long")
-    assert dict(connected_components(edges).collect()) == dict.fromkeys(sorted(nodes)[1:], min(nodes))
+    least, *others = sorted(nodes)
+    assert dict(connected_components(edges).collect()) == dict.fromkeys(others, least)
 
 
 def tile_of(sets, threshold):

@@ -53,7 +53,8 @@ def test_texts_without_letters_or_a_clear_language_go(spark, model):
 
 def test_without_labels_nothing_is_identified(spark):
     unlabelled = fit_language_model(frame(spark, [(1, "some text"), (2, "42", "en")], DOCUMENTS))
-    assert unlabelled.identify_batch(pa.array(["text"])).to_pylist() == [{"lang": "und", "score": 0}]
+    found = unlabelled.identify_batch(pa.array(["text"]))
+    assert found.to_pylist() == [{"lang": "und", "score": 0}]
 
 
 def test_gradients_match_finite_differences():

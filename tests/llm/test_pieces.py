@@ -22,7 +22,8 @@ def vocabulary():
 
 @pytest.fixture(scope="module")
 def library():
-    return sentencepiece.SentencePieceProcessor(os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
+    path = os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
+    return sentencepiece.SentencePieceProcessor(model_file=path)
 
 
 def test_ids_are_the_librarys_and_decode_to_the_text(spark, vocabulary, library):
@@ -51,7 +52,8 @@ def test_an_endless_word_survives_the_round_trip(vocabulary):
 
 def test_a_unigram_model_takes_the_path_with_the_highest_score():
     generator = random.Random(1)
-    names = sorted({" ", *"abc", *("".join(generator.choices("abc", k=k % 3 + 2)) for k in range(40))})
+    longer = ("".join(generator.choices("abc", k=n % 3 + 2)) for n in range(40))
+    names = sorted({*" abc", *longer})
     scores = [0.0] * 256 + [-generator.uniform(1, 9) for _ in names]
     ids = {name: 256 + i for i, name in enumerate(names)}
 
@@ -68,5 +70,6 @@ def test_a_unigram_model_takes_the_path_with_the_highest_score():
 def test_ids_that_spell_nothing_are_skipped(spark, vocabulary, library):
     stray_byte = library.piece_to_id("<0xFF>")
     rows = [(0, None), (1, [1, None, -5, 10**6, *library.encode("hi"), stray_byte, 2])]
-    decoded = pieces.decode_documents(frame(spark, rows, "id int, token_ids array<int>"), vocabulary)
-    assert [row.text for row in in_id_order(decoded)] == ["", "hi�"]
+    encoded = frame(spark, rows, "id int, token_ids array<int>")
+    decoded = pieces.decode_documents(encoded, vocabulary)
+    assert [row.text for row in in_id_order(decoded)] == ["", "hi\ufffd"]

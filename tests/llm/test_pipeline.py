@@ -56,7 +56,7 @@ def test_every_stages_decisions_reach_the_tokens(spark, tmp_path):
     rows = [row | {"source": "large"} for row in rows if row is not original]
     # The password is made up for this test.
     texts = [original["text"] + " password=hunter2222", original["text"], "12345 67890"]
-    rows += [original | {"doc_id": i - 3, "text": t, "source": "small"} for i, t in enumerate(texts)]
+    rows += [(i - 3, text, original["lang"], "small") for i, text in enumerate(texts)]
 
     tokens = corpus_pipeline.run(spark, as_table(frame(spark, rows, DOCUMENTS), tmp_path))
     small = decode_documents(tokens.where("source = 'small'"), PieceVocabulary.load())

@@ -69,7 +69,8 @@ def test_limits_follow_the_source_and_small_groups_borrow_them(spark, as_if_larg
 def test_merged_sketches_give_the_quartiles_of_the_whole(spark):
     ratios = np.random.default_rng(3).lognormal(size=4000)
     rows = [("en", f"part{i % 7}", False, ratio, 1) for i, ratio in enumerate(ratios)]
-    measured = frame(spark, rows, "lang string, source string, base_failed boolean, a double, b int")
+    schema = "lang string, source string, base_failed boolean, a double, b int"
+    measured = frame(spark, rows, schema)
     sketches = quality.sketch_measures(measured, [quality.Rule("ratio", "a", "b", 0.0)])
     (found,) = quality.sketch_quartiles(sketches, ["lang"]).collect()
     assert found.n == 4000

@@ -37,8 +37,8 @@ def kinds_found(spark, texts):
 
 def test_base_spans_match_plain_python(spark, tmp_path):
     generator = random.Random(1)
-    debris = ["token", "API_key", "Passwd", "ſecret", ": ", "=", '"', " ", "😀", "\n", "AKIA", "Q7" * 4]
-    debris += ["0123456789ab", "abc", "."]
+    debris = ["token", "API_key", "Passwd", "ſecret", ": ", "=", '"', " ", "😀", "\n"]
+    debris += ["AKIA", "Q7" * 4, "0123456789ab", "abc", "."]
     texts = ["".join(generator.choices(debris, k=60)) for _ in range(300)]
     texts += ["token: token: abcdefgh", "f" * 500_000, "é token=abcdef " * 20_000, "aB3" * 50_000]
     texts += ODD_TEXTS + sample_texts()
@@ -80,7 +80,8 @@ def test_orderly_tokens_are_left_alone(spark):
 def test_p_values_of_random_tokens_are_about_uniform(spark):
     generator, alphabet = random.Random(3), randomness.ENCODINGS["base64"]
     tokens = documents(spark, ["".join(generator.choices(alphabet, k=44)) for _ in range(1000)])
-    p_values = [p for (p,) in tokens.select(randomness.battery(F.col("text"), F.lit(alphabet))).collect()]
+    tested = tokens.select(randomness.battery(F.col("text"), F.lit(alphabet)))
+    p_values = [p for (p,) in tested.collect()]
     for level in (0.05, 0.25, 0.5):
         assert sum(p < level for p in p_values) / 1000 == pytest.approx(level, abs=0.05)
 
@@ -92,7 +93,7 @@ def test_the_normal_tail_is_accurate_far_out(spark):
 
 
 def test_at_equal_p_values_the_longer_token_is_dismissed_first(spark):
-    spans = [{"start": 0, "end": end, "p_value": p} for end, p in ((20, 0.03), (160, 0.03), (20, 0.9))]
+    spans = [(0, 20, 0.03), (0, 160, 0.03), (0, 20, 0.9)]
     tested = frame(spark, [(spans,)], "spans array<struct<start:int,end:int,p_value:double>>")
     (left,) = tested.select(randomness.not_shown_orderly(F.col("spans"), 0.05)["end"]).first()
     assert left == [20, 20]
@@ -100,8 +101,8 @@ def test_at_equal_p_values_the_longer_token_is_dismissed_first(spark):
 
 def test_redaction_masks_values_once_and_touches_nothing_else(spark):
     key = "0123456789abcdef" * 2
-    texts = [f'﻿😀 token = "{key}"﻿ and {key}﻿', "password:hunter22", *ODD_TEXTS]
-    masked = ['﻿😀 token = "[REDACTED]"﻿ and [REDACTED]﻿', "password:[REDACTED]"]
+    texts = [f'\ufeff😀 token = "{key}"\ufeff and {key}\ufeff', "password:hunter22", *ODD_TEXTS]
+    masked = ['\ufeff😀 token = "[REDACTED]"\ufeff and [REDACTED]\ufeff', "password:[REDACTED]"]
     rows = in_id_order(redact_secrets(documents(spark, texts)))
     assert [row.text for row in rows] == masked + ODD_TEXTS
     assert rows[0].n_chars == len(masked[0])
