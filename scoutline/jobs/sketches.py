@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scoutline.plans.prepare import select_pitches
 from scoutline.plans.sketches import season_sketches
 from scoutline.settings import Period
-from scoutline.sources.partitioned_table import PartitionedTable, season_folder
+from scoutline.sources.partitioned_table import PartitionedTable, partition_folder
 
 
 def sketch_table(spark: SparkSession, path: str) -> PartitionedTable:
