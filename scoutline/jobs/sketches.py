@@ -23,4 +23,4 @@ def store_season_sketches(pitches: DataFrame, path: str, season: int | None = No
         table.replace(season_sketches(select_pitches(pitches)))
     else:
         sketches = season_sketches(select_pitches(pitches, Period.season(season)))
-        table.replace_partitions(sketches, [season_folder(season)])
+        table.replace_partitions(sketches, [partition_folder(season=season)])
