@@ -6,6 +6,7 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from functools import cached_property
 
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -27,6 +28,9 @@ INLINE = frozenset(
 UNSEEN = frozenset("audio button canvas iframe noscript object select svg template video".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
+# Elements that say nothing of what they hold. Those without a name are told apart by position.
+BOXES = frozenset({"div", "td"})
+
 # Start tags that end these open elements, as any block ends an open paragraph.
 IMPLIED_ENDS = {
     "li": {"li"},
@@ -45,12 +49,18 @@ class TagPath:
 
     parent: TagPath | None
     tag: str
-    names: frozenset[str] = frozenset()
+    naming: str = ""
     elements: int = 0
     children: dict[tuple, TagPath] = field(default_factory=dict, repr=False)
 
+    @cached_property
+    def names(self) -> frozenset[str]:
+        """The words in the naming, without generated ones such as ``c3ad7f``."""
+        plain = " ".join(re.findall(r"(?<![^\W_])[A-Za-z]++(?=\d?(?![^\W_]))", self.naming))
+        return frozenset(word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", plain))
+
 
-@dataclass(frozen=True)
+@dataclass
 class Block:
     path: TagPath
     text: str
@@ -69,17 +79,22 @@ def read_blocks(page: str) -> tuple[list[TagPath], list[Block]]:
             reader.open(markup["tag"].lower(), markup["attributes"])
     reader.add_text(page[position:])
     reader.end_block()
+
+    # Nameless boxes that hold nothing but text serve as paragraphs, and share a path after all.
+    first_alike: dict[tuple, TagPath] = {}
+    for block in reader.blocks:
+        if not block.path.children and not block.path.naming:
+            block.path = first_alike.setdefault((block.path.parent, block.path.tag), block.path)
     return reader.paths, reader.blocks
 
 
-def _describe(attributes: str) -> tuple[frozenset[str], bool]:
-    """The words that name an element, and whether it is hidden."""
+def _describe(attributes: str) -> tuple[str, bool]:
+    """An element's class, id and role, and whether it is hidden."""
     values = {name.lower(): value for name, value in ATTRIBUTE.findall(attributes)}
     naming = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    words = re.findall("[A-Z]?[a-z]+|[A-Z]+", naming)
     style = "".join(values.get("style", "").lower().split())
     hidden = "hidden" in values or "display:none" in style or "visibility:hidden" in style
-    return frozenset(word.lower() for word in words), hidden
+    return naming.strip(), hidden
 
 
 class _Reader:
@@ -90,12 +105,13 @@ class _Reader:
         self.outer: list[tuple[str, TagPath, bool, bool]] = []
         self.open_tags: Counter[str] = Counter()
         self.pieces: list[str] = []
-        self.link_chars = 0
+        self.link_chars, self.after_break = 0, False
 
     def add_text(self, raw: str) -> None:
         if raw and not self.hidden:
             text = html.unescape(OVERLONG_REFERENCE.sub("\ufffd", raw)) if "&" in raw else raw
             self.pieces.append(text)
+            self.after_break &= text.isspace()
             self.link_chars += len(text.strip()) if self.in_link else 0
 
     def end_block(self) -> None:
@@ -104,13 +120,15 @@ class _Reader:
         self.pieces, self.link_chars = [], 0
 
     def open(self, tag: str, attributes: str) -> None:
-        names, hidden = _describe(attributes) if attributes else (frozenset(), False)
+        naming, hidden = _describe(attributes) if attributes else ("", False)
         is_foreign = self.hidden and any(self.open_tags[outer] for outer in UNSEEN)
         is_block = not (is_foreign or tag in INLINE or tag in UNSEEN or tag in VOID)
+        leaves_blank_line = tag == "br" and self.after_break
+        if (is_block or tag == "hr" or leaves_blank_line) and not self.hidden:
+            self.end_block()
         if tag == "br":
             self.add_text(" ")
-        if (is_block or tag == "hr") and not self.hidden:
-            self.end_block()
+            self.after_break = True
         if tag in VOID or attributes.endswith(('"/', "'/", " /")) or attributes == "/":
             return
         while is_block and self._is_ended_by(tag):
@@ -121,10 +139,11 @@ class _Reader:
         self.in_link |= tag == "a" and "href" in attributes.lower()
         self.hidden |= hidden or tag in UNSEEN
         if is_block:
-            if (tag, names) not in self.path.children:
-                self.paths.append(TagPath(self.path, tag, names))
-                self.path.children[tag, names] = self.paths[-1]
-            self.path = self.path.children[tag, names]
+            step = (tag, len(self.paths) if tag in BOXES and not naming else naming)
+            if step not in self.path.children:
+                self.paths.append(TagPath(self.path, tag, naming))
+                self.path.children[step] = self.paths[-1]
+            self.path = self.path.children[step]
             self.path.elements += 1
 
     def close(self, tag: str) -> None:

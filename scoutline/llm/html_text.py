@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -26,12 +27,13 @@ PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؟।]")
 OUTWARD = 0.25
 INTO_BOX = 0.3
 RUNNING_TEXT = HEADINGS | frozenset(
-    "blockquote caption dd dl dt li ol p pre section table tbody td tfoot th thead tr ul".split()
+    "blockquote caption dd dl dt li ol p pre table tbody td tfoot th thead tr ul".split()
 )
 
-# What a page itself declares to be its content weighs this much more.
+# What a page declares to be its content weighs more, and so does the element that holds its title.
 DECLARED_CONTENT = frozenset({"article", "main"})
 DECLARED_WEIGHT = 4.0
+TITLED_WEIGHT = 2.5
 
 # The tags, and the words in classes, ids and roles, that mark what surrounds an article.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
@@ -83,10 +85,8 @@ def score_paths(paths: list[TagPath], blocks: list[Block]) -> dict[TagPath, floa
         link_chars[block.path] += block.link_chars
         marks[block.path] += len(PUNCTUATION.findall(block.text))
 
-    declared: set[TagPath] = set()
-    for path in paths:
-        if path.parent in declared or DECLARED_CONTENT & {path.tag, *path.names}:
-            declared.add(path)
+    declared = _within(paths, (it for it in paths if DECLARED_CONTENT & {it.tag, *it.names}))
+    titled = _within(paths, (path.parent for path in paths if path.tag == "h1"))
     unlinked = {path: 1 - link_chars[path] / chars[path] for path in nodes}
 
     def ratios(amounts: Counter) -> dict[TagPath, float]:
@@ -96,6 +96,7 @@ def score_paths(paths: list[TagPath], blocks: list[Block]) -> dict[TagPath, floa
             path: (amounts[path] + 1)
             * unlinked[path]
             * (DECLARED_WEIGHT if path in declared else 1)
+            * (TITLED_WEIGHT if path in titled else 1)
             / math.sqrt(nodes[path] * (path.parent or path).elements)
             for path in nodes
         }
@@ -108,11 +109,26 @@ def score_paths(paths: list[TagPath], blocks: list[Block]) -> dict[TagPath, floa
     }
 
 
+def _within(paths: list[TagPath], outer: Iterable[TagPath]) -> set[TagPath]:
+    """Some paths and all that lie within them."""
+    found = set(outer)
+    for path in paths:
+        if path.parent in found:
+            found.add(path)
+    return found
+
+
+def _is_running_text(path: TagPath) -> bool:
+    if path.tag in ("header", "section"):
+        return not path.naming or path.parent.tag == "article"
+    return path.tag in RUNNING_TEXT
+
+
 def _smooth(paths: list[TagPath], ratios: dict[TagPath, float]) -> dict[TagPath, float]:
     """Raise each path's ratio to the largest of the others', damped by the steps between them."""
     smoothed = {path: ratios.get(path, 0.0) for path in paths}
     for path in reversed(paths[1:]):
-        is_text = path.tag in RUNNING_TEXT and path.tag != "td"
+        is_text = _is_running_text(path) and path.tag != "td"
         carried = smoothed[path] * (1 if is_text or not path.children else OUTWARD)
         smoothed[path.parent] = max(smoothed[path.parent], carried)
     best = max(smoothed.values())
@@ -121,7 +137,7 @@ def _smooth(paths: list[TagPath], ratios: dict[TagPath, float]) -> dict[TagPath,
             # A title often stands just outside the element that holds the paragraphs.
             share = 1 / OUTWARD
         else:
-            share = 1 if path.tag in RUNNING_TEXT or path.tag == "header" else INTO_BOX
+            share = 1 if _is_running_text(path) else INTO_BOX
         smoothed[path] = max(smoothed[path], min(best, smoothed[path.parent] * share))
     return smoothed
 
@@ -143,21 +159,17 @@ def _furniture(paths: list[TagPath], blocks: list[Block]) -> set[TagPath]:
             if path in marked:
                 marked.add(path.parent)
 
-    furniture: set[TagPath] = set()
-    in_article: set[TagPath] = set()
-    for path in paths[1:]:
-        if path.tag in DECLARED_CONTENT or path.parent in in_article:
-            in_article.add(path)
-        holds_most = 2 * chars[path] > chars[paths[0]]
-        wraps_page = holds_most and path in titled and path in with_paragraphs
+    in_article = _within(paths, (path for path in paths if path.tag in DECLARED_CONTENT))
+
+    def is_marked(path: TagPath) -> bool:
+        is_main = path.tag in DECLARED_CONTENT or 2 * chars[path] > chars[paths[0]]
+        wraps_article = is_main and path in titled and path in with_paragraphs
         if path.tag == "header":
-            is_marked = path not in in_article
-        elif path.tag in FURNITURE_TAGS:
-            is_marked = not (path.tag == "form" and wraps_page)
-        else:
-            heads_page = "header" in path.names and path not in in_article
-            named = heads_page or path.names & FURNITURE_NAMES
-            is_marked = named and not wraps_page and path.tag not in ("html", "body")
-        if is_marked or path.parent in furniture:
-            furniture.add(path)
-    return furniture
+            return path not in in_article
+        if path.tag in FURNITURE_TAGS:
+            return not (path.tag == "form" and wraps_article)
+        heads_page = "header" in path.names and path not in in_article
+        is_named = heads_page or not path.names.isdisjoint(FURNITURE_NAMES)
+        return is_named and not wraps_article and path.tag not in ("html", "body")
+
+    return _within(paths, filter(is_marked, paths))

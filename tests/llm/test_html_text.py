@@ -29,7 +29,16 @@ LAYOUTS = {
         <div class=c><h1>Title</h1>{BODY}<div class=d>Buy now</div>{MENU}</div>
         <div class=e>{'<div class=f><p>Nice post, thanks.</p></div>' * 9}</div>
         <div class=g><p>All rights reserved.</p></div>""",
-    "table": f"""<table><tr><td class=l>{MENU}<td class=m><h1>Title</h1>{BODY}</table>
+    "numbered and generated names": f"""<div class=c1><p>We use cookies, like everyone.</div>
+        <div class="c2 x3ad7f"><h1>Title</h1>{BODY}</div>
+        <div class=c3>{f'<div class=c4><p>{PARAGRAPHS[0]}</div>' * 9}</div>""",
+    "no names": f"""<div><div>{MENU}<p>Welcome, stranger.</div><div><h1>Title</h1>{BODY}</div>
+        <div><p>All rights reserved.</div></div>""",
+    "boxes as paragraphs": f"""<div><h1>Title</h1>{BODY.replace("p>", "div>")}</div>
+        <div>Imprint.</div>""",
+    "blank lines": f"<div>{MENU}</div><div><h1>Title</h1>{'<br> <br/>'.join(PARAGRAPHS)}</div>",
+    "sections": f"<section id=a><h1>Title</h1>{BODY}</section><section id=b><p>Bye.</section>",
+    "table": f"""<table><tr><td>{MENU}<p>About us.<td><h1>Title</h1>{BODY}</table>
         <div>Imprint</div>""",
     "form around all": f"<form><div class=with-sidebar><h1>Title</h1>{BODY}</div>{MENU}</form>",
 }
@@ -64,7 +73,7 @@ def test_smoothing_keeps_the_short_blocks_within_an_article():
         ("", ""),
         ("just text", "just text"),
         (f"<nav>{MENU}</nav><article></article><footer>Bye.</footer>", ""),
-        ("<P>a &amp;lt; b&#x1F600;\n\t c<b>d</b> 1 < 2<br>e", "a &lt; b😀 c" + "d 1 < 2 e"),
+        ("<P>a &amp;lt; b&#x1F600;\n\t c<b>d</b> 1 < 2<br>e", "a &lt; b😀 cd 1 < 2 e"),
         ('<p title="a>b">x<!-- <p>y --><script>"</p>z"</script><style>p{}</style>', "x"),
         ("<p>x<span hidden>y</span><button>z</button><svg><text>w</text></svg>.", "x."),
         ("<p>x<script>never closed<p>y", "x"),
