@@ -14,7 +14,7 @@ from scoutline.llm.piece_vocabulary import PieceVocabulary
 from scoutline.llm.pieces import encode_documents
 from scoutline.llm.queries import read_corpus_table
 from scoutline.llm.secret_scan import redact_secrets
-from scoutline.sources.scratch import materialize
+from scoutline.sources.scratch import job_scratch, scratch_path, write_and_reopen
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,5 +56,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, storing each one's result as Parquet for the next."""
     docs = read_corpus_table(spark, sf_dir)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        path = scratch_path(spark, name)
+        with job_scratch(spark):
+            docs = write_and_reopen(stage(spark, docs, sf_dir), path)
     return docs
