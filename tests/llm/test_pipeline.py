@@ -4,14 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from scoutline.llm import queries
+from scoutline.llm.__main__ import QUERIES, main
 from scoutline.llm.piece_vocabulary import PieceVocabulary
 from scoutline.llm.pieces import decode_documents
 from scoutline.sources.scratch import materialize
 from tests.llm.samples import DOCUMENTS, ODD_TEXTS, as_table, sample_rows
-from tests.support import frame, public_functions, run_side_by_side, values
-
-QUERIES = [it for it in public_functions(queries).values() if it is not queries.read_corpus_table]
+from tests.support import data_dir, frame, run_side_by_side, values
 
 # Names that the operators use for columns of their own, and one that needs quoting.
 CLASHING = """row found counts limits kept spans candidates findings digest node leads epoch block
@@ -64,3 +62,8 @@ def test_every_stages_decisions_reach_the_tokens(spark, tmp_path):
     large = values(tokens.where("source = 'large'"), "doc_id")
     assert 100 < len(large) == len(set(large)) < 180
     assert all(values(tokens, "round_trip"))
+
+
+def test_the_command_line_stores_a_result(spark, tmp_path):
+    main(["license-scan", "--tables", data_dir("sf0.001"), "--output", str(tmp_path / "found")])
+    assert spark.read.parquet(str(tmp_path / "found")).count() == len(sample_rows(scale="sf0.001"))
