@@ -49,9 +49,9 @@ def find_personal_data(docs: DataFrame, min_chance: float = 0.5) -> DataFrame:
 
     A span has a ``kind``, a ``chance`` and ``is_base``. The valid matches of the base patterns are
     always reported. Other candidates are if their chance is above ``min_chance``, not on it, and
-    they overlap no base span. Spans are sorted by kind as in ``KINDS``, then by start. Null and
-    empty texts have none, other columns are ignored, and repeated rows each vote and each get a
-    result. No rows give no rows.
+    they overlap no base span; one that fails its checksum must also be announced by its context.
+    Spans are sorted by kind as in ``KINDS``, then by start. Null and empty texts have none, other
+    columns are ignored, and repeated rows each vote and each get a result. No rows give no rows.
     """
     proposed = docs.select("doc_id", candidate_spans(F.col("text")).alias("candidates"))
     proposed = materialize(proposed, "span-candidates")
@@ -126,13 +126,15 @@ def accepted_spans(candidates: Column, classifier: SpanClassifier, min_chance: f
     def judge(candidate: Column) -> Column:
         of_base_pattern = F.lit([pattern.is_base for pattern in PATTERNS])[candidate["pattern"]]
         is_valid = candidate["votes"][LABELERS.index("validity")] >= 0
+        is_announced = candidate["votes"][LABELERS.index("context")] > 0
+        chance = F.when(is_valid | is_announced, classifier.chance(candidate)).otherwise(0.0)
         ranks = F.lit([KINDS.index(pattern.kind) for pattern in PATTERNS])
         return F.struct(
             candidate["start"].alias("start"),
             candidate["end"].alias("end"),
             ranks[candidate["pattern"]].alias("rank"),
             (of_base_pattern & is_valid).alias("is_base"),
-            classifier.chance(candidate).alias("chance"),
+            chance.alias("chance"),
         )
 
     def by_kind(span: Column) -> Column:

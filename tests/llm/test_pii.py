@@ -59,6 +59,7 @@ def test_the_classifier_adds_what_the_base_patterns_miss(spark):
         "Dear Maria Garcia, welcome": "Dear [NAME], welcome",
         "signed by John Q. Zorblat today": "signed by [NAME] today",
         "call (415) 555-0134 or mail a.b@example.com": "call [PHONE] or mail [EMAIL]",
+        "my card is 4111 1111 1111 1112": "my card is [CARD]",
         "SSN: 219-09-9999.": "SSN: [SSN].",
         "pay DE89 3704 0044 0532 0130 00 now": "pay [IBAN] now",
         "she was born on 1984-02-29": "she was born on [BIRTH_DATE]",
@@ -69,6 +70,7 @@ def test_the_classifier_adds_what_the_base_patterns_miss(spark):
     harmless = [
         "released on 2024-05-01 under the Apache License",
         "order 4155550134 left at 12:30:45",
+        "it weighs 4111111111111112 grams",
         "part 000-12-3456 costs 12 Swiss Francs",
     ]
     redacted = pii.redact_personal_data(documents(spark, [*redactions, *harmless, None]))
