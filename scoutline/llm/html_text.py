@@ -90,8 +90,8 @@ def score_paths(paths: list[TagPath], blocks: list[Block]) -> dict[TagPath, floa
     unlinked = {path: 1 - link_chars[path] / chars[path] for path in nodes}
 
     def ratios(amounts: Counter) -> dict[TagPath, float]:
-        # The mean per node and per enclosing element: an article's paragraphs lie in one element,
-        # whereas teasers and comments have one each.
+        # The geometric mean of the amounts per node and per enclosing element. An article's
+        # paragraphs lie in one element, whereas teasers and comments have one each.
         return {
             path: (amounts[path] + 1)
             * unlinked[path]

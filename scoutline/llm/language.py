@@ -1,7 +1,7 @@
 """Language identification with a byte convolutional network that is trained on the corpus itself.
 
 The network learns from a bounded sample of labelled documents. It is then applied to every window
-of every text, and a text's chances are the mean of its windows', weighted by their lengths.
+of every text, and a text's chances are the mean of its windows', weighted by their letters.
 """
 
 from __future__ import annotations
@@ -16,13 +16,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoutline.functions.sampling import seeded_uniform
-from scoutline.llm.batches import owners_of, ranges, raw_bytes, struct_of, text_function
+from scoutline.llm.batches import owners_of, ranges, raw_bytes, starts_run, struct_of, text_function
 from scoutline.llm.byte_network import PADDING, STRIDE, WINDOW, ByteNetwork, train_network
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
 MAX_LANGUAGES = 256
 
+# What each byte is read as. Digits and punctuation tell nothing of a language, and become spaces.
+_SPACE = ord(" ")
+_READ_AS = np.uint8([byte if byte > 127 or chr(byte).isalpha() else _SPACE for byte in range(256)])
+
 
 @dataclass(frozen=True)
 class Training:
@@ -51,26 +55,26 @@ class LanguageModel:
         """The same for an array of texts."""
         shares = np.zeros((len(texts), len(self.languages) + 1))
         if self.network is not None:
-            windows, owners, lengths = text_windows(texts)
-            np.add.at(shares[:, 1:], owners, self.network.chances(windows) * lengths[:, None])
-            shares /= shares.sum(axis=1, keepdims=True)
+            windows, owners, letters = text_windows(texts)
+            np.add.at(shares[:, 1:], owners, self.network.chances(windows) * letters[:, None])
+            shares /= shares.sum(axis=1, keepdims=True).clip(min=0.5)
             shares[~np.asarray(pc.match_substring_regex(texts, LETTER))] = 0
         names = pa.array([UNDETERMINED, *self.languages])
         return struct_of(lang=names.take(shares.argmax(axis=1)), score=shares.max(axis=1).round(5))
 
 
 def text_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The padded windows of the lower-cased texts, each one's text, and its number of new bytes."""
+    """The padded windows of the lower-cased texts, each one's text, and its bytes of letters."""
     framed = pc.binary_join_element_wise(" ", pc.utf8_lower(texts.cast(pa.string())), " ", "")
     data, borders = raw_bytes(framed)
     counts = -(-np.diff(borders) // STRIDE)
     owners = owners_of(counts)
     starts = borders[owners] + STRIDE * ranges(np.zeros_like(counts), counts)
     left = borders[owners + 1] - starts
-    windows = sliding_window_view(np.pad(data, (0, WINDOW)), WINDOW)[starts]
+    windows = sliding_window_view(np.pad(_READ_AS.take(data), (0, WINDOW)), WINDOW)[starts]
     last = np.flatnonzero(left < WINDOW)
     windows[last] = np.where(np.arange(WINDOW) < left[last, None], windows[last], PADDING)
-    return windows, owners, np.minimum(left, STRIDE)
+    return windows, owners, np.count_nonzero(windows[:, :STRIDE] > _SPACE, axis=1)
 
 
 def fit_language_model(labelled: DataFrame, training: Training = Training()) -> LanguageModel:
@@ -106,9 +110,10 @@ def fit_language_model(labelled: DataFrame, training: Training = Training()) ->
     if not sample.num_rows:
         return LanguageModel((), None)
     languages, classes = np.unique(sample["lang"].to_numpy(), return_inverse=True)
-    windows, owners, lengths = text_windows(sample["text"].combine_chunks())
-    # The few bytes at an excerpt's end are no example, unless they are all there is.
-    useful = (lengths > STRIDE // 4) | (np.bincount(owners)[owners] == 1)
+    windows, owners, letters = text_windows(sample["text"].combine_chunks())
+    # A few letters at an excerpt's end are no example, unless it has nothing better.
+    most = np.maximum.reduceat(letters, np.flatnonzero(starts_run(owners)))
+    useful = letters >= np.minimum(most[owners], STRIDE // 4)
     steps = training.steps_per_language * len(languages)
     network = train_network(windows[useful], classes[owners[useful]], steps, training.seed)
     return LanguageModel(tuple(languages), network)
