@@ -123,8 +123,10 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
     """The rows whose language has a score of ``min_score`` or more, with all their columns.
 
     A null ``lang`` is filled with the identified one. Repeated rows are judged alike, and no rows
-    give no rows.
+    give no rows. A model that has learned nothing rejects only the texts without a letter.
     """
+    if not model.languages:
+        return docs.where(F.col("text").rlike(LETTER))
     judged = docs.select(F.struct("*").alias("row"), model.identify(F.col("text")).alias("found"))
     kept = judged.where((F.col("found.lang") != UNDETERMINED) & (F.col("found.score") >= min_score))
     filled = F.col("row").withField("lang", F.coalesce("row.lang", "found.lang"))

@@ -25,7 +25,8 @@ class Pattern:
     """A way to find candidates of a kind, with what the labelers know of that kind.
 
     The valid matches of a base pattern are personal data whatever the vote. Only texts with a
-    match of ``needs`` are searched.
+    match of ``needs`` are searched. The gazetteer votes for a value that matches ``listed``, and
+    otherwise against one that matches ``listed_against``.
     """
 
     kind: str
@@ -80,6 +81,7 @@ def _passes_mod_97(value: Column) -> Column:
 _MAIL_DOMAIN = rf"\b{_one_of(lists.MAIL_DOMAINS)}$"
 _PROPER_NOUN = r"\p{Lu}\p{Ll}++"
 _DIGIT = "[0-9]"
+_ANYTHING = "."
 
 # Possessive repeats and look-behinds keep every search linear and off the stack in very long runs.
 PATTERNS = (
@@ -108,7 +110,7 @@ PATTERNS = (
         usual_form=r"\d{4}([ -]?)(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{5})",
         is_valid=_passes_luhn,
         listed=f"^{_one_of(lists.CARD_PREFIXES)}",
-        listed_against="",
+        listed_against=_ANYTHING,
         is_base=True,
     ),
     Pattern(
@@ -167,24 +169,19 @@ PATTERNS = (
         rf"\b\d{{1,5}}+(?: {_PROPER_NOUN}){{2,3}}",
         needs=r"\d ",
         listed=rf" \p{{L}}+ {_one_of(lists.STREET_TYPES)}\b",
-        listed_against="",
+        listed_against=_ANYTHING,
     ),
     Pattern(
         "name",
         # The last two words of a run of capitalised ones, which leaves out "Dear" and "Mister".
         rf"\p{{Lu}}(?<!\p{{L}}.)\p{{Ll}}++ (?:\p{{Lu}}\. )?{_PROPER_NOUN}(?! {_PROPER_NOUN})",
         listed=f"^{_one_of(lists.GIVEN_NAMES)} ",
-        listed_against="",
+        listed_against=_ANYTHING,
     ),
 )
 
 # The few places of a text that every ``needs`` lies in. One search for them spares most others.
-CLUES = r"[0-9@+:\[(][0-9@+:\[( ./-]*+\w{0,2}+(?<![0-9])|[0-9@+:\[(][0-9@+:\[( ./-]*+"
-
-
-def is_valid(pattern: Pattern, span: Column) -> Column:
-    """Whether a match passes the check of its kind, if there is one."""
-    return pattern.is_valid(span["value"]) if pattern.is_valid else F.lit(True)
+CLUES = r"[0-9@+:\[(][0-9@+:\[( ./-]*+[A-Za-z]{0,2}"
 
 
 def votes(pattern: Pattern, span: Column) -> Column:
@@ -205,7 +202,7 @@ def votes(pattern: Pattern, span: Column) -> Column:
     family_name = f" {_one_of(lists.FAMILY_NAMES)}$" if pattern.kind == "name" else None
     return F.array(
         for_or_against(found(f"^(?:{pattern.usual_form})$")) if pattern.usual_form else abstain,
-        for_or_against(is_valid(pattern, span)) if pattern.is_valid else abstain,
+        for_or_against(pattern.is_valid(value)) if pattern.is_valid else abstain,
         F.when(found(pattern.listed), 1).when(found(pattern.listed_against), -1).otherwise(0),
         found(family_name).cast("int"),
         F.when(announced(lists.CUES[pattern.kind]), 1)

@@ -51,8 +51,10 @@ def test_texts_without_letters_or_a_clear_language_go(spark, model):
     assert [row[1] for row in found[:3]] == [("und", 0)] * 3
 
 
-def test_without_labels_nothing_is_identified(spark):
-    unlabelled = fit_language_model(frame(spark, [(1, "some text"), (2, "42", "en")], DOCUMENTS))
+def test_without_labels_nothing_is_identified_and_no_prose_is_lost(spark):
+    docs = frame(spark, [(1, "some text"), (2, "42", "en")], DOCUMENTS)
+    unlabelled = fit_language_model(docs)
+    assert values(keep_identified(docs, unlabelled), "doc_id") == [1]
     found = unlabelled.identify_batch(pa.array(["text"]))
     assert found.to_pylist() == [{"lang": "und", "score": 0}]
 
