@@ -111,6 +111,8 @@ def conform(rows: DataFrame, schema: Schema) -> DataFrame:
     def value(name: str, kind: str) -> str:
         if name not in present:
             return f"CAST(NULL AS {kind})"
-        return f"nanvl({quoted(name)}, NULL)" if kind == "double" else quoted(name)
+        column = quoted(name)
+        # Unlike nanvl, a product lets Spark push a later IS NOT NULL down into the scan.
+        return f"{column} * if(isnan({column}), NULL, 1D)" if kind == "double" else column
 
     return rows.selectExpr(*(f"{value(*field)} AS {quoted(field[0])}" for field in schema.items()))

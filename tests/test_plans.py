@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from scoutline.operators.percentiles import exact_percentiles
+from scoutline.plans.batters import tracked_contact
 from scoutline.queries import batters, feed, forecasts, pitches, reports, scores
+from scoutline.sources.tables import read_table
 from tests.support import data_dir, plan_of
 
 FOLDER = data_dir("sf0.001")
@@ -70,6 +72,12 @@ def test_filters_and_columns_reach_the_scan(spark):
     assert re.findall(r"(\w+):\w", read) == needed
 
 
+def test_untracked_pitches_are_skipped_by_the_scan(spark):
+    tracked = tracked_contact(read_table(spark, FOLDER, "pitches"))
+    (pushed,) = lines_with(plan_of(tracked), "PushedFilters")
+    assert "IsNotNull(launch_speed)" in pushed
+
+
 @pytest.mark.parametrize(
     "query", [pitches.prepare_pitches, scores.decision_scores, scores.power_scores]
 )
