@@ -7,15 +7,25 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 MEGABYTE = 1 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # For each byte, whether it is anything but ASCII white space.
 NOT_SPACE = ~np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
 
+def limit_batch_bytes(spark: SparkSession, limit: int = 4 * MEGABYTE) -> None:
+    """Have the session hand Python small batches, unless it has a limit of its own.
+
+    By default a batch of texts reaches 64 MB, and both the JVM and Python keep buffers for several.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(limit))
+
+
 def text_function(
     compute: Callable[[pa.Array], pa.Array], returns: str, chunk_bytes: int = MEGABYTE
 ) -> Callable[[Column], Column]:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoutline.llm import pii
+from scoutline.llm.batches import limit_batch_bytes
 from scoutline.llm.embedding_dedup import deduplicate_embeddings
 from scoutline.llm.html_text import extract_main_text
 from scoutline.llm.jaccard import jaccard_join
@@ -24,6 +25,7 @@ from scoutline.sources.tables import table_path
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """Scan ``documents``, ``pages`` or ``embeddings`` with whatever columns it has."""
+    limit_batch_bytes(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 
