@@ -133,6 +133,7 @@ def _blocks(classes: DataFrame) -> DataFrame:
     """
     prefix = F.slice("shared", 1, F.col("n_prefix").cast("int"))
     postings = classes.select("node", "n_shingles", F.explode(prefix).alias("token"))
+    # Stored, so that both sides of the join are plain shuffles, whose crowded tokens Spark splits.
     popular = materialize(postings.groupBy("token").count().where("count > 1"), "prefix-tokens")
     anchored = postings.join(popular, "token").groupBy("node", "n_shingles").agg(
         F.max(F.struct("count", "token"))["token"].alias("anchor"),

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scoutline.operators.lookup import attach
 from scoutline.sources.scratch import materialize
 
 SUMMARY = "node long, parent long, n_links long"
@@ -42,18 +43,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     An edge leads from ``node`` to a smaller ``parent``. In each pass a node hands its other
     parents over to its smallest one and then skips to its grandparent, so chains halve. The passes
-    are aggregates and joins, which gather no node's neighbours, and each is stored.
+    are aggregates and lookups, which gather no node's neighbours, and each is stored.
     """
     while True:
         lowest = materialize(edges.groupBy("node").agg(F.min("parent").alias("low")), "lowest")
         above = lowest.select(F.col("node").alias("low"), F.col("low").alias("lower"))
-        skipped = lowest.join(above, "low", "left").select(
+        skipped = attach(lowest, above, ["low"]).select(
             "node",
             F.coalesce("lower", "low").alias("parent"),
             F.col("lower").isNotNull().alias("moved"),
         )
         handed_over = (
-            edges.join(lowest, "node")
+            attach(edges, lowest, ["node"])
             .where(F.col("parent") != F.col("low"))
             .selectExpr("parent AS node", "low AS parent", "true AS moved")
             .distinct()

@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from scoutline.llm.batches import (
@@ -41,13 +41,14 @@ from scoutline.session import shuffle_width
 HASH_BITS = 56
 CHUNK_BYTES = 4 * MEGABYTE
 BUCKET_POSTINGS = 1_250_000
+MAX_TASKS = 200_000
 
 # The most frequent shingles are counted beforehand, from the chunks that hold them often, and
 # broadcast. None of the others can then make up more than about 1/40,000 of the postings.
 HOT_SHINGLES = 65_536
 HOT_IN_CHUNK = 6
 
-PACKED = "bucket long, doc_ids binary, tokens binary"
+PACKED = "bucket int, doc_ids binary, tokens binary"
 SETS = "doc_id long, n_rows long, n_shingles long, digest binary, n_prefix long, shared array<long>"
 
 
@@ -97,13 +98,14 @@ def ordered_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     )
     census = _take_census(texts, width)
     buckets = max(math.ceil(census.postings / BUCKET_POSTINGS), shuffle_width(docs.sparkSession))
-    return (
-        texts.mapInArrow(lambda batches: _post(batches, width, census, buckets), PACKED)
-        .groupBy("bucket")
-        .applyInArrow(lambda packed: _return_shared(packed, buckets), PACKED)
-        .groupBy("bucket")
-        .applyInArrow(lambda packed: _assemble(packed, threshold), SETS)
-    )
+
+    def by_bucket(packed: DataFrame) -> GroupedData:
+        # Hashing so few keys would give some tasks several buckets and others none.
+        return packed.repartitionById(min(buckets, MAX_TASKS), "bucket").groupBy("bucket")
+
+    posted = texts.mapInArrow(lambda batches: _post(batches, width, census, buckets), PACKED)
+    shared = by_bucket(posted).applyInArrow(lambda it: _return_shared(it, buckets), PACKED)
+    return by_bucket(shared).applyInArrow(lambda it: _assemble(it, threshold), SETS)
 
 
 @dataclass(frozen=True)
@@ -146,7 +148,7 @@ def _pack(bucket: np.ndarray, doc_ids: np.ndarray, tokens: np.ndarray) -> pa.Rec
     borders = np.append(np.flatnonzero(starts_run(bucket[order])), len(order))
     return pa.record_batch(
         {
-            "bucket": bucket[order[borders[:-1]]].astype(np.int64),
+            "bucket": bucket[order[borders[:-1]]].astype(np.int32),
             "doc_ids": binaries(doc_ids[order], borders),
             "tokens": binaries(tokens[order], borders),
         }
