@@ -20,10 +20,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        # Tests are too short for the JVM's optimising compiler to pay off.
         "spark.driver.extraJavaOptions": (
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-            " -XX:+UseParallelGC -Xms1g -Xmn512m -XX:MetaspaceSize=512m"
+            "-XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m"
+            " -XX:+UseParallelGC -Xms1g -Xmn512m"
         ),
     }
     session = build_session("local[*]", settings)
