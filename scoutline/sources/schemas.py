@@ -34,6 +34,8 @@ FEED = {
     "estimated_woba_using_speedangle": "double",
 }
 
+_MOSTLY_NULL = ("launch_speed",)
+
 # The columns of a download that have a type. Any others are kept as text.
 DOWNLOADED = {**FEED, "game_pk": "bigint", "des": "string"}
 
@@ -111,8 +113,9 @@ def conform(rows: DataFrame, schema: Schema) -> DataFrame:
     def value(name: str, kind: str) -> str:
         if name not in present:
             return f"CAST(NULL AS {kind})"
-        column = quoted(name)
-        # Unlike nanvl, a product lets Spark push a later IS NOT NULL down into the scan.
-        return f"{column} * if(isnan({column}), NULL, 1D)" if kind == "double" else column
+        if name in _MOSTLY_NULL:
+            # Unlike nanvl, a product lets Spark push a later IS NOT NULL down into the scan.
+            return f"{name} * if(isnan({name}), NULL, 1D)"
+        return f"nanvl({quoted(name)}, NULL)" if kind == "double" else quoted(name)
 
     return rows.selectExpr(*(f"{value(*field)} AS {quoted(field[0])}" for field in schema.items()))
