@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 
-from scoutline.llm.batches import offsets_of
+from scoutline.llm.batches import find_sorted, offsets_of
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
@@ -60,6 +60,8 @@ class PieceVocabulary:
             spellings[piece_id] = bytes([byte])
         self.spellings = pa.array(spellings, pa.large_binary())
 
+        neighbours = {ord(a) << 32 | ord(b) for piece in pieces for a, b in pairwise(piece)}
+        self._neighbours = np.array(sorted(neighbours), np.int64)
         self._index_prefixes(pieces)
         if by_merges:
             self._record_merges(pieces, scores)
@@ -80,6 +82,16 @@ class PieceVocabulary:
         # Merges are scored by their rank, and log chances are not all whole numbers.
         return cls(pieces, scores, byte_ids, all(score.is_integer() for score in scores))
 
+    def seams(self, characters: np.ndarray) -> np.ndarray:
+        """Whether every segmentation begins a piece at each character.
+
+        That is so if no piece has the character next to the one before it.
+        """
+        pairs = characters[:-1].astype(np.int64) << 32 | characters[1:]
+        is_seam = np.ones(len(characters), bool)
+        is_seam[find_sorted(self._neighbours, pairs)[0] + 1] = False
+        return is_seam
+
     def _index_prefixes(self, pieces: Mapping[str, int]) -> None:
         """``keys``, the sorted hashes of all beginnings of pieces, and the piece that each is."""
         prefixes = sorted({piece[: end + 1] for piece in pieces for end in range(len(piece))})

@@ -31,15 +31,19 @@ CHUNK_BYTES = 6 * MEGABYTE
 CHARACTERS_AT_ONCE = 1 << 17
 LONGEST_WORD_BYTES = 4096
 
+# A word takes a step for each character, so longer ones are divided where no piece can reach over.
+SHORT_WORD_BYTES = 128
+
 
 def encode_documents(
     docs: DataFrame, vocabulary: PieceVocabulary, longest_word: int = LONGEST_WORD_BYTES
 ) -> DataFrame:
     """Add ``token_ids``, ``n_tokens`` and ``round_trip``: whether the ids decode to the text.
 
-    The ids are those of the SentencePiece library, without start and end marks. The exception is a
-    run of over ``longest_word`` bytes without a space, which is segmented in stretches of that
-    length and loses nothing. As in the library, a literal "▁" decodes to a space, which is the
+    The ids are those of the SentencePiece library, without start and end marks, also in scripts
+    and encodings that have no spaces. The exception is a run of over ``longest_word`` bytes in
+    which any two neighbours could share a piece, as in "aaaa…": it is segmented in stretches of
+    that length and loses nothing. As in the library, a literal "▁" decodes to a space, which is the
     only way to fail the round trip. Null and empty texts have no tokens. Each row is encoded by
     itself, repeated or not; other columns stay, unless they have one of the three names. No rows
     give no rows.
@@ -80,7 +84,7 @@ def encode(
     lead = pc.if_else(pc.equal(texts, ""), "", " ")
     plain = pc.replace_substring(texts.cast(pa.string()), SPACE_MARK, " ")
     data, borders = raw_bytes(pc.binary_join_element_wise(lead, plain, ""))
-    cuts = _word_cuts(data, borders, longest_word)
+    cuts = _word_cuts(vocabulary, data, borders, longest_word)
     words = binaries(data, cuts).dictionary_encode()
     by_word = _encode_words(vocabulary, words.dictionary.cast(pa.string())).take(words.indices)
     offsets = by_word.offsets.take(np.searchsorted(cuts, borders))
@@ -100,12 +104,24 @@ def decode(vocabulary: PieceVocabulary, id_lists: pa.Array) -> pa.Array:
     return pa.array(texts, pa.string())
 
 
-def _word_cuts(data: np.ndarray, borders: np.ndarray, longest_word: int) -> np.ndarray:
-    """Where words begin: at the start of a text or of a run of spaces, and within overlong ones."""
+def _word_cuts(
+    vocabulary: PieceVocabulary, data: np.ndarray, borders: np.ndarray, longest_word: int
+) -> np.ndarray:
+    """Where words begin: at the start of a text or of a run of spaces, and within long ones."""
     is_space = data == ord(" ")
     is_cut = np.append(is_space & starts_run(is_space), True)
     is_cut[borders] = True
     cuts = np.flatnonzero(is_cut)
+    long = np.flatnonzero(np.diff(cuts) > min(SHORT_WORD_BYTES, longest_word))
+    if not len(long):
+        return cuts
+
+    firsts, lengths = cuts[long], cuts[long + 1] - cuts[long]
+    for chunk in chunks(lengths, CHARACTERS_AT_ONCE):
+        places = ranges(firsts[chunk], lengths[chunk])
+        is_seam = vocabulary.seams(code_points(data[places].tobytes().decode()))
+        is_cut[places[data[places] >> 6 != 0b10][is_seam]] = True
+    cuts = np.flatnonzero(is_cut)
     for word in np.flatnonzero(np.diff(cuts) > longest_word):
         inner = np.arange(cuts[word], cuts[word + 1], longest_word)
         while (within_character := data[inner] >> 6 == 0b10).any():

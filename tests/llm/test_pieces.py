@@ -1,5 +1,6 @@
 """Batched Viterbi encoding against the SentencePiece library, brute force and round trips."""
 
+import base64
 import os
 import random
 
@@ -46,10 +47,21 @@ def test_any_text_gets_the_librarys_ids(vocabulary, library, texts):
 
 
 def test_an_endless_word_survives_the_round_trip(vocabulary):
-    texts = pa.array(["aé😀" * 60_000])
+    texts = pa.array(["aé😀" * 60_000, "a" * 50_000, "éta" * 5000])
     assert pieces.decode(vocabulary, pieces.encode(vocabulary, texts)).equals(texts)
 
 
+def test_long_texts_without_spaces_get_the_librarys_ids(vocabulary, library):
+    generator = random.Random(2)
+    texts = [
+        base64.b64encode(generator.randbytes(150_000)).decode(),
+        generator.randbytes(50_000).hex(),
+        "".join(generator.choices("数据处理引擎，很快。ですเมือง", k=40_000)),
+        "".join("".join(text.split()) for text in sample_texts() if text)[:300_000],
+    ]
+    assert pieces.encode(vocabulary, pa.array(texts)).to_pylist() == library.encode(texts)
+
+
 def test_a_unigram_model_takes_the_path_with_the_highest_score():
     generator = random.Random(1)
     longer = ("".join(generator.choices("abc", k=n % 3 + 2)) for n in range(40))
