@@ -3,6 +3,10 @@
 Equal vectors are first reduced to one. Each of the others lives in its nearest cell of the index
 and visits the next nearest ones, as many as the target recall takes. A crowded cell's residents and
 visitors are both split into blocks, and each task compares one block of each.
+
+Every visit is a row in a shuffle, so a vector first travels as one byte per component. That bounds
+its cosines from above, and it travels in full only to the tiles in which it may have a link. The
+cells are screened in passes that free their shuffles, so a deeper search needs no more disk.
 """
 
 from __future__ import annotations
@@ -10,23 +14,30 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from scoutline.functions.sampling import seeded_uniform
-from scoutline.llm.batches import flat_lists, owners_of, ranges
-from scoutline.llm.links import SUMMARY, resolve_classes, summarize_links
+from scoutline.llm.batches import binaries, flat_lists, offsets_of, owners_of, ranges, raw_bytes
+from scoutline.llm.links import DROP_SHUFFLE_FILES, SUMMARY, resolve_classes, summarize_links
 from scoutline.llm.multi_index import MultiIndex, neighbours_at, unit_vectors
 from scoutline.operators.lookup import attach
-from scoutline.session import shuffle_width
-from scoutline.sources.scratch import materialize
+from scoutline.session import shuffle_width, with_settings
+from scoutline.sources.scratch import job_scratch, materialize, scratch_path, write_and_reopen
 
 _VECTORS_AT_ONCE = 1024
 _PAIRS_AT_ONCE = 1 << 14
 
+# More than the rounding error of a cosine in double precision.
+_ROUNDING = 1e-9
+
+_TILE = ["dimensions", "cell", "resident_block", "visitor_block"]
+_MEMBERSHIP = [*_TILE, "node", "is_resident", "is_visitor"]
+
 
 @dataclass(frozen=True)
 class IndexSettings:
@@ -34,7 +45,8 @@ class IndexSettings:
 
     The codebooks are fitted on at most ``sample_size`` vectors, with enough codes for cells of
     about ``cell_size``. The first ``n_queries`` of those measure the recall. A task compares about
-    ``block_size`` residents with four times as many visitors at most.
+    ``block_size`` residents with four times as many visitors at most, and a pass screens about
+    ``visits_per_pass`` visits of each vector.
     """
 
     target_recall: float = 0.97
@@ -42,6 +54,7 @@ class IndexSettings:
     n_queries: int = 1024
     cell_size: int = 256
     block_size: int = 512
+    visits_per_pass: int = 8
     seed: int = 0
 
 
@@ -66,20 +79,21 @@ def deduplicate_embeddings(
         F.count("*").alias("copies"),
         F.first("embedding").alias("embedding"),
     )
-    classes = materialize(classes, "distinct-vectors")
-
-    random = np.random.default_rng(settings.seed)
-    index, sample = _fit_index(classes, settings, random)
-    queries = sample.slice(0, settings.n_queries)
-    depth, recall = _choose_depth(classes, index, queries, threshold, settings, random)
-    tile = ["dimensions", "cell", "resident_block", "visitor_block"]
-    summaries = (
-        _deal_into_tiles(classes, index, depth, settings.block_size)
-        .repartition(shuffle_width(classes.sparkSession), *tile)
-        .groupBy(*tile)
-        .applyInArrow(lambda members: _verify(members, threshold), SUMMARY)
-    )
-    judged = attach(rows.drop("embedding"), resolve_classes(classes, summaries), ["digest"])
+
+    spark, random = embeddings.sparkSession, np.random.default_rng(settings.seed)
+    path = scratch_path(spark, "routed-vectors")
+    with with_settings(spark, DROP_SHUFFLE_FILES), job_scratch(spark):
+        classes = materialize(classes, "distinct-vectors")
+        index, sample = _fit_index(classes, settings, random)
+        queries = sample.slice(0, settings.n_queries)
+        depth, recall = _choose_depth(classes, index, queries, threshold, settings, random)
+        routed = write_and_reopen(_route(classes, index, depth), path)
+
+    vectors = routed.select("node", "copies", "embedding", "cells", F.get("cells", 0).alias("home"))
+    members = _promising_members(routed, depth, threshold, settings).join(vectors, "node")
+    members = members.withColumn("cells", F.when(F.col("is_resident"), F.col("cells")))
+    summaries = _by_tile(members).applyInArrow(lambda tile: _verify(tile, threshold), SUMMARY)
+    judged = attach(rows.drop("embedding"), resolve_classes(routed, summaries), ["digest"])
     component = F.coalesce("component_id", "vec_id")
     return judged.select(
         "vec_id",
@@ -176,43 +190,115 @@ def _choose_depth(
     return int(depth), float(counts[depths <= depth].sum() / counts.sum())
 
 
-def _deal_into_tiles(
-    classes: DataFrame, index: MultiIndex, depth: int, block_size: int
-) -> DataFrame:
-    """Each vector once per tile in which it is a resident, with its ``cells``, or a visitor."""
+def _route(classes: DataFrame, index: MultiIndex, depth: int) -> DataFrame:
+    """Add the ``cells`` that each vector visits, its own first, and its ``code`` and ``error``."""
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, vectors in _in_parts(batches, index):
             cells = pa.array(list(index.nearest_cells(vectors, depth)), pa.list_(pa.int64()))
-            yield part.append_column("cells", cells)
+            added = [cells, *byte_codes(part["embedding"])]
+            yield pa.record_batch([*part.columns, *added], schema.names)
+
+    kinds = {"cells": "array<long>", "code": "binary", "error": "double"}
+    schema = classes.withColumns({name: F.lit(None).cast(it) for name, it in kinds.items()}).schema
+    return classes.mapInArrow(route, schema)
+
 
-    vectors = classes.drop("digest")
-    schema = vectors.withColumn("cells", F.lit(None).cast("array<long>")).schema
-    routed = materialize(vectors.mapInArrow(route, schema), "routed-vectors")
+def byte_codes(embeddings: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Vectors rounded to a signed byte per component, and how far that moves their unit vectors.
 
+    The cosine of two codes is within the sum of those two errors of the vectors' own cosine.
+    """
+    values, lengths = flat_lists(embeddings)
+    borders = offsets_of(lengths)
+
+    def norms(components: np.ndarray) -> np.ndarray:
+        return np.sqrt(np.add.reduceat(components**2, borders[:-1]))
+
+    peaks = np.maximum.reduceat(np.abs(values), borders[:-1])
+    scaled = values.astype(np.float64) / peaks.repeat(lengths) * 127
+    rounded = scaled.round()
+    moved = scaled / norms(scaled).repeat(lengths) - rounded / norms(rounded).repeat(lengths)
+    return binaries(rounded.astype(np.int8), borders), norms(moved) + _ROUNDING
+
+
+def _promising_members(
+    routed: DataFrame, depth: int, threshold: float, settings: IndexSettings
+) -> DataFrame:
+    """The ``_MEMBERSHIP`` of each vector in each tile in which it may have a link."""
+    passes = math.ceil(depth / settings.visits_per_pass)
+    codes = routed.select("node", "cells", "code", "error", F.length("code").alias("dimensions"))
     # Stop 0 is where the vector lives. It also visits that cell, as stop 1.
-    stops = F.posexplode(F.array_prepend("cells", F.col("cells")[0])).alias("stop", "cell")
-    stays = routed.select("*", F.size("embedding").alias("dimensions"), stops)
-    is_resident = F.col("stop") == 0
-    crowds = stays.groupBy("dimensions", "cell").agg(
-        F.ceil(F.count_if(is_resident) / block_size).alias("resident_blocks"),
-        F.ceil(F.count_if(~is_resident) / (4 * block_size)).alias("visitor_blocks"),
+    stops = F.transform(
+        F.array_prepend("cells", F.get("cells", 0)),
+        lambda cell, stop: F.struct(stop.alias("stop"), cell.alias("cell")),
+    )
+    crowds = codes.select("dimensions", F.inline(stops)).groupBy("dimensions", "cell").agg(
+        F.ceil(F.count_if(F.col("stop") == 0) / settings.block_size).alias("resident_blocks"),
+        F.ceil(F.count_if(F.col("stop") > 0) / (4 * settings.block_size)).alias("visitor_blocks"),
     )
+    crowds = materialize(crowds.where("resident_blocks > 0"), "crowds")
+
+    def screen_share(share: int) -> DataFrame:
+        due = F.filter(stops, lambda it: F.pmod(F.xxhash64(it["cell"]), F.lit(passes)) == share)
+        members = _deal_into_tiles(codes.select("*", F.inline(due)), crowds)
+        schema = members.select(*_MEMBERSHIP).schema
+        tiles = _by_tile(members.select(*_MEMBERSHIP, "code", "error"))
+        screened = tiles.applyInArrow(lambda tile: _screen(tile, threshold), schema)
+        return materialize(screened, "promising-members")
+
+    with with_settings(routed.sparkSession, DROP_SHUFFLE_FILES):
+        return reduce(DataFrame.union, map(screen_share, range(passes)))
+
+
+def _deal_into_tiles(stays: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Each vector once per tile in which it ``is_resident``, ``is_visitor`` or both."""
+    is_resident = F.col("stop") == 0
+
+    def own_block(side: str) -> Column:
+        return F.pmod(F.xxhash64("node"), f"{side}_blocks")
 
-    def blocks(count: str, is_own_side: Column) -> Column:
-        own = F.array(F.pmod(F.xxhash64("node"), count))
-        return F.explode(F.when(is_own_side, own).otherwise(F.expr(f"sequence(0L, {count} - 1)")))
+    def blocks(side: str, is_own_side: Column) -> Column:
+        every = F.expr(f"sequence(0L, {side}_blocks - 1)")
+        return F.explode(F.when(is_own_side, F.array(own_block(side))).otherwise(every))
 
+    # In the tile of its own two blocks, the resident's row makes the visit as well.
+    is_both = (
+        (F.col("stop") <= 1)
+        & (F.col("resident_block") == own_block("resident"))
+        & (F.col("visitor_block") == own_block("visitor"))
+    )
     return (
         attach(stays, crowds, ["dimensions", "cell"])
         .where("resident_blocks > 0")
-        .withColumn("resident_block", blocks("resident_blocks", is_resident))
-        .withColumn("visitor_block", blocks("visitor_blocks", ~is_resident))
-        .withColumns({"home": F.col("cells")[0], "cells": F.when(is_resident, F.col("cells"))})
-        .drop("stop", "resident_blocks", "visitor_blocks")
+        .withColumn("resident_block", blocks("resident", is_resident))
+        .withColumn("visitor_block", blocks("visitor", ~is_resident))
+        .where(is_resident | ~is_both)
+        .withColumns({"is_resident": is_resident, "is_visitor": ~is_resident | is_both})
     )
 
 
+def _by_tile(members: DataFrame) -> GroupedData:
+    return members.repartition(shuffle_width(members.sparkSession), *_TILE).groupBy(*_TILE)
+
+
+def _sides(members: pa.Table) -> list[np.ndarray]:
+    """The row numbers of a tile's residents and of its visitors."""
+    return [np.flatnonzero(members[side].to_numpy()) for side in ("is_resident", "is_visitor")]
+
+
+def _screen(members: pa.Table, threshold: float) -> pa.Table:
+    """The members of a tile whose codes leave open that they have a link in it."""
+    residents, visitors = _sides(members)
+    codes = raw_bytes(members["code"].combine_chunks())[0].view(np.int8)
+    units = unit_vectors(codes.reshape(members.num_rows, -1).astype(np.float64))
+    errors = members["error"].to_numpy()
+    highest = units[visitors] @ units[residents].T + errors[residents]
+    may_link = (highest >= threshold - errors[visitors, None]) & (visitors[:, None] != residents)
+    wanted = np.union1d(visitors[may_link.any(axis=1)], residents[may_link.any(axis=0)])
+    return members.select(_MEMBERSHIP).take(wanted)
+
+
 def _verify(members: pa.Table, threshold: float) -> pa.Table:
     """Compare a tile's visitors with its residents, and summarise the links that are its own.
 
@@ -220,8 +306,7 @@ def _verify(members: pa.Table, threshold: float) -> pa.Table:
     """
     members = members.sort_by("node")
     nodes, copies, homes = (members[name].to_numpy() for name in ("node", "copies", "home"))
-    is_resident = np.asarray(members["cells"].is_valid())
-    residents, visitors = np.flatnonzero(is_resident), np.flatnonzero(~is_resident)
+    residents, visitors = _sides(members)
 
     # Scaling by powers of two avoids overflow and rounds nothing.
     vectors = _matrix(members["embedding"], members["dimensions"][0].as_py())

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from scoutline.llm.links import SUMMARY, resolve_classes, summarize_links
+from scoutline.llm.links import DROP_SHUFFLE_FILES, SUMMARY, resolve_classes, summarize_links
 from scoutline.llm.prefix_filters import Tile
 from scoutline.llm.shingles import ordered_sets, shingle_count
 from scoutline.operators.lookup import attach
@@ -30,9 +30,6 @@ THRESHOLD = 0.8
 BLOCK_SETS = 1000
 BLOCK_TOKENS = 500_000
 
-# The shuffle of all shingles is by far the largest, and is not needed once the sets are stored.
-DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-
 
 def jaccard_join(docs: DataFrame, width: int = WIDTH, threshold: float = THRESHOLD) -> DataFrame:
     """Link the documents whose sets of ``width``-word shingles have a similarity of ``threshold``.

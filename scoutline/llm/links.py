@@ -16,6 +16,9 @@ from scoutline.sources.scratch import materialize
 
 SUMMARY = "node long, parent long, n_links long"
 
+# For the large shuffles of a search, which are not needed once their result is stored.
+DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def summarize_links(
     nodes: np.ndarray, copies: np.ndarray, left: np.ndarray, right: np.ndarray

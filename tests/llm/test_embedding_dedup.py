@@ -4,9 +4,10 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from scoutline.llm.embedding_dedup import IndexSettings, deduplicate_embeddings
+from scoutline.llm.embedding_dedup import IndexSettings, byte_codes, deduplicate_embeddings
 from scoutline.llm.multi_index import MultiIndex, neighbours_at, unit_vectors
 from tests.llm.samples import components, in_id_order
 from tests.support import frame
@@ -56,6 +57,26 @@ def test_odd_vectors_link_with_nothing_and_a_tie_links(spark):
     assert Counter(row[:4] for row in found) == Counter(expected)
 
 
+def test_the_screen_loses_no_pair_that_is_a_hair_above_the_threshold(spark):
+    generator = np.random.default_rng(4)
+    originals = unit_vectors(generator.standard_t(2, size=(200, 48)))
+    cosines = (0.9 + 1e-6, 0.9 - 1e-6)
+    near, far = (neighbours_at(originals[i::2], c, generator) for i, c in enumerate(cosines))
+    settings = IndexSettings(cell_size=400)
+    found, n_links, _ = search(spark, np.vstack((originals, near, far)), settings)
+    assert [row.n_links for row in found] == n_links.tolist() and n_links.sum() >= 200
+
+
+def test_the_errors_of_byte_codes_bound_the_change_of_any_cosine():
+    generator = np.random.default_rng(5)
+    magnitudes = 10.0 ** generator.integers(-200, 200, (300, 1))
+    vectors = generator.standard_t(1, size=(300, 5)) * magnitudes
+    codes, errors = byte_codes(pa.array(list(vectors)))
+    rounded = np.array([np.frombuffer(code, np.int8) for code in codes.to_pylist()], float)
+    exact, rough = (unit_vectors(it) @ unit_vectors(it).T for it in (vectors, rounded))
+    assert (np.abs(exact - rough) <= errors + errors[:, None]).all() and errors.max() < 0.01
+
+
 def test_the_traversal_visits_all_cells_in_the_order_of_their_distance():
     generator = np.random.default_rng(3)
     vectors = generator.normal(size=(50, 7))
