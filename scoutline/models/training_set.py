@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -63,9 +65,21 @@ class TrainingSet:
         """The number of training rows, copies included."""
         return sum(self.fold_sizes)
 
+    @contextmanager
+    def cached(self) -> Iterator[TrainingSet]:
+        """Lay the rows out once for all fits within the block, instead of once for each.
+
+        Partitions that are lost with an executor are rebuilt from the stored rows.
+        """
+        try:
+            self.rows.persist().count()
+            yield self
+        finally:
+            self.rows.unpersist()
+
     def whole(self) -> DataFrame:
         """All rows, weighted by their copies."""
-        return self._to_fit(self._weighted("copies").drop("is_validation"))
+        return self._weighted("copies").drop("is_validation")
 
     def fold(self, fold: int) -> DataFrame:
         """The rows of one fold."""
@@ -76,7 +90,7 @@ class TrainingSet:
         rows = self._weighted(f"copies - in_fold[{fold}]")
         n_marked = sum(self.validation_sizes) - self.validation_sizes[fold]
         can_validate = 0 < n_marked < self.n_rows - self.fold_sizes[fold]
-        return self._to_fit(rows if can_validate else rows.drop("is_validation"))
+        return rows if can_validate else rows.drop("is_validation")
 
     def with_folds(self, prepared: DataFrame) -> DataFrame:
         """The pitches behind the rows, each with its ``inputs``, ``label`` and ``fold``."""
@@ -96,9 +110,6 @@ class TrainingSet:
         rows = self.rows.withColumn("weight", F.expr(f"double({weight})")).where("weight > 0")
         return rows.select("inputs", "label", "weight", "is_validation")
 
-    def _to_fit(self, rows: DataFrame) -> DataFrame:
-        return in_fitting_order(rows, self.n_rows, "inputs", "label")
-
 
 def build_training_set(prepared: DataFrame, spec: ModelSpec, folds: int, seed: int) -> TrainingSet:
     """Cut a model's rows out of the prepared pitches. The same rows always get the same folds."""
@@ -127,7 +138,8 @@ def build_training_set(prepared: DataFrame, spec: ModelSpec, folds: int, seed: i
     sizes = stored.agg(sizes_where("true"), sizes_where("is_validation")).first()
     constant = {"prediction": target.constant_prediction(), "weight": F.col("copies")}
     constant_loss = score_of(stored.withColumns(constant), spec)
-    return TrainingSet(spec, target, feature_means, stored, *sizes, constant_loss)
+    laid_out = in_fitting_order(stored, sum(class_sizes), "inputs", "label")
+    return TrainingSet(spec, target, feature_means, laid_out, *sizes, constant_loss)
 
 
 def _label(spec: ModelSpec, target: Target) -> Column:
