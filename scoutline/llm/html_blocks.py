@@ -19,6 +19,9 @@ MARKUP = re.compile(
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
+# The part of a class that tells what an element has or is about, not what it is: "has-sidebar".
+QUALIFIER = re.compile(r"(?<![^\W_])(?:has|with|without|no|tag|category)(?:[-_]|(?=[A-Z]))\S*")
+
 # Elements as the HTML standard sorts them: without content, within a line, and never shown as text.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
@@ -55,8 +58,9 @@ class TagPath:
 
     @cached_property
     def names(self) -> frozenset[str]:
-        """The words in the naming, without generated ones such as ``c3ad7f``."""
-        plain = " ".join(re.findall(r"(?<![^\W_])[A-Za-z]++(?=\d?(?![^\W_]))", self.naming))
+        """The words in the naming, without qualifiers and generated ones such as ``c3ad7f``."""
+        own = QUALIFIER.sub("", self.naming)
+        plain = " ".join(re.findall(r"(?<![^\W_])[A-Za-z]++(?=\d?(?![^\W_]))", own))
         return frozenset(word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", plain))
 
 

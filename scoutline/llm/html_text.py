@@ -27,7 +27,8 @@ PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؟।]")
 OUTWARD = 0.25
 INTO_BOX = 0.3
 RUNNING_TEXT = HEADINGS | frozenset(
-    "blockquote caption dd dl dt li ol p pre table tbody td tfoot th thead tr ul".split()
+    """blockquote caption dd dl dt figcaption figure li ol p pre table tbody td tfoot th thead tr
+    ul""".split()
 )
 
 # What a page declares to be its content weighs more, and so does the element that holds its title.
@@ -145,17 +146,19 @@ def _smooth(paths: list[TagPath], ratios: dict[TagPath, float]) -> dict[TagPath,
 def _furniture(paths: list[TagPath], blocks: list[Block]) -> set[TagPath]:
     """The paths that are marked as furniture or lie within such a path.
 
-    A form or class around the title and most of the text, as ``has-sidebar`` may be, describes the
-    page's layout and marks nothing. Nor does the header of an article, which holds its title.
+    A form or class around the title and most of the text, as ``sidebar-left`` may be, describes the
+    page's layout and marks nothing. Nor does a form around what is named as the content and most of
+    the text, or the header of an article, which holds its title.
     """
     chars: Counter[TagPath] = Counter()
     for block in blocks:
         chars[block.path] += len(block.text) - block.link_chars
     titled = {path for path in paths if path.tag in ("h1", "main")}
     with_paragraphs = {path for path in paths if path.tag == "p"}
+    with_content = {it for it in paths if {"content", *DECLARED_CONTENT} & {it.tag, *it.names}}
     for path in reversed(paths[1:]):
         chars[path.parent] += chars[path]
-        for marked in (titled, with_paragraphs):
+        for marked in (titled, with_paragraphs, with_content):
             if path in marked:
                 marked.add(path.parent)
 
@@ -166,8 +169,10 @@ def _furniture(paths: list[TagPath], blocks: list[Block]) -> set[TagPath]:
         wraps_article = is_main and path in titled and path in with_paragraphs
         if path.tag == "header":
             return path not in in_article
+        if path.tag == "form":
+            return not (wraps_article or is_main and path in with_content)
         if path.tag in FURNITURE_TAGS:
-            return not (path.tag == "form" and wraps_article)
+            return True
         heads_page = "header" in path.names and path not in in_article
         is_named = heads_page or not path.names.isdisjoint(FURNITURE_NAMES)
         return is_named and not wraps_article and path.tag not in ("html", "body")

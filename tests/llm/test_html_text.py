@@ -61,6 +61,26 @@ def test_other_layouts(layout):
     assert content_of(LAYOUTS[layout]) == ARTICLE
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<article class='post has-comments'><h2>Title</h2>{BODY}</article><footer>Bye.</footer>",
+        f"<article class='tag-social-media category-ads'><h2>Title</h2>{BODY}</article>",
+        f"<div class=page-with-sidebar><div><h2>Title</h2>{BODY}</div><div class=sidebar>{REMARK}",
+        f"<h1>Title</h1><div class=hasSidebar>{BODY}<aside>{REMARK}</aside></div>",
+        f"<form><div id=content><h2>Title</h2>{BODY}</div>{MENU}</form>",
+    ],
+    ids=["has", "topics", "with", "camel case", "form"],
+)
+def test_what_surrounds_or_describes_an_article_does_not_hide_it(page):
+    assert content_of(page) == ARTICLE
+
+
+def test_a_caption_is_part_of_its_article():
+    figure = "<figure><img src=x><figcaption>The place</figcaption></figure>"
+    assert content_of(f"<article><h1>Title</h1>{BODY}{figure}") == ARTICLE + "\nThe place"
+
+
 def test_smoothing_keeps_the_short_blocks_within_an_article():
     short = "<h2>More</h2><ul><li>one<li>two</ul><table><tr><td>3<td>4</table><blockquote><p>No"
     page = f"<div><h1>Title</h1>{BODY}{short}</div><div class=x><ul><li>one<li>two</ul></div>"
