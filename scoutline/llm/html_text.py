@@ -3,7 +3,8 @@
 An article's paragraphs share one path of tags, on which there is much text and punctuation per
 node. Menus, notices and adverts lie on paths with little. Each path's ratios are smoothed with
 those of nearby paths, which lifts the headings and lists among the paragraphs, and are then fused
-into one score. The blocks on paths that come near the best score are the content.
+into one score. The blocks on paths that come near the best score are the content. Nameless boxes
+within an article only group its parts, so ratios pass through them undamped.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoutline.llm.batches import text_function
-from scoutline.llm.html_blocks import HEADINGS, Block, TagPath, read_blocks
+from scoutline.llm.html_blocks import BOXES, HEADINGS, Block, TagPath, read_blocks
 
 THRESHOLD = 0.4
 PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؟।]")
@@ -36,6 +37,9 @@ DECLARED_CONTENT = frozenset({"article", "main"})
 DECLARED_WEIGHT = 4.0
 TITLED_WEIGHT = 2.5
 
+# A heading that has a box to itself right within one of these names the site, not an article.
+WHOLE_PAGE = frozenset({"", "html", "body"})
+
 # The tags, and the words in classes, ids and roles, that mark what surrounds an article.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_NAMES = frozenset(
@@ -102,7 +106,9 @@ def score_paths(paths: list[TagPath], blocks: list[Block]) -> dict[TagPath, floa
             for path in nodes
         }
 
-    text_ratio, mark_ratio = _smooth(paths, ratios(chars)), _smooth(paths, ratios(marks))
+    article = declared | _within(paths, _title_holders(list(nodes)))
+    wrappers = {it for it in paths if it.tag in BOXES and not it.naming and it.parent in article}
+    text_ratio, mark_ratio = (_smooth(paths, ratios(it), wrappers) for it in (chars, marks))
     return {
         path: math.sqrt(text_ratio[path] * mark_ratio[path])
         * (1 if path.tag in HEADINGS else min(1, 2 * unlinked[path]))
@@ -119,17 +125,28 @@ def _within(paths: list[TagPath], outer: Iterable[TagPath]) -> set[TagPath]:
     return found
 
 
+def _title_holders(with_text: list[TagPath]) -> Iterable[TagPath]:
+    """The elements that hold the headings of the highest rank, past any box around those alone."""
+    highest = min((path.tag for path in with_text if path.tag in HEADINGS), default=None)
+    for holder in (path.parent for path in with_text if path.tag == highest):
+        while len(holder.children) == 1 and holder.parent and holder.parent.tag not in WHOLE_PAGE:
+            holder = holder.parent
+        yield holder
+
+
 def _is_running_text(path: TagPath) -> bool:
     if path.tag in ("header", "section"):
         return not path.naming or path.parent.tag == "article"
     return path.tag in RUNNING_TEXT
 
 
-def _smooth(paths: list[TagPath], ratios: dict[TagPath, float]) -> dict[TagPath, float]:
+def _smooth(
+    paths: list[TagPath], ratios: dict[TagPath, float], wrappers: set[TagPath]
+) -> dict[TagPath, float]:
     """Raise each path's ratio to the largest of the others', damped by the steps between them."""
     smoothed = {path: ratios.get(path, 0.0) for path in paths}
     for path in reversed(paths[1:]):
-        is_text = _is_running_text(path) and path.tag != "td"
+        is_text = path in wrappers or _is_running_text(path) and path.tag != "td"
         carried = smoothed[path] * (1 if is_text or not path.children else OUTWARD)
         smoothed[path.parent] = max(smoothed[path.parent], carried)
     best = max(smoothed.values())
@@ -138,7 +155,7 @@ def _smooth(paths: list[TagPath], ratios: dict[TagPath, float]) -> dict[TagPath,
             # A title often stands just outside the element that holds the paragraphs.
             share = 1 / OUTWARD
         else:
-            share = 1 if _is_running_text(path) else INTO_BOX
+            share = 1 if path in wrappers or _is_running_text(path) else INTO_BOX
         smoothed[path] = max(smoothed[path], min(best, smoothed[path.parent] * share))
     return smoothed
 

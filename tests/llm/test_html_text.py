@@ -76,6 +76,31 @@ def test_what_surrounds_or_describes_an_article_does_not_hide_it(page):
     assert content_of(page) == ARTICLE
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<article><h1>Title</h1>{}</article>",
+        "<main><div><h2>Title</h2></div>{}</main>",
+        "<div><h1>Title</h1>{}</div>",
+        "<div class=post><div><h2>Title</h2></div>{}</div>",
+    ],
+    ids=["article", "main", "titled box", "wrapped title"],
+)
+@pytest.mark.parametrize(
+    "box", ["<div>{}</div>", "<div><div>{}</div></div>", "<table><tr><td>{}</table>"]
+)
+def test_wrapped_sections_of_very_unequal_length_all_stay(layout, box):
+    long, short = f"<p>{PARAGRAPHS[0]}</p>", "<p>So it was.</p>"
+    for body in (
+        box.format(long * 9) + box.format(f"<h2>More</h2>{long}"),
+        "".join(map(box.format, [short, f"<p>{PARAGRAPHS[1] * 40}</p>", long, short])),
+        long * 50 + box.format(short) + box.format("Bare words"),
+    ):
+        article = layout.format(f"{body}<div>{MENU}</div><div><div class=ad>Buy, now.</div></div>")
+        page = f"<div><p>Welcome, stranger.</div>{article}<div><p>All rights reserved.</div>"
+        assert content_of(page).split("\n") == ["Title", *re.findall(">([^<]+)<", body)]
+
+
 def test_a_caption_is_part_of_its_article():
     figure = "<figure><img src=x><figcaption>The place</figcaption></figure>"
     assert content_of(f"<article><h1>Title</h1>{BODY}{figure}") == ARTICLE + "\nThe place"
