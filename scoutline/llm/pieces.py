@@ -4,7 +4,7 @@ No piece reaches from one word into the next, so a task segments each distinct w
 and copies the result to its occurrences.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +25,12 @@ from scoutline.llm.batches import (
     text_function,
 )
 from scoutline.llm.piece_vocabulary import NO_PIECE, SPACE_MARK, PieceVocabulary, code_points
-from scoutline.llm.viterbi import segment
+from scoutline.llm.viterbi import segment, segment_singly
 
 CHUNK_BYTES = 6 * MEGABYTE
 CHARACTERS_AT_ONCE = 1 << 17
+
+# Longer runs that cannot be divided are segmented one by one instead of side by side.
 LONGEST_WORD_BYTES = 4096
 
 # A word takes a step for each character, so longer ones are divided where no piece can reach over.
@@ -41,12 +43,12 @@ def encode_documents(
     """Add ``token_ids``, ``n_tokens`` and ``round_trip``: whether the ids decode to the text.
 
     The ids are those of the SentencePiece library, without start and end marks, also in scripts
-    and encodings that have no spaces. The exception is a run of over ``longest_word`` bytes in
-    which any two neighbours could share a piece, as in "aaaa…": it is segmented in stretches of
-    that length and loses nothing. As in the library, a literal "▁" decodes to a space, which is the
-    only way to fail the round trip. Null and empty texts have no tokens. Each row is encoded by
-    itself, repeated or not; other columns stay, unless they have one of the three names. No rows
-    give no rows.
+    and encodings that have no spaces. A run of over ``longest_word`` bytes in which any two
+    neighbours could share a piece, as in "aaaa…", is segmented whole and by itself, so that setting
+    changes no id. As in the library, a literal "▁" decodes to a space, which is the only way to
+    fail the round trip. Null and empty texts have no tokens. Each row is encoded by itself,
+    repeated or not; other columns stay, unless they have one of the three names. No rows give no
+    rows.
     """
 
     def encode_and_check(texts: pa.Array) -> pa.StructArray:
@@ -84,9 +86,10 @@ def encode(
     lead = pc.if_else(pc.equal(texts, ""), "", " ")
     plain = pc.replace_substring(texts.cast(pa.string()), SPACE_MARK, " ")
     data, borders = raw_bytes(pc.binary_join_element_wise(lead, plain, ""))
-    cuts = _word_cuts(vocabulary, data, borders, longest_word)
+    cuts = _word_cuts(vocabulary, data, borders)
     words = binaries(data, cuts).dictionary_encode()
-    by_word = _encode_words(vocabulary, words.dictionary.cast(pa.string())).take(words.indices)
+    distinct = words.dictionary.cast(pa.string())
+    by_word = _encode_words(vocabulary, distinct, longest_word).take(words.indices)
     offsets = by_word.offsets.take(np.searchsorted(cuts, borders))
     return pa.ListArray.from_arrays(offsets, by_word.values)
 
@@ -104,15 +107,13 @@ def decode(vocabulary: PieceVocabulary, id_lists: pa.Array) -> pa.Array:
     return pa.array(texts, pa.string())
 
 
-def _word_cuts(
-    vocabulary: PieceVocabulary, data: np.ndarray, borders: np.ndarray, longest_word: int
-) -> np.ndarray:
+def _word_cuts(vocabulary: PieceVocabulary, data: np.ndarray, borders: np.ndarray) -> np.ndarray:
     """Where words begin: at the start of a text or of a run of spaces, and within long ones."""
     is_space = data == ord(" ")
     is_cut = np.append(is_space & starts_run(is_space), True)
     is_cut[borders] = True
     cuts = np.flatnonzero(is_cut)
-    long = np.flatnonzero(np.diff(cuts) > min(SHORT_WORD_BYTES, longest_word))
+    long = np.flatnonzero(np.diff(cuts) > SHORT_WORD_BYTES)
     if not len(long):
         return cuts
 
@@ -121,31 +122,28 @@ def _word_cuts(
         places = ranges(firsts[chunk], lengths[chunk])
         is_seam = vocabulary.seams(code_points(data[places].tobytes().decode()))
         is_cut[places[data[places] >> 6 != 0b10][is_seam]] = True
-    cuts = np.flatnonzero(is_cut)
-    for word in np.flatnonzero(np.diff(cuts) > longest_word):
-        inner = np.arange(cuts[word], cuts[word + 1], longest_word)
-        while (within_character := data[inner] >> 6 == 0b10).any():
-            inner -= within_character
-        is_cut[inner] = True
     return np.flatnonzero(is_cut)
 
 
-def _encode_words(vocabulary: PieceVocabulary, words: pa.Array) -> pa.ListArray:
+def _encode_words(vocabulary: PieceVocabulary, words: pa.Array, longest_word: int) -> pa.ListArray:
     lengths = pc.utf8_length(words).to_numpy().astype(np.int64)
-    order = np.argsort(-lengths)
+    is_long = pc.binary_length(words).to_numpy() > longest_word
+    order = np.lexsort((-lengths, is_long))
+    short, long = np.split(order, [np.count_nonzero(~is_long)])
     parts = [
-        _encode_by_length(vocabulary, words.take(order[chunk]), lengths[order[chunk]])
-        for chunk in chunks(lengths[order], CHARACTERS_AT_ONCE)
+        _encode_by_length(vocabulary, words.take(group[chunk]), lengths[group[chunk]], segmenter)
+        for group, segmenter in ((short, segment), (long, segment_singly))
+        for chunk in chunks(lengths[group], CHARACTERS_AT_ONCE)
     ]
     return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *parts]).take(np.argsort(order))
 
 
 def _encode_by_length(
-    vocabulary: PieceVocabulary, words: pa.Array, lengths: np.ndarray
+    vocabulary: PieceVocabulary, words: pa.Array, lengths: np.ndarray, segmenter: Callable
 ) -> pa.ListArray:
     """Segment words that are sorted longest first, and spell unknown characters in bytes."""
     data, _ = raw_bytes(words)
-    ends, pieces = segment(vocabulary, code_points(data.tobytes().decode()), lengths)
+    ends, pieces = segmenter(vocabulary, code_points(data.tobytes().decode()), lengths)
 
     unknown = pieces == NO_PIECE
     character_borders = np.append(np.flatnonzero(data >> 6 != 0b10), len(data))

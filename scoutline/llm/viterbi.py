@@ -11,12 +11,17 @@ one that merging the whole word gives.
 
 from __future__ import annotations
 
+from array import array
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 
 from scoutline.llm.batches import offsets_of
 from scoutline.llm.piece_vocabulary import NEVER, NO_PIECE, PieceVocabulary, extend_hashes
 
+LATTICE_ROWS = 1 << 14
+
 
 def segment(
     vocabulary: PieceVocabulary, characters: np.ndarray, lengths: np.ndarray
@@ -66,6 +71,68 @@ def segment(
     return np.flatnonzero(on_path), last_piece[on_path]
 
 
+def segment_singly(
+    vocabulary: PieceVocabulary, characters: np.ndarray, lengths: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The same as ``segment``, for words so long that too few of them would share a step."""
+    gains: dict[tuple, float] = {}
+    ends, pieces = [], []
+    for first, stop in pairwise(offsets_of(lengths).tolist()):
+        last_piece, back = _best_steps(vocabulary, characters[first:stop], gains)
+        on_path, end = np.zeros(stop - first, bool), stop - first - 1
+        while end >= 0:
+            on_path[end] = True
+            end -= back[end]
+        ends.append(first + np.flatnonzero(on_path))
+        pieces.append(np.asarray(last_piece)[on_path])
+    return np.concatenate(ends), np.concatenate(pieces)
+
+
+def _best_steps(
+    vocabulary: PieceVocabulary, word: np.ndarray, gains: dict[tuple, float]
+) -> tuple[array, array]:
+    """For each character of a word, the last piece on the best path to it, and that piece's length.
+
+    The lattice is built a stretch at a time to save memory, while the paths run on across the
+    stretches. ``gains`` remembers the worth of each step from one piece to another.
+    """
+    best, last_piece, back = array("d"), array("i"), array("H")
+    for start in range(0, len(word), LATTICE_ROWS):
+        # A step looks back over two pieces at most.
+        origin = max(0, start - 2 * vocabulary.longest)
+        stretch = word[origin : start + LATTICE_ROWS]
+        lattice = _lattice(vocabulary, stretch, np.full(len(stretch), len(stretch)))
+        for end, options in enumerate(lattice[start - origin :].tolist(), start):
+            highest, chosen = -np.inf, 0
+            for column, piece in enumerate(options):
+                if piece == NO_PIECE and column:
+                    continue
+                before = end - column - 1
+                left = last_piece[before] if before >= 0 else None
+                if (gain := gains.get((left, piece))) is None:
+                    gain = _gain(vocabulary, lattice, before - origin, left, piece)
+                    gains[left, piece] = gain
+                total = gain if left is None else best[before] + gain
+                if total > highest:
+                    highest, chosen = total, column
+            best.append(highest)
+            last_piece.append(options[chosen])
+            back.append(chosen + 1)
+    return last_piece, back
+
+
+def _gain(
+    vocabulary: PieceVocabulary, lattice: np.ndarray, seam: int, left: int | None, piece: int
+) -> float:
+    """What a piece adds to a path that ends with ``left`` at the seam, or to the empty path."""
+    if not vocabulary.by_merges:
+        return float(np.maximum(vocabulary.scores[piece], vocabulary.unknown_score))
+    allowed = vocabulary.is_reachable[piece] and (
+        left is None or _stay_apart(vocabulary, lattice, *np.array([[seam], [left], [piece]]))[0]
+    )
+    return 0.0 if allowed else -np.inf
+
+
 def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One index for each distinct value, and which of those each value equals."""
     coded = pa.array(values).dictionary_encode()

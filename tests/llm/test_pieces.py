@@ -62,6 +62,20 @@ def test_long_texts_without_spaces_get_the_librarys_ids(vocabulary, library):
     assert pieces.encode(vocabulary, pa.array(texts)).to_pylist() == library.encode(texts)
 
 
+def test_long_runs_without_a_seam_get_the_librarys_ids(vocabulary, library):
+    generator = random.Random(3)
+    texts = ["a" * 4097, "a" * 140_001, "=" * 9001, " " * 9003 + "x", "the" * 3000, "éta" * 5000]
+    texts += ["".join(generator.choices(letters, k=20_000)) for letters in ("acgt", "аенот")]
+    texts += [f"short words, {'ab' * 5000} and {'-' * 5000} more"]
+    assert pieces.encode(vocabulary, pa.array(texts)).to_pylist() == library.encode(texts)
+
+
+def test_a_unigram_model_segments_a_long_run_whole():
+    ids = {" ": 256, "a": 257, "aaa": 258}
+    unigram = PieceVocabulary(ids, [0.0] * 256 + [-1.5] * 3, range(256), False)
+    assert pieces.encode(unigram, pa.array(["a" * 9000])).to_pylist() == [[256] + [258] * 3000]
+
+
 def test_a_unigram_model_takes_the_path_with_the_highest_score():
     generator = random.Random(1)
     longer = ("".join(generator.choices("abc", k=n % 3 + 2)) for n in range(40))
