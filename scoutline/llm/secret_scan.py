@@ -2,7 +2,8 @@
 
 Three base patterns find secrets by their shape. Beyond those, every long token is put through a
 battery of randomness tests in the encoding that it seems to be written in. Identifiers, paths and
-padding are dismissed as orderly, and what remains is reported as a key.
+padding are dismissed as orderly, and what remains is reported as a key. A token that fits no
+encoding, such as a URL path with both slashes and hyphens, is tested part by part.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from scoutline.llm.batches import text_or_empty
 from scoutline.llm.randomness import battery, infer_encoding, not_shown_orderly
-from scoutline.llm.spans import let, mask, matches, with_text
+from scoutline.llm.spans import let, mask, matches, running, with_text
 
 BASE_KINDS = ("assign", "access", "hex")
 ASSIGNED_NAME = r"""(?i:password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?"""
@@ -25,6 +26,11 @@ HEX_KEY = "[0-9a-f]{24,}+"
 # those that a base pattern reports whole.
 UNTESTED = f"^(?:[A-Z]?[a-z_/-]++|[A-Z_/-]++|[0-9+_/-]++|{ACCESS_KEY}|{HEX_KEY})=*$"
 
+# The words of a path that stand before and after a key, as in "keys/v1/…/revoke".
+PATH_WORDS = "(?:v[0-9]|[a-z]{3,}+)(?:[+/_-](?:v[0-9]|[a-z]++)(?![A-Za-z0-9]))*+"
+WORDS_BEFORE = f"^/*+{PATH_WORDS}[+/_-]"
+WORDS_AFTER = f"(?:[+/_-]{PATH_WORDS})?/?$"
+
 MASK = "[REDACTED]"
 
 
@@ -57,18 +63,19 @@ def secret_spans(text: Column, min_length: int = 20, rate: float = 0.01) -> Colu
 
     def scan(text: Column, tokens: Column) -> Column:
         assigned = found(matches(text, ASSIGNMENT, _has_any(text, ":", "=")), 0, after_name)
+        long_tokens = matches(text, pattern, F.exists(tokens, _is_testable))
         spans = F.concat(
             F.filter(assigned, lambda it: it["end"] - it["value_start"] >= MIN_ASSIGNED_CHARS),
             found(matches(text, ACCESS_KEY, F.size(tokens) > 0), 1),
             found(matches(text, HEX_KEY, F.exists(tokens, lambda it: it.rlike(HEX_KEY))), 2),
-            found(_random_tokens(text, pattern, F.exists(tokens, _is_testable), rate), 3),
+            found(_random_tokens(long_tokens, min_length, rate), 3),
         )
         return F.transform(F.sort_array(spans), lambda span: span.dropFields("rank"))
 
     if not 2 <= min_length <= 20:
         raise ValueError("The least length of a tested token must be from 2 to 20")
     # Access and hex keys lie within such tokens, so most texts are searched only once.
-    pattern = f"[A-Za-z0-9+/_-]{{{min_length},}}+={{0,2}}"
+    pattern = _token_pattern("+/_-", min_length)
     return let(
         text_or_empty(text),
         lambda it: let(F.regexp_extract_all(it, F.lit(pattern), 0), lambda long: scan(it, long)),
@@ -96,22 +103,71 @@ def _is_testable(token: Column) -> Column:
     return ~token.rlike(UNTESTED)
 
 
-def _random_tokens(text: Column, pattern: str, possible: Column, rate: float) -> Column:
+def _token_pattern(signs: str, min_length: int) -> str:
+    return f"[A-Za-z0-9{signs}]{{{min_length},}}+={{0,2}}"
+
+
+def _encodable_parts(span: Column, min_length: int) -> Column:
+    """A token itself or, if it has the signs of both base64 and base64url, its long parts.
+
+    A key may hold the signs of either encoding, so the token is split at each pair of signs alone
+    as well as at all four.
+    """
+    token = span["value"]
+
+    def placed(part: Column, offset: Column | int) -> Column:
+        borders = ((part[name] + offset).alias(name) for name in ("start", "end"))
+        return F.struct(*borders, part["value"].alias("value"))
+
+    def parts(signs: str) -> Column:
+        found = matches(token, _token_pattern(signs, min_length))
+        return F.transform(found, lambda part: placed(part, span["start"]))
+
+    def parts_with(signs: str) -> Column:
+        return F.filter(parts(signs), lambda part: _has_any(part["value"], *signs))
+
+    is_mixed = _has_any(token, "+", "/") & _has_any(token, "_", "-")
+    split = F.concat(parts(""), parts_with("+/"), parts_with("_-"))
+    return F.when(is_mixed, split).otherwise(F.array(placed(span, 0)))
+
+
+def _without_covered(spans: Column) -> Column:
+    """Drop the spans that add nothing to another one, or only the words of a path."""
+
+    def keyed(span: Column) -> Column:
+        before, after = (
+            F.length(F.regexp_extract(span["value"], words, 0))
+            for words in (WORDS_BEFORE, WORDS_AFTER)
+        )
+        start = span["start"] + before
+        end = F.greatest(span["end"] - after, start)
+        return F.struct(start, -end, before + after, end.alias("end"), span.alias("span"))
+
+    def uncovered(ordered: Column) -> Column:
+        def beyond(ends: Column) -> Column:
+            return F.filter(ordered, lambda it, i: (i == 0) | (it["end"] > F.get(ends, i - 1)))
+
+        return let(running(ordered["end"], F.greatest), beyond)
+
+    return let(F.sort_array(F.transform(spans, keyed)), uncovered)["span"]
+
+
+def _random_tokens(tokens: Column, min_length: int, rate: float) -> Column:
     def test(span: Column, token: Column) -> Column:
         def in_encoding(encoding: Column) -> Column:
-            tested = F.struct(
+            return F.struct(
                 span["start"].alias("start"),
                 span["end"].alias("end"),
+                span["value"].alias("value"),
                 F.concat(F.lit("random_"), encoding["name"]).alias("kind"),
                 battery(token, encoding["alphabet"]).alias("p_value"),
             )
-            return F.when(encoding.isNotNull(), tested)
 
         return let(infer_encoding(token), in_encoding)
 
     def test_unpadded(span: Column) -> Column:
         return let(F.btrim(span["value"], F.lit("=")), lambda token: test(span, token))
 
-    candidates = F.filter(matches(text, pattern, possible), lambda it: _is_testable(it["value"]))
-    tested = F.filter(F.transform(candidates, test_unpadded), lambda it: it.isNotNull())
-    return not_shown_orderly(tested, rate)
+    parts = F.flatten(F.transform(tokens, lambda span: _encodable_parts(span, min_length)))
+    candidates = F.filter(parts, lambda it: _is_testable(it["value"]))
+    return _without_covered(not_shown_orderly(F.transform(candidates, test_unpadded), rate))

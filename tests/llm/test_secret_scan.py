@@ -63,6 +63,27 @@ def test_random_keys_are_found_in_every_encoding(spark):
     assert sum(kinds[0].endswith(name) for (name, _), kinds in zip(keys, found) if kinds) >= 450
 
 
+def test_keys_are_masked_within_tokens_that_fit_no_encoding(spark):
+    # These keys and addresses are made up for the test.
+    generator = random.Random(4)
+    a, b, c = ("".join(generator.choices(randomness.ENCODINGS["base62"], k=13)) for _ in range(3))
+    keys = [a + b + c, f"{a}-{b}_{c}", f"{a}/{b}+{c}=", f"{a}-{b}{c}"]
+    cases = [
+        ("😀 https://host/v1/api-keys/{}", keys[0]),
+        ("https://host/my-service/v1/{0}/roll-over/{0}/ twice", keys[0]),
+        ("/srv/backup-of-the-signing-key-{}/current/settings", keys[0]),
+        ("https://host/v1/api-keys/{}/revoke", keys[1]),
+        ("signing_key-{}", keys[2]),
+        ("https://host/v1/api-keys/{}", keys[3]),
+        ("https://host/v1/api-docs/AbstractSingletonProxyFactoryBean", ""),
+        ("https://host/blog/2024/2024-05-01-meeting-notes-final", ""),
+    ]
+    texts = [text.format(key) for text, key in cases]
+    rows = in_id_order(redact_secrets(documents(spark, texts)))
+    assert [row.text for row in rows] == [text.format("[REDACTED]") for text, _ in cases]
+    assert list(map(len, kinds_found(spark, texts))) == [text.count("{") for text, _ in cases]
+
+
 def test_orderly_tokens_are_left_alone(spark):
     tokens = [
         "AbstractSingletonProxyFactoryBean",
