@@ -2,7 +2,8 @@
 
 What is an ordinary word length or share of symbols differs between languages and sources, so no
 rule has a fixed cutoff. Each measure is sketched per group, and a document fails a rule if it lies
-far outside the quartiles of its group.
+far outside the quartiles of its group. How far follows from the tails of the group's ordinary
+documents, since the quartiles coincide for anything that most documents lack, such as digits.
 
 A sketch is a set of counts in logarithmic bins (DDSketch; Masson, Rim and Lee, 2019). Sketches
 merge by adding their counts, so the limits do not depend on how the rows were partitioned.
@@ -12,7 +13,7 @@ from __future__ import annotations
 
 import math
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -42,19 +43,17 @@ MAX_REPEATED_PERCENT = 50
 BIN_GROWTH = math.log(1.02)
 RESOLUTION = 1e-3
 
+# The share of a group's ordinary documents that lies beyond the end of each tail.
+TAIL = 0.01
+
 
 @dataclass(frozen=True)
 class Rule:
-    """A ratio of two counts that must not be unusually high, or unusually low either.
-
-    ``least_spread`` stands in for the interquartile range of a group in which nearly all documents
-    agree, as when none has a symbol, so that a small difference does not make an outlier.
-    """
+    """A ratio of two counts that must not be unusually high, or unusually low either."""
 
     name: str
     count: str
     per: str
-    least_spread: float
     two_sided: bool = False
 
     def value(self) -> Column:
@@ -62,13 +61,13 @@ class Rule:
 
 
 RULES = (
-    Rule("word_length", "word_chars", "n_words", 0.6, two_sided=True),
-    Rule("symbols", "n_symbols", "n_words", 0.04),
-    Rule("duplicate_lines", "n_dup_lines", "n_lines", 0.1),
-    Rule("repeated_words", "n_repeat_words", "n_words", 0.1),
-    Rule("capitals", "n_capitals", "word_chars", 0.05),
-    Rule("punctuation", "n_punctuation", "word_chars", 0.03),
-    Rule("digits", "n_digits", "word_chars", 0.08),
+    Rule("word_length", "word_chars", "n_words", two_sided=True),
+    Rule("symbols", "n_symbols", "n_words"),
+    Rule("duplicate_lines", "n_dup_lines", "n_lines"),
+    Rule("repeated_words", "n_repeat_words", "n_words"),
+    Rule("capitals", "n_capitals", "word_chars"),
+    Rule("punctuation", "n_punctuation", "word_chars"),
+    Rule("digits", "n_digits", "word_chars"),
 )
 
 # The bytes that each count of characters takes in. Continuation bytes begin no code point.
@@ -94,22 +93,28 @@ def judge_quality(
     a limit passes, and repeated rows each count and each get a verdict. No rows give no rows.
     """
     measured = materialize(_measure(docs, F.col("doc_id")), "text-measures")
-    limits = adaptive_limits(sketch_measures(measured, rules), rules, reach, min_group)
-    return _with_verdict(measured, limits, rules)
+    return _with_verdict(measured, _learn_limits(measured, rules, reach, min_group), rules, reach)
 
 
 def filter_by_quality(
     docs: DataFrame, rules: Sequence[Rule] = RULES, reach: float = 3.0, min_group: int = 30
 ) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns."""
-    limits = adaptive_limits(sketch_measures(_measure(docs), rules), rules, reach, min_group)
+    limits = _learn_limits(materialize(_measure(docs), "text-measures"), rules, reach, min_group)
     measured = _measure(docs, F.struct("*").alias("row"))
-    return _with_verdict(measured, limits, rules).where("kept").select("row.*")
+    return _with_verdict(measured, limits, rules, reach).where("kept").select("row.*")
+
 
+def sketch_measures(
+    measured: DataFrame, rules: Sequence[Rule] = RULES, only: Column | None = None
+) -> DataFrame:
+    """A sketch for each group and rule, of the documents that pass the base rules.
 
-def sketch_measures(measured: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """A sketch for each group and rule, of the documents that pass the base rules."""
+    Those that fail ``only`` get a null bin: they add to their group's size, not to its quantiles.
+    """
     bins = [F.round(F.log1p(rule.value() / RESOLUTION) / BIN_GROWTH).cast("int") for rule in rules]
+    if only is not None:
+        bins = [F.when(only, it) for it in bins]
     named = F.map_from_arrays(F.lit([rule.name for rule in rules]), F.array(*bins))
     binned = measured.where("NOT base_failed").select(*GROUP, F.explode(named).alias("rule", "bin"))
     return binned.groupBy(*GROUP, "rule", "bin").agg(F.count("*").alias("n"))
@@ -120,10 +125,14 @@ def merge_sketches(sketches: DataFrame, by: Sequence[str]) -> DataFrame:
     return sketches.groupBy(*by, "rule", "bin").agg(F.sum("n").alias("n"))
 
 
-def sketch_quartiles(sketches: DataFrame, by: Sequence[str]) -> DataFrame:
-    """``n``, ``q1`` and ``q3`` of each merged sketch. A sketch has some hundred bins at most."""
+def sketch_quartiles(sketches: DataFrame, by: Sequence[str], tail: float = TAIL) -> DataFrame:
+    """``n``, ``q1`` and ``q3`` of each merged sketch. A sketch has some hundred bins at most.
+
+    ``bottom`` and ``top`` are the quantiles that leave out the share ``tail`` at either end.
+    """
     sketch = Window.partitionBy(*by, "rule")
-    reached = F.sum("n").over(sketch.orderBy("bin")) / F.sum("n").over(sketch)
+    n_binned = F.sum(F.when(F.col("bin").isNotNull(), F.col("n")))
+    reached = n_binned.over(sketch.orderBy("bin")) / n_binned.over(sketch)
     value = F.expm1(F.col("bin") * BIN_GROWTH) * RESOLUTION
     return (
         merge_sketches(sketches, by)
@@ -133,15 +142,18 @@ def sketch_quartiles(sketches: DataFrame, by: Sequence[str]) -> DataFrame:
             F.sum("n").alias("n"),
             F.min(F.when(F.col("reached") >= 0.25, value)).alias("q1"),
             F.min(F.when(F.col("reached") >= 0.75, value)).alias("q3"),
+            F.min(F.when(F.col("reached") >= tail, value)).alias("bottom"),
+            F.min(F.when(F.col("reached") >= 1 - tail, value)).alias("top"),
         )
     )
 
 
 def adaptive_limits(
-    sketches: DataFrame, rules: Sequence[Rule] = RULES, reach: float = 3.0, min_group: int = 30
+    sketches: DataFrame, reach: float = 3.0, min_group: int = 30, tail: float = 0.25
 ) -> DataFrame:
-    """Each group's ``limits``: by rule, ``reach`` interquartile ranges beyond the quartiles.
+    """Each group's ``limits``: by rule, the quartiles and the values ``reach`` spreads beyond.
 
+    The spread is the interquartile range, or the length of the tail on that side if it is longer.
     A group of fewer than ``min_group`` documents takes those of its language's merged sketches,
     and if these are too few as well, those of the whole corpus.
     """
@@ -153,11 +165,14 @@ def adaptive_limits(
             "source": F.when(level == "source", F.col("source")),
         }
     )
-    least_spread = F.create_map(*(F.lit(v) for r in rules for v in (r.name, r.least_spread)))
-    margin = reach * F.greatest(F.col("q3") - F.col("q1"), least_spread[F.col("rule")])
-    fence = F.struct((F.col("q1") - margin).alias("low"), (F.col("q3") + margin).alias("high"))
+    q1, q3 = F.col("q1"), F.col("q3")
+    # The tail of a merged sketch may be a whole group of another kind, so it is the last resort.
+    by_tail = (level == "source") | (q1 == q3)
+    low = q1 - reach * F.greatest(q3 - q1, F.when(by_tail, q1 - F.col("bottom")))
+    high = q3 + reach * F.greatest(q3 - q1, F.when(by_tail, F.col("top") - q3))
+    fence = F.struct(low.alias("low"), q1, q3, high.alias("high"))
     fences = materialize(
-        sketch_quartiles(widened, ["level", *GROUP])
+        sketch_quartiles(widened, ["level", *GROUP], tail)
         .groupBy("level", *GROUP, "n")
         .agg(F.map_from_entries(F.collect_list(F.struct("rule", fence))).alias("limits")),
         "quality-limits",
@@ -172,11 +187,37 @@ def adaptive_limits(
     )
 
 
-def _with_verdict(measured: DataFrame, limits: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def _learn_limits(
+    measured: DataFrame, rules: Sequence[Rule], reach: float, min_group: int
+) -> DataFrame:
+    """Limits from each group's tails, once the quartiles have screened out the junk in them."""
+    rough = adaptive_limits(sketch_measures(measured, rules), reach, min_group)
+    screened = _with_verdict(measured, rough, rules, reach, _sampling_error)
+    return adaptive_limits(sketch_measures(screened, rules, F.col("kept")), reach, min_group, TAIL)
+
+
+def _sampling_error(n: Column) -> Column:
+    """The largest standard error that a share of ``n`` items can have."""
+    return F.try_divide(F.lit(0.5), F.sqrt(n))
+
+
+def _one_item(n: Column) -> Column:
+    """The smallest step of a share of ``n`` items, so that a stray symbol makes no outlier."""
+    return F.try_divide(F.lit(1.0), n)
+
+
+def _with_verdict(
+    measured: DataFrame,
+    limits: DataFrame,
+    rules: Sequence[Rule],
+    reach: float,
+    least_spread: Callable[[Column], Column] = _one_item,
+) -> DataFrame:
     def name_if_broken(rule: Rule) -> Column:
-        fence = F.col("limits")[rule.name]
-        too_low = (rule.value() < fence["low"]) & F.lit(rule.two_sided)
-        return F.when((rule.value() > fence["high"]) | too_low, rule.name)
+        fence, margin = F.col("limits")[rule.name], reach * least_spread(F.col(rule.per))
+        too_low = rule.value() < F.least(fence["low"], fence["q1"] - margin)
+        too_high = rule.value() > F.greatest(fence["high"], fence["q3"] + margin)
+        return F.when(too_high | too_low & F.lit(rule.two_sided), rule.name)
 
     return (
         attach(measured, limits, GROUP)

@@ -66,12 +66,30 @@ def test_limits_follow_the_source_and_small_groups_borrow_them(spark, as_if_larg
     assert values(quality.filter_by_quality(docs), "doc_id") == list(range(len(ordinary)))
 
 
+def test_margins_follow_the_group_even_where_its_quartiles_are_zero(spark):
+    generator = random.Random(4)
+
+    def text(n_duplicates=0, extra=""):
+        lines = prose(generator, 100 - n_duplicates, length=8)
+        for place in range(n_duplicates):
+            lines.insert(3 * place + 3, lines[0])
+        return "\n".join(lines) + extra
+
+    ordinary = [(text(), source) for source in ("prose", "songs") for _ in range(200)]
+    ordinary += [(text(n), "songs") for n in (*range(1, 15), 28, 32)]
+    ordinary += [(text(1), "prose"), (text(extra=" 5%"), "prose")]
+    outliers = [(text(28), "prose") for _ in range(20)] + [(text(extra=" #" * 10), "prose")]
+    rows = [(i, it, "en", source, None) for i, (it, source) in enumerate(ordinary + outliers)]
+    kept = quality.filter_by_quality(frame(spark, rows, DOCUMENTS))
+    assert values(kept, "doc_id") == list(range(len(ordinary)))
+
+
 def test_merged_sketches_give_the_quartiles_of_the_whole(spark):
     ratios = np.random.default_rng(3).lognormal(size=4000)
     rows = [("en", f"part{i % 7}", False, ratio, 1) for i, ratio in enumerate(ratios)]
     schema = "lang string, source string, base_failed boolean, a double, b int"
     measured = frame(spark, rows, schema)
-    sketches = quality.sketch_measures(measured, [quality.Rule("ratio", "a", "b", 0.0)])
+    sketches = quality.sketch_measures(measured, [quality.Rule("ratio", "a", "b")])
     (found,) = quality.sketch_quartiles(sketches, ["lang"]).collect()
     assert found.n == 4000
     assert [found.q1, found.q3] == pytest.approx(np.quantile(ratios, [0.25, 0.75]), rel=0.015)
