@@ -6,6 +6,9 @@ and is merely counted.
 
 There is a posting for every word of the corpus, so postings travel packed, one row per chunk of
 texts and bucket. They go by shingle to be counted, and those that are shared return by document.
+
+Most documents of a corpus resemble no other, and part of their shingles is enough to prove it. So
+a slice of the hash range is counted first, and only the documents that it leaves in doubt post all.
 """
 
 from __future__ import annotations
@@ -36,7 +39,9 @@ from scoutline.llm.batches import (
     text_function,
     text_or_empty,
 )
+from scoutline.operators.lookup import attach
 from scoutline.session import shuffle_width
+from scoutline.sources.scratch import materialize
 
 HASH_BITS = 56
 CHUNK_BYTES = 4 * MEGABYTE
@@ -48,6 +53,13 @@ MAX_TASKS = 200_000
 HOT_SHINGLES = 65_536
 HOT_IN_CHUNK = 6
 
+# The slice is this much wider than the share of a set that may lack a match. That and the guess at
+# a word's length only change how the work is divided, never the result.
+SLICE_MARGIN = 1.5
+WORD_BYTES = 6
+
+_COUNT_BITS = 31
+
 PACKED = "bucket int, doc_ids binary, tokens binary"
 SETS = "doc_id long, n_rows long, n_shingles long, digest binary, n_prefix long, shared array<long>"
 
@@ -89,23 +101,52 @@ def shingle_count(text: Column, width: int) -> Column:
 def ordered_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """One row of ``SETS`` for each ``doc_id`` that is not null.
 
-    ``shared`` is the ascending tokens that occur elsewhere too, and the first ``n_prefix`` of them
+    ``shared`` is the ascending tokens that a possible partner has too, and the first ``n_prefix``
     lie in the prefix for the threshold. It is empty if the prefix has none, for then the document
     is similar to no other. Equal sets that are not empty have the same ``digest``.
     """
     texts = docs.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("long").alias("doc_id"), text_or_empty(F.col("text")).alias("text")
     )
+    screened = materialize(find_loners(texts, width, threshold), "screened")
+    loners = screened.where("is_loner").selectExpr(
+        *("doc_id", "1L AS n_rows", "n_shingles", "binary(NULL) AS digest"),
+        *("0L AS n_prefix", "CAST(array() AS array<long>) AS shared"),
+    )
+    in_doubt = screened.where("NOT is_loner").select("doc_id", "is_loner")
+    texts = attach(texts, in_doubt, ["doc_id"]).where("NOT is_loner").drop("is_loner")
+
     census = _take_census(texts, width)
-    buckets = max(math.ceil(census.postings / BUCKET_POSTINGS), shuffle_width(docs.sparkSession))
+    buckets = _bucket_count(texts, census.postings)
+    posted = texts.mapInArrow(lambda batches: _post(batches, width, census, buckets), PACKED)
+    by_shingle = _by_bucket(posted, buckets)
+    shared = by_shingle.applyInArrow(lambda it: _return_shared(it, buckets), PACKED)
+    sets = _by_bucket(shared, buckets).applyInArrow(lambda it: _assemble(it, threshold), SETS)
+    return sets.unionByName(loners)
 
-    def by_bucket(packed: DataFrame) -> GroupedData:
-        # Hashing so few keys would give some tasks several buckets and others none.
-        return packed.repartitionById(min(buckets, MAX_TASKS), "bucket").groupBy("bucket")
 
-    posted = texts.mapInArrow(lambda batches: _post(batches, width, census, buckets), PACKED)
-    shared = by_bucket(posted).applyInArrow(lambda it: _return_shared(it, buckets), PACKED)
-    return by_bucket(shared).applyInArrow(lambda it: _assemble(it, threshold), SETS)
+def find_loners(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+    """Each ``doc_id`` with ``is_loner`` and, if it is one, its ``n_shingles``. No null is allowed.
+
+    A loner has so many shingles in the slice that no other text has, that the rest of its set
+    cannot reach the threshold with any other. The other documents may or may not have a partner.
+    """
+    share = min(SLICE_MARGIN * float(1 - threshold) + 0.01, 1)
+    (n_bytes,) = texts.agg(F.sum(F.octet_length("text"))).first()
+    buckets = _bucket_count(texts, (n_bytes or 0) / WORD_BYTES * share)
+    posted = texts.mapInArrow(lambda batches: _post_slice(batches, width, share, buckets), PACKED)
+    met = _by_bucket(posted, buckets).applyInArrow(lambda it: _return_met(it, buckets), PACKED)
+    schema = "doc_id long, n_shingles long, is_loner boolean"
+    return _by_bucket(met, buckets).applyInArrow(lambda it: _judge(it, threshold), schema)
+
+
+def _bucket_count(texts: DataFrame, postings: float) -> int:
+    return max(math.ceil(postings / BUCKET_POSTINGS), shuffle_width(texts.sparkSession))
+
+
+def _by_bucket(packed: DataFrame, buckets: int) -> GroupedData:
+    # Hashing so few keys would give some tasks several buckets and others none.
+    return packed.repartitionById(min(buckets, MAX_TASKS), "bucket").groupBy("bucket")
 
 
 @dataclass(frozen=True)
@@ -163,6 +204,51 @@ def _is_uncounted(tokens: np.ndarray) -> np.ndarray:
     return tokens >> HASH_BITS == 0
 
 
+def _post_slice(
+    batches: Iterator[pa.RecordBatch], width: int, share: float, buckets: int
+) -> Iterator[pa.RecordBatch]:
+    """Send each shingle of the slice once per chunk, with a last bit that says if it is repeated.
+
+    A text's size and its number of shingles without that bit travel as one negative token.
+    """
+    for batch in batches:
+        for chunk in text_chunks(batch["text"], CHUNK_BYTES):
+            ids = batch["doc_id"][chunk].to_numpy()
+            hashes, sizes = shingle_hashes(batch["text"][chunk], width)
+            sliced = np.flatnonzero(hashes < int(share * 2**HASH_BITS))
+            sliced = sliced[np.argsort(hashes[sliced])]
+            firsts = np.flatnonzero(starts_run(hashes[sliced]))
+            is_repeated = np.diff(firsts, append=len(sliced)) > 1
+            hashes, owners = hashes[sliced[firsts]], owners_of(sizes)[sliced[firsts]]
+            n_alone = np.bincount(owners[~is_repeated], minlength=len(ids))
+            tokens = np.append(hashes << 1 | is_repeated, ~(sizes << _COUNT_BITS | n_alone))
+            bucket = _bucket_of(np.append(hashes, ids), buckets)
+            yield _pack(bucket, np.append(ids[owners], ids), tokens)
+
+
+def _return_met(packed: pa.Table, buckets: int) -> pa.Table:
+    """Pass the counts on, with a 0 for each shingle that was alone in its chunk but is not here."""
+    tokens = _unpack(packed["tokens"])
+    hashes = np.sort(tokens[tokens >= 0] >> 1)
+    has_met = pc.is_in(tokens, pa.array(hashes[~starts_run(hashes)] << 1))
+    returned = (tokens < 0) | np.asarray(has_met)
+    doc_ids = _unpack(packed["doc_ids"])[returned]
+    return pa.table(_pack(_bucket_of(doc_ids, buckets), doc_ids, np.minimum(tokens[returned], 0)))
+
+
+def _judge(packed: pa.Table, threshold: Fraction) -> pa.Table:
+    """Tell the loners among a bucket's documents. One that has several rows stays in doubt."""
+    ids, owners = np.unique(_unpack(packed["doc_ids"]), return_inverse=True)
+    tokens = _unpack(packed["tokens"])
+    has_met, counts = tokens == 0, np.zeros(len(ids), np.int64)
+    counts[owners[~has_met]] = ~tokens[~has_met]
+    sizes, n_alone = np.divmod(counts, 1 << _COUNT_BITS)
+    n_private = n_alone - np.bincount(owners[has_met], minlength=len(ids))
+    falls_short = (sizes - n_private) * threshold.denominator < sizes * threshold.numerator
+    is_loner = falls_short & (np.bincount(owners[~has_met], minlength=len(ids)) == 1)
+    return pa.table({"doc_id": ids, "n_shingles": sizes, "is_loner": is_loner})
+
+
 def _post(
     batches: Iterator[pa.RecordBatch], width: int, census: _Census, buckets: int
 ) -> Iterator[pa.RecordBatch]:

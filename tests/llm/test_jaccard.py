@@ -143,3 +143,13 @@ def test_each_filter_is_tighter_than_the_one_before():
 def test_a_threshold_that_would_link_everything_is_refused(spark):
     with pytest.raises(ValueError, match="threshold"):
         jaccard.jaccard_join(documents(spark, []), threshold=0)
+
+
+def test_a_slice_of_the_shingles_clears_unrelated_texts_and_no_linked_one(spark):
+    generator = random.Random(6)
+    texts = families(7, 10, 4, 60) + [" ".join(prose(generator, 900)) for _ in range(20)]
+    docs = documents(spark, texts).select("doc_id", "text").repartition(3)
+    screened = shingles.find_loners(docs, 5, Fraction(4, 5))
+    loners = dict(screened.where("is_loner").select("doc_id", "n_shingles").collect())
+    unlinked = {(i, size) for i, size, _, n_links, _ in by_brute_force(texts)[0] if not n_links}
+    assert set(range(40, 60)) <= set(loners) and set(loners.items()) <= unlinked
