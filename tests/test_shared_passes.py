@@ -67,3 +67,13 @@ def test_more_fits_take_no_more_passes_and_the_layout_changes_no_tree(spark, mon
     first, _ = cross_validate(scattered, [settings, replace(settings, learning_rate=0.2)], seed=1)
     assert served == [2] * 5 + [4] * 5
     assert first.fold_predictors == alone.fold_predictors
+
+
+def test_shared_passes_reach_the_regression_of_mllib_in_fewer_steps(spark, monkeypatch, tmp_path):
+    data = training_set(spark, 6000, "floor(abs(x * z + 3 * luck))", "log_loss")
+    (expected, by_mllib), (trial, model) = by_mllib_and_shared(data, monkeypatch)
+    assert steps_taken(model.predictor) < steps_taken(by_mllib.predictor)
+    assert trial.fold_losses == pytest.approx(expected.fold_losses, rel=2e-4)
+    found = predictions(spark, model)
+    assert found == pytest.approx(predictions(spark, by_mllib), abs=3e-3)
+    assert (predictions(spark, reloaded(spark, model, tmp_path)) == found).all()
