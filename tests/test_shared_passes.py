@@ -4,14 +4,18 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from scoutline.models import passes
+from scoutline.models.calibration import BINS, calibrate, calibrate_batch
 from scoutline.models.fitted import FittedModel
-from scoutline.models.learners import TreeSettings, steps_taken
+from scoutline.models.learners import Target, TreeSettings, steps_taken
+from scoutline.models.multinomial import QuadraticRegression
 from scoutline.models.specs import ModelSpec
 from scoutline.models.training_set import TrainingSet, build_training_set
 from scoutline.models.tuning import cross_validate, refit
 from scoutline.sources import versions
+from tests.support import frame, plan_of
 
 TREES = TreeSettings(0.3, n_estimators=6, num_leaves=8, min_child_samples=40, tolerance=0.02)
 YES_OR_NO = "int(x * x + z / 2 + luck / 3 > 0.4)", "log_loss"
@@ -77,3 +81,18 @@ def test_shared_passes_reach_the_regression_of_mllib_in_fewer_steps(spark, monke
     found = predictions(spark, model)
     assert found == pytest.approx(predictions(spark, by_mllib), abs=3e-3)
     assert (predictions(spark, reloaded(spark, model, tmp_path)) == found).all()
+
+
+def test_chances_are_calibrated_and_blended_a_batch_at_a_time(spark):
+    curves = np.linspace([0.1, 0.2, 0.3], 0.9, BINS).T.tolist()
+    regression = QuadraticRegression([[0, 1, 0], [1, 0, 0], [0, 0, -1]], steps=1)
+    raw = regression.predict(np.array([[-900.0, 0.3, 900.0]]))
+    rows = frame(spark, [(chances,) for chances in raw.tolist()], "p array<double>")
+    by_row = np.array([row[0] for row in rows.select(calibrate(F.col("p"), curves)).collect()])
+    assert (calibrate_batch(raw, curves) == by_row).all()
+
+    model = FittedModel(["x"], [0.0], Target(list("abc"), [0.5, 0.3, 0.2]), regression, curves)
+    scored = model.predict(frame(spark, [(-900.0,), (0.3,), (900.0,), (None,)], "x double"), "out")
+    expected = np.vstack((by_row / by_row.sum(axis=1, keepdims=True), model.target.baseline))
+    assert np.array([row.out for row in scored.collect()]) == pytest.approx(expected)
+    assert "lambdafunction" not in plan_of(scored)
