@@ -6,16 +6,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from scoutline.models import passes
+from scoutline.models import passes, tuning
 from scoutline.models.calibration import BINS, calibrate, calibrate_batch
 from scoutline.models.fitted import FittedModel
 from scoutline.models.learners import Target, TreeSettings, steps_taken
 from scoutline.models.multinomial import QuadraticRegression
 from scoutline.models.specs import ModelSpec
-from scoutline.models.training_set import TrainingSet, build_training_set
+from scoutline.models.training_set import TrainingSet, build_training_set, score_of
 from scoutline.models.tuning import cross_validate, refit
 from scoutline.sources import versions
-from tests.support import frame, plan_of
+from tests.support import frame, plan_of, work_done
 
 TREES = TreeSettings(0.3, n_estimators=6, num_leaves=8, min_child_samples=40, tolerance=0.02)
 YES_OR_NO = "int(x * x + z / 2 + luck / 3 > 0.4)", "log_loss"
@@ -96,3 +96,15 @@ def test_chances_are_calibrated_and_blended_a_batch_at_a_time(spark):
     expected = np.vstack((by_row / by_row.sum(axis=1, keepdims=True), model.target.baseline))
     assert np.array([row.out for row in scored.collect()]) == pytest.approx(expected)
     assert "lambdafunction" not in plan_of(scored)
+
+
+@pytest.mark.parametrize("target, loss", [(YES_OR_NO[0], "brier"), (NUMBER[0], "mae")])
+def test_all_held_out_losses_come_from_one_scan(spark, target, loss):
+    data = training_set(spark, 1000, target, loss)
+    stump = replace(TREES, n_estimators=1, num_leaves=2)
+    predictors = tuning._fit_in_shared_passes(data, [stump], [0, 1], seed=1)
+    with work_done(spark) as work:
+        losses = tuning._held_out_losses(data, predictors)
+    assert work["read"] == 1000
+    by_row = score_of(tuning._predict_fold(data, 1, predictors[stump, 1]), data.spec)
+    assert losses[stump, 1] == pytest.approx(by_row)
