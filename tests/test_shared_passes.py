@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scoutline.models import passes, tuning
-from scoutline.models.calibration import BINS, calibrate, calibrate_batch
+from scoutline.models.calibration import BINS, calibrate, calibrate_batch, fit_calibration
 from scoutline.models.fitted import FittedModel
 from scoutline.models.learners import Target, TreeSettings, steps_taken
 from scoutline.models.multinomial import QuadraticRegression
@@ -108,3 +108,15 @@ def test_all_held_out_losses_come_from_one_scan(spark, target, loss):
     assert work["read"] == 1000
     by_row = score_of(tuning._predict_fold(data, 1, predictors[stump, 1]), data.spec)
     assert losses[stump, 1] == pytest.approx(by_row)
+
+
+def test_calibration_scans_the_rows_once_for_all_folds(spark, monkeypatch):
+    monkeypatch.setattr(TrainingSet, "shares_passes", True)
+    data = training_set(spark, 1000, *YES_OR_NO)
+    (trial,) = cross_validate(data, [replace(TREES, n_estimators=1)], seed=1)
+    monkeypatch.setattr(tuning, "boost_together", lambda *_: [None])
+    with work_done(spark) as work:
+        curves = refit(data, trial, seed=1).calibration
+    assert work["read"] == 1000
+    first, second = (tuning._predict_fold(data, *it) for it in enumerate(trial.fold_predictors))
+    assert np.array(curves) == pytest.approx(np.array(fit_calibration(first.union(second))))
