@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from scoutline.plans.prepare import select_pitches
 from scoutline.session import run_together
 from scoutline.settings import Period
-from scoutline.sources import files, scratch, versions
+from scoutline.sources import csv_files, files, scratch, versions
 from scoutline.sources.csv_files import publish_csv, read_published_csv
 from scoutline.sources.inputs import open_input, open_pitches
 from scoutline.sources.partitioned_table import BucketedTable, PartitionedTable
@@ -217,3 +217,11 @@ def test_a_jobs_scratch_tables_go_with_it_and_others_stay(spark):
         (passing,) = run_together(spark, lambda: scratch.materialize(lasting, "passing"))
         assert files.exists(spark, passing.inputFiles()[0])
     assert not files.exists(spark, passing.inputFiles()[0]) and lasting.count() == 3
+
+
+def test_one_tasks_csv_rows_are_read_back_by_several(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "MAX_FILE_ROWS", 100)
+    publish_csv(spark.range(0, 450, 1, 1).selectExpr("id", "'two\nlines' AS name"), str(tmp_path))
+    rows = read_published_csv(spark, str(tmp_path))
+    assert values(rows.groupBy(F.input_file_name()).count(), "count") == [50, 100, 100, 100, 100]
+    assert rows.rdd.getNumPartitions() > 1 and values(rows, "id") == list(range(450))
