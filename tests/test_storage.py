@@ -225,3 +225,11 @@ def test_one_tasks_csv_rows_are_read_back_by_several(spark, tmp_path, monkeypatc
     rows = read_published_csv(spark, str(tmp_path))
     assert values(rows.groupBy(F.input_file_name()).count(), "count") == [50, 100, 100, 100, 100]
     assert rows.rdd.getNumPartitions() > 1 and values(rows, "id") == list(range(450))
+
+
+def test_compressed_csv_is_about_half_the_size_and_reads_back_the_same(spark, tmp_path):
+    rows = spark.range(0, 5000, 1, 2).selectExpr("id", "xxhash64(id) / 1e17 AS x")
+    plain = publish_csv(rows, str(tmp_path / "plain")).folder
+    packed = publish_csv(rows, str(tmp_path / "packed"), compressed=True).folder
+    assert files.size_in_bytes(spark, packed) < 0.55 * files.size_in_bytes(spark, plain)
+    assert sorted(read_published_csv(spark, str(tmp_path / "packed")).collect()) == rows.collect()
