@@ -4,17 +4,29 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Collection, Iterable, Sequence
+from contextlib import AbstractContextManager
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoutline.session import with_settings
 from scoutline.sources import files, versions
 from scoutline.sources.schemas import Schema, conform, ddl
 
 _SMALL_FOLDER_BYTES = 1024**3
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+# Rows that wait in a sort take some 25 times the room that they take in Parquet.
+SORTABLE_SPLIT_BYTES = 16 * 1024**2
+
+
+def sortable_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, give no task more of a scan than it can sort without spilling."""
+    configured = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    smaller = {"spark.sql.files.maxPartitionBytes": str(SORTABLE_SPLIT_BYTES)}
+    return with_settings(spark, smaller if SORTABLE_SPLIT_BYTES < configured else {})
+
 
 def seasons_of(rows: DataFrame) -> list[int | None]:
     """The distinct seasons of the rows; there cannot be more than there are years."""
@@ -129,7 +141,8 @@ class PartitionedTable:
             ordered = ordered.sortWithinPartitions(*order)
 
         def write(folder: str) -> dict[str, Any]:
-            ordered.write.partitionBy(*self.partition_by).parquet(folder)
+            with sortable_splits(self.spark):
+                ordered.write.partitionBy(*self.partition_by).parquet(folder)
             if expected is not None and self._folders() != expected:
                 raise RuntimeError(f"Another job has changed {self.path}; this write is abandoned")
             return {"folders": kept + self._partition_folders(folder)}

@@ -73,7 +73,8 @@ def work_done(spark: SparkSession) -> Iterator[dict[str, int]]:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker = context.statusTracker()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    ids = {stage for job in jobs for stage in job.stageIds}
+    # In a long session Spark forgets skipped stages first. They have read and shuffled nothing.
+    ids = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
     stages = [context._jsc.sc().statusStore().lastStageAttempt(stage) for stage in ids]
     work["read"] = sum(stage.inputRecords() for stage in stages)
     work["shuffled"] = sum(stage.shuffleWriteRecords() for stage in stages)

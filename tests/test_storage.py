@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from scoutline.plans.prepare import select_pitches
 from scoutline.session import run_together
 from scoutline.settings import Period
-from scoutline.sources import csv_files, files, scratch, versions
+from scoutline.sources import csv_files, files, partitioned_table, scratch, versions
 from scoutline.sources.csv_files import publish_csv, read_published_csv
 from scoutline.sources.inputs import open_input, open_pitches
 from scoutline.sources.partitioned_table import BucketedTable, PartitionedTable
@@ -233,3 +233,14 @@ def test_compressed_csv_is_about_half_the_size_and_reads_back_the_same(spark, tm
     packed = publish_csv(rows, str(tmp_path / "packed"), compressed=True).folder
     assert files.size_in_bytes(spark, packed) < 0.55 * files.size_in_bytes(spark, plain)
     assert sorted(read_published_csv(spark, str(tmp_path / "packed")).collect()) == rows.collect()
+
+
+def test_a_write_sorts_bounded_splits_and_restores_the_session(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitioned_table, "SORTABLE_SPLIT_BYTES", 1024**2)
+    session, setting = spark.newSession(), "spark.sql.files.maxPartitionBytes"
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    source = session.range(0, 40, 1, 4).selectExpr("2024 AS season", "id")
+    lines = PartitionedTable(session, str(tmp_path / "table"), {"season": "int", "id": "bigint"})
+    lines.replace(scratch.write_and_reopen(source, str(tmp_path / "source")))
+    assert len(lines.read().inputFiles()) == 4 and values(lines.read(), "id") == list(range(40))
+    assert session.conf.get(setting, None) is None
