@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scoutline.operators.lookup import join_null_safe
+from scoutline.operators.lookup import attach
 from scoutline.sources.partitioned_table import PartitionedTable, in_seasons
 from scoutline.sources.pitch_store import PitchStore
 from scoutline.sources.schemas import FEED
@@ -37,7 +37,8 @@ def keep_first_deliveries(pitches: DataFrame, path: str, run: StreamRun) -> Stre
     """Append the pitches that have not been delivered before, however long ago that was.
 
     A repeat has the date and id of its original. So only the stored rows of the batch's game days
-    are read, as Parquet's statistics rule out the others, and only those with its ids are shuffled.
+    are read, as Parquet's statistics rule out the others. The ids are counted on their own, and
+    only the rows of an id that comes more than once are shuffled whole.
     """
     table = first_delivery_table(pitches.sparkSession, path)
 
@@ -45,12 +46,15 @@ def keep_first_deliveries(pitches: DataFrame, path: str, run: StreamRun) -> Stre
         days = [row.game_date for row in batch.select("game_date").distinct().collect()]
         same_days = F.col("game_date").isin([day.isoformat() for day in days if day])
         stored = table.read().where(in_seasons({day and day.year for day in days}))
-        ids = batch.select("pitch_id").distinct()
-        known = join_null_safe(
-            stored.where(same_days | F.isnull("game_date")), ids, ["pitch_id"], "left_semi"
-        ).selectExpr(*FEED, "true AS is_old")
+        known = stored.where(same_days | F.isnull("game_date")).selectExpr(*FEED, "true AS is_old")
+        rows = known.union(batch.selectExpr("*", "false"))
+        # Nearly all ids are distinct, so counting them ahead of the shuffle would only spill.
+        ids = rows.select("pitch_id", "is_old").repartition("pitch_id").groupBy("pitch_id")
+        repeated = ids.agg(F.expr("count(*) > 1 AND NOT min(is_old) AS repeats")).where("repeats")
+        marked = attach(rows, repeated, ["pitch_id"], sparse=True)
         # One grouping finds the repeats both within the batch and of stored rows.
-        distinct = known.union(batch.selectExpr("*", "false")).groupBy(*FEED)
-        table.append(with_season(distinct.agg(F.max("is_old").alias("is_old")).where("NOT is_old")))
+        distinct = marked.where("repeats").groupBy(*FEED).agg(F.max("is_old").alias("is_old"))
+        single = marked.where("repeats IS NULL").drop("repeats")
+        table.append(with_season(single.unionByName(distinct).where("NOT is_old")))
 
     return run.for_each_batch(pitches.selectExpr(*FEED), append_new, table.compact)

@@ -78,6 +78,7 @@ def work_done(spark: SparkSession) -> Iterator[dict[str, int]]:
     stages = [context._jsc.sc().statusStore().lastStageAttempt(stage) for stage in ids]
     work["read"] = sum(stage.inputRecords() for stage in stages)
     work["shuffled"] = sum(stage.shuffleWriteRecords() for stage in stages)
+    work["shuffled_bytes"] = sum(stage.shuffleWriteBytes() for stage in stages)
 
 
 def run_sql(sql: str, folder: str, **results: pa.Table) -> pa.Table:

@@ -4,6 +4,7 @@ import os
 import shutil
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,7 +17,7 @@ from scoutline.sources.schemas import FEED
 from scoutline.sources.tables import read_table, stream_table
 from scoutline.streaming import feed, scores
 from scoutline.streaming.runs import StreamRun
-from tests.support import assert_same_rows, pitch, run_sql, table, values
+from tests.support import assert_same_rows, pitch, run_sql, table, values, work_done
 
 
 def forget_last_commit(run):
@@ -124,3 +125,16 @@ def test_downloads_are_loaded_once_as_they_land_however_old_their_timestamps(
     loaded = values(store.pitches(), "file_name", "pitch_id")
     assert loaded == [("a.csv", 1), ("b.csv", 1), ("b.csv", 4)]
     assert store.set_aside().collect() == [("a.csv", "2,3")]
+
+
+def test_pitches_that_come_once_are_not_shuffled_whole(spark, out):
+    doubles = [name for name, kind in FEED.items() if kind == "double"]
+    alike = table(spark, "pitches", [pitch(1)]).drop("pitch_id", *doubles)
+    measured = (f"xxhash64(id % 20000, '{name}') / 1e17 AS {name}" for name in doubles)
+    ids = spark.range(20_100).crossJoin(alike.hint("broadcast"))
+    batch = ids.selectExpr("*", "id % 20000 AS pitch_id", *measured)
+    at_once = SimpleNamespace(for_each_batch=lambda rows, handle, upkeep: handle(rows))
+    with work_done(spark) as work:
+        feed.keep_first_deliveries(batch, out, at_once)
+    assert work["shuffled_bytes"] < 30 * 20_000
+    assert values(feed.first_delivery_table(spark, out).read(), "pitch_id") == list(range(20_000))
