@@ -6,16 +6,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from scoutline.models import passes, tuning
+from scoutline.models import boosting, passes, tuning
 from scoutline.models.calibration import BINS, calibrate, calibrate_batch, fit_calibration
 from scoutline.models.fitted import FittedModel
 from scoutline.models.learners import Target, TreeSettings, steps_taken
 from scoutline.models.multinomial import QuadraticRegression
+from scoutline.models.pitch_models import TrainedModels
 from scoutline.models.specs import ModelSpec
 from scoutline.models.training_set import TrainingSet, build_training_set, score_of
 from scoutline.models.tuning import cross_validate, refit
 from scoutline.sources import versions
-from tests.support import frame, plan_of, work_done
+from tests.support import assert_same_rows, frame, plan_of, work_done
 
 TREES = TreeSettings(0.3, n_estimators=6, num_leaves=8, min_child_samples=40, tolerance=0.02)
 YES_OR_NO = "int(x * x + z / 2 + luck / 3 > 0.4)", "log_loss"
@@ -120,3 +121,29 @@ def test_calibration_scans_the_rows_once_for_all_folds(spark, monkeypatch):
     assert work["read"] == 1000
     first, second = (tuning._predict_fold(data, *it) for it in enumerate(trial.fold_predictors))
     assert np.array(curves) == pytest.approx(np.array(fit_calibration(first.union(second))))
+
+
+def test_five_models_score_a_batch_in_one_call(spark, monkeypatch):
+    def stump(features, target):
+        tree = boosting.Tree([[(0, 1, 0.1)]], [-0.5, 0.7])
+        trees = boosting.BoostedTrees([tree], 0.2, target.classes is not None, [0.25, 0.75])
+        return FittedModel(features, [0.3, -0.2], target, trees)
+
+    yes_or_no, classes = Target(["0", "1"], [0.6, 0.4]), Target(list("abc"), [0.5, 0.3, 0.2])
+    regression = QuadraticRegression([[0, 3, 0], [1, 0, 0], [0, 0, 2]], steps=1)
+    fitted = {
+        "swing": stump(["x", "z"], yes_or_no),
+        "strike": stump(["z", "k"], yes_or_no),
+        "contact": stump(["z", "x"], yes_or_no),
+        "exit_velocity": stump(["k", "z"], Target(None, [88.0])),
+        "outcome": FittedModel(["z"], [0.1], classes, regression),
+    }
+    models = TrainedModels(fitted, {"a": 0.4, "b": None, "c": -0.1}, [])
+    pitches = noisy_rows(spark, 300).repartition(2).selectExpr(
+        "x", "if(luck > 0.5, NULL, z) AS z", "k", "if(k = 0, NULL, 90D) AS launch_speed"
+    )
+    scored = models.predict(pitches)
+    assert plan_of(scored).count("apply(") == 1 and "lambdafunction" not in plan_of(scored)
+    found = scored.toArrow()
+    monkeypatch.setattr(FittedModel, "takes_batches", False)
+    assert_same_rows(found, models.predict(pitches))
