@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from scoutline.models import boosting, passes, tuning
+from scoutline.models import boosting, multinomial, passes, tuning
 from scoutline.models.calibration import BINS, calibrate, calibrate_batch, fit_calibration
 from scoutline.models.fitted import FittedModel
 from scoutline.models.learners import Target, TreeSettings, steps_taken
@@ -147,3 +147,14 @@ def test_five_models_score_a_batch_in_one_call(spark, monkeypatch):
     found = scored.toArrow()
     monkeypatch.setattr(FittedModel, "takes_batches", False)
     assert_same_rows(found, models.predict(pitches))
+
+
+def test_regressions_on_the_same_rows_share_their_moments(spark, monkeypatch):
+    data = training_set(spark, 600, "floor(abs(x * z + 3 * luck))", "log_loss")
+    counter, moments = spark.sparkContext.accumulator(0), multinomial._moments
+    monkeypatch.setattr(multinomial, "_moments", lambda *it: counter.add(1) or moments(*it))
+    settings = [replace(TREES, min_child_samples=n) for n in (10, 20, 40, 80)]
+    fitted = tuning._fit_in_shared_passes(data, settings, [0], seed=1)
+    assert counter.value == 2
+    sizes = [np.linalg.norm(np.array(it.coefficients)[:, 1:]) for it in fitted.values()]
+    assert sizes == sorted(set(sizes), reverse=True)
