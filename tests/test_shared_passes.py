@@ -158,3 +158,14 @@ def test_regressions_on_the_same_rows_share_their_moments(spark, monkeypatch):
     assert counter.value == 2
     sizes = [np.linalg.norm(np.array(it.coefficients)[:, 1:]) for it in fitted.values()]
     assert sizes == sorted(set(sizes), reverse=True)
+
+
+def test_passes_scan_plain_columns_and_get_the_same_rows(spark, monkeypatch):
+    monkeypatch.setattr(TrainingSet, "shares_passes", True)
+    data = training_set(spark, 700, *YES_OR_NO)
+    for rows in (data.without_each([0, 1]), data.without_each([None]), data.in_each_fold()):
+        assert "array" not in plan_of(rows)
+    block = passes.Examples.of(data.in_each_fold().toArrow())
+    found = zip(block.inputs.T.tolist(), block.labels.tolist(), block.weights.T.tolist())
+    assert sorted(found) == sorted(data.rows.select("inputs", "label", "in_fold").collect())
+    assert block.weights.sum() == 800
