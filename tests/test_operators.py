@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from scoutline.operators import lookup
+from scoutline.operators import fingerprints, lookup
 from scoutline.operators.cohorts import fill_with_mean, with_scale_grades
 from scoutline.operators.isotonic import isotonic_rates
 from scoutline.operators.percentiles import exact_percentiles
@@ -119,3 +119,14 @@ def test_isotonic_fit_matches_the_max_min_formula(points):
         for at in scores
     ]
     assert isotonic_rates(scores, events, trials) == pytest.approx(expected)
+
+
+def test_fingerprints_add_whole_hashes_without_decimals(skewed):
+    rows = skewed.select("key", "id")
+    total = "sum(CAST(xxhash64(key, key IS NULL, id, id IS NULL) AS DECIMAL(28)))"
+    digest = F.expr(f"concat_ws(':', count(*), {total})")
+    by_key = dict(rows.groupBy("key").agg(digest).collect())
+    assert fingerprints.fingerprints_by(rows, "key") == by_key
+    for some in (rows, rows.limit(0)):
+        assert fingerprints.fingerprint(some) == some.agg(digest).first()[0]
+    assert "decimal" not in plan_of(fingerprints._totals(rows, "key"))
