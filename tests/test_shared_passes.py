@@ -169,3 +169,21 @@ def test_passes_scan_plain_columns_and_get_the_same_rows(spark, monkeypatch):
     found = zip(block.inputs.T.tolist(), block.labels.tolist(), block.weights.T.tolist())
     assert sorted(found) == sorted(data.rows.select("inputs", "label", "in_fold").collect())
     assert block.weights.sum() == 800
+
+
+def test_settings_that_agree_so_far_share_their_sums(spark, monkeypatch):
+    data, n_sums, root_sums = training_set(spark, 1000, *YES_OR_NO), [], boosting._root_sums
+    counter = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(boosting, "_root_sums", lambda *it: counter.add(1) or root_sums(*it))
+    settings = [replace(TREES, n_estimators=2, learning_rate=rate) for rate in (0.1, 0.2, 0.3)]
+    settings.append(replace(settings[0], min_child_samples=300))
+
+    def fit(*candidates):
+        counter.value = 0
+        fitted = tuning._fit_in_shared_passes(data, candidates, [0], seed=1)
+        n_sums.append(counter.value)
+        return fitted
+
+    alone = {task: trees for it in settings for task, trees in fit(it).items()}
+    assert fit(*settings) == alone
+    assert n_sums == [3, 3, 3, 3, 1 + 2 + 4]
