@@ -187,3 +187,20 @@ def test_settings_that_agree_so_far_share_their_sums(spark, monkeypatch):
     alone = {task: trees for it in settings for task, trees in fit(it).items()}
     assert fit(*settings) == alone
     assert n_sums == [3, 3, 3, 3, 1 + 2 + 4]
+
+
+@pytest.mark.parametrize("n_rows", [0, 1, 203])
+def test_trees_compare_the_rows_with_each_cut_once(n_rows):
+    compared = []
+
+    class Watched(np.ndarray):
+        def __gt__(self, cut):
+            compared.append(cut)
+            return np.asarray(self) > cut
+
+    x, z = inputs = np.random.default_rng(1).integers(0, 9, (2, n_rows))
+    first = boosting.Tree([[(0, 0, 4)], [(0, 1, 2), (1, 1, 2)]], [1, 2, 3, 4])
+    second = boosting.Tree([[(0, 1, 2)], [(1, 0, 4)]], [10, 20, 30, 40])
+    margins = boosting._margins([first, second, boosting.Tree([], [100])], inputs.view(Watched))
+    expected = 101 + 2 * (x > 4) + (z > 2) + np.where(z > 2, 30 + 10 * (x > 4), 10)
+    assert margins.tolist() == expected.tolist() and compared == [4, 2]
