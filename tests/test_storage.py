@@ -244,3 +244,10 @@ def test_a_write_sorts_bounded_splits_and_restores_the_session(spark, tmp_path,
     lines.replace(scratch.write_and_reopen(source, str(tmp_path / "source")))
     assert len(lines.read().inputFiles()) == 4 and values(lines.read(), "id") == list(range(40))
     assert session.conf.get(setting, None) is None
+
+
+def test_compressed_csv_spends_little_on_keys_that_repeat(spark, tmp_path):
+    rows = spark.range(0, 5000, 1, 1).selectExpr("xxhash64(id DIV 200) AS key", "rand(1) AS x")
+    keyed = publish_csv(rows, str(tmp_path / "keyed"), compressed=True).folder
+    bare = publish_csv(rows.drop("key"), str(tmp_path / "bare"), compressed=True).folder
+    assert files.size_in_bytes(spark, keyed) < 1.3 * files.size_in_bytes(spark, bare)
