@@ -142,7 +142,7 @@ class PartitionedTable:
 
         def write(folder: str) -> dict[str, Any]:
             with sortable_splits(self.spark):
-                ordered.write.partitionBy(*self.partition_by).parquet(folder)
+                ordered.write.partitionBy(*self.partition_by).parquet(folder, compression="zstd")
             if expected is not None and self._folders() != expected:
                 raise RuntimeError(f"Another job has changed {self.path}; this write is abandoned")
             return {"folders": kept + self._partition_folders(folder)}

@@ -65,7 +65,7 @@ class PitchStore:
         """
         state = self._table.snapshot()
         rows = _record_rows(records.join(_of_kind(state, "file"), "file_name", "left_anti"))
-        if any(name.startswith("kind=revision/") for name in state.partitions):
+        if _has_log(state):
             marked = mark_revised(materialize(rows, "new-pitches"), winning_revisions(_log(state)))
             rows = marked.where("winner_id IS NULL")
         self._table.append(rows, state)
@@ -83,9 +83,7 @@ class PitchStore:
         state = self._table.snapshot()
         with job_scratch(revisions.sparkSession):
             offered = materialize(winning_revisions(_as_logged(revisions)), "offered")
-            rivals = _as_logged(mark_revised(_log(state), offered).where("winner_id IS NOT NULL"))
-            winners = winning_revisions(offered.unionByName(rivals))
-            new = materialize(winners.join(rivals, ["pitch_id", "revision_id"], "anti"), "winners")
+            new = _beating_the_log(offered, state) if _has_log(state) else offered
             if new.isEmpty():
                 return
 
@@ -106,6 +104,20 @@ def _of_kind(state: Snapshot, kind: str) -> DataFrame:
     return state.rows.where(F.col("kind") == kind)
 
 
+def _has_log(state: Snapshot) -> bool:
+    return any(name.startswith("kind=revision/") for name in state.partitions)
+
+
+def _beating_the_log(offered: DataFrame, state: Snapshot) -> DataFrame:
+    """The offered revisions that win. Only the ids and times of those on record are read."""
+    stamp, ids = ["pitch_id", "revised_at", "revision_id"], ["pitch_id", "revision_id"]
+    marked = mark_revised(_log(state).select(*stamp), offered)
+    rivals = marked.where("winner_id IS NOT NULL").select(*stamp)
+    # A rival that wins lacks its other columns, and is dropped as already on record.
+    winners = winning_revisions(offered.unionByName(rivals, allowMissingColumns=True))
+    return materialize(winners.join(rivals, ids, "anti"), "winners")
+
+
 def _log(state: Snapshot) -> DataFrame:
     return _as_logged(_of_kind(state, "revision"))
 

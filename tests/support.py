@@ -16,6 +16,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -73,9 +74,14 @@ def work_done(spark: SparkSession) -> Iterator[dict[str, int]]:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker = context.statusTracker()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    # In a long session Spark forgets skipped stages first. They have read and shuffled nothing.
-    ids = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
-    stages = [context._jsc.sc().statusStore().lastStageAttempt(stage) for stage in ids]
+    stages = []
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        try:
+            stages.append(context._jsc.sc().statusStore().lastStageAttempt(stage))
+        except Py4JJavaError:
+            # In a long session Spark forgets skipped stages, which did nothing, at any moment.
+            if tracker.getStageInfo(stage):
+                raise
     work["read"] = sum(stage.inputRecords() for stage in stages)
     work["shuffled"] = sum(stage.shuffleWriteRecords() for stage in stages)
     work["shuffled_bytes"] = sum(stage.shuffleWriteBytes() for stage in stages)

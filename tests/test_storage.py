@@ -251,3 +251,12 @@ def test_compressed_csv_spends_little_on_keys_that_repeat(spark, tmp_path):
     keyed = publish_csv(rows, str(tmp_path / "keyed"), compressed=True).folder
     bare = publish_csv(rows.drop("key"), str(tmp_path / "bare"), compressed=True).folder
     assert files.size_in_bytes(spark, keyed) < 1.3 * files.size_in_bytes(spark, bare)
+
+
+def test_revisions_without_rivals_on_record_are_shuffled_once(spark, store):
+    corrections = [revision(n, pitch_id=n, day=1) for n in range(1, 501)]
+    with work_done(spark) as work:
+        store.apply_revisions(table(spark, "pitch_revisions", corrections))
+    assert len(corrections) <= work["shuffled"] < 1.5 * len(corrections)
+    assert values(store.pitches(), "revision_id") == list(range(1, 501))
+    assert all(name.endswith(".zstd.parquet") for name in files_of(store, 2024))
