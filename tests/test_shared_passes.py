@@ -204,3 +204,13 @@ def test_trees_compare_the_rows_with_each_cut_once(n_rows):
     margins = boosting._margins([first, second, boosting.Tree([], [100])], inputs.view(Watched))
     expected = 101 + 2 * (x > 4) + (z > 2) + np.where(z > 2, 30 + 10 * (x > 4), 10)
     assert margins.tolist() == expected.tolist() and compared == [4, 2]
+
+
+@pytest.mark.parametrize("classes", [["0", "1"], ["1", "2"], ["0", "2"]])
+def test_the_chance_of_a_yes_needs_no_arrays(spark, classes):
+    trees = boosting.BoostedTrees([boosting.Tree([[(0, 0, 0.1)]], [-0.5, 0.7])], 0.0, True, [1.0])
+    model = FittedModel(["x"], [0.2], Target(classes, [0.6, 0.4]), trees)
+    rows = frame(spark, [(0.0,), (1.0,), (None,)], "x double")
+    scored, yes = model.predict_yes(rows, "out"), model.chance_of(F.col("out"), F.lit("1"))
+    assert "array" not in plan_of(scored) and "coalesce" not in plan_of(scored)
+    assert_same_rows(scored, model.predict(rows, "out").withColumn("out", yes))
